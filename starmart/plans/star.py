@@ -1,0 +1,90 @@
+"""The star schema as reports see it: either published, or worked out from the source on demand."""
+
+from abc import ABC, abstractmethod
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame
+
+from starmart.functions.names import ID, key_column, quoted
+from starmart.operators.cleaning import fill_gaps
+from starmart.operators.duplicates import without_duplicates
+from starmart.operators.facts import Fact
+from starmart.operators.flatten import Snowflake
+from starmart.operators.ordering import with_surrogate_key
+from starmart.plans.dimensions import DIMENSION_PREFIX
+from starmart.runtime.parallel import ActionPool
+from starmart.sources.catalog import SOURCE_TABLES, SourceFolder
+from starmart.sources.store import TableStore
+
+SOURCE_MODEL = Snowflake({name: spec.columns for name, spec in SOURCE_TABLES.items()})
+
+
+class Star(ABC):
+    """Dimensions and facts by name."""
+
+    @abstractmethod
+    def dimension(self, table: str, *columns: str) -> DataFrame:
+        """Some columns of a table's dimension."""
+
+    @abstractmethod
+    def fact(self, fact: Fact) -> DataFrame:
+        """The rows of a fact."""
+
+    @abstractmethod
+    def measures(self, fact: Fact) -> DataFrame:
+        """The cheapest rows that have a fact's keys and add up to its quantities and amounts."""
+
+    def lines(self, fact: Fact, *attributes: str) -> DataFrame:
+        """The order lines behind a fact, with further ``attributes`` of ``D_OrderDetail``."""
+        return fact.lines(self.dimension("OrderDetail", *fact.inputs, *attributes))
+
+
+class PublishedStar(Star):
+    """The tables of a warehouse. Asking for one that was not published fails."""
+
+    def __init__(self, warehouse: TableStore) -> None:
+        self._warehouse = warehouse
+
+    def dimension(self, table: str, *columns: str) -> DataFrame:
+        return self._warehouse.read(DIMENSION_PREFIX + table).selectExpr(*map(quoted, columns))
+
+    def fact(self, fact: Fact) -> DataFrame:
+        return self._warehouse.read(fact.name)
+
+    def measures(self, fact: Fact) -> DataFrame:
+        return self.fact(fact)
+
+
+class SourceStar(Star):
+    """What a first load of the source would publish, computing only what is asked for.
+
+    Only the tables in ``ranked`` get their real surrogate keys. For the others the ``Id`` stands
+    in, which joins and groups alike and saves a sort.
+    """
+
+    def __init__(self, source: SourceFolder, ranked: Collection[str] = ()) -> None:
+        self._source = source
+        self._ranked = ranked
+
+    def dimension(self, table: str, *columns: str) -> DataFrame:
+        own, inherited = SOURCE_MODEL.inputs(table, columns)
+        with ActionPool(self._source.spark) as pool:
+            pending = {
+                parent: pool.submit(self.dimension, parent, *names)
+                for parent, names in inherited.items()
+            }
+            rows = self._keyed(table, own)
+        parents = {parent: future.result() for parent, future in pending.items()}
+        return SOURCE_MODEL.flatten(table, rows, parents, columns)
+
+    def fact(self, fact: Fact) -> DataFrame:
+        return fact.build(self.dimension("OrderDetail", *fact.inputs))
+
+    def measures(self, fact: Fact) -> DataFrame:
+        return self.lines(fact)
+
+    def _keyed(self, table: str, columns: list[str]) -> DataFrame:
+        clean = fill_gaps(without_duplicates(self._source[table]).selectExpr(*columns))
+        if table in self._ranked:
+            return with_surrogate_key(clean, [ID], key_column(table))
+        return clean.selectExpr(f"{ID} AS {key_column(table)}", "*")
