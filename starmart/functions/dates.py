@@ -6,7 +6,7 @@ date; anything else reads as null rather than being guessed at.
 
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.names import quoted
@@ -93,3 +93,21 @@ def calendar_columns(day_column: str, role: str = "") -> list[Column]:
 def date_roles(columns: list[str]) -> list[str]:
     """The roles that dates play in a table: ``ShippedDate`` plays the role ``Shipped``."""
     return [name.removesuffix("Date") for name in columns if name.endswith("Date")]
+
+
+def calendar_attributes(role: str) -> list[str]:
+    """The columns that a dimension derives from the date ``<role>Date``."""
+    return [role + part for part in CALENDAR_PARTS if part != "Date"]
+
+
+def with_calendar_attributes(rows: DataFrame, roles: list[str]) -> DataFrame:
+    """Add the ``calendar_attributes`` of each role; they are null where its date is not valid."""
+    days = {role: f"_day_{position}" for position, role in enumerate(roles)}
+    parsed = (f"{valid_day_sql(quoted(role + 'Date'))} AS {day}" for role, day in days.items())
+    attributes = (
+        f"{sql.format(day=day)} AS {quoted(role + part)}"
+        for role, day in days.items()
+        for part, sql in CALENDAR_PARTS.items()
+        if part != "Date"
+    )
+    return rows.selectExpr("*", *parsed).selectExpr("*", *attributes).drop(*days.values())

@@ -16,7 +16,15 @@ def specified_jobs() -> list[str]:
     return sorted(name for name in names if name != _SHARED)
 
 
+def with_shared_views(query: str) -> str:
+    """Make a query that uses the shared views a self-contained statement."""
+    return f"{_read(_SHARED)}\nSELECT * FROM (\n{query}\n)"
+
+
 def spec_sql(job: str) -> str:
-    """One self-contained statement that returns what ``job`` returns."""
-    shared, query = ((_FOLDER / f"{name}.sql").read_text("utf-8") for name in (_SHARED, job))
-    return f"{shared}\nSELECT * FROM (\n{query})"
+    """One statement that returns what ``job`` returns."""
+    return with_shared_views(_read(job))
+
+
+def _read(name: str) -> str:
+    return (_FOLDER / f"{name}.sql").read_text("utf-8")

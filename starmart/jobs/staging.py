@@ -73,9 +73,8 @@ def resume_interrupted_load(
     restarted = StagedTable(TableStore(spark, store.root), "Product")
     restarted.load(last_dump, last_no)
     restarted.load(last_dump, last_no)
-    return restarted.ledger().select(
-        LOAD_NO, "SnapshotRows", "RejectedRows", "AppendedRows", "MasterRows"
-    )
+    ledger = restarted.ledger().where("SnapshotRows > 0")
+    return ledger.select(LOAD_NO, "SnapshotRows", "RejectedRows", "AppendedRows", "MasterRows")
 
 
 def snapshot_sqlite_table(

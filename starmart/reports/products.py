@@ -79,8 +79,9 @@ def best_sellers(
             F.expr(f"approx_top_k_accumulate(ProductId, {tracked}) AS Sketch"),
             F.count("*").alias("TotalLines"),
         )
+        # Grouped by a constant, because Spark fails to combine zero sketches into a row.
+        .groupBy(F.lit(True))
         .agg(F.expr(f"approx_top_k_combine(Sketch, {tracked}) AS Sketch"), *sums("TotalLines"))
-        .where("TotalLines > 0")
         .selectExpr(
             f"inline(approx_top_k_estimate(Sketch, {leaders})) AS (ProductId, Lines)", "TotalLines"
         )

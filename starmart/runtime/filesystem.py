@@ -1,4 +1,4 @@
-"""Folder listings on whatever file system a path names: local, HDFS or an object store."""
+"""Folders on whatever file system a path names: local, HDFS or an object store."""
 
 import re
 
@@ -17,6 +17,12 @@ def escape_glob(location: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", location)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A path with its scheme and authority, so that two spellings of one place compare equal."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     filesystem, path = _resolve(spark, location)
     return filesystem.exists(path)
@@ -39,6 +45,16 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return [marker.rsplit("/", 2)[1] for marker in markers]
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    filesystem, path = _resolve(spark, location)
+    filesystem.mkdirs(path)
+
+
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    filesystem, marker = _resolve(spark, f"{folder}/{SUCCESS_MARKER}")
+    filesystem.create(marker).close()
+
+
 def make_temporary_folder(spark: SparkSession, location: str) -> None:
     """Create a new folder that is removed again when this application exits."""
     filesystem, path = _resolve(spark, location)

@@ -1,9 +1,14 @@
 """The Spark settings that the jobs are tuned for. Results do not depend on any of them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The JVM never compiles a method of more than 8,000 bytes, and the code generated for a row of 60
+# or more columns exceeds that. With this limit Spark runs such a stage in smaller, compiled pieces.
+WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 RECOMMENDED_SETTINGS = {
     # Foreign-key lookups count on adaptive execution to split the partition of a hot key, even
     # where the split costs a later stage one more shuffle.
@@ -25,3 +30,16 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply tuning settings for the duration of a block, except those that the session has set."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

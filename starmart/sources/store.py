@@ -1,13 +1,13 @@
 """Named Parquet tables under one root: the staging area, the warehouse or a job's output."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from starmart.runtime import filesystem
+from starmart.runtime import filesystem, transfer
 from starmart.runtime.workspace import new_location
 
 # Table names can come from a source database, so they must not be able to leave the root.
@@ -24,15 +24,44 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(columns).limit(0)
 
 
-def _overwriter(rows: DataFrame) -> DataFrameWriter:
+def _overwriter(rows: DataFrame, finished: bool = True) -> DataFrameWriter:
     """A writer that replaces its whole target and marks it finished, whatever the session says."""
     return (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", finished)
     )
 
 
+def _overwrite_with_nothing(spark: SparkSession, folder: str) -> None:
+    if filesystem.exists(spark, folder):
+        nothing = spark.range(0).selectExpr("id", "0 AS part")
+        _overwriter(nothing, finished=False).partitionBy("part").parquet(folder)
+
+
+def _overwrite_with_copy(
+    folder: str, origin: "TableStore", name: str, constants: Mapping[str, str]
+) -> StructType:
+    """Make ``folder`` a copy of a table, with ``constants`` as further columns; return its schema.
+
+    The files are copied as they are where the tasks can reach them, and rewritten otherwise.
+    """
+    spark = origin.spark
+    rows = origin.read(name).withColumns({column: F.lit(text) for column, text in constants.items()})
+    source, target = (filesystem.qualified(spark, path) for path in (origin.path(name), folder))
+    if source == target:
+        raise ValueError(f"Cannot copy {source} over itself")
+    partition = "/".join([target, *(f"{column}={text}" for column, text in constants.items())])
+    _overwrite_with_nothing(spark, target)
+    filesystem.make_folder(spark, partition)
+    if transfer.is_reachable(source) and transfer.is_reachable(partition):
+        transfer.copy_files(spark, source, partition)
+        filesystem.mark_finished(spark, target)
+    else:
+        _overwriter(rows).parquet(target)
+    return rows.schema
+
+
 class TableStore:
     """One folder per table. A table exists once a write to it has finished.
 
@@ -77,6 +106,12 @@ class TableStore:
         self.remember_schema(name, rows.schema)
         return self.read(name)
 
+    def copy(self, name: str, origin: "TableStore", origin_name: str, **constants: str) -> DataFrame:
+        """Store a copy of another table in place of this one, adding any constant text columns."""
+        schema = _overwrite_with_copy(self.path(name), origin, origin_name, constants)
+        self.remember_schema(name, schema)
+        return self.read(name)
+
     def create_once(self, name: str, rows: DataFrame) -> DataFrame:
         """Return the table, storing ``rows`` as its content only if it is absent."""
         return self.read(name) if self.exists(name) else self.replace(name, rows)
@@ -113,10 +148,17 @@ class BatchTable:
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store one batch, creating the table if needed, and return the batch as stored."""
         _overwriter(rows).parquet(self._folder(batch))
-        numbered = StructType([*rows.schema, StructField(self.column, IntegerType())])
-        self.store.remember_schema(self.name, numbered)
+        self._remember_schema(rows.schema)
         return self.store.spark.read.schema(rows.schema).parquet(self._folder(batch))
 
+    def append_copy(self, batch: int, name: str) -> None:
+        """Store a copy of another table of the store as one batch."""
+        self._remember_schema(_overwrite_with_copy(self._folder(batch), self.store, name, {}))
+
+    def _remember_schema(self, schema: StructType) -> None:
+        numbered = StructType([*schema, StructField(self.column, IntegerType())])
+        self.store.remember_schema(self.name, numbered)
+
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
         """The given batches, by default all, with the batch number as the last column."""
         folders = [self._folder(n) for n in (self.batches() if batches is None else batches)]
@@ -136,6 +178,4 @@ class BatchTable:
 
     def truncate(self) -> None:
         """Replace the table with one that has no batches."""
-        if filesystem.exists(self.store.spark, self._path):
-            nothing = self.store.spark.range(0).withColumn(self.column, F.lit(0))
-            _overwriter(nothing).partitionBy(self.column).parquet(self._path)
+        _overwrite_with_nothing(self.store.spark, self._path)

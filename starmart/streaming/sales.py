@@ -10,6 +10,7 @@ from starmart.operators.cleaning import fill_gaps
 from starmart.operators.joins import stack
 from starmart.operators.orders import TOTALS, by_order_id, order_totals
 from starmart.runtime.parallel import together
+from starmart.runtime.session import preferring
 from starmart.sources.keyed import KeyedTable
 from starmart.sources.store import BatchTable, TableStore
 from starmart.streaming.base import StreamJob
@@ -98,14 +99,8 @@ class OrderTotals(StreamJob):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """State grows with the orders, so it is kept in RocksDB unless the session says otherwise."""
-        settings = stream.sparkSession.conf
-        if settings.get(_STATE_STORE, None):
+        with preferring(stream.sparkSession, {_STATE_STORE: _ROCKSDB}):
             return super().start(stream, interval)
-        settings.set(_STATE_STORE, _ROCKSDB)
-        try:
-            return super().start(stream, interval)
-        finally:
-            settings.unset(_STATE_STORE)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         self._totals.commit(number, batch)
