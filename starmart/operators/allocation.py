@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import broadcast_if_few
 from starmart.operators.ordering import with_position
 from starmart.runtime.workspace import materialize
 
@@ -33,11 +34,12 @@ def allocate_freight(
         .where(F.col("Lines") > max_lines),
         "large-orders",
     )
-    if large.isEmpty():
-        ranked = _rank_in_window(weighted)
-    else:
+    if count := large.count():
+        large = broadcast_if_few(large, count)
         ordinary = _rank_in_window(weighted.join(large, "OrderId", "left_anti"))
-        ranked = ordinary.unionByName(_rank_across_tasks(weighted.join(large, "OrderId")))
+        ranked = ordinary.unionByName(_rank_across_tasks(weighted.join(large, "OrderId"), count))
+    else:
+        ranked = _rank_in_window(weighted)
     return ranked.selectExpr(
         "Id",
         "OrderId",
@@ -71,11 +73,11 @@ def _rank_in_window(lines: DataFrame) -> DataFrame:
     )
 
 
-def _rank_across_tasks(lines: DataFrame) -> DataFrame:
+def _rank_across_tasks(lines: DataFrame, orders: int) -> DataFrame:
     queue = with_position(_rounded_down(lines), ["OrderId", F.desc("Remainder"), "Id"], "Place")
     heads = queue.groupBy("OrderId").agg(F.min("Place").alias("Head"), F.sum("Floor").alias("Floors"))
     return (
-        queue.join(materialize(heads, "large-order-heads"), "OrderId")
+        queue.join(broadcast_if_few(materialize(heads, "queue-heads"), orders), "OrderId")
         .withColumn("Turn", F.expr("Place - Head + 1"))
         .drop("Place", "Head")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import sums
-from starmart.operators.joins import stack
+from starmart.operators.joins import broadcast_if_few, stack
 from starmart.runtime.parallel import together
 from starmart.runtime.workspace import materialize
 
@@ -39,7 +39,8 @@ class Baskets:
         )
         oversized = self._sizes.where(F.col("Size") > max_size)
         self._oversized = None
-        if not oversized.isEmpty():
+        if count := oversized.count():
+            oversized = broadcast_if_few(oversized, count)
             self._oversized = materialize(entries.join(oversized, "OrderId"), "oversized-baskets")
             entries = entries.join(oversized, "OrderId", "left_anti")
         self._ordinary = entries.groupBy("OrderId").agg(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.names import DELETED, ID, LOAD_NO, quoted
 from starmart.operators.cleaning import filled_sql
 from starmart.operators.joins import null_safe_join, stack
+from starmart.operators.skew import SALT, HotKeys
 from starmart.sources.dumps import DUMP_COLUMNS, following_load, load_numbers
 
 
@@ -66,17 +67,18 @@ def keyed_changes(wanted: DataFrame, stored: DataFrame, key: Sequence[str]) -> D
     )
 
 
-def unseen_rows(dump: DataFrame, master: DataFrame, rejects: DataFrame) -> DataFrame:
+def unseen_rows(dump: DataFrame, master: DataFrame, rejects: DataFrame, hot: HotKeys) -> DataFrame:
     """The rows of a dump that no earlier load has dealt with, unchanged.
 
     The master holds rows with their gaps filled and the rejects hold them raw, so each is compared
     with the matching form. Otherwise a row with a null would look new on every load.
     """
+    dump, master, rejects = hot.spread(dump), hot.replicate(master), hot.replicate(rejects.distinct())
     filled = {f"_filled_{position}": field for position, field in enumerate(dump.schema)}
     probe = dump.selectExpr("*", *(f"{filled_sql(f)} AS {name}" for name, f in filled.items()))
     known = master.selectExpr(*(f"{quoted(f.name)} AS {name}" for name, f in filled.items()))
     not_in_master = null_safe_join(probe, known, list(filled), "left_anti").drop(*filled)
-    return null_safe_join(not_in_master, rejects.distinct(), dump.columns, "left_anti")
+    return null_safe_join(not_in_master, rejects, dump.columns, "left_anti").drop(SALT)
 
 
 def change_log(archive: DataFrame) -> DataFrame:

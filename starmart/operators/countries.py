@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.runtime.workspace import materialize
+
 # Whole values that are replaced before a country is looked up.
 COUNTRY_ALIASES = {"UK": "United Kingdom"}
 
@@ -34,4 +36,4 @@ def with_country_code(rows: DataFrame, countries: DataFrame) -> DataFrame:
         .groupBy("Country")
         .agg(F.min_by("Alpha3", "Ordinal").alias("Code"), F.count("*").alias("Matches"))
     )
-    return rows.join(answers, "Country", "left").fillna(0, ["Matches"])
+    return rows.join(materialize(answers, "country-index"), "Country", "left").fillna(0, ["Matches"])

@@ -1,4 +1,4 @@
-"""Joins and unions that line tables up by column name and treat null as a value."""
+"""Ways to join and to stack tables that Spark does not spell out itself."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -7,6 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.names import quoted
+from starmart.operators.skew import SALT, HotKeys
+
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """Broadcast a narrow table that is known to have ``count`` rows, if those are few enough.
+
+    Meant for lists of hot keys, whose rows must be singled out before any shuffle on that key. A
+    longer list is joined by a shuffle instead.
+    """
+    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
 
 
 def null_safe_join(
@@ -23,12 +35,21 @@ def null_safe_join(
 
 
 def join_on_shared_columns(left: DataFrame, right: DataFrame) -> DataFrame:
-    """A natural join in which null matches null. Names match regardless of case, as in Spark."""
-    right_names = {name.lower() for name in right.columns}
-    shared = [name for name in left.columns if name.lower() in right_names]
+    """A natural join in which null matches null. Names match regardless of case, as in Spark.
+
+    Put the table that may repeat rows on the left.
+    """
+    right_types = {name.lower(): kind for name, kind in right.dtypes}
+    shared = [name for name in left.columns if name.lower() in right_types]
     if not shared:
         raise ValueError(f"No shared column between {left.columns} and {right.columns}")
-    return null_safe_join(left, right, shared)
+    # Only columns of one type hash alike on both sides.
+    alike = [quoted(name) for name, kind in left.dtypes if right_types.get(name.lower()) == kind]
+    if not alike:
+        return null_safe_join(left, right, shared)
+    hot = HotKeys(left, ", ".join(alike))
+    on = [*shared, *hot.salt_columns]
+    return null_safe_join(hot.spread(left), hot.replicate(right), on).drop(SALT)
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

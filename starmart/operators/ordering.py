@@ -5,7 +5,9 @@ if tasks are retried later. Each range is then numbered on its own and shifted b
 before it hold. Only one summary row per range is ever collected.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from decimal import localcontext
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,27 +18,35 @@ from starmart.runtime.workspace import materialize
 Order = Sequence[Column | str]
 
 
-def _store_ranges(ranges: DataFrame, order: Order) -> DataFrame:
-    numbered = ranges.sortWithinPartitions(*order).selectExpr(
-        "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial"
-    )
-    return materialize(numbered, "ranges")
+class _SortedRanges:
+    """Range-partitioned rows as stored, with each range's size and total ``weight``."""
+
+    def __init__(self, ranges: DataFrame, order: Order, weight: str = "0") -> None:
+        numbered = ranges.sortWithinPartitions(*order).selectExpr(
+            "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial"
+        )
+        self.rows = materialize(numbered, "ranges")
+        summary = F.expr(f"struct(min(_serial), count(*), coalesce(sum({weight}), 0))")
+        found = dict(self.rows.groupBy("_range").agg(summary).collect())
+        self.count = max(found, default=0) + 1
+        summaries = [found.get(number, (0, 0, 0)) for number in range(self.count)]
+        self._first_serials, self._sizes, self.weights = zip(*summaries)
+
+    def position(self, start: int) -> Column:
+        """Serial numbers are consecutive within a range, so one shift per range closes the gaps."""
+        starts = accumulate(self._sizes, initial=start)
+        shifts = (first - serial for first, serial in zip(starts, self._first_serials))
+        return F.expr(f"_serial + {_per_range_sql(shifts, 'bigint')}")
 
 
-def _position(stored: DataFrame, start: int) -> Column:
-    """Serial numbers are consecutive within a range, so one shift per range closes the gaps."""
-    summaries = stored.groupBy("_range").agg(F.min("_serial"), F.count("_serial")).collect()
-    shifts = [0] * (1 + max((summary[0] for summary in summaries), default=0))
-    for number, first_serial, size in sorted(summaries):
-        shifts[number] = start - first_serial
-        start += size
-    return F.expr(f"_serial + array({', '.join(f'{shift}L' for shift in shifts)})[_range]")
+def _per_range_sql(values: Iterable[object], kind: str) -> str:
+    return f"CAST(split('{','.join(map(str, values))}', ',') AS array<{kind}>)[_range]"
 
 
 def with_position(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
     """Add each row's place in ``order``, counting from ``start`` without gaps."""
-    stored = _store_ranges(rows.repartitionByRange(*order), order)
-    return stored.withColumn(name, _position(stored, start)).drop("_range", "_serial")
+    ranges = _SortedRanges(rows.repartitionByRange(*order), order)
+    return ranges.rows.withColumn(name, ranges.position(start)).drop("_range", "_serial")
 
 
 def with_surrogate_key(
@@ -56,36 +66,21 @@ def with_surrogate_key(
         .where(F.assert_true(F.expr("_occurrence = 1"), problem).isNull())
         .drop("_occurrence")
     )
-    stored = _store_ranges(checked, order)
-    return stored.select(_position(stored, start).alias(name), "*").drop("_range", "_serial")
+    ranges = _SortedRanges(checked, order)
+    return ranges.rows.select(ranges.position(start).alias(name), "*").drop("_range", "_serial")
 
 
 def with_running_total(rows: DataFrame, order: Order, weight: str) -> DataFrame:
     """Add ``Position`` (from 1), the ``RunningTotal`` of ``weight`` and its ``GrandTotal``."""
-    stored = _store_ranges(rows.repartitionByRange(*order), order)
-    # This window and the broadcast below see one row per range.
-    ranges = Window.orderBy("_range")
-    everything = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        stored.groupBy("_range")
-        .agg(F.count("*").alias("_rows"), F.sum(weight).alias("_weight"))
-        .select(
-            "_range",
-            (F.sum("_rows").over(ranges) - F.col("_rows")).alias("_rows_before"),
-            F.sum("_weight")
-            .over(ranges.rowsBetween(Window.unboundedPreceding, -1))
-            .alias("_weight_before"),
-            F.sum("_weight").over(everything).alias("GrandTotal"),
-        )
-    )
-    so_far = (
-        Window.partitionBy("_range")
-        .orderBy("_serial")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return stored.join(F.broadcast(offsets), "_range").select(
+    ranges = _SortedRanges(rows.repartitionByRange(*order), order, quoted(weight))
+    with localcontext(prec=38):
+        *before, grand_total = accumulate(ranges.weights, initial=0)
+    [(_, kind)] = ranges.rows.select(F.sum(quoted(weight))).dtypes
+    so_far = "PARTITION BY _range ORDER BY _serial ROWS UNBOUNDED PRECEDING"
+    running = f"{_per_range_sql(before, kind)} + coalesce(sum({quoted(weight)}) OVER ({so_far}), 0)"
+    return ranges.rows.repartitionById(ranges.count, "_range").select(
         *map(quoted, rows.columns),
-        (F.col("_rows_before") + F.row_number().over(so_far)).alias("Position"),
-        (F.zeroifnull("_weight_before") + F.sum(weight).over(so_far)).alias("RunningTotal"),
-        "GrandTotal",
+        ranges.position(1).alias("Position"),
+        F.expr(f"{running} AS RunningTotal"),
+        F.expr(f"CAST('{grand_total}' AS {kind}) AS GrandTotal"),
     )

@@ -34,6 +34,10 @@ class Star(ABC):
     def measures(self, fact: Fact) -> DataFrame:
         """The cheapest rows that have a fact's keys and add up to its quantities and amounts."""
 
+    @abstractmethod
+    def line_counts(self, *order_columns: str) -> DataFrame:
+        """All order lines as numbers of ``Lines``, beside these columns of their orders."""
+
     def lines(self, fact: Fact, *attributes: str) -> DataFrame:
         """The order lines behind a fact, with further ``attributes`` of ``D_OrderDetail``."""
         return fact.lines(self.dimension("OrderDetail", *fact.inputs, *attributes))
@@ -54,6 +58,9 @@ class PublishedStar(Star):
     def measures(self, fact: Fact) -> DataFrame:
         return self.fact(fact)
 
+    def line_counts(self, *order_columns: str) -> DataFrame:
+        return self.dimension("OrderDetail", *order_columns).selectExpr("*", "1L AS Lines")
+
 
 class SourceStar(Star):
     """What a first load of the source would publish, computing only what is asked for.
@@ -83,6 +90,11 @@ class SourceStar(Star):
     def measures(self, fact: Fact) -> DataFrame:
         return self.lines(fact)
 
+    def line_counts(self, *order_columns: str) -> DataFrame:
+        counts = self.dimension("OrderDetail", "OrderId").groupBy("OrderId").count()
+        orders = self.dimension("Order", "OrderId", *order_columns)
+        return counts.join(orders, "OrderId", "left").selectExpr(*order_columns, "count AS Lines")
+
     def _keyed(self, table: str, columns: list[str]) -> DataFrame:
         clean = fill_gaps(without_duplicates(self._source[table]).selectExpr(*columns))
         if table in self._ranked:

@@ -9,10 +9,12 @@ from starmart.functions.dates import ISO_LAYOUT, valid_day, valid_day_sql
 from starmart.functions.measures import net_amount, sums
 from starmart.functions.names import ID, quoted
 from starmart.operators.cleaning import fill_gaps
-from starmart.operators.duplicates import copy_groups, with_copy_counts, without_duplicates
+from starmart.operators.duplicates import copy_groups, without_duplicates
 from starmart.operators.flatten import Snowflake
 from starmart.operators.joins import stack
 from starmart.operators.orders import with_order_totals
+from starmart.runtime.parallel import for_each
+from starmart.runtime.workspace import materialize
 
 
 def foreign_keys(tables: Mapping[str, DataFrame]) -> list[tuple[str, str, str]]:
@@ -27,11 +29,15 @@ def foreign_keys(tables: Mapping[str, DataFrame]) -> list[tuple[str, str, str]]:
 
 def orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per foreign-key value that will find no parent, with the child's Id and the cause."""
+
+    def parent_ids(table: str) -> DataFrame:
+        kept = without_duplicates(tables[table]).selectExpr(ID, "true AS IsKept")
+        ids = tables[table].join(kept, ID, "left")
+        return materialize(ids.selectExpr(f"{ID} KeyValue", "IsKept IS NULL IsDuplicate"), "ids")
+
     keys = foreign_keys(tables)
-    parents = {
-        parent: with_copy_counts(tables[parent]).selectExpr(f"{ID} AS KeyValue", "IsDuplicate")
-        for parent in dict.fromkeys(parent for _, _, parent in keys)
-    }
+    names = sorted({parent for _, _, parent in keys})
+    parents = dict(zip(names, for_each(tables[names[0]].sparkSession, parent_ids, names)))
     cause = """CASE WHEN KeyValue IS NULL THEN 'null_key' WHEN IsDuplicate THEN 'quarantined_parent'
                     ELSE 'missing_parent' END AS Cause"""
     return stack(

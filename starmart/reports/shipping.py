@@ -29,16 +29,15 @@ def scorecard(star: Star) -> DataFrame:
 
     A line is completed unless it is known to be undelivered, so also when its order is missing.
     """
+    tests = {
+        "completed": "Status IS DISTINCT FROM 'undelivered'",
+        **{status: f"Status = '{status}'" for status in ("late", "on_time", "undelivered")},
+    }
     counts = (
-        star.dimension("OrderDetail", "ShippedDate", "RequiredDate")
-        .select(delivery_status().alias("Status"))
-        .selectExpr(
-            "count(*) AS Lines",
-            "count_if(Status IS DISTINCT FROM 'undelivered') AS completed",
-            "count_if(Status = 'late') AS late",
-            "count_if(Status = 'on_time') AS on_time",
-            "count_if(Status = 'undelivered') AS undelivered",
-        )
+        star.line_counts("ShippedDate", "RequiredDate")
+        .withColumn("Status", delivery_status())
+        .selectExpr("Lines", *(f"if({test}, Lines, 0) AS {name}" for name, test in tests.items()))
+        .agg(*sums("Lines", *tests))
     )
     value, lines = F.col("Value"), F.col("Lines")
     return counts.unpivot("Lines", None, "Status", "Value").select(

@@ -27,10 +27,9 @@ class VersionMaster(StreamJob):
         self._master = BatchTable(store, f"M_{table}")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        arrived = fill_gaps(batch)
+        arrived = fill_gaps(batch).distinct()
         known = self._master.rows_or_empty(self._master.batches(before=number), arrived.schema)
-        unseen = null_safe_join(arrived, known, arrived.columns, "left_anti")
-        self._master.append(number, unseen.distinct())
+        self._master.append(number, null_safe_join(arrived, known, arrived.columns, "left_anti"))
 
     def master(self) -> DataFrame:
         return self._master.read().drop(self._master.column)
