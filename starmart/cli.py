@@ -1,7 +1,8 @@
-"""The command line: load the warehouse, refresh the dashboard, or run a single job."""
+"""Load or verify the warehouse, refresh the dashboard, or run a single job."""
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 
@@ -10,8 +11,10 @@ from pyspark.sql import SparkSession
 from starmart.jobs.registry import all_jobs
 from starmart.plans.dashboard import refresh_dashboard
 from starmart.plans.warehouse import load_warehouse
+from starmart.reports.integrity import check_warehouse
 from starmart.runtime.session import build_session
 from starmart.sources.sqlite import SqliteSource
+from starmart.sources.store import TableStore
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -20,8 +23,20 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     print(*warehouse.names(), sep="\n")
 
 
+def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
+    broken = check_warehouse(TableStore(spark, args.warehouse)).where("Violations > 0").collect()
+    if broken:
+        raise SystemExit("\n".join(f"{r.TableName} {r.Rule}: {r.Violations} rows" for r in broken))
+    print("All rules hold")
+
+
+def _schema(spark: SparkSession, args: argparse.Namespace) -> None:
+    tables = SqliteSource(spark, args.sqlite).tables()
+    print(json.dumps({name: dict(rows.dtypes) for name, rows in tables.items()}, indent=2))
+
+
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
-    countries = spark.read.parquet(args.countries)
+    countries = spark.read.parquet(args.countries) if args.countries else None
     print(*refresh_dashboard(spark, args.warehouse, args.output, countries).names(), sep="\n")
 
 
@@ -52,10 +67,18 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--rebuild", action="store_true", help="forget all earlier loads first")
     load.set_defaults(action=_load)
 
+    verify = commands.add_parser("verify", help="check a warehouse's keys; fail if any is broken")
+    verify.add_argument("--warehouse", required=True)
+    verify.set_defaults(action=_verify)
+
+    schema = commands.add_parser("schema", help="print a SQLite source's tables and types as JSON")
+    schema.add_argument("--sqlite", required=True)
+    schema.set_defaults(action=_schema)
+
     dashboard = commands.add_parser("dashboard", help="refresh the dashboard's data sets")
     dashboard.add_argument("--warehouse", required=True)
     dashboard.add_argument("--output", required=True)
-    dashboard.add_argument("--countries", required=True, help="Parquet country list")
+    dashboard.add_argument("--countries", help="Parquet country list; by default the ISO list")
     dashboard.set_defaults(action=_dashboard)
 
     run = commands.add_parser("run", help="run one job on a folder of source tables")

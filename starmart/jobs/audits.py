@@ -45,3 +45,9 @@ def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         "OrderDetail", "Order", "Product", "Customer", "Employee"
     )
     return amounts_as_doubles(audits.line_outcomes(tables))
+
+
+def quarantined_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much each month's sales are understated until the rejected lines are reviewed."""
+    orders, lines = read_tables(spark, data_dir, "Order", "OrderDetail")
+    return amounts_as_doubles(audits.quarantined_sales(orders, lines))

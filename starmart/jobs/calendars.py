@@ -23,7 +23,7 @@ def calendar_dimension(spark: SparkSession, data_dir: str, staging: str | None =
 
 
 def calendar_compact(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Create the short, typed calendar unless it exists, and return it with each day's ``Orders``."""
+    """Create the short, typed calendar unless it exists; return it with each day's ``Orders``."""
     days = stored_compact_calendar(TableStore(spark, output))
     return _with_order_counts(days, "Key", SourceFolder(spark, data_dir)["Order"])
 

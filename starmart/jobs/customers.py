@@ -40,7 +40,8 @@ def approx_active_customers(
 ) -> DataFrame:
     """Distinct buyers per region and period, estimated from stored monthly sketches alone."""
     sketches = customers.monthly_customer_sketches(SourceFolder(spark, data_dir)["Order"])
-    return customers.active_customers(TableStore(spark, output).replace("CustomerSketches", sketches))
+    stored = TableStore(spark, output).replace("CustomerSketches", sketches)
+    return customers.active_customers(stored)
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,18 +7,18 @@ carries the keys and columns of all its ancestors, null where one is missing.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import CALENDAR_PARTS, date_roles
+from starmart.functions.dates import CALENDAR_PARTS
 from starmart.operators.profiling import table_totals
-from starmart.plans.calendars import stored_role_calendars
 from starmart.plans.dimensions import (
     dimensions_from_sources,
+    dimensions_with_calendars,
     keyed_master,
     publish,
     update_dimension,
 )
 from starmart.plans.staging import StagedTable
 from starmart.plans.star import SOURCE_MODEL
-from starmart.runtime.parallel import ActionPool, together
+from starmart.runtime.parallel import ActionPool
 from starmart.sources.catalog import SourceFolder
 from starmart.sources.dumps import dumps
 from starmart.sources.store import TableStore
@@ -96,21 +96,21 @@ def publish_dimensions(
     They are published twice, as a check that publishing replaces tables rather than adding to them.
     Per table: rows, columns, and the distinct values and maximum of its own key.
     """
-    sources = SourceFolder(spark, data_dir).tables()
     staged, published = TableStore(spark, staging), TableStore(spark, warehouse)
-    together(
-        spark,
-        lambda: dimensions_from_sources(staged, sources),
-        lambda: stored_role_calendars(staged, date_roles(sources["Order"].columns)),
-    )
+    dimensions_with_calendars(staged, SourceFolder(spark, data_dir).tables())
     publish(staged, published)
     publish(staged, published)
 
     tables = {name: published.read(name) for name in published.names()}
     keys = {name: rows.selectExpr(f"{rows.columns[0]} AS Key") for name, rows in tables.items()}
-    widths = F.map_from_arrays(F.lit(list(tables)), F.lit([len(t.columns) for t in tables.values()]))
+    widths = F.map_from_arrays(
+        F.lit(list(tables)), F.lit([len(rows.columns) for rows in tables.values()])
+    )
     totals = table_totals(
-        keys, "TableName", F.count_distinct("Key").alias("DistinctKeys"), F.max("Key").alias("MaxKey")
+        keys,
+        "TableName",
+        F.count_distinct("Key").alias("DistinctKeys"),
+        F.max("Key").alias("MaxKey"),
     )
     width = widths[F.col("TableName")].alias("ColumnCount")
     return totals.select("TableName", "RowCount", width, "DistinctKeys", "MaxKey")

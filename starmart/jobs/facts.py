@@ -4,6 +4,8 @@ The keys are those that a first load gives the dimensions. A line counts only if
 fact's grain is found: its parents must be clean and its dates valid.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.measures import amounts_as_doubles
@@ -13,7 +15,9 @@ from starmart.sources.catalog import SourceFolder
 from starmart.sources.store import TableStore
 
 
-def _build(spark: SparkSession, data_dir: str, warehouse: str | None, fact: facts.Fact) -> DataFrame:
+def _build(
+    spark: SparkSession, data_dir: str, warehouse: str | None, fact: facts.Fact
+) -> DataFrame:
     keyed_tables = [key.removesuffix("Key") for key in fact.grain]
     star = SourceStar(SourceFolder(spark, data_dir), ranked=keyed_tables)
     return amounts_as_doubles(TableStore(spark, warehouse).replace(fact.name, star.fact(fact)))
@@ -38,11 +42,21 @@ def fact_shipment_transaction(
 ) -> DataFrame:
     """Store ``F_ShipmentTransaction``: units, amounts and freight per shipped order.
 
-    Its ``Freight`` is the order's freight times its lines; see ``freight_by_shipper_corrected``.
+    Its ``Freight`` is the order's freight times its lines; see ``fact_shipment_freight_once``.
     """
     return _build(spark, data_dir, warehouse, facts.SHIPMENT_TRANSACTION)
 
 
-def fact_purchase_order(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def fact_purchase_order(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Store ``F_Purchase_Order``: what each order takes from each supplier, whatever its dates."""
     return _build(spark, data_dir, warehouse, facts.PURCHASE_ORDER)
+
+
+def fact_shipment_freight_once(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
+    """Store ``F_ShipmentFreightOnce``: the shipment fact with a ``Freight`` that can be summed."""
+    once = replace(facts.SHIPMENT_TRANSACTION, name="F_ShipmentFreightOnce", freight="per_order")
+    return _build(spark, data_dir, warehouse, once)

@@ -9,6 +9,7 @@ from starmart.operators.duplicates import without_duplicates
 from starmart.operators.joins import join_on_shared_columns
 from starmart.operators.orders import order_totals
 from starmart.plans.merges import CurrentRows, KeyMap, ShippedOrders
+from starmart.reports.inventory import stock_history
 from starmart.reports.restatements import monthly_restatements
 from starmart.sources.catalog import SourceFolder, read_tables
 from starmart.sources.dumps import dumps, latest_dump
@@ -41,7 +42,7 @@ def late_order_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_version_history(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store ``H_Product``: each product's versions of name, supplier and price, with their loads."""
+    """Store ``H_Product``: each version of a product's name, supplier and price, with its loads."""
     archive = SourceFolder(spark, data_dir)["ProductSnapshots"]
     versions = version_history(archive, ["ProductName", "SupplierId", "UnitPrice"])
     return TableStore(spark, output).replace(
@@ -49,7 +50,9 @@ def product_version_history(
     )
 
 
-def stable_surrogate_keys(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stable_surrogate_keys(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Extend the orders' key map dump by dump, so that facts never need rekeying, and return it."""
     keys = KeyMap(TableStore(spark, output), "Order")
     for load_no, dump in dumps(SourceFolder(spark, data_dir)["OrderSnapshots"]):
@@ -57,7 +60,9 @@ def stable_surrogate_keys(spark: SparkSession, data_dir: str, output: str | None
     return keys.read()
 
 
-def upsert_current_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def upsert_current_orders(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Merge the dumps in turn into one row per order ever seen, flagging those that are gone."""
     current = CurrentRows(TableStore(spark, output), "CurrentOrders")
     for load_no, dump in dumps(SourceFolder(spark, data_dir)["OrderSnapshots"]):
@@ -65,7 +70,9 @@ def upsert_current_orders(spark: SparkSession, data_dir: str, output: str | None
     return current.read()
 
 
-def upsert_shipment_fact(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def upsert_shipment_fact(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Apply the dumps in turn to a fact of shipped orders with the totals of their unique lines.
 
     The result is what a rebuild from the newest dump would give, but each load writes only changes.
@@ -77,3 +84,9 @@ def upsert_shipment_fact(spark: SparkSession, data_dir: str, output: str | None
     for load_no, dump in dumps(archive):
         fact.apply(dump, totals, load_no)
     return fact.read().withColumn("NetAmt", F.col("NetAmt").cast("double"))
+
+
+def fact_stock_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store ``F_StockSnapshot``: each supplier's stock at every dump, to follow it over time."""
+    levels = stock_history(SourceFolder(spark, data_dir)["ProductSnapshots"])
+    return amounts_as_doubles(TableStore(spark, output).replace("F_StockSnapshot", levels))

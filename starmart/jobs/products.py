@@ -33,7 +33,7 @@ def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly sales per product from unique rows, against last month, last year and year to date."""
+    """Monthly sales per product from unique rows, with last month, last year and year to date."""
     orders, lines = map(without_duplicates, read_tables(spark, data_dir, "Order", "OrderDetail"))
     return amounts_as_doubles(products.monthly_growth(orders, lines))
 

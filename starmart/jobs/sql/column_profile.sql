@@ -1,6 +1,7 @@
 -- Every non-null cell as text, grouped by its column. Id is never null, so it counts the rows.
 WITH cells(table_name, column_name, Cell) AS (
-    SELECT 'src_order_detail', * FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM src_order_detail) ON *)
+    SELECT 'src_order_detail', *
+    FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM src_order_detail) ON *)
     UNION ALL
     SELECT 'src_order', * FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM src_order) ON *)
     UNION ALL

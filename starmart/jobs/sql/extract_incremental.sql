@@ -1,13 +1,13 @@
 -- The order dumps loaded in turn. Step n holds the master and the rejects after the nth dump.
 WITH RECURSIVE dumps AS (
     SELECT dense_rank() OVER (ORDER BY LoadNo) AS Step, LoadNo, Id, Raw,
-           struct_pack(CustomerId, EmployeeId, OrderDate, RequiredDate, ShippedDate, ShipVia, Freight,
-                       ShipRegion, ShipCountry) AS Filled
+           struct_pack(CustomerId, EmployeeId, OrderDate, RequiredDate, ShippedDate, ShipVia,
+                       Freight, ShipRegion, ShipCountry) AS Filled
     FROM (
         SELECT struct_pack(CustomerId, EmployeeId, OrderDate, RequiredDate, ShippedDate, ShipVia,
                            Freight, ShipRegion, ShipCountry) AS Raw,
                coalesce(COLUMNS('LoadNo|Id$|ShipVia|Freight'), -1),
-               coalesce(nullif(coalesce(COLUMNS('Date$|ShipRegion|ShipCountry'), 'Unknown Value'), ''),
+               coalesce(nullif(coalesce(COLUMNS('Date$|Region|Country'), 'Unknown Value'), ''),
                         'Missing Value')
         FROM order_snapshots
     )

@@ -1,7 +1,8 @@
 -- Freight per line by the largest-remainder method, in whole cents.
 WITH weighted AS (
     SELECT l.Id, OrderId, (Freight * 100)::HUGEINT AS Cents,
-           if(max(Quantity) OVER (PARTITION BY OrderId) > 0, if(Quantity > 0, Quantity, 0), 1) AS Weight
+           if(max(Quantity) OVER (PARTITION BY OrderId) > 0, if(Quantity > 0, Quantity, 0), 1)
+               AS Weight
     FROM unique_lines AS l JOIN unique_orders AS o ON o.Id = l.OrderId
 ),
 shares AS (

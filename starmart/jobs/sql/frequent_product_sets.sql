@@ -10,5 +10,6 @@ occurrences AS (
     FROM occurrences AS o JOIN items AS i ON i.OrderId = o.OrderId AND ProductId > Products[-1]
     QUALIFY count(*) OVER (PARTITION BY Products, ProductId) >= 20
 )
-SELECT array_to_string(Products, ',') AS ProductIds, len(Products)::INT AS SetSize, count(*) AS Orders
+SELECT array_to_string(Products, ',') AS ProductIds, len(Products)::INT AS SetSize,
+       count(*) AS Orders
 FROM occurrences WHERE len(Products) >= 3 GROUP BY Products

@@ -5,8 +5,10 @@ WITH monthly AS (
     WHERE ProductId IS NOT NULL AND Placed IS NOT NULL GROUP BY ALL
 )
 SELECT m.ProductId, m.OrderMonth, m.Sales::DOUBLE AS NetAmt,
-       sum(if(e.OrderMonth = m.OrderMonth - INTERVAL 1 MONTH, e.Sales, 0))::DOUBLE AS PreviousMonthAmt,
-       sum(if(e.OrderMonth = m.OrderMonth - INTERVAL 1 YEAR, e.Sales, 0))::DOUBLE AS PreviousYearAmt,
+       sum(if(e.OrderMonth = m.OrderMonth - INTERVAL 1 MONTH, e.Sales, 0))::DOUBLE
+           AS PreviousMonthAmt,
+       sum(if(e.OrderMonth = m.OrderMonth - INTERVAL 1 YEAR, e.Sales, 0))::DOUBLE
+           AS PreviousYearAmt,
        sum(if(year(e.OrderMonth) = year(m.OrderMonth), e.Sales, 0))::DOUBLE AS YearToDateAmt,
        if(PreviousYearAmt > 0, m.Sales::DOUBLE / PreviousYearAmt, NULL) AS YearRatio
 FROM monthly AS m JOIN monthly AS e ON e.ProductId = m.ProductId AND e.OrderMonth <= m.OrderMonth

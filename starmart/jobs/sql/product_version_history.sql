@@ -13,5 +13,6 @@ runs AS (
     GROUP BY Id, ProductName, SupplierId, UnitPrice, Run
 )
 SELECT Id AS ProductId, (row_number() OVER (PARTITION BY Id ORDER BY FromLoadNo))::INT AS VersionNo,
-       ProductName, SupplierId, UnitPrice, FromLoadNo, LoadNo AS ToLoadNo, LoadNo IS NULL AS IsCurrent
+       ProductName, SupplierId, UnitPrice, FromLoadNo, LoadNo AS ToLoadNo,
+       LoadNo IS NULL AS IsCurrent
 FROM runs LEFT JOIN loads ON Step = LastStep + 1

@@ -11,5 +11,6 @@ flattened AS (
     FROM versions AS v LEFT JOIN clean_suppliers AS s ON s.Id = Latest.SupplierId
 )
 SELECT * EXCLUDE (IsNew),
-       CASE WHEN count(*) = 2 THEN 'kept' WHEN bool_or(IsNew) THEN 'added' ELSE 'removed' END AS Change
+       CASE WHEN count(*) = 2 THEN 'kept' WHEN bool_or(IsNew) THEN 'added'
+            ELSE 'removed' END AS Change
 FROM flattened GROUP BY ALL

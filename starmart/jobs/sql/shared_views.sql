@@ -49,7 +49,9 @@ unique_employees AS (
     FROM src_employee QUALIFY count(*) OVER (PARTITION BY LastName, FirstName, ReportsTo, Notes) = 1
 ),
 unique_shippers AS (FROM src_shipper QUALIFY count(*) OVER (PARTITION BY CompanyName, Depot) = 1),
-unique_types AS (FROM src_customer_demographic QUALIFY count(*) OVER (PARTITION BY Description) = 1),
+unique_types AS (
+    FROM src_customer_demographic QUALIFY count(*) OVER (PARTITION BY Description) = 1
+),
 unique_segments AS (
     FROM src_customer_segment QUALIFY count(*) OVER (PARTITION BY CustomerId, CustomerTypeId) = 1
 ),
@@ -86,7 +88,8 @@ clean_suppliers AS (
     FROM unique_suppliers
 ),
 clean_employees AS (
-    SELECT row_number() OVER (ORDER BY Id) - 1 AS EmployeeKey, coalesce(COLUMNS('Id|ReportsTo'), -1),
+    SELECT row_number() OVER (ORDER BY Id) - 1 AS EmployeeKey,
+           coalesce(COLUMNS('Id|ReportsTo'), -1),
            coalesce(nullif(coalesce(COLUMNS('Name|Notes'), 'Unknown Value'), ''), 'Missing Value')
     FROM unique_employees
 ),
@@ -103,7 +106,8 @@ clean_types AS (
 clean_segments AS (
     SELECT row_number() OVER (ORDER BY Id) - 1 AS CustomerSegmentKey,
            coalesce(COLUMNS(* EXCLUDE (CustomerTypeId)), -1),
-           coalesce(nullif(coalesce(COLUMNS('CustomerTypeId'), 'Unknown Value'), ''), 'Missing Value')
+           coalesce(nullif(coalesce(COLUMNS('CustomerTypeId'), 'Unknown Value'), ''),
+                    'Missing Value')
     FROM unique_segments
 ),
 
@@ -166,7 +170,8 @@ product_dumps AS (
                ProductName := if(ProductName = '', 'Missing Value',
                                  coalesce(ProductName, 'Unknown Value')),
                SupplierId := coalesce(SupplierId, -1), UnitPrice := coalesce(UnitPrice, -1),
-               UnitsInStock := coalesce(UnitsInStock, -1), UnitsOnOrder := coalesce(UnitsOnOrder, -1),
+               UnitsInStock := coalesce(UnitsInStock, -1),
+               UnitsOnOrder := coalesce(UnitsOnOrder, -1),
                ReorderLevel := coalesce(ReorderLevel, -1)
            ) AS Filled
     FROM product_snapshots

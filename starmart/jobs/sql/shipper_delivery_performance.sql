@@ -1,6 +1,7 @@
 -- Lateness and days to ship per shipper and year.
 SELECT Shipper AS ShipVia, OrderYear, Orders, len(Days) AS Shipped, Late, list_avg(Days) AS AvgDays,
-       Days[(len(Days) + 1) // 2]::INT AS MedianDays, Days[(9 * len(Days) + 9) // 10]::INT AS P90Days
+       Days[(len(Days) + 1) // 2]::INT AS MedianDays,
+       Days[(9 * len(Days) + 9) // 10]::INT AS P90Days
 FROM (
     SELECT coalesce(ShipVia, -1) AS Shipper, year(Placed)::INT AS OrderYear, count(*) AS Orders,
            count(*) FILTER (Sent >= Placed AND Sent > Due) AS Late,

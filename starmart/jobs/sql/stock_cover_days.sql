@@ -7,6 +7,8 @@ WITH demand AS (
     WHERE Quantity > 0 GROUP BY ProductId
 )
 SELECT Id AS ProductId, coalesce(Sold, 0)::BIGINT AS UnitsSold,
-       coalesce(Unshipped, 0)::BIGINT AS UnitsUnshipped, 90 * UnitsInStock::DOUBLE / Sold AS CoverDays,
-       greatest(UnitsUnshipped - coalesce(UnitsInStock, 0) - coalesce(UnitsOnOrder, 0), 0) AS Shortfall
+       coalesce(Unshipped, 0)::BIGINT AS UnitsUnshipped,
+       90 * UnitsInStock::DOUBLE / Sold AS CoverDays,
+       greatest(UnitsUnshipped - coalesce(UnitsInStock, 0) - coalesce(UnitsOnOrder, 0), 0)
+           AS Shortfall
 FROM unique_products AS p LEFT JOIN demand AS d ON d.ProductId = p.Id

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from starmart.functions.names import LOAD_NO
 from starmart.operators.joins import layered, stack
-from starmart.operators.profiling import with_boundary_rows
+from starmart.operators.profiling import table_totals, with_boundary_rows
 from starmart.plans.staging import StagedTable
 from starmart.runtime.parallel import for_each
 from starmart.sources.catalog import SOURCE_TABLES, SourceFolder
@@ -16,7 +16,9 @@ from starmart.sources.store import TableStore
 from starmart.sources.typed import write_typed
 
 
-def extract_all_sources(spark: SparkSession, data_dir: str, staging: str | None = None) -> DataFrame:
+def extract_all_sources(
+    spark: SparkSession, data_dir: str, staging: str | None = None
+) -> DataFrame:
     """Load every source table into staging and return the control totals of that load.
 
     Per table: the rows that arrived, were rejected, were kept and are now in the master, and the
@@ -33,15 +35,20 @@ def extract_all_sources(spark: SparkSession, data_dir: str, staging: str | None
     return stack(for_each(spark, extract, SOURCE_TABLES)).drop("DeltaRows", "AppendedRows", LOAD_NO)
 
 
-def extract_clean_orders(spark: SparkSession, data_dir: str, staging: str | None = None) -> DataFrame:
+def extract_clean_orders(
+    spark: SparkSession, data_dir: str, staging: str | None = None
+) -> DataFrame:
     """Load the orders and return each as stored: a raw ``reject`` or a filled ``clean`` row."""
     store = TableStore(spark, staging)
     orders = StagedTable(store, "Order")
     orders.load(SourceFolder(spark, data_dir)["Order"])
-    return layered(clean=orders.master(), reject=orders.rejects()).drop(LOAD_NO)
+    rejects = orders.rejects().where(F.col(LOAD_NO) == orders.loads()[-1]).drop(LOAD_NO)
+    return layered(clean=store.read("C_Order"), reject=rejects)
 
 
-def extract_incremental(spark: SparkSession, data_dir: str, staging: str | None = None) -> DataFrame:
+def extract_incremental(
+    spark: SparkSession, data_dir: str, staging: str | None = None
+) -> DataFrame:
     """Load the archived order dumps one by one, and return the master and the rejects.
 
     Each load appends only rows that no earlier one has seen; ``LoadNo`` tells which load that was.
@@ -80,14 +87,14 @@ def resume_interrupted_load(
 def snapshot_sqlite_table(
     spark: SparkSession, files: str, table: str, staging: str | None = None
 ) -> DataFrame:
-    """Replace ``S_<table>`` with that table's rows in the SQLite ``files``, a glob, and return it."""
+    """Replace ``S_<table>`` with that table's rows in the SQLite ``files``, a glob; return it."""
     return TableStore(spark, staging).replace(f"S_{table}", SqliteSource(spark, files)[table])
 
 
 def sink_typed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the orders with real dates, for consumers that cannot take dates as text.
 
-    A date that is not valid becomes null, is named in ``BadColumns`` and is kept in ``Order_Unfit``.
+    An invalid date becomes null, is named in ``BadColumns`` and is kept in ``Order_Unfit``.
     """
     declared = StructType.fromDDL("OrderDate date, RequiredDate date, ShippedDate date")
     orders = SourceFolder(spark, data_dir)["Order"]
@@ -95,12 +102,35 @@ def sink_typed(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 
 def union_by_name(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the product dumps and the current products, whose ``LoadNo`` is null, as one archive."""
+    """Store the product dumps and the current products, with a null ``LoadNo``, as one archive."""
     everything = stack(SourceFolder(spark, data_dir).tables("ProductSnapshots", "Product").values())
     return TableStore(spark, output).replace("ProductArchive", everything).drop("LoadedAt")
 
 
-def inject_boundary_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def inject_boundary_rows(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store a copy of the products with two rows just beyond their values, to try a load on."""
     products = SourceFolder(spark, data_dir)["Product"]
     return TableStore(spark, output).replace("Product", with_boundary_rows(products))
+
+
+def boundary_rows_all_sources(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store a trial copy of the whole source, with two boundary rows added to every table.
+
+    Returns each copy's size and the Ids of its two new rows, to follow them through a load.
+    """
+    source, store = SourceFolder(spark, data_dir), TableStore(spark, output)
+
+    def enlarge(table: str) -> DataFrame:
+        stored = store.replace(table, with_boundary_rows(source[table]))
+        return stored.selectExpr("Origin", "string(Id) AS Id")
+
+    return table_totals(
+        dict(zip(SOURCE_TABLES, for_each(spark, enlarge, SOURCE_TABLES))),
+        "TableName",
+        F.expr("max(Id) FILTER (WHERE Origin = 'null_row') AS NullRowId"),
+        F.expr("max(Id) FILTER (WHERE Origin = 'value_row') AS ValueRowId"),
+    )

@@ -32,7 +32,9 @@ def stream_duplicate_quarantine(
     return layered(clean=job.clean(), reject=job.rejects())
 
 
-def stream_monthly_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_monthly_sales(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep lines, units and sales per order month and region current as raw lines arrive."""
     source = SourceFolder(spark, data_dir)
     job = MonthlySales(TableStore(spark, output), source["Order"])
@@ -57,7 +59,9 @@ def stream_delivery_status(
     return job.counts()
 
 
-def stream_reorder_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_reorder_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep one alert for each fall of a product's stock below its reorder level."""
     job = ReorderAlerts(TableStore(spark, output))
     job.catch_up(SourceFolder(spark, data_dir).stream("ProductSnapshots"))

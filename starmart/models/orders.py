@@ -75,7 +75,9 @@ def score_lateness(features: DataFrame, model_path: str) -> DataFrame:
     return scored.select("Id", "IsLate", vector_to_array("probability")[1].alias("LateProbability"))
 
 
-def predict_lateness(orders: DataFrame, lines: DataFrame, since: date, model_path: str) -> DataFrame:
+def predict_lateness(
+    orders: DataFrame, lines: DataFrame, since: date, model_path: str
+) -> DataFrame:
     """Learn from the orders before ``since`` and score the others; even odds without history."""
     features = materialize(lateness_features(orders, lines), "lateness-features")
     past = features.where(f"Day < DATE '{since}' AND IsLate IS NOT NULL")
@@ -113,7 +115,7 @@ def score_freight(features: DataFrame, model_path: str) -> DataFrame:
 
 
 def predict_freight(orders: DataFrame, lines: DataFrame, since: date, model_path: str) -> DataFrame:
-    """Learn from the orders before ``since`` that have a freight, and estimate it for all others."""
+    """Learn from the orders before ``since`` that have a freight, and estimate it for the rest."""
     features = materialize(freight_features(orders, lines), "freight-features")
     is_past = F.expr(f"(Day < DATE '{since}' AND Freight IS NOT NULL) IS TRUE")
     past, others = features.where(is_past), features.where(~is_past)

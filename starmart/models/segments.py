@@ -29,7 +29,8 @@ def cluster_customers(activity: DataFrame, clusters: int = 5, starts: int = 3) -
     points = points.withColumn("features", array_to_vector("Point"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, tol=0.01, maxIter=30, predictionCol="Cluster").fit(points)
+        learner = KMeans(k=clusters, seed=seed, tol=0.01, maxIter=30, predictionCol="Cluster")
+        return learner.fit(points)
 
     models = for_each(activity.sparkSession, fit, range(starts))
     best = min(models, key=lambda model: model.summary.trainingCost)

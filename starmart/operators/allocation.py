@@ -48,34 +48,47 @@ def allocate_freight(
 
 
 def _rounded_down(lines: DataFrame) -> DataFrame:
-    """Each line's exact share in cents, as a whole ``Floor`` and a ``Remainder``."""
-    return lines.selectExpr(
-        "*",
-        "CAST(Cents AS decimal(20,0)) * if(OrderWeight = 0, 1, Weight) AS Dividend",
-        "if(OrderWeight = 0, Lines, OrderWeight) AS Divisor",
-    ).selectExpr(
-        "Id",
-        "OrderId",
-        "Cents",
-        "bigint(pmod(Dividend, Divisor)) AS Remainder",
-        "(Dividend - Remainder) div Divisor AS Floor",
+    """Each line's exact share in cents, as a whole ``Floor`` and a ``Remainder``.
+
+    Decimal division is slow, so it is used only where cents times weight overflows 64 bits.
+    """
+    quick, wide = "try_multiply(Cents, Part)", "(CAST(Cents AS decimal(20,0)) * Part)"
+    return (
+        lines.selectExpr(
+            "*",
+            "if(OrderWeight = 0, 1, Weight) AS Part",
+            "if(OrderWeight = 0, Lines, OrderWeight) AS Whole",
+        )
+        .selectExpr(
+            "*",
+            f"coalesce({quick} div Whole, {wide} div Whole) AS TowardsZero",
+            f"coalesce({quick} % Whole, bigint({wide} % Whole)) AS Rest",
+        )
+        .selectExpr(
+            "Id",
+            "OrderId",
+            "Cents",
+            "TowardsZero - int(Rest < 0) AS Floor",
+            "pmod(Rest, Whole) AS Remainder",
+        )
     )
 
 
 def _rank_in_window(lines: DataFrame) -> DataFrame:
     order = Window.partitionBy("OrderId")
     totals = {"Lines": F.count("*").over(order), "OrderWeight": F.sum("Weight").over(order)}
+    queue = order.orderBy(F.desc("Remainder"), "Id")
+    whole_queue = queue.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return _rounded_down(lines.withColumns(totals)).withColumns(
-        {
-            "Floors": F.sum("Floor").over(order),
-            "Turn": F.row_number().over(order.orderBy(F.desc("Remainder"), "Id")),
-        }
+        {"Floors": F.sum("Floor").over(whole_queue), "Turn": F.row_number().over(queue)}
     )
 
 
 def _rank_across_tasks(lines: DataFrame, orders: int) -> DataFrame:
     queue = with_position(_rounded_down(lines), ["OrderId", F.desc("Remainder"), "Id"], "Place")
-    heads = queue.groupBy("OrderId").agg(F.min("Place").alias("Head"), F.sum("Floor").alias("Floors"))
+    heads = queue.groupBy("OrderId").agg(
+        F.min("Place").alias("Head"), F.sum("Floor").alias("Floors")
+    )
     return (
         queue.join(broadcast_if_few(materialize(heads, "queue-heads"), orders), "OrderId")
         .withColumn("Turn", F.expr("Place - Head + 1"))

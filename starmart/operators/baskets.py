@@ -62,8 +62,8 @@ class Baskets:
     def bundles(self) -> DataFrame:
         """The frequent sets of three or more products.
 
-        Sets grow by one product per pass. A row is a frequent ``Set``, the ``Rest`` of a basket that
-        holds it, and the number of such baskets, so a pass reads only what survived the last one.
+        Sets grow by one product per pass. A row is a frequent ``Set``, the ``Rest`` of a basket
+        that holds it, and the number of such baskets, so a pass reads only what survived the last.
         """
         pairs = materialize(self._frequent_pairs(), "pairs")
         stems = self._ordinary_stems()
@@ -139,8 +139,9 @@ class Baskets:
     def _pairs_in_blocks(self, entries: DataFrame) -> DataFrame:
         """Pair up what is left of the oversized baskets, one block of a basket per join key."""
         entries = entries.withColumn("Blocks", F.ceil(F.col("Size") / self._max_size))
-        rarer = entries.selectExpr("OrderId", "Rarity AS A", "explode(sequence(0, Blocks - 1)) Block")
-        other = entries.selectExpr("OrderId", "Rarity AS B", "pmod(xxhash64(ProductId), Blocks) Block")
+        every_block, own_block = "explode(sequence(0, Blocks - 1))", "pmod(hash(ProductId), Blocks)"
+        rarer = entries.selectExpr("OrderId", "Rarity AS A", f"{every_block} AS Block")
+        other = entries.selectExpr("OrderId", "Rarity AS B", f"{own_block} AS Block")
         return (
             rarer.join(other.hint("merge"), ["OrderId", "Block"])
             .where("A < B")

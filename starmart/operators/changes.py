@@ -73,7 +73,8 @@ def unseen_rows(dump: DataFrame, master: DataFrame, rejects: DataFrame, hot: Hot
     The master holds rows with their gaps filled and the rejects hold them raw, so each is compared
     with the matching form. Otherwise a row with a null would look new on every load.
     """
-    dump, master, rejects = hot.spread(dump), hot.replicate(master), hot.replicate(rejects.distinct())
+    dump = hot.spread(dump)
+    master, rejects = hot.replicate(master), hot.replicate(rejects.distinct())
     filled = {f"_filled_{position}": field for position, field in enumerate(dump.schema)}
     probe = dump.selectExpr("*", *(f"{filled_sql(f)} AS {name}" for name, f in filled.items()))
     known = master.selectExpr(*(f"{quoted(f.name)} AS {name}" for name, f in filled.items()))

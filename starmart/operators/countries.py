@@ -36,4 +36,5 @@ def with_country_code(rows: DataFrame, countries: DataFrame) -> DataFrame:
         .groupBy("Country")
         .agg(F.min_by("Alpha3", "Ordinal").alias("Code"), F.count("*").alias("Matches"))
     )
-    return rows.join(materialize(answers, "country-index"), "Country", "left").fillna(0, ["Matches"])
+    coded = rows.join(materialize(answers, "country-index"), "Country", "left")
+    return coded.fillna(0, ["Matches"])

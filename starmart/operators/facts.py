@@ -33,8 +33,9 @@ class Fact:
 
         Amounts use the price on the line, not the list price, and are not rounded.
         """
-        complete = " AND ".join(f"{key} IS NOT NULL" for key in self.grain)
-        return order_details.where(complete).selectExpr(
+        # One test that spans a line and its parents leaves any lookups below it as left joins. Were
+        # they to become inner joins, Spark could choose to broadcast the lines.
+        return order_details.dropna(subset=[*self.grain, "Quantity"]).selectExpr(
             "*",
             "Quantity * OrderDetailUnitPrice AS ExtendedAmt",
             "(1 - Discount) * (Quantity * OrderDetailUnitPrice) AS TotalAmt",

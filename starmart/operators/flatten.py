@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import CALENDAR_PARTS, valid_day_sql
+from starmart.functions.dates import CALENDAR_PARTS, date_roles, valid_day_sql
 from starmart.functions.names import ID, id_column, key_column, quoted
 
 # Foreign keys whose name does not give their parent away.
@@ -75,6 +75,10 @@ class Snowflake:
         """The table's own foreign-key columns, by the parent that they point at."""
         return self._layouts[table].foreign_keys
 
+    def date_roles(self) -> list[str]:
+        """The roles that dates play in any of the dimensions."""
+        return sorted({role for table in self._columns for role in date_roles(self.columns(table))})
+
     def build_order(self, tables: Iterable[str]) -> list[str]:
         """The tables and all their ancestors, parents first. Fails if foreign keys form a loop."""
         graph: dict[str, list[str]] = {}

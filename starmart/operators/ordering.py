@@ -18,14 +18,18 @@ from starmart.runtime.workspace import materialize
 Order = Sequence[Column | str]
 
 
-class _SortedRanges:
-    """Range-partitioned rows as stored, with each range's size and total ``weight``."""
-
-    def __init__(self, ranges: DataFrame, order: Order, weight: str = "0") -> None:
-        numbered = ranges.sortWithinPartitions(*order).selectExpr(
-            "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial"
-        )
-        self.rows = materialize(numbered, "ranges")
+def _into_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ranges.selectExpr(
+        "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial"
+    )
+
+
+class _StoredRanges:
+    """The rows of ``_into_ranges`` as stored, with each range's size and total ``weight``."""
+
+    def __init__(self, ranges: DataFrame, weight: str = "0") -> None:
+        self.rows = materialize(ranges, "ranges")
         summary = F.expr(f"struct(min(_serial), count(*), coalesce(sum({weight}), 0))")
         found = dict(self.rows.groupBy("_range").agg(summary).collect())
         self.count = max(found, default=0) + 1
@@ -45,7 +49,7 @@ def _per_range_sql(values: Iterable[object], kind: str) -> str:
 
 def with_position(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
     """Add each row's place in ``order``, counting from ``start`` without gaps."""
-    ranges = _SortedRanges(rows.repartitionByRange(*order), order)
+    ranges = _StoredRanges(_into_ranges(rows, order))
     return ranges.rows.withColumn(name, ranges.position(start)).drop("_range", "_serial")
 
 
@@ -61,18 +65,18 @@ def with_surrogate_key(
     occurrence = F.row_number().over(Window.partitionBy(order).orderBy(order))
     problem = F.concat(F.lit(f"Cannot assign {name}: repeated "), F.to_json(F.struct(order)))
     checked = (
-        rows.repartitionByRange(*order)
+        _into_ranges(rows, order)
         .withColumn("_occurrence", occurrence)
         .where(F.assert_true(F.expr("_occurrence = 1"), problem).isNull())
         .drop("_occurrence")
     )
-    ranges = _SortedRanges(checked, order)
+    ranges = _StoredRanges(checked)
     return ranges.rows.select(ranges.position(start).alias(name), "*").drop("_range", "_serial")
 
 
 def with_running_total(rows: DataFrame, order: Order, weight: str) -> DataFrame:
     """Add ``Position`` (from 1), the ``RunningTotal`` of ``weight`` and its ``GrandTotal``."""
-    ranges = _SortedRanges(rows.repartitionByRange(*order), order, quoted(weight))
+    ranges = _StoredRanges(_into_ranges(rows, order), quoted(weight))
     with localcontext(prec=38):
         *before, grand_total = accumulate(ranges.weights, initial=0)
     [(_, kind)] = ranges.rows.select(F.sum(quoted(weight))).dtypes

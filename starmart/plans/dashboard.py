@@ -10,6 +10,7 @@ from starmart.plans.star import PublishedStar
 from starmart.reports import inventory, sales, shipping
 from starmart.runtime.parallel import ActionPool
 from starmart.runtime.workspace import materialize
+from starmart.sources.countries import iso_countries
 from starmart.sources.store import MissingTableError, TableStore
 
 REQUIRED_FACTS = (ORDER_LINE_ITEM, SHIPMENT_TRANSACTION)
@@ -34,16 +35,18 @@ PANELS = {
 
 
 def refresh_dashboard(
-    spark: SparkSession, warehouse: str, output: str, countries: DataFrame
+    spark: SparkSession, warehouse: str, output: str, countries: DataFrame | None = None
 ) -> TableStore:
     """Replace one table per panel under ``output``, from the published warehouse alone.
 
-    Fails before writing anything if the warehouse lacks a table.
+    The map looks its codes up in ``countries``, by default the ISO list. Fails before writing
+    anything if the warehouse lacks a table.
     """
     published, panels = TableStore(spark, warehouse), TableStore(spark, output)
     if missing := sorted(set(REQUIRED_TABLES).difference(published.names())):
         raise MissingTableError(f"The warehouse in {warehouse} lacks {', '.join(missing)}")
     star = PublishedStar(published)
+    countries = iso_countries(spark) if countries is None else countries
 
     with ActionPool(spark) as pool:
         # The map and the regional chart share their one expensive join.

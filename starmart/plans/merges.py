@@ -11,6 +11,7 @@ from starmart.functions.dates import day_key, valid_day
 from starmart.functions.names import ID, LOAD_NO, id_column, key_column, quoted
 from starmart.operators.changes import keyed_changes
 from starmart.operators.ordering import with_surrogate_key
+from starmart.operators.orders import by_order_id
 from starmart.sources.keyed import KeyedTable
 from starmart.sources.store import BatchTable, TableStore
 
@@ -55,13 +56,12 @@ class CurrentRows:
 
     def merge(self, dump: DataFrame, load_no: int) -> None:
         """Insert the dump's new Ids, overwrite its known ones and mark the absent ones deleted."""
-        loads = self._versions.batches()
-        if not _is_new(load_no, loads):
+        if not _is_new(load_no, self._versions.batches()):
             return
         arrived = dump.distinct().selectExpr(
             "*", f"{load_no} AS FirstLoadNo", f"{load_no} AS LastLoadNo", "false AS IsDeleted"
         )
-        stored = self._versions.rows_or_empty(loads[-1:], arrived.schema)
+        stored = self._versions.latest_before(load_no, arrived.schema)
         values = [quoted(name) for name in dump.columns]
         merged = (
             arrived.alias("new")
@@ -91,7 +91,8 @@ class ShippedOrders:
             return
         shipped_on = day_key(valid_day("ShippedDate")).alias("ShippedDateKey")
         wanted = (
-            orders.select(F.col(ID).alias("OrderId"), "CustomerId", "ShipVia", shipped_on, "Freight")
+            by_order_id(orders)
+            .select("OrderId", "CustomerId", "ShipVia", shipped_on, "Freight")
             .where("ShippedDateKey IS NOT NULL")
             .distinct()
             .join(order_totals, "OrderId")

@@ -5,14 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import ISO_LAYOUT, valid_day, valid_day_sql
+from starmart.functions.dates import ISO_LAYOUT, valid_day, valid_day_sql, valid_month
 from starmart.functions.measures import net_amount, sums
 from starmart.functions.names import ID, quoted
 from starmart.operators.cleaning import fill_gaps
 from starmart.operators.duplicates import copy_groups, without_duplicates
 from starmart.operators.flatten import Snowflake
 from starmart.operators.joins import stack
-from starmart.operators.orders import with_order_totals
+from starmart.operators.orders import by_order_id, with_order_totals
 from starmart.runtime.parallel import for_each
 from starmart.runtime.workspace import materialize
 
@@ -143,3 +143,25 @@ def line_outcomes(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.sum(F.col("Copies") * net_amount()).alias("TotalAmt"),
         )
     )
+
+
+def quarantined_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per order month, the sales that the quarantine of duplicate lines keeps out of the facts.
+
+    A line entered several times was still sold once, but no copy is loaded. ``WithheldAmt``
+    is what all copies are worth, and ``RecoverableAmt`` what releasing one of each would add. The
+    month is null where the order or its date is unusable.
+    """
+    per_order = (
+        copy_groups(lines)
+        .where("Copies > 1")
+        .withColumn("RecoverableAmt", net_amount())
+        .withColumn("WithheldAmt", F.expr("RecoverableAmt * Copies"))
+        .groupBy("OrderId")
+        .agg(F.count("*").alias("Groups"), *sums("Copies", "WithheldAmt", "RecoverableAmt"))
+    )
+    return (
+        per_order.join(by_order_id(orders), "OrderId", "left")
+        .groupBy(valid_month("OrderDate").alias("OrderMonth"))
+        .agg(*sums("Groups", "Copies", "WithheldAmt", "RecoverableAmt"))
+    )

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import valid_day
 from starmart.functions.labels import gap_label
 from starmart.functions.measures import net_amount, sums, unit_gap
+from starmart.functions.names import LOAD_NO
+from starmart.operators.cleaning import fill_gaps
 from starmart.operators.ordering import with_position
 from starmart.operators.orders import by_order_id, latest_order_day
 from starmart.plans.star import Star
@@ -98,3 +100,25 @@ def per_supplier(suppliers: DataFrame, products: DataFrame, lines: DataFrame) ->
         .join(sold, "SupplierId", "left")
         .fillna(0)
     )
+
+
+def stock_history(archive: DataFrame) -> DataFrame:
+    """Per dump and supplier: products, stock and its value at list price, and stock problems.
+
+    These are levels, so they add up over suppliers but not over dumps. A null adds nothing, and a
+    null supplier is -1.
+    """
+    backorder = F.greatest(unit_gap("UnitsOnOrder", "UnitsInStock"), F.lit(0))
+    return (
+        fill_gaps(archive.drop("LoadedAt", "ProductName").distinct(), "SupplierId")
+        .withColumns(
+            {
+                "Products": F.lit(1),
+                "StockValue": F.expr("UnitsInStock * UnitPrice"),
+                "UnderReorder": F.expr("int(UnitsInStock < ReorderLevel)"),
+                "UnitsBackordered": backorder,
+            }
+        )
+        .groupBy(LOAD_NO, "SupplierId")
+        .agg(*sums("Products", "UnitsInStock", "StockValue", "UnderReorder", "UnitsBackordered"))
+    )

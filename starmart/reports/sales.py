@@ -65,7 +65,9 @@ def charted_sales(star: Star) -> DataFrame:
         )
         .where("Agrees")
         .groupBy(*MONTH, *DESTINATION)
-        .agg(F.expr("sum(ItemAmt * Lines) AS TotalAmt"), F.expr("sum(Quantity * Lines) AS Quantity"))
+        .agg(
+            F.expr("sum(ItemAmt * Lines) AS TotalAmt"), F.expr("sum(Quantity * Lines) AS Quantity")
+        )
     )
 
 

@@ -15,6 +15,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A parent whose partitions are this small is hashed, which saves sorting the lines.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Order lines compress to a few bytes each, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every column costs a dozen JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

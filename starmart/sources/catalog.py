@@ -1,11 +1,13 @@
 """The operational tables: their files and their declared schemas."""
 
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.runtime import filesystem
+from starmart.runtime.parallel import for_each
 
 
 class TableSpec(NamedTuple):
@@ -84,6 +86,20 @@ class SourceFolder:
         """Several tables by name; by default the whole operational database."""
         return {name: self[name] for name in names or SOURCE_TABLES}
 
+    def verified_tables(self) -> dict[str, DataFrame]:
+        """The operational tables, after checking that their files have all declared columns.
+
+        Parquet reads an absent column as nulls, which a load would fill in without complaint.
+        """
+
+        def absent_columns(table: str) -> list[str]:
+            stored = {name.lower() for name in self.spark.read.parquet(self.path(table)).columns}
+            return [f"{table}.{c}" for c in TABLES[table].columns if c.lower() not in stored]
+
+        if absent := list(chain(*for_each(self.spark, absent_columns, SOURCE_TABLES))):
+            raise ValueError(f"The source in {self.folder} lacks {', '.join(absent)}")
+        return self.tables()
+
     def stream(self, table: str, files_per_batch: int = 1000) -> DataFrame:
         """Read a table as a stream of arriving files, with its declared schema."""
         reader = self.spark.readStream.schema(TABLES[table].schema)

@@ -18,8 +18,8 @@ from starmart.runtime.filesystem import matching_paths
 # The task functions below travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ROWS_PER_SPLIT = 250_000
-ROWS_PER_FETCH = 20_000
+ROWS_PER_SPLIT = 20_000
+ROWS_PER_FETCH = 10_000
 _LOWEST_ROWID, _HIGHEST_ROWID = -(2**63), 2**63 - 1
 
 # The Spark types whose values leave SQLite as they are. All others leave it as text.
@@ -62,14 +62,14 @@ def _open(file: str | bytes) -> closing[sqlite3.Connection]:
 def _fetch(parts: DataFrame, query: str, columns: dict[str, str]) -> DataFrame:
     """Run a query once per row of ``parts``, on its ``file`` and with its columns as parameters."""
     wire = {name: kind if kind in _NATIVE_TYPES else "string" for name, kind in columns.items()}
-    arrow_types = [_NATIVE_TYPES.get(kind, pa.string()) for kind in wire.values()]
+    types = [_NATIVE_TYPES.get(kind, pa.string()) for kind in wire.values()]
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in batch.to_pylist()):
             with _open(part["file"]) as connection:
                 cursor = connection.execute(query, part)
                 while rows := cursor.fetchmany(ROWS_PER_FETCH):
-                    arrays = [pa.array(cells).cast(to) for cells, to in zip(zip(*rows), arrow_types)]
+                    arrays = [pa.array(cells).cast(to) for cells, to in zip(zip(*rows), types)]
                     yield pa.record_batch(arrays, names=list(wire))
 
     fetched = parts.mapInArrow(fetch, ", ".join(f"{quoted(n)} {kind}" for n, kind in wire.items()))
@@ -111,7 +111,7 @@ class SqliteSource:
         """A table's rows from all files, with the names and types that the first file declares."""
         columns = self._columns[table]
         values = ", ".join(
-            f"t.{_identifier(name)}" if kind in _NATIVE_TYPES else f"CAST(t.{_identifier(name)} AS TEXT)"
+            ("t.{}" if kind in _NATIVE_TYPES else "CAST(t.{} AS TEXT)").format(_identifier(name))
             for name, kind in columns.items()
         )
         query = f"SELECT {values} FROM {_identifier(table)} AS t"
@@ -140,7 +140,7 @@ class SqliteSource:
             self._columns.setdefault(table, {})[column] = spark_type(declared)
 
     def _row_ranges(self, table: str) -> DataFrame:
-        """Rowid ranges of equally many rows, found by skipping along the key, so gaps are harmless."""
+        """Rowid ranges of equally many rows, found by skipping along the key, whatever its gaps."""
 
         def next_start(start: str) -> str:
             return (

@@ -47,7 +47,7 @@ def _overwrite_with_copy(
     The files are copied as they are where the tasks can reach them, and rewritten otherwise.
     """
     spark = origin.spark
-    rows = origin.read(name).withColumns({column: F.lit(text) for column, text in constants.items()})
+    rows = origin.read(name).withColumns({key: F.lit(text) for key, text in constants.items()})
     source, target = (filesystem.qualified(spark, path) for path in (origin.path(name), folder))
     if source == target:
         raise ValueError(f"Cannot copy {source} over itself")
@@ -106,15 +106,23 @@ class TableStore:
         self.remember_schema(name, rows.schema)
         return self.read(name)
 
-    def copy(self, name: str, origin: "TableStore", origin_name: str, **constants: str) -> DataFrame:
+    def copy(
+        self, name: str, origin: "TableStore", origin_name: str, **constants: str
+    ) -> DataFrame:
         """Store a copy of another table in place of this one, adding any constant text columns."""
         schema = _overwrite_with_copy(self.path(name), origin, origin_name, constants)
         self.remember_schema(name, schema)
         return self.read(name)
 
     def create_once(self, name: str, rows: DataFrame) -> DataFrame:
-        """Return the table, storing ``rows`` as its content only if it is absent."""
-        return self.read(name) if self.exists(name) else self.replace(name, rows)
+        """Return the table, storing ``rows`` as its content only if it is absent.
+
+        Files that another tool has put there count as the table, even without a success marker.
+        """
+        files = f"{filesystem.escape_glob(self.path(name))}/*.parquet"
+        if self.exists(name) or filesystem.matching_paths(self.spark, files):
+            return self.reader(name).parquet(self.path(name))
+        return self.replace(name, rows)
 
     def truncate(self, name: str) -> None:
         """Replace the table, if there is one, with an empty one."""
@@ -166,16 +174,23 @@ class BatchTable:
             raise MissingTableError(f"No batch of {self.name} in {self.store.root}")
         return self.store.reader(self.name).option("basePath", self._path).parquet(*folders)
 
-    def rows_or_empty(self, batches: list[int], schema: StructType) -> DataFrame:
-        """The rows of the given batches without their numbers; with no batch, an empty table."""
-        if not batches:
-            return empty_table(self.store.spark, schema)
-        return self.read(batches).drop(self.column)
-
     def latest(self) -> DataFrame:
         """The rows of the last batch, for a table whose every batch is a complete version."""
         return self.read(self.batches()[-1:]).drop(self.column)
 
+    def all_before(self, batch: int, schema: StructType) -> DataFrame:
+        """The rows of all earlier batches. If there is none, an empty table with ``schema``."""
+        return self._rows_or_empty(self.batches(before=batch), schema)
+
+    def latest_before(self, batch: int, schema: StructType) -> DataFrame:
+        """The rows of the last earlier batch. If there is none, an empty table with ``schema``."""
+        return self._rows_or_empty(self.batches(before=batch)[-1:], schema)
+
+    def _rows_or_empty(self, batches: list[int], schema: StructType) -> DataFrame:
+        if not batches:
+            return empty_table(self.store.spark, schema)
+        return self.read(batches).drop(self.column)
+
     def truncate(self) -> None:
         """Replace the table with one that has no batches."""
         _overwrite_with_nothing(self.store.spark, self._path)

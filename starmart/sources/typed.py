@@ -41,9 +41,10 @@ def write_typed(
         F.array(*cells).cast("array<struct<ColumnName: string, RawValue: string>>")
     )
     bad_columns = F.nullif(F.array_join(unfit["ColumnName"], ","), F.lit(""))
+    flagged = rows.withColumn("BadColumns", bad_columns)
     typed, _ = together(
         store.spark,
-        lambda: store.replace(name, rows.withColumn("BadColumns", bad_columns).withColumns(converted)),
+        lambda: store.replace(name, flagged.withColumns(converted)),
         lambda: store.replace(f"{name}_Unfit", rows.select(quoted(key), F.inline(unfit))),
     )
     return typed

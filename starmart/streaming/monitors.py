@@ -42,9 +42,9 @@ class DeliveryStatus(StreamJob):
             newest.join(known, ID, "left").where(f"Old IS NULL OR {LOAD_NO} > Old.{LOAD_NO}"),
         )
         steps = moves.selectExpr(
-            "stack(2, ShipVia, Status, 1L, Old.ShipVia, Old.Status, -1L) AS (ShipVia, Status, Orders)"
+            "stack(2, ShipVia, Status, 1L, Old.ShipVia, Old.Status, -1L) (ShipVia, Status, Orders)"
         ).where("Status IS NOT NULL")
-        so_far = self._counts.rows_or_empty(self._counts.batches(before=number)[-1:], steps.schema)
+        so_far = self._counts.latest_before(number, steps.schema)
         counts = steps.unionByName(so_far).groupBy(*cell).agg(*sums("Orders")).where("Orders > 0")
         together(
             batch.sparkSession,
@@ -84,7 +84,7 @@ class ReorderAlerts(StreamJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         levels = batch.selectExpr(f"{ID} AS ProductId", LOAD_NO, "UnitsInStock", "ReorderLevel")
         arrived = self._readings.append(number, levels.dropna().distinct())
-        earlier = self._readings.rows_or_empty(self._readings.batches(before=number), arrived.schema)
+        earlier = self._readings.all_before(number, arrived.schema)
 
         def of_these_products(rows: DataFrame) -> DataFrame:
             return rows.join(arrived, "ProductId", "left_semi")

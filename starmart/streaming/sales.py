@@ -45,7 +45,7 @@ class MonthlySales(StreamJob):
             .join(self._orders.where("OrderMonth IS NOT NULL"), "OrderId")
             .select(*cell, *TOTALS)
         )
-        so_far = self._totals.rows_or_empty(self._totals.batches(before=number)[-1:], added.schema)
+        so_far = self._totals.latest_before(number, added.schema)
         totals = added.unionByName(so_far).groupBy(*cell).agg(*sums(*TOTALS))
         unplaced = (
             batch.join(self._orders, "OrderId", "left")
@@ -98,7 +98,7 @@ class OrderTotals(StreamJob):
         self._totals = KeyedTable(store, "OrderTotals", ["OrderId"])
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """State grows with the orders, so it is kept in RocksDB unless the session says otherwise."""
+        """State grows with the orders, so it goes to RocksDB unless the session says otherwise."""
         with preferring(stream.sparkSession, {_STATE_STORE: _ROCKSDB}):
             return super().start(stream, interval)
 

@@ -28,7 +28,7 @@ class VersionMaster(StreamJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         arrived = fill_gaps(batch).distinct()
-        known = self._master.rows_or_empty(self._master.batches(before=number), arrived.schema)
+        known = self._master.all_before(number, arrived.schema)
         self._master.append(number, null_safe_join(arrived, known, arrived.columns, "left_anti"))
 
     def master(self) -> DataFrame:

@@ -92,7 +92,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         for row in [*current, (555, *content()), (-555, *content())]:
             cell, other = rng.randrange(1, len(row)), (row[0], *content())
             versions = [row, row, other, (*row[:cell], other[cell], *row[cell + 1 :])]
-            versions.append(tuple(None if i and v in (-1, "Unknown Value") else v for i, v in enumerate(row)))
+            unfilled = (None if value in (-1, "Unknown Value") else value for value in row[1:])
+            versions.append((row[0], *unfilled))
             for load in loads:
                 rows += [(*rng.choice(versions), *load)] * rng.choice([0, 1, 1, 1, 1, 1, 1, 2])
         rng.shuffle(rows)
@@ -135,7 +136,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "Customer": table(customers, customer),
         "Supplier": table(suppliers, lambda: (text("Farm", "Mill", "Dairy"), text("Oslo", "Lima"))),
         "Employee": table(
-            employees, lambda: (text("Ng", "Roy"), text("Al", "Bo"), link(employees), text("x" * 999))
+            employees,
+            lambda: (text("Ng", "Roy"), text("Al", "Bo"), link(employees), text("x" * 999)),
         ),
         "Shipper": table(shippers, lambda: (text("Swift", "Steady"), text(*"ABCDEFGH"))),
         "CustomerDemographic": table(types, lambda: (text(str(rng.random())),)),

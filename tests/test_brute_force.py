@@ -1,6 +1,7 @@
 """Graph, name and basket operators against plain Python that tries everything."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -30,7 +31,7 @@ def test_similar_names(spread_out):
     plain = {
         n: form
         for n, name in enumerate(names)
-        if (form := name.lower().replace(" ", "").replace(".", "")) not in ("", "null", "unknownvalue")
+        if (form := re.sub("[ .,]", "", name.lower())) not in ("", "null", "unknownvalue")
     }
     pairs = [(a, b, edit_distance(plain[a], plain[b])) for a, b in combinations(plain, 2)]
     customers = frame(spread_out, "Id bigint, CompanyName string", [*enumerate(names), (-1, None)])

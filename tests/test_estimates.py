@@ -22,6 +22,8 @@ from starmart.reports.products import best_sellers
 from starmart.sources.catalog import read_tables
 from tests.support import assert_same_rows, frame, query
 
+FILLED_REGION = "if(ShipRegion = '', 'Missing Value', coalesce(ShipRegion, 'Unknown Value'))"
+
 
 @pytest.fixture(params=["larger_sample_dir", "awkward_dir", "shop_dir", "empty_dir"])
 def data_dir(request):
@@ -41,13 +43,14 @@ def truth(data_dir, sql):
 def test_active_customers_are_within_five_percent(spark, data_dir):
     exact = truth(
         data_dir,
-        """SELECT Region, Period, count(DISTINCT CustomerId) FROM (
-               SELECT if(ShipRegion = '', 'Missing Value', coalesce(ShipRegion, 'Unknown Value')) Region,
+        f"""SELECT Region, Period, count(DISTINCT CustomerId) FROM (
+               SELECT {FILLED_REGION} AS Region,
                       unnest([OrderDate[:7], OrderDate[:4], 'all']) AS Period, CustomerId
                FROM dated_orders WHERE Placed IS NOT NULL AND CustomerId IS NOT NULL
            ) GROUP BY ALL""",
     )
-    estimates = {row[:2]: row[2] for row in customers.approx_active_customers(spark, data_dir).collect()}
+    rows = customers.approx_active_customers(spark, data_dir).collect()
+    estimates = {row[:2]: row[2] for row in rows}
     assert estimates == {row[:2]: pytest.approx(row[2], rel=0.05, abs=2) for row in exact}
 
 
@@ -56,7 +59,8 @@ def test_order_value_quantiles_are_within_half_a_point_of_rank(spark, data_dir):
         truth(
             data_dir,
             """SELECT year(Placed), list(Value ORDER BY Value) FROM dated_orders
-               JOIN (SELECT OrderId AS Id, sum(Amount)::DOUBLE AS Value FROM priced_lines GROUP BY 1)
+               JOIN (SELECT OrderId AS Id, sum(Amount)::DOUBLE AS Value
+                     FROM priced_lines GROUP BY 1)
                USING (Id) WHERE Placed IS NOT NULL GROUP BY 1""",
         )
     )
@@ -103,7 +107,8 @@ def test_lateness_model_beats_the_base_rate(spark, data_dir, has_signal):
 def test_freight_model_beats_the_median(spark, data_dir, has_signal):
     scored = models.freight_imputation(spark, data_dir).collect()
     is_past = "FROM dated_orders WHERE (Placed < '2024-01-01' AND Freight IS NOT NULL)"
-    assert_same_rows([r[:2] for r in scored], truth(data_dir, f"SELECT Id, Freight {is_past} IS NOT TRUE"))
+    others = truth(data_dir, f"SELECT Id, Freight {is_past} IS NOT TRUE")
+    assert_same_rows([row[:2] for row in scored], others)
     assert all(0 <= row.EstimatedFreight < np.inf for row in scored)
     if has_signal:
         [(median,)] = truth(data_dir, f"SELECT median(Freight::DOUBLE) {is_past}")
@@ -114,7 +119,13 @@ def test_freight_model_beats_the_median(spark, data_dir, has_signal):
 @pytest.mark.parametrize(
     ("job", "model", "features", "score", "answer"),
     [
-        (models.late_delivery_model, "LatenessModel", lateness_features, score_lateness, "ShippedDate"),
+        (
+            models.late_delivery_model,
+            "LatenessModel",
+            lateness_features,
+            score_lateness,
+            "ShippedDate",
+        ),
         (models.freight_imputation, "FreightModel", freight_features, score_freight, "Freight"),
     ],
     ids=["lateness", "freight"],
@@ -131,8 +142,8 @@ def test_stored_model_scores_alike_without_the_answer(
 
 def test_forecast_beats_each_regions_mean(spark, data_dir, has_signal):
     first = date(2024, 10, 1)
-    region = "if(ShipRegion = '', 'Missing Value', coalesce(ShipRegion, 'Unknown Value'))"
-    orders = truth(data_dir, f"SELECT {region}, Placed FROM dated_orders WHERE Placed IS NOT NULL")
+    sql = f"SELECT {FILLED_REGION}, Placed FROM dated_orders WHERE Placed IS NOT NULL"
+    orders = truth(data_dir, sql)
     daily, past = Counter(orders), Counter(name for name, day in orders if day < first)
     cells = [(name, first + timedelta(days=n)) for name in past for n in range(92)]
 
@@ -152,7 +163,9 @@ def test_later_orders_do_not_change_the_forecast(spark, sample_dir):
     assert_same_rows(blind.drop("Orders"), forecast_orders(orders, *span).drop("Orders"))
 
 
-@pytest.mark.parametrize("days", [["2024-09-30"], ["2021-01-04"], ["1900-01-01", "2024-09-20"]], ids=str)
+@pytest.mark.parametrize(
+    "days", [["2024-09-30"], ["2021-01-04"], ["1900-01-01", "2024-09-20"]], ids=str
+)
 def test_forecast_from_almost_nothing_stays_modest(spark, days):
     orders = frame(spark, "OrderDate string, ShipRegion string", [(day, "North") for day in days])
     rows = forecast_orders(orders, date(2024, 10, 1), date(2024, 12, 31)).collect()

@@ -19,6 +19,7 @@ from starmart.operators.joins import join_on_shared_columns
 from starmart.operators.ordering import with_position, with_running_total, with_surrogate_key
 from starmart.operators.profiling import with_boundary_rows
 from starmart.sources.catalog import read_tables
+from starmart.sources.countries import iso_countries
 from tests.datasets import SMALL_SHOP
 from tests.support import assert_matches_sql, assert_same_rows, frame
 
@@ -47,7 +48,8 @@ def test_labels_round_halves_to_even(spark):
     labels = rows.selectExpr("CAST(Text AS decimal(38,4)) AS Amount").select(sales_label("Amount"))
     assert_same_rows(labels, [(f"Total Sales: {text}",) for text in amounts.values()])
 
-    shares = frame(spark, "Part bigint, Whole bigint", [(1, 32), (3, 32), (1, 3), (5, 5), (0, 5), (0, 0)])
+    counts = [(1, 32), (3, 32), (1, 3), (5, 5), (0, 5), (0, 0)]
+    shares = frame(spark, "Part bigint, Whole bigint", counts)
     expected = ["1 (3.12%)", "3 (9.38%)", "1 (33.33%)", "5 (100.0%)", "0 (0.0%)", None]
     labels = shares.select(share_label(F.col("Part"), F.col("Whole")))
     assert_same_rows(labels, [(text,) for text in expected])
@@ -57,7 +59,8 @@ def test_gaps_are_filled_by_type_and_types_stay(spark):
     schema = "a string, b string, c string, d int, e decimal(4,2), f double, g boolean, h date"
     rows = frame(spark, schema, [(None, "", " ", None, None, None, None, None)])
     assert fill_gaps(rows).dtypes == rows.dtypes
-    assert_same_rows(fill_gaps(rows), [("Unknown Value", "Missing Value", " ", -1, -1, -1, None, None)])
+    expected = [("Unknown Value", "Missing Value", " ", -1, -1, -1, None, None)]
+    assert_same_rows(fill_gaps(rows), expected)
 
 
 def test_table_with_only_a_key_has_no_duplicates(spark):
@@ -110,6 +113,7 @@ def test_boundary_rows(spark):
     expected = [(8, "NULL", 1111, None, "null_row"), (7, "a", 1111, 2**31 - 1, "value_row")]
     assert_same_rows(with_boundary_rows(rows).where("Origin != 'source'"), expected)
     assert with_boundary_rows(rows, real_nulls=True).where("Name IS NULL").first().Id == 8
+    assert with_boundary_rows(frame(spark, "Id string", [("x",), ("y",), ("z",)])).count() == 5
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
@@ -152,3 +156,9 @@ def test_large_and_ordinary_orders_are_allocated_alike(spread_out, awkward_dir):
     tables = map(without_duplicates, read_tables(spread_out, awkward_dir, "Order", "OrderDetail"))
     allocated = allocate_freight(*tables, max_lines=6)
     assert_matches_sql(allocated, awkward_dir, spec_sql("freight_allocation"))
+
+
+def test_default_country_list_is_the_iso_one(spark):
+    expected = [("Germany", "DEU"), ("USA", "USA"), ("United Kingdom", "GBR"), ("Atlantis", None)]
+    coded = with_country_code(frame(spark, "Country string", expected), iso_countries(spark))
+    assert_same_rows(coded.drop("Matches"), expected)

@@ -2,17 +2,20 @@
 
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from starmart.operators.facts import SHIPMENT_TRANSACTION
+from starmart.cli import main
+from starmart.operators.facts import FACTS, SHIPMENT_TRANSACTION
 from starmart.plans.dashboard import PANELS, refresh_dashboard
+from starmart.plans.dimensions import publish
 from starmart.plans.star import PublishedStar, SourceStar
 from starmart.plans.warehouse import load_warehouse
 from starmart.reports import inventory, sales, shipping
 from starmart.sources.catalog import SOURCE_TABLES, SourceFolder
 from starmart.sources.store import MissingTableError
-from tests.support import assert_same_rows
+from tests.support import arrow_table, assert_same_rows, write_source
 
 
 @pytest.fixture(scope="module")
@@ -108,7 +111,8 @@ def test_only_the_charts_lose_a_repeated_product(star, counted, americas):
         ("1999-10", "Isles", 60, 3),
         ("2000-1", "Missing Value", 5, 2),
     ]
-    assert_same_rows(bubbles.select("CompoundedDate", "ShipRegion", "TotalAmt", "Quantity"), expected)
+    shown = bubbles.select("CompoundedDate", "ShipRegion", "TotalAmt", "Quantity")
+    assert_same_rows(shown, expected)
 
 
 def test_sales_per_country(star, source):
@@ -153,3 +157,36 @@ def test_dashboard_writes_nothing_from_an_incomplete_warehouse(spark, source, st
 def test_load_fails_on_a_missing_source_table(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         load_warehouse(spark, str(tmp_path), str(tmp_path / "staging"), str(tmp_path / "warehouse"))
+
+
+def test_load_fails_on_a_missing_source_column(spark, tmp_path):
+    source = write_source(tmp_path, {})
+    pq.write_table(arrow_table("Id bigint, Depot string", []), tmp_path / "src_shipper.parquet")
+    with pytest.raises(ValueError, match="lacks Shipper.CompanyName"):
+        load_warehouse(spark, source, str(tmp_path / "staging"), str(tmp_path / "warehouse"))
+
+
+def test_verify_names_every_broken_rule(warehouse, store):
+    publish(warehouse, store)
+    for fact in FACTS:
+        store.copy(fact.name, warehouse, fact.name)
+    store.replace("D_Supplier", warehouse.read("D_Supplier").where("SupplierKey = 1"))
+    orders = warehouse.read("F_OrderTransaction")
+    wrong = orders.where("OrderKey = 0").withColumn("TotalAmt", orders.TotalAmt + 1)
+    store.replace("F_OrderTransaction", orders.union(wrong))
+
+    with pytest.raises(SystemExit) as failure:
+        main(["verify", "--warehouse", store.root])
+    assert sorted(str(failure.value).splitlines()) == [
+        "D_Supplier dense_key: 1 rows",
+        "F_OrderTransaction amounts_add_up: 1 rows",
+        "F_OrderTransaction unique_grain: 1 rows",
+        "F_Purchase_Order SupplierKey_found: 4 rows",
+    ]
+
+
+def test_command_line_runs_a_job(spark, shop_dir, tmp_path):
+    main(["run", "backordered_products", "--source", shop_dir, "--save", str(tmp_path / "result")])
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 2
+    with pytest.raises(SystemExit, match="takes no --staging"):
+        main(["run", "backordered_products", "--source", shop_dir, "--staging", str(tmp_path)])

@@ -76,7 +76,8 @@ def test_value_that_breaks_its_declared_type_fails_the_read(spark, tmp_path):
 
 def test_command_line_loads_a_warehouse_from_sqlite(spark, shop_dir, tmp_path):
     for table, spec in SOURCE_TABLES.items():
-        add_table(tmp_path / "shop.db", table, spec.schema.replace("string", "text"), SMALL_SHOP[table])
+        columns = spec.schema.replace("string", "text")
+        add_table(tmp_path / "shop.db", table, columns, SMALL_SHOP[table])
     locations = [f"--staging={tmp_path}/staging", f"--warehouse={tmp_path}/warehouse"]
     main(["load", f"--sqlite={tmp_path}/shop.db", *locations])
     fact = spark.read.parquet(f"{tmp_path}/warehouse/F_OrderLineItem")

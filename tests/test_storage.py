@@ -53,7 +53,7 @@ def test_unfinished_table_does_not_exist(spark, store):
 
 def test_appending_a_batch_again_replaces_only_that_batch(spark, store):
     table = BatchTable(store, "Log")
-    assert table.rows_or_empty(table.batches(), spark.range(0).schema).isEmpty()
+    assert table.all_before(2, spark.range(0).schema).isEmpty()
     for batch, size in ((2, 1), (10, 5), (10, 2)):
         table.append(batch, spark.range(size))
     assert_same_rows(table.read(), [(0, 2), (0, 10), (1, 10)])

@@ -48,7 +48,8 @@ def test_stream_resumes_and_ends_like_the_batch(
         for table in streamed:
             deliver(awkward_dir, inbox, table, part, DELIVERIES)
         if part == 1:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+            crash = pytest.raises(StreamingQueryException, match="stopped")
+            with monkeypatch.context() as patch, crash:
                 patch.setattr(kind, "apply", apply_then_crash)
                 job(spark, str(inbox), output)
         else:
@@ -79,7 +80,8 @@ def test_late_reading_withdraws_and_restores_an_alert(spark, store):
 
 def test_lines_that_cannot_be_placed_are_set_aside(spark, store):
     orders = [(1, "2024-03-09", None), (2, "soon", "North")]
-    job = MonthlySales(store, frame(spark, "Id bigint, OrderDate string, ShipRegion string", orders))
+    schema = "Id bigint, OrderDate string, ShipRegion string"
+    job = MonthlySales(store, frame(spark, schema, orders))
     lines = [(n, order, 1, 2, 3, 0) for n, order in enumerate([1, 2, 3, None])]
     job.apply(frame(spark, "OrderDetail", lines), 0)
     assert_same_rows(job.totals().drop("OrderMonth"), [("Unknown Value", 1, 3, 6)])
