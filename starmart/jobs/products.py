@@ -22,8 +22,7 @@ def products_under_reorder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_cover_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each unique product's stock lasts at the last 90 days' demand, and what is short."""
-    tables = read_tables(spark, data_dir, "Product", "Order", "OrderDetail")
-    return inventory.stock_cover(*map(without_duplicates, tables))
+    return inventory.stock_cover(*read_tables(spark, data_dir, "Product", "Order", "OrderDetail"))
 
 
 def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,18 @@
 """Products that are ordered together. All counts are exact, for baskets of any size.
 
-Products too rare to be part of a result go first. An ordinary basket then becomes one array of
-bounded length, so its work stays linear in the number of lines. An oversized basket is never
-gathered in one row, and as a rule it is not expanded but only asked whether it holds a candidate.
+Baskets are never turned into rows of pairs. A basket gives one *stem* per product: that product and
+the ``Rest`` of the basket after it. Each product's stems meet in a task, which counts its partners
+and hands on only those that are frequent. Products are ordered from the rarest to the most common,
+so a best seller comes last in its baskets and has the least to count.
+
+An oversized basket is never gathered in one row. As a rule it gives no stems either, and is only
+asked whether it holds a pair that other baskets have named.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,18 +22,26 @@ from starmart.runtime.parallel import together
 from starmart.runtime.workspace import materialize
 
 MAX_BASKET_SIZE = 300
+MAX_STEMS_PER_TASK = 20_000
 
 
 class Baskets:
     """The distinct products of each order, prepared for sets in at least ``min_orders`` baskets.
 
-    Within a set, products are always listed from the rarest to the most common. A best seller thus
-    ends sets instead of starting them, and has few extensions to try.
+    A basket is oversized above ``max_size`` products. A product in more than ``max_stems`` baskets
+    has its partners counted by several tasks. Neither limit changes a result.
     """
 
-    def __init__(self, lines: DataFrame, min_orders: int, max_size: int = MAX_BASKET_SIZE) -> None:
+    def __init__(
+        self,
+        lines: DataFrame,
+        min_orders: int,
+        max_size: int = MAX_BASKET_SIZE,
+        max_stems: int = MAX_STEMS_PER_TASK,
+    ) -> None:
         self._min_orders = min_orders
         self._max_size = max_size
+        self._max_stems = max_stems
         items = materialize(lines.select("OrderId", "ProductId").dropna().distinct(), "items")
         sizes = items.groupBy("OrderId").agg(F.count("*").alias("Size"))
         support = items.groupBy("ProductId").agg(F.count("*").alias("Support"))
@@ -34,8 +50,10 @@ class Baskets:
             lambda: materialize(sizes, "basket-sizes"),
             lambda: materialize(support.where(F.col("Support") >= min_orders), "product-support"),
         )
-        entries = items.join(self._support, "ProductId").withColumn(
-            "Rarity", F.struct("Support", "ProductId")
+        entries = (
+            items.join(self._support, "ProductId", "left")
+            .dropna()
+            .withColumn("Item", F.struct("Support", "ProductId"))
         )
         oversized = self._sizes.where(F.col("Size") > max_size)
         self._oversized = None
@@ -44,14 +62,14 @@ class Baskets:
             self._oversized = materialize(entries.join(oversized, "OrderId"), "oversized-baskets")
             entries = entries.join(oversized, "OrderId", "left_anti")
         self._ordinary = entries.groupBy("OrderId").agg(
-            F.expr("sort_array(collect_list(Rarity)).ProductId AS Rest")
+            F.sort_array(F.collect_list("Item")).alias("Items")
         )
 
     def pairs_with_lift(self) -> DataFrame:
         """The frequent pairs, and how much more often than by chance each occurs."""
         baskets = self._sizes.count()
         return (
-            self._frequent_pairs()
+            self._frequent_pairs(self._ordinary)
             .selectExpr("least(A, B) AS ProductA", "greatest(A, B) AS ProductB", "Orders")
             .join(self._support.toDF("ProductA", "OrdersA"), "ProductA", "left")
             .join(self._support.toDF("ProductB", "OrdersB"), "ProductB", "left")
@@ -62,11 +80,12 @@ class Baskets:
     def bundles(self) -> DataFrame:
         """The frequent sets of three or more products.
 
-        Sets grow by one product per pass. A row is a frequent ``Set``, the ``Rest`` of a basket
-        that holds it, and the number of such baskets, so a pass reads only what survived the last.
+        Sets grow by one product per pass. Here a stem is a frequent ``Set``, the ``Rest`` of a
+        basket that holds it and the number of such baskets, so a pass reads only what survived.
         """
-        pairs = materialize(self._frequent_pairs(), "pairs")
-        stems = self._ordinary_stems()
+        ordinary = materialize(self._ordinary, "baskets")
+        pairs = materialize(self._frequent_pairs(ordinary), "pairs")
+        stems = _extended(ordinary.selectExpr("array() Set", "Items.ProductId Rest", "1L Orders"))
         if self._oversized is not None:
             stems = stems.unionByName(self._oversized_stems(pairs))
         frequent, found = pairs.selectExpr("array(A, B) AS Set"), []
@@ -80,33 +99,36 @@ class Baskets:
             "array_join(sort_array(Set), ',') AS ProductIds", "size(Set) AS SetSize", "Orders"
         )
 
-    def _ordinary_stems(self) -> DataFrame:
-        return _extended(self._ordinary.selectExpr("array() AS Set", "Rest", "1L AS Orders"))
-
-    def _oversized_stems(self, pairs: DataFrame) -> DataFrame:
-        """Each product of an oversized basket with just its frequent partners in that basket."""
-        return (
-            self._oversized.selectExpr("OrderId", "ProductId AS A")
-            .join(pairs.selectExpr("A", "B AS ProductId"), "A")
-            .join(self._oversized, ["OrderId", "ProductId"])
-            .groupBy("OrderId", "A")
-            .agg(F.expr("sort_array(collect_list(Rarity)).ProductId AS Rest"))
-            .selectExpr("array(A) AS Set", "Rest", "1L AS Orders")
-        )
-
-    def _frequent_pairs(self) -> DataFrame:
+    def _frequent_pairs(self, ordinary: DataFrame) -> DataFrame:
         """``A``, the more common ``B``, and the ``Orders`` that hold both."""
-        seen = self._ordinary.selectExpr("Rest", "posexplode(Rest) AS (Place, A)").selectExpr(
-            "A", "explode(slice(Rest, Place + 2, size(Rest))) AS B"
+        stems = (
+            ordinary.withColumn("Products", F.col("Items.ProductId"))
+            .selectExpr("OrderId", "Products", "posexplode(Items) AS (Place, Item)")
+            .selectExpr("OrderId", "Item", "slice(Products, Place + 2, size(Products)) AS Rest")
         )
         if self._oversized is None:
-            counts = seen.groupBy("A", "B").agg(F.count("*").alias("Orders"))
+            counts = self._count_partners(stems, at_least=self._min_orders)
         else:
-            counts = self._count_with_oversized(seen)
+            counts = self._count_with_oversized(stems)
         return counts.where(F.col("Orders") >= self._min_orders)
 
-    def _count_with_oversized(self, seen: DataFrame) -> DataFrame:
-        """Add the oversized baskets to the pairs ``seen`` in ordinary ones.
+    def _count_partners(self, stems: DataFrame, at_least: int) -> DataFrame:
+        """Exact counts for all pairs that occur ``at_least`` so often, and maybe for some more.
+
+        A product that is split over several tasks cannot drop a partner before their counts are
+        added up.
+        """
+        sliced = stems.where("size(Rest) > 0").selectExpr(
+            "Item.ProductId AS A",
+            f"if(Item.Support > {self._max_stems}, 1, {at_least}) AS Needed",
+            "Rest",
+            f"pmod(xxhash64(OrderId), ceil(Item.Support / {self._max_stems})) AS Slice",
+        )
+        counts = _tally(sliced.repartition("A", "Slice").sortWithinPartitions("A").drop("Slice"))
+        return counts.groupBy("A", "B").agg(*sums("Orders"))
+
+    def _count_with_oversized(self, stems: DataFrame) -> DataFrame:
+        """Count the oversized baskets together with the ``stems`` of the ordinary ones.
 
         Each product sets aside its ``min_orders - 1`` largest oversized baskets. A frequent pair
         cannot hide there: the smallest of its baskets is set aside by neither product. So the other
@@ -117,38 +139,78 @@ class Baskets:
         aside = materialize(
             self._oversized.withColumn("Place", F.row_number().over(largest_first))
             .where(F.col("Place") < self._min_orders)
-            .select(entry),
+            .select(*entry, "Place"),
             "set-aside",
         )
-        expanded = self._oversized.join(aside, entry, "left_anti")
-        candidates = materialize(
-            seen.union(self._pairs_in_blocks(expanded))
-            .groupBy("A", "B")
-            .agg(F.count("*").alias("Orders")),
-            "candidate-pairs",
+        (most_set_aside,) = aside.agg(F.max("Place")).first()
+        remaining = self._oversized.join(aside, entry, "left_anti")
+        named = self._count_partners(
+            stems.union(self._stems_in_blocks(remaining)),
+            at_least=self._min_orders - (most_set_aside or 0),
         )
+        candidates = materialize(named, "candidate-pairs")
 
         def sightings(setter: str, partner: str, holders: DataFrame) -> DataFrame:
-            asked = candidates.join(aside.toDF("OrderId", setter), setter)
+            asked = candidates.join(aside.select(entry).toDF("OrderId", setter), setter)
             held = holders.select(entry).toDF("OrderId", partner)
             return asked.join(held, ["OrderId", partner]).selectExpr("A", "B", "1L AS Orders")
 
-        parts = [candidates, sightings("A", "B", self._oversized), sightings("B", "A", expanded)]
+        parts = [candidates, sightings("A", "B", self._oversized), sightings("B", "A", remaining)]
         return stack(parts).groupBy("A", "B").agg(*sums("Orders"))
 
-    def _pairs_in_blocks(self, entries: DataFrame) -> DataFrame:
-        """Pair up what is left of the oversized baskets, one block of a basket per join key."""
+    def _stems_in_blocks(self, entries: DataFrame) -> DataFrame:
+        """Stems for what is left of the oversized baskets: one per product and basket block."""
         entries = entries.withColumn("Blocks", F.ceil(F.col("Size") / self._max_size))
-        every_block, own_block = "explode(sequence(0, Blocks - 1))", "pmod(hash(ProductId), Blocks)"
-        rarer = entries.selectExpr("OrderId", "Rarity AS A", f"{every_block} AS Block")
-        other = entries.selectExpr("OrderId", "Rarity AS B", f"{own_block} AS Block")
+        blocks = entries.groupBy("OrderId", F.expr("pmod(hash(ProductId), Blocks) AS Block")).agg(
+            F.collect_list("Item").alias("Items")
+        )
+        return (
+            entries.selectExpr("OrderId", "Item", "explode(sequence(0, Blocks - 1)) AS Block")
+            .join(blocks.hint("merge"), ["OrderId", "Block"])
+            .selectExpr("OrderId", "Item", "filter(Items, other -> other > Item).ProductId AS Rest")
+        )
+
+    def _oversized_stems(self, pairs: DataFrame) -> DataFrame:
+        """Each product of an oversized basket with just its frequent partners in that basket."""
         return (
-            rarer.join(other.hint("merge"), ["OrderId", "Block"])
-            .where("A < B")
-            .selectExpr("A.ProductId AS A", "B.ProductId AS B")
+            self._oversized.selectExpr("OrderId", "ProductId AS A")
+            .join(pairs.selectExpr("A", "B AS ProductId"), "A")
+            .join(self._oversized, ["OrderId", "ProductId"])
+            .groupBy("OrderId", "A")
+            .agg(F.expr("sort_array(collect_list(Item)).ProductId AS Rest"))
+            .selectExpr("array(A) AS Set", "Rest", "1L AS Orders")
         )
 
 
+def _tally(stems: DataFrame) -> DataFrame:
+    """Count the products in ``Rest`` per ``A``, keeping those that reach ``Needed``.
+
+    The stems must be sorted by ``A``. A task then holds one batch and the counts of one product.
+    """
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        is_frequent = pc.field("Orders") >= pc.field("Needed")
+        unfinished: list[pa.Table] = []
+        for batch in batches:
+            partners = batch["Rest"].flatten()
+            owners = batch.drop_columns("Rest").take(batch["Rest"].value_parent_indices())
+            seen = pa.table(owners).append_column("B", partners)
+            seen = seen.append_column("Orders", pa.repeat(1, len(partners)))
+            counts = (
+                pa.concat_tables([*unfinished, seen], promote_options="default")
+                .group_by(["A", "Needed", "B"], use_threads=False)
+                .aggregate([("Orders", "sum")])
+                .rename_columns({"Orders_sum": "Orders"})
+            )
+            may_continue = pc.field("A") == batch["A"][-1]
+            unfinished = [counts.filter(may_continue)]
+            yield from counts.filter(is_frequent & ~may_continue).to_batches()
+        for counts in unfinished:
+            yield from counts.filter(is_frequent).to_batches()
+
+    return stems.mapInArrow(tally, "A bigint, Needed int, B bigint, Orders bigint")
+
+
 def _extended(stems: DataFrame) -> DataFrame:
     """Move each product of ``Rest`` in turn into ``Set``, keeping the products after it."""
     return stems.selectExpr("*", "posexplode(Rest) AS (Place, Product)").selectExpr(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import valid_day
 from starmart.functions.measures import net_amount, or_zero, sums
+from starmart.operators.joins import MAX_BROADCAST_KEYS
 
 TOTALS = ("Lines", "Quantity", "NetAmt")
 
@@ -41,3 +42,14 @@ def with_order_day(orders: DataFrame) -> DataFrame:
 def latest_order_day(dated: DataFrame) -> Column:
     """The latest ``Day`` of a table. Reports count it as today, so that reruns agree."""
     return dated.agg(F.max("Day")).scalar()
+
+
+def narrowed_to(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """A shortcut before a join: if ``orders`` are few, drop all other lines at their scan.
+
+    It may come before the search for duplicates, since the copies of a line share their order. If
+    the orders are too many to broadcast, the lines are returned whole.
+    """
+    if orders.count() > MAX_BROADCAST_KEYS:
+        return lines
+    return lines.join(F.broadcast(orders.select("OrderId")), "OrderId", "left_semi")

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import month_number, valid_day
 from starmart.functions.measures import sums
 from starmart.operators.cleaning import UNKNOWN_TEXT, fill_gaps
+from starmart.operators.duplicates import without_duplicates
 from starmart.operators.ordering import with_running_total
 from starmart.operators.orders import (
     by_order_id,
     latest_order_day,
+    narrowed_to,
     order_totals,
     with_order_day,
     with_order_totals,
@@ -117,9 +119,12 @@ def rfm_scores(customers: DataFrame) -> DataFrame:
 
 
 def open_orders_by_age(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each customer's unshipped orders and their value, by how long they are overdue."""
+    """Each customer's unshipped orders and their value, by how long they are overdue.
+
+    Takes raw tables and drops their duplicates itself, which it can do for just the open orders.
+    """
     dated = materialize(
-        fill_gaps(orders, "CustomerId").select(
+        fill_gaps(without_duplicates(orders), "CustomerId").select(
             "Id",
             "CustomerId",
             "RequiredDate",
@@ -134,8 +139,10 @@ def open_orders_by_age(orders: DataFrame, lines: DataFrame) -> DataFrame:
                 WHEN Overdue <= 30 THEN '1_to_30' WHEN Overdue <= 90 THEN '31_to_90'
                 ELSE 'over_90' END AS Bucket"""
     )
+    waiting = by_order_id(dated.where("IsOpen"))
+    their_lines = without_duplicates(narrowed_to(lines, waiting))
     return (
-        with_order_totals(dated.where("IsOpen").withColumn("Overdue", overdue), lines)
+        with_order_totals(waiting.withColumn("Overdue", overdue), their_lines)
         .groupBy("CustomerId", bucket)
         .agg(F.count("*").alias("Orders"), *sums("NetAmt"))
     )

@@ -8,8 +8,9 @@ from starmart.functions.labels import gap_label
 from starmart.functions.measures import net_amount, sums, unit_gap
 from starmart.functions.names import LOAD_NO
 from starmart.operators.cleaning import fill_gaps
+from starmart.operators.duplicates import without_duplicates
 from starmart.operators.ordering import with_position
-from starmart.operators.orders import by_order_id, latest_order_day
+from starmart.operators.orders import by_order_id, latest_order_day, narrowed_to
 from starmart.plans.star import Star
 from starmart.runtime.workspace import materialize
 
@@ -43,10 +44,11 @@ def stock_cover(
     """Per product: the days that its stock lasts at recent demand, and its shortfall.
 
     Recent demand is that of the ``window_days`` up to the latest order. The shortfall is what
-    unshipped orders need beyond the units in stock and on order.
+    unshipped orders need beyond the units in stock and on order. Takes raw tables and drops their
+    duplicates itself, which it can do for just the lines of those orders.
     """
     dated = materialize(
-        by_order_id(orders).select(
+        by_order_id(without_duplicates(orders)).select(
             "OrderId", valid_day("OrderDate").alias("Day"), F.isnull("ShippedDate").alias("IsOpen")
         ),
         "dated-orders",
@@ -54,7 +56,7 @@ def stock_cover(
     is_recent = F.datediff(latest_order_day(dated), "Day") < window_days
     relevant = dated.withColumn("IsRecent", is_recent).where("IsRecent OR IsOpen")
     demand = (
-        lines.where("Quantity > 0")
+        without_duplicates(narrowed_to(lines.where("Quantity > 0"), relevant))
         .join(relevant, "OrderId")
         .groupBy("ProductId")
         .agg(
@@ -63,7 +65,8 @@ def stock_cover(
         )
     )
     return (
-        products.withColumnRenamed("Id", "ProductId")
+        without_duplicates(products)
+        .withColumnRenamed("Id", "ProductId")
         .join(demand, "ProductId", "left")
         .fillna(0, ["UnitsSold", "UnitsUnshipped"])
         .selectExpr(

@@ -101,8 +101,10 @@ def test_baskets_count_exactly_whatever_their_size(spark, orders, max_size):
     )
     frequent = {subset: count for subset, count in support.items() if count >= 4}
     lines = [(order, product) for order, basket in enumerate(orders) for product in basket]
-    lines = frame(spark, "OrderId bigint, ProductId bigint", [*lines, (None, 1), (777, None)])
-    baskets = Baskets(lines, min_orders=4, max_size=max_size)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    lines = frame(session, "OrderId bigint, ProductId bigint", [*lines, (None, 1), (777, None)])
+    baskets = Baskets(lines, min_orders=4, max_size=max_size, max_stems=12)
 
     pairs = [(*s, n, support[s[:1]], support[s[1:]]) for s, n in frequent.items() if len(s) == 2]
     lifts = [(a, b, n, x, y, n * len(orders) / (x * y)) for a, b, n, x, y in pairs]

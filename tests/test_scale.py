@@ -116,9 +116,10 @@ def test_running_total_spreads_even_a_run_of_equal_values(numbers):
     ],
     ids=lambda job: job.__name__,
 )
-def test_no_cross_join_no_python_and_no_window_over_everything(spark, sample_dir, plan_of, job):
+def test_no_cross_join_no_row_udf_and_no_window_over_everything(spark, sample_dir, plan_of, job):
     plan = plan_of(job(spark, sample_dir))
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
+    assert ("InArrow" in plan) == (job is products.products_bought_together)
     assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
 
 
