@@ -17,7 +17,7 @@ from starmart.plans.dimensions import (
     update_dimension,
 )
 from starmart.plans.staging import StagedTable
-from starmart.plans.star import SOURCE_MODEL
+from starmart.reports.star import SOURCE_MODEL
 from starmart.runtime.parallel import ActionPool
 from starmart.sources.catalog import SourceFolder
 from starmart.sources.dumps import dumps

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.measures import amounts_as_doubles
 from starmart.operators import facts
-from starmart.plans.star import SourceStar
+from starmart.reports.star import SourceStar
 from starmart.sources.catalog import SourceFolder
 from starmart.sources.store import TableStore
 

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.functions.measures import amounts_as_doubles
 from starmart.operators.baskets import Baskets
 from starmart.operators.duplicates import without_duplicates
-from starmart.plans.star import SourceStar
 from starmart.reports import inventory, products
+from starmart.reports.star import SourceStar
 from starmart.sources.catalog import SourceFolder, read_tables
 
 

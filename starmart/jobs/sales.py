@@ -7,8 +7,8 @@ employee, whose order date and due date are valid.
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.measures import amounts_as_doubles
-from starmart.plans.star import SourceStar
 from starmart.reports import sales
+from starmart.reports.star import SourceStar
 from starmart.sources.catalog import SourceFolder
 
 

@@ -6,8 +6,8 @@ from starmart.functions.measures import amounts_as_doubles
 from starmart.operators.allocation import allocate_freight
 from starmart.operators.countries import with_country, with_country_code
 from starmart.operators.duplicates import without_duplicates
-from starmart.plans.star import SourceStar
 from starmart.reports import shipping
+from starmart.reports.star import SourceStar
 from starmart.sources.catalog import SourceFolder, read_tables
 
 

@@ -6,8 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.facts import ORDER_LINE_ITEM, SHIPMENT_TRANSACTION
-from starmart.plans.star import PublishedStar
 from starmart.reports import inventory, sales, shipping
+from starmart.reports.star import PublishedStar
 from starmart.runtime.parallel import ActionPool
 from starmart.runtime.workspace import materialize
 from starmart.sources.countries import iso_countries

@@ -11,7 +11,7 @@ from starmart.operators.cleaning import fill_gaps
 from starmart.operators.duplicates import without_duplicates
 from starmart.operators.ordering import with_position
 from starmart.operators.orders import by_order_id, latest_order_day, narrowed_to
-from starmart.plans.star import Star
+from starmart.reports.star import Star
 from starmart.runtime.workspace import materialize
 
 

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_number, valid_day
-from starmart.functions.measures import net_amount, or_zero, sums
+from starmart.functions.measures import net_amount, or_zero
 from starmart.functions.names import LOAD_NO
 from starmart.operators.ordering import with_running_total
 from starmart.operators.orders import by_order_id, with_order_day
+from starmart.operators.sketches import heavy_hitters
 from starmart.runtime.workspace import materialize
 
 
@@ -62,31 +63,10 @@ def abc_classes(lines: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
     )
 
 
-def best_sellers(
-    lines: DataFrame, min_share: float = 0.0015, tracked: int = 10_000, mergers: int = 256
-) -> DataFrame:
-    """The products on at least ``min_share`` of all lines, from frequent-item sketches.
-
-    One pass, and only sketches are shuffled: first to ``mergers`` groups, then to one. Tracking
-    10,000 items bounds the error of every count by 0.022% of all lines, in any row order.
-    """
-    leaders = min(int(1 / min_share) + 1, tracked)
-    return (
-        lines.where("ProductId IS NOT NULL")
-        .withColumn("Merger", F.spark_partition_id() % mergers)
-        .groupBy("Merger")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(ProductId, {tracked}) AS Sketch"),
-            F.count("*").alias("TotalLines"),
-        )
-        # Grouped by a constant, because Spark fails to combine zero sketches into a row.
-        .groupBy(F.lit(True))
-        .agg(F.expr(f"approx_top_k_combine(Sketch, {tracked}) AS Sketch"), *sums("TotalLines"))
-        .selectExpr(
-            f"inline(approx_top_k_estimate(Sketch, {leaders})) AS (ProductId, Lines)", "TotalLines"
-        )
-        .where(F.col("Lines") >= min_share * F.col("TotalLines"))
-    )
+def best_sellers(lines: DataFrame, min_share: float = 0.0015) -> DataFrame:
+    """The products on ``min_share`` of all lines or more, counted to within 0.03% of all lines."""
+    leaders = heavy_hitters(lines.where("ProductId IS NOT NULL"), "ProductId", min_share, 10_000)
+    return leaders.toDF("ProductId", "Lines", "TotalLines")
 
 
 def list_price_periods(archive: DataFrame) -> DataFrame:

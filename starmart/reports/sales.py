@@ -8,7 +8,7 @@ from starmart.functions.labels import country_label, month_label, sales_label
 from starmart.functions.measures import sums
 from starmart.operators.countries import with_country, with_country_code
 from starmart.operators.facts import ORDER_LINE_ITEM
-from starmart.plans.star import Star
+from starmart.reports.star import Star
 
 MONTH = ("OrderYear", "OrderMonthNum")
 DESTINATION = ("ShipRegion", "ShipCountry")

@@ -8,7 +8,7 @@ from starmart.functions.labels import share_label
 from starmart.functions.measures import percentage, sums
 from starmart.operators.cleaning import UNKNOWN_TEXT, fill_gaps
 from starmart.operators.facts import SHIPMENT_TRANSACTION
-from starmart.plans.star import Star
+from starmart.reports.star import Star
 from starmart.runtime.workspace import materialize
 
 

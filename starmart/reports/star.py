@@ -5,13 +5,12 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from starmart.functions.names import ID, key_column, quoted
+from starmart.functions.names import DIMENSION_PREFIX, ID, key_column, quoted
 from starmart.operators.cleaning import fill_gaps
 from starmart.operators.duplicates import without_duplicates
 from starmart.operators.facts import Fact
 from starmart.operators.flatten import Snowflake
 from starmart.operators.ordering import with_surrogate_key
-from starmart.plans.dimensions import DIMENSION_PREFIX
 from starmart.runtime.parallel import ActionPool
 from starmart.sources.catalog import SOURCE_TABLES, SourceFolder
 from starmart.sources.store import TableStore

@@ -5,9 +5,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# The JVM never compiles a method of more than 8,000 bytes, and the code generated for a row of 60
-# or more columns exceeds that. With this limit Spark runs such a stage in smaller, compiled pieces.
-WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+# For the jobs that join and compare whole dimensions.
+WIDE_ROW_SETTINGS = {
+    # The JVM never compiles a method of more than 8,000 bytes, which the code generated for a wide
+    # row can exceed. With this limit Spark runs such a stage in smaller, compiled pieces.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A dimension repeats its parents' text, so its files understate what a broadcast would hold.
+    "spark.sql.sources.fileCompressionFactor": "4",
+}
 
 RECOMMENDED_SETTINGS = {
     # Foreign-key lookups count on adaptive execution to split the partition of a hot key, even
@@ -19,6 +24,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Order lines compress to a few bytes each, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # A load runs hundreds of small stages, many of them alike. With these settings they share their
+    # generated classes, which the JVM has then already compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column costs a dozen JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -31,20 +31,21 @@ def is_reachable(qualified: str) -> bool:
 
 
 def copy_files(spark: SparkSession, origin: str, target: str) -> None:
-    """Copy the data files of one folder into another that exists; both paths fully qualified.
+    """Copy the data files and partitions of one folder into another; both fully qualified.
 
     A file gets its name only when it is complete, so retried and duplicated tasks do no harm.
     """
 
     def copy(file: Row) -> None:
         reader, path = arrow_path(file.path)
-        writer, folder = arrow_path(target)
-        name = path.rsplit("/", 1)[1]
+        writer, destination = arrow_path(target + file.path.removeprefix(origin))
+        folder, name = destination.rsplit("/", 1)
+        writer.create_dir(folder)
         unfinished = f"{folder}/.{name}.{TaskContext.get().taskAttemptId()}"
         with reader.open_input_stream(path, None) as content:
             with writer.open_output_stream(unfinished, None) as duplicate:
                 while chunk := content.read_buffer(8 << 20):
                     duplicate.write(chunk)
-        writer.move(unfinished, f"{folder}/{name}")
+        writer.move(unfinished, destination)
 
     spark.read.format("binaryFile").load(origin).select("path").foreach(copy)

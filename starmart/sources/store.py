@@ -33,32 +33,30 @@ def _overwriter(rows: DataFrame, finished: bool = True) -> DataFrameWriter:
     )
 
 
-def _overwrite_with_nothing(spark: SparkSession, folder: str) -> None:
-    if filesystem.exists(spark, folder):
-        nothing = spark.range(0).selectExpr("id", "0 AS part")
-        _overwriter(nothing, finished=False).partitionBy("part").parquet(folder)
-
-
 def _overwrite_with_copy(
     folder: str, origin: "TableStore", name: str, constants: Mapping[str, str]
 ) -> StructType:
     """Make ``folder`` a copy of a table, with ``constants`` as further columns; return its schema.
 
-    The files are copied as they are where the tasks can reach them, and rewritten otherwise.
+    Where the tasks can reach both places, Spark's writer only starts the new version of the table,
+    and the files then follow as they are. Elsewhere the rows are written in the usual way.
     """
     spark = origin.spark
     rows = origin.read(name).withColumns({key: F.lit(text) for key, text in constants.items()})
     source, target = (filesystem.qualified(spark, path) for path in (origin.path(name), folder))
     if source == target:
         raise ValueError(f"Cannot copy {source} over itself")
-    partition = "/".join([target, *(f"{column}={text}" for column, text in constants.items())])
-    _overwrite_with_nothing(spark, target)
-    filesystem.make_folder(spark, partition)
-    if transfer.is_reachable(source) and transfer.is_reachable(partition):
-        transfer.copy_files(spark, source, partition)
-        filesystem.mark_finished(spark, target)
-    else:
+    parent = target.rsplit("/", 1)[0]
+    filesystem.make_folder(spark, parent)
+    if not (transfer.is_reachable(source) and transfer.is_reachable(parent)):
         _overwriter(rows).parquet(target)
+        return rows.schema
+
+    if filesystem.exists(spark, target):
+        _overwriter(rows.limit(0), finished=False).partitionBy(list(constants)).parquet(target)
+    partition = "/".join([target, *(f"{column}={text}" for column, text in constants.items())])
+    transfer.copy_files(spark, source, partition)
+    filesystem.mark_finished(spark, target)
     return rows.schema
 
 
@@ -124,11 +122,6 @@ class TableStore:
             return self.reader(name).parquet(self.path(name))
         return self.replace(name, rows)
 
-    def truncate(self, name: str) -> None:
-        """Replace the table, if there is one, with an empty one."""
-        if self.exists(name):
-            self.replace(name, empty_table(self.spark, self.read(name).schema))
-
 
 class BatchTable:
     """A table that grows by numbered batches, each in a partition folder of its own.
@@ -146,6 +139,9 @@ class BatchTable:
     def _folder(self, batch: int) -> str:
         return f"{self._path}/{self.column}={batch}"
 
+    def exists(self) -> bool:
+        return filesystem.exists(self.store.spark, self._path)
+
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the finished batches, ascending."""
         prefix = f"{self.column}="
@@ -163,6 +159,18 @@ class BatchTable:
         """Store a copy of another table of the store as one batch."""
         self._remember_schema(_overwrite_with_copy(self._folder(batch), self.store, name, {}))
 
+    def replace(self, batch: int, rows: DataFrame) -> None:
+        """Store ``rows`` as the table's only batch."""
+        spark, folder = self.store.spark, self._folder(batch)
+        numbered = rows.withColumn(self.column, F.lit(batch))
+        _overwriter(numbered, finished=False).partitionBy(self.column).parquet(self._path)
+        if filesystem.exists(spark, folder):
+            filesystem.mark_finished(spark, folder)
+            self._remember_schema(rows.schema)
+        else:
+            # Without rows, a partitioned write makes no folder for the batch.
+            self.append(batch, rows.limit(0))
+
     def _remember_schema(self, schema: StructType) -> None:
         numbered = StructType([*schema, StructField(self.column, IntegerType())])
         self.store.remember_schema(self.name, numbered)
@@ -190,7 +198,3 @@ class BatchTable:
         if not batches:
             return empty_table(self.store.spark, schema)
         return self.read(batches).drop(self.column)
-
-    def truncate(self) -> None:
-        """Replace the table with one that has no batches."""
-        _overwrite_with_nothing(self.store.spark, self._path)

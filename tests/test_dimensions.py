@@ -8,8 +8,8 @@ import pytest
 from starmart.operators.flatten import Snowflake
 from starmart.plans.calendars import calendar, stored_calendar, stored_role_calendars
 from starmart.plans.dimensions import dimensions_from_sources
-from starmart.plans.star import SOURCE_MODEL
 from starmart.plans.warehouse import load_warehouse
+from starmart.reports.star import SOURCE_MODEL
 from starmart.sources.store import TableStore
 from tests.support import assert_same_rows, file_times, frame
 
@@ -110,7 +110,8 @@ def test_later_loads_keep_keys_and_a_rebuild_forgets_them(spark, tmp_path):
     assert_same_rows(load(*later, rebuild=True), [(0, 3, "Ann", 2020), (1, 9, "Bob", None)])
     master = spark.read.parquet(staging.path("M_Pet"))
     assert_same_rows(master.select("Id", "LoadNo"), [(3, 1), (9, 1)])
-    assert staging.read("T_Pet").isEmpty()
+    assert_same_rows(changes(), [(3, "Ann", 2020, "added"), (9, "Bob", None, "added")])
+    assert_same_rows(staging.read("T_Pet"), warehouse.read("D_Pet"))
 
 
 def test_calendar_days(spark):

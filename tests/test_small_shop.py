@@ -10,9 +10,9 @@ from starmart.cli import main
 from starmart.operators.facts import FACTS, SHIPMENT_TRANSACTION
 from starmart.plans.dashboard import PANELS, refresh_dashboard
 from starmart.plans.dimensions import publish
-from starmart.plans.star import PublishedStar, SourceStar
 from starmart.plans.warehouse import load_warehouse
 from starmart.reports import inventory, sales, shipping
+from starmart.reports.star import PublishedStar, SourceStar
 from starmart.sources.catalog import SOURCE_TABLES, SourceFolder
 from starmart.sources.store import MissingTableError
 from tests.support import arrow_table, assert_same_rows, write_source

@@ -73,6 +73,7 @@ def test_copy_replaces_the_target(spark, store, tmp_path, monkeypatch, reachable
     target.copy("Copy", store, "Original", Change="added")
     expected = [(1, "a", "added"), (2, None, "added")]
     assert_same_rows(spark.read.parquet(target.path("Copy")), expected)
+    assert_same_rows(store.copy("Back", target, "Copy"), expected)
 
 
 def test_table_is_not_copied_over_itself(spark, store):
