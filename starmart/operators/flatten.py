@@ -8,6 +8,7 @@ So the largest table is joined once per foreign key that it holds itself, and a
 surrogate key wherever it appears.
 """
 
+from collections import Counter
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from graphlib import TopologicalSorter
 from typing import NamedTuple
@@ -57,6 +58,9 @@ class Snowflake:
         self._columns = columns
         self._declared = declared
         self._layouts = {table: self._lay_out(table) for table in columns}
+        for table, layout in self._layouts.items():
+            names = {o: name for o, name in layout.names.items() if self._is_inherited(o)}
+            self._layouts[table] = layout._replace(names=names)
 
     @classmethod
     def of(
@@ -165,11 +169,19 @@ class Snowflake:
             if origin.path[:1] == (parent,)
         }
 
+    def _is_inherited(self, origin: Origin) -> bool:
+        """Whether every dimension along a column's path has it, and so can hand it down."""
+        if not origin.path:
+            return True
+        theirs = origin._replace(path=origin.path[1:])
+        return theirs in self._layouts[origin.path[0]].names and self._is_inherited(theirs)
+
     def _lay_out(self, table: str) -> Layout:
         """Name a dimension's columns by following one lookup at a time.
 
         When a new column has the name of an earlier one, the earlier one is prefixed with the
-        dimension's table and the new one with its parent. That frees the name for a third.
+        dimension's table and the new one with its parent. That frees the name for a third; if a
+        fourth displaces that one too, it takes the name of its own table instead.
         """
         if ID not in self._columns[table]:
             raise ValueError(f"Table {table} has no {ID} column")
@@ -180,11 +192,18 @@ class Snowflake:
             taken = {name.lower(): origin for origin, name in names.items()}
             for origin, name in lookup.adds.items():
                 if earlier := taken.get(name.lower()):
-                    names[earlier] = table + names[earlier]
+                    is_free = (table + name).lower() not in taken or not earlier.path
+                    names[earlier] = (table if is_free else earlier.path[-1]) + names[earlier]
                 names[origin] = prefix + name if earlier else name
             if lookup.parent and not lookup.through.path:
                 foreign_keys[lookup.parent] = lookup.through.column
+        for origin, name in names.items():
+            if origin.path and name == id_column(table):
+                names[origin] = origin.path[-1] + name
         names[Origin((), ID)] = id_column(table)
+        counts = Counter(name.lower() for name in [key_column(table), *names.values()])
+        if repeated := [name for name, count in counts.items() if count > 1]:
+            raise ValueError(f"The dimension of {table} would have {repeated} twice")
         return Layout({Origin((), key_column(table)): key_column(table), **names}, foreign_keys)
 
     def _open_lookups(self, table: str, names: Mapping[Origin, str]) -> Iterator[Lookup]:

@@ -1,5 +1,6 @@
 """How dimensions are laid out, keyed, refreshed and rebuilt."""
 
+import random
 from datetime import date
 from graphlib import CycleError
 
@@ -27,6 +28,30 @@ def test_names_collide_regardless_of_case():
     assert model.columns("Pet")[2:] == ["Petname", "OwnerId", "OwnerKey", "OwnerName"]
 
 
+def test_four_columns_of_one_name_all_stay_apart():
+    parents = {name: ["Id", "City"] for name in ("Owner", "Vet", "Breeder")}
+    model = Snowflake({"Pet": ["Id", "City", "OwnerId", "VetId", "BreederId"], **parents})
+    cities = [name for name in model.columns("Pet") if name.endswith("City")]
+    assert cities == ["PetCity", "OwnerCity", "VetCity", "BreederCity"]
+
+
+def test_name_that_cannot_be_kept_apart_is_refused():
+    with pytest.raises(ValueError, match="petid"):
+        Snowflake({"Pet": ["Id", "PetId"]})
+
+
+def test_any_snowflake_can_be_assembled_from_its_parents():
+    rng, tables = random.Random(0), "ABCDE"
+    for _ in range(300):
+        columns = {}
+        for position, table in enumerate(tables):
+            choices = ["Name", "StartDate", *(f"{parent}Id" for parent in tables[position + 1 :])]
+            columns[table] = ["Id", *rng.sample(choices, rng.randrange(len(choices) + 1))]
+        model = Snowflake(columns)
+        _, inherited = model.inputs("A", model.columns("A"))
+        assert all(set(names) <= set(model.columns(parent)) for parent, names in inherited.items())
+
+
 def test_key_without_a_table_and_key_to_the_table_itself_are_not_followed():
     model = Snowflake({"Pet": ["Id", "ChipId", "Mother"]}, declared={"Mother": "Pet"})
     assert model.columns("Pet") == ["PetKey", "PetId", "ChipId", "Mother"]

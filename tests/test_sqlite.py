@@ -1,5 +1,7 @@
 """Reading SQLite files."""
 
+import json
+import re
 import sqlite3
 from contextlib import closing
 from decimal import Decimal
@@ -12,6 +14,7 @@ from starmart.jobs.specs import spec_sql
 from starmart.jobs.staging import snapshot_sqlite_table
 from starmart.sources.catalog import SOURCE_TABLES
 from starmart.sources.sqlite import SqliteSource
+from starmart.sources.store import TableStore
 from tests.datasets import SMALL_SHOP
 from tests.support import assert_same_rows, file_times, query
 
@@ -74,11 +77,35 @@ def test_value_that_breaks_its_declared_type_fails_the_read(spark, tmp_path):
         SqliteSource(spark, str(tmp_path / "absent.db"))
 
 
-def test_command_line_loads_a_warehouse_from_sqlite(spark, shop_dir, tmp_path):
+def test_command_line_takes_a_richer_sqlite_source_to_the_dashboard(spark, shop_dir, tmp_path):
+    """It has text Ids, floating-point money, another table, a picture and a fourth date."""
+    path = tmp_path / "shop.db"
     for table, spec in SOURCE_TABLES.items():
-        columns = spec.schema.replace("string", "text")
-        add_table(tmp_path / "shop.db", table, columns, SMALL_SHOP[table])
-    locations = [f"--staging={tmp_path}/staging", f"--warehouse={tmp_path}/warehouse"]
-    main(["load", f"--sqlite={tmp_path}/shop.db", *locations])
-    fact = spark.read.parquet(f"{tmp_path}/warehouse/F_OrderLineItem")
-    assert_same_rows(fact, query(shop_dir, spec_sql("fact_order_line_item")))
+        columns = re.sub(r"decimal\(.*?\)", "real", re.sub("string|bigint", "text", spec.schema))
+        rows = SMALL_SHOP[table]
+        if table == "Product":
+            columns, rows = f"{columns}, RangeId integer", [(*row, 1) for row in rows]
+        add_table(path, table, columns, rows)
+    add_table(path, "Range", "Id integer, LaunchDate date, Logo blob", [(1, "1990-05-06", b"x")])
+
+    warehouse = f"--warehouse={tmp_path}/warehouse"
+    main(["load", f"--sqlite={path}", f"--staging={tmp_path}/staging", warehouse])
+    main(["verify", warehouse])
+    main(["dashboard", warehouse, f"--output={tmp_path}/panels"])
+
+    published = TableStore(spark, f"{tmp_path}/warehouse")
+    expected = query(shop_dir, spec_sql("fact_order_line_item"))
+    assert_same_rows(published.read("F_OrderLineItem"), expected)
+    assert published.exists("D_LaunchDate")
+    inherited = published.read("D_OrderDetail").select("LaunchYear", "Logo")
+    assert_same_rows(inherited, [(1990, b"x")] * 8)
+    panels = TableStore(spark, f"{tmp_path}/panels")
+    assert_same_rows(panels.read("sales_by_country"), query(shop_dir, spec_sql("sales_by_country")))
+
+
+def test_command_line_prints_the_schema(spark, tmp_path, capsys):
+    add_table(tmp_path / "one.db", "Order", "Id INTEGER PRIMARY KEY, Freight NUMERIC(12, 2)", [])
+    main(["schema", f"--sqlite={tmp_path}/one.db"])
+    assert json.loads(capsys.readouterr().out) == {
+        "Order": {"Id": "bigint", "Freight": "decimal(12,2)"}
+    }

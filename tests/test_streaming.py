@@ -8,7 +8,9 @@ from pyspark.errors import StreamingQueryException
 
 from starmart.jobs import streams
 from starmart.jobs.specs import spec_sql
-from starmart.sources.catalog import TABLES
+from starmart.sources.catalog import TABLES, SourceFolder
+from starmart.sources.dumps import DUMP_COLUMNS
+from starmart.sources.store import BatchTable
 from starmart.streaming.monitors import DeliveryStatus, ReorderAlerts
 from starmart.streaming.sales import MonthlySales, OrderTotals
 from starmart.streaming.staging import DuplicateQuarantine, VersionMaster
@@ -29,7 +31,9 @@ def deliver(data_dir: str, inbox: Path, table: str, part: int, parts: int) -> No
     name = f"{TABLES[table].file}.parquet"
     rows = pq.read_table(Path(data_dir) / name)
     (inbox / name).mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows.take(list(range(part, len(rows), parts))), inbox / name / f"{part}.parquet")
+    hidden = inbox / name / f".{part}"
+    pq.write_table(rows.take(list(range(part, len(rows), parts))), hidden)
+    hidden.rename(inbox / name / f"{part}.parquet")
 
 
 @pytest.mark.parametrize(("job", "kind", "streamed"), STREAMS, ids=[s[1].name for s in STREAMS])
@@ -57,6 +61,21 @@ def test_stream_resumes_and_ends_like_the_batch(
     assert_matches_sql(result, awkward_dir, spec_sql(job.__name__))
 
 
+def test_polling_stream_picks_up_files_one_batch_at_a_time(spark, awkward_dir, store, tmp_path):
+    inbox, job = tmp_path / "inbox", VersionMaster(store, "Order")
+    deliver(awkward_dir, inbox, "OrderSnapshots", 0, DELIVERIES)
+    dumps = SourceFolder(spark, str(inbox)).stream("OrderSnapshots", files_per_batch=1)
+    running = job.start(dumps.drop(*DUMP_COLUMNS), interval="100 milliseconds")
+    try:
+        for part in range(1, DELIVERIES):
+            deliver(awkward_dir, inbox, "OrderSnapshots", part, DELIVERIES)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert BatchTable(store, "M_Order").batches() == list(range(DELIVERIES))
+    assert_matches_sql(job.master(), awkward_dir, spec_sql("stream_order_master"))
+
+
 def test_accepted_line_is_recalled_once_with_its_nulls(spark, store):
     job = DuplicateQuarantine(store, "OrderDetail")
     first, second, third = ((n, 1, None, 2, 3, 0) for n in (5, 4, 3))
