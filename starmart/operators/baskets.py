@@ -9,15 +9,12 @@ An oversized basket is never gathered in one row. As a rule it gives no stems ei
 asked whether it holds a pair that other baskets have named.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import sums
 from starmart.operators.joins import broadcast_if_few, stack
+from starmart.operators.stems import keep_partners, tally_partners
 from starmart.runtime.parallel import together
 from starmart.runtime.workspace import materialize
 
@@ -69,7 +66,7 @@ class Baskets:
         """The frequent pairs, and how much more often than by chance each occurs."""
         baskets = self._sizes.count()
         return (
-            self._frequent_pairs(self._ordinary)
+            self._frequent_pairs(_stems(self._ordinary))
             .selectExpr("least(A, B) AS ProductA", "greatest(A, B) AS ProductB", "Orders")
             .join(self._support.toDF("ProductA", "OrdersA"), "ProductA", "left")
             .join(self._support.toDF("ProductB", "OrdersB"), "ProductB", "left")
@@ -80,52 +77,49 @@ class Baskets:
     def bundles(self) -> DataFrame:
         """The frequent sets of three or more products.
 
-        Sets grow by one product per pass. Here a stem is a frequent ``Set``, the ``Rest`` of a
-        basket that holds it and the number of such baskets, so a pass reads only what survived.
+        Stems are first cut down to frequent partners. Sets then grow by one product per pass, in
+        which a row is a frequent ``Set``, the ``Rest`` of a basket that holds it and the number of
+        such baskets. So each pass reads only what survived the one before.
         """
-        ordinary = materialize(self._ordinary, "baskets")
-        pairs = materialize(self._frequent_pairs(ordinary), "pairs")
-        stems = _extended(ordinary.selectExpr("array() Set", "Items.ProductId Rest", "1L Orders"))
-        if self._oversized is not None:
-            stems = stems.unionByName(self._oversized_stems(pairs))
-        frequent, found = pairs.selectExpr("array(A, B) AS Set"), []
-        while not found or not frequent.isEmpty():
-            growing = _extended(stems).where("size(Rest) > 0").join(frequent, "Set", "left_semi")
-            stems = materialize(growing.groupBy("Set", "Rest").agg(*sums("Orders")), "stems")
-            counted = _extended(stems).groupBy("Set").agg(*sums("Orders"))
-            frequent = materialize(counted.where(F.col("Orders") >= self._min_orders), "sets")
-            found.append(frequent)
+        stems = _stems(materialize(self._ordinary, "baskets"))
+        pairs = materialize(self._frequent_pairs(stems), "pairs")
+        promising = self._with_frequent_partners(stems, pairs)
+        growing = _extended(promising.selectExpr("array(A) AS Set", "Rest", "1L AS Orders"))
+        found: list[DataFrame] = []
+        while not found or not found[-1].isEmpty():
+            merged = growing.where("size(Rest) > 0").groupBy("Set", "Rest").agg(*sums("Orders"))
+            candidates = _extended(materialize(merged, "growing-sets"))
+            counts = candidates.groupBy("Set").agg(*sums("Orders"))
+            found.append(materialize(counts.where(F.col("Orders") >= self._min_orders), "sets"))
+            growing = candidates.join(found[-1], "Set", "left_semi")
         return stack(found).selectExpr(
             "array_join(sort_array(Set), ',') AS ProductIds", "size(Set) AS SetSize", "Orders"
         )
 
-    def _frequent_pairs(self, ordinary: DataFrame) -> DataFrame:
+    def _frequent_pairs(self, stems: DataFrame) -> DataFrame:
         """``A``, the more common ``B``, and the ``Orders`` that hold both."""
-        stems = (
-            ordinary.withColumn("Products", F.col("Items.ProductId"))
-            .selectExpr("OrderId", "Products", "posexplode(Items) AS (Place, Item)")
-            .selectExpr("OrderId", "Item", "slice(Products, Place + 2, size(Products)) AS Rest")
-        )
         if self._oversized is None:
             counts = self._count_partners(stems, at_least=self._min_orders)
         else:
             counts = self._count_with_oversized(stems)
         return counts.where(F.col("Orders") >= self._min_orders)
 
+    def _sliced(self, stems: DataFrame) -> DataFrame:
+        return stems.where("size(Rest) > 0").selectExpr(
+            "Item.ProductId AS A",
+            "Rest",
+            f"ceil(Item.Support / {self._max_stems}) AS Slices",
+            "pmod(xxhash64(OrderId), Slices) AS Slice",
+        )
+
     def _count_partners(self, stems: DataFrame, at_least: int) -> DataFrame:
         """Exact counts for all pairs that occur ``at_least`` so often, and maybe for some more.
 
         A product that is split over several tasks cannot drop a partner before their counts are
         added up.
         """
-        sliced = stems.where("size(Rest) > 0").selectExpr(
-            "Item.ProductId AS A",
-            f"if(Item.Support > {self._max_stems}, 1, {at_least}) AS Needed",
-            "Rest",
-            f"pmod(xxhash64(OrderId), ceil(Item.Support / {self._max_stems})) AS Slice",
-        )
-        counts = _tally(sliced.repartition("A", "Slice").sortWithinPartitions("A").drop("Slice"))
-        return counts.groupBy("A", "B").agg(*sums("Orders"))
+        sliced = self._sliced(stems).withColumn("Needed", F.expr(f"if(Slices > 1, 1, {at_least})"))
+        return tally_partners(sliced).groupBy("A", "B").agg(*sums("Orders"))
 
     def _count_with_oversized(self, stems: DataFrame) -> DataFrame:
         """Count the oversized baskets together with the ``stems`` of the ordinary ones.
@@ -170,45 +164,30 @@ class Baskets:
             .selectExpr("OrderId", "Item", "filter(Items, other -> other > Item).ProductId AS Rest")
         )
 
-    def _oversized_stems(self, pairs: DataFrame) -> DataFrame:
-        """Each product of an oversized basket with just its frequent partners in that basket."""
-        return (
+    def _with_frequent_partners(self, stems: DataFrame, pairs: DataFrame) -> DataFrame:
+        """For each product ``A`` of every basket, as ``Rest`` its frequent partners in there."""
+        partners = pairs.join(self._support.toDF("A", "Support"), "A").selectExpr(
+            "A", "B", f"explode(sequence(0, ceil(Support / {self._max_stems}) - 1)) AS Slice"
+        )
+        ordinary = keep_partners(self._sliced(stems).where("size(Rest) > 1"), partners)
+        if self._oversized is None:
+            return ordinary
+        return ordinary.unionByName(
             self._oversized.selectExpr("OrderId", "ProductId AS A")
             .join(pairs.selectExpr("A", "B AS ProductId"), "A")
             .join(self._oversized, ["OrderId", "ProductId"])
             .groupBy("OrderId", "A")
             .agg(F.expr("sort_array(collect_list(Item)).ProductId AS Rest"))
-            .selectExpr("array(A) AS Set", "Rest", "1L AS Orders")
+            .drop("OrderId")
         )
 
 
-def _tally(stems: DataFrame) -> DataFrame:
-    """Count the products in ``Rest`` per ``A``, keeping those that reach ``Needed``.
-
-    The stems must be sorted by ``A``. A task then holds one batch and the counts of one product.
-    """
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        is_frequent = pc.field("Orders") >= pc.field("Needed")
-        unfinished: list[pa.Table] = []
-        for batch in batches:
-            partners = batch["Rest"].flatten()
-            owners = batch.drop_columns("Rest").take(batch["Rest"].value_parent_indices())
-            seen = pa.table(owners).append_column("B", partners)
-            seen = seen.append_column("Orders", pa.repeat(1, len(partners)))
-            counts = (
-                pa.concat_tables([*unfinished, seen], promote_options="default")
-                .group_by(["A", "Needed", "B"], use_threads=False)
-                .aggregate([("Orders", "sum")])
-                .rename_columns({"Orders_sum": "Orders"})
-            )
-            may_continue = pc.field("A") == batch["A"][-1]
-            unfinished = [counts.filter(may_continue)]
-            yield from counts.filter(is_frequent & ~may_continue).to_batches()
-        for counts in unfinished:
-            yield from counts.filter(is_frequent).to_batches()
-
-    return stems.mapInArrow(tally, "A bigint, Needed int, B bigint, Orders bigint")
+def _stems(baskets: DataFrame) -> DataFrame:
+    return (
+        baskets.withColumn("Products", F.col("Items.ProductId"))
+        .selectExpr("OrderId", "Products", "posexplode(Items) AS (Place, Item)")
+        .selectExpr("OrderId", "Item", "slice(Products, Place + 2, size(Products)) AS Rest")
+    )
 
 
 def _extended(stems: DataFrame) -> DataFrame:

@@ -1,0 +1,73 @@
+"""Two passes over basket stems that would otherwise need one shuffled row per pair of products.
+
+A stem is a product ``A`` with the ``Rest`` of one of its baskets. Both passes bring each product's
+stems of one ``Slice`` together and stream through them, so a task holds just one Arrow batch and
+the partners of one product.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+
+def _by_product(stems: DataFrame, *then_by: str) -> DataFrame:
+    return stems.repartition("A", "Slice").sortWithinPartitions("A", *then_by).drop("Slice")
+
+
+def tally_partners(stems: DataFrame) -> DataFrame:
+    """Per task and ``A``, the ``Orders`` of each partner ``B`` that reaches ``Needed``."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        is_frequent = pc.field("Orders") >= pc.field("Needed")
+        unfinished: list[pa.Table] = []
+        for batch in batches:
+            partners = batch["Rest"].flatten()
+            owners = batch.select(["A", "Needed"]).take(batch["Rest"].value_parent_indices())
+            seen = pa.table(owners).append_column("B", partners)
+            seen = seen.append_column("Orders", pa.repeat(1, len(partners)))
+            counts = (
+                pa.concat_tables([*unfinished, seen], promote_options="default")
+                .group_by(["A", "Needed", "B"], use_threads=False)
+                .aggregate([("Orders", "sum")])
+                .rename_columns({"Orders_sum": "Orders"})
+            )
+            may_continue = pc.field("A") == batch["A"][-1]
+            unfinished = [counts.filter(may_continue)]
+            yield from counts.filter(is_frequent & ~may_continue).to_batches()
+        for counts in unfinished:
+            yield from counts.filter(is_frequent).to_batches()
+
+    ordered = _by_product(stems.select("A", "Slice", "Needed", "Rest"))
+    return ordered.mapInArrow(tally, "A bigint, Needed int, B bigint, Orders bigint")
+
+
+def keep_partners(stems: DataFrame, partners: DataFrame) -> DataFrame:
+    """Cut each ``Rest`` down to the listed partners of its ``A``; drop it if under two remain.
+
+    ``partners`` has one row ``(A, Slice, B)`` for every slice of ``A``.
+    """
+
+    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished: list[pa.Table] = []
+        for batch in batches:
+            products, rows = batch["Rest"].flatten(), batch["Rest"].value_parent_indices()
+            cells = pa.table(batch.select(["A", "IsStem"]).take(rows)).append_column("B", products)
+            cells = cells.append_column("Cell", pa.array(np.arange(len(products))))
+            listed = pa.concat_tables([*unfinished, cells.filter(~pc.field("IsStem"))])
+            unfinished = [listed.filter(pc.field("A") == batch["A"][-1])]
+
+            hits = cells.filter(pc.field("IsStem")).join(
+                listed, ["A", "B"], join_type="left semi", use_threads=False
+            )
+            kept = np.sort(hits["Cell"].to_numpy())
+            offsets = np.searchsorted(rows.to_numpy()[kept], np.arange(len(batch) + 1))
+            rests = pa.ListArray.from_arrays(offsets, products.take(kept))
+            yield pa.record_batch({"A": batch["A"], "Rest": rests}).filter(np.diff(offsets) > 1)
+
+    pooled = stems.selectExpr("A", "Slice", "true AS IsStem", "Rest").union(
+        partners.selectExpr("A", "Slice", "false", "array(B)")
+    )
+    return _by_product(pooled, "IsStem").mapInArrow(prune, "A bigint, Rest array<bigint>")
