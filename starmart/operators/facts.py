@@ -37,20 +37,25 @@ class Fact:
         # they to become inner joins, Spark could choose to broadcast the lines.
         return order_details.dropna(subset=[*self.grain, "Quantity"]).selectExpr(
             "*",
+            "1 AS Lines",
             "Quantity * OrderDetailUnitPrice AS ExtendedAmt",
             "(1 - Discount) * (Quantity * OrderDetailUnitPrice) AS TotalAmt",
         )
 
-    def build(self, order_details: DataFrame) -> DataFrame:
-        """The fact's rows, from ``D_OrderDetail``."""
+    def summed(self, lines: DataFrame) -> DataFrame:
+        """The fact's rows, from its ``lines`` or from partial sums of them."""
         measures = [
             *sums("Quantity", "ExtendedAmt", "TotalAmt"),
             F.expr("sum(ExtendedAmt) - sum(TotalAmt) AS DiscountAmt"),
         ]
         if self.freight:
-            take = {"per_line": F.sum, "per_order": F.max}[self.freight]
-            measures.append(take("Freight").alias("Freight"))
-        return self.lines(order_details).groupBy(*self.grain).agg(*measures)
+            freight = {"per_line": "sum(Freight * Lines)", "per_order": "max(Freight)"}
+            measures.append(F.expr(freight[self.freight]).alias("Freight"))
+        return lines.groupBy(*self.grain).agg(*measures)
+
+    def build(self, order_details: DataFrame) -> DataFrame:
+        """The fact's rows, from ``D_OrderDetail``."""
+        return self.summed(self.lines(order_details))
 
 
 ORDER_LINE_ITEM = Fact(

@@ -53,13 +53,14 @@ def charted_sales(star: Star) -> DataFrame:
     by_quantity = lines.groupBy(*agree_on, *MONTH, *DESTINATION).agg(
         F.count("*").alias("Lines"), *sums("TotalAmt")
     )
+    # However often an order repeats a product, this window sees one row per distinct quantity.
     item = Window.partitionBy("OrderKey", "ProductKey")
     return (
         by_quantity.select(
             *MONTH,
             *DESTINATION,
             (F.sum(F.expr("Quantity * Lines")).over(item) == F.col("Quantity")).alias("Agrees"),
-            (F.sum("TotalAmt").over(item)).alias("ItemAmt"),
+            F.sum("TotalAmt").over(item).alias("ItemAmt"),
             "Quantity",
             "Lines",
         )
@@ -73,8 +74,8 @@ def charted_sales(star: Star) -> DataFrame:
 
 def complete_sales(star: Star) -> DataFrame:
     """Sales per month and destination with every line counted once."""
-    lines = star.lines(ORDER_LINE_ITEM, *MONTH, *DESTINATION)
-    return lines.groupBy(*MONTH, *DESTINATION).agg(*sums("TotalAmt", "Quantity"))
+    orders = star.orders(ORDER_LINE_ITEM, *MONTH, *DESTINATION)
+    return orders.groupBy(*MONTH, *DESTINATION).agg(*sums("TotalAmt", "Quantity"))
 
 
 def per_region_and_month(sales: DataFrame) -> DataFrame:
@@ -118,9 +119,9 @@ def cube(star: Star) -> DataFrame:
     axes = ("OrderYear", "ShipRegion", "ShipVia")
     measures = sums("Quantity", "TotalAmt")
     return (
-        star.lines(ORDER_LINE_ITEM, *axes)
+        star.orders(ORDER_LINE_ITEM, *axes)
         .groupBy(*axes, "CustomerKey")
-        .agg(F.count_distinct("OrderKey").alias("Orders"), *measures)
+        .agg(F.count("*").alias("Orders"), *measures)
         .cube(*axes)
         .agg(*sums("Orders"), F.count_distinct("CustomerKey").alias("Customers"), *measures)
     )

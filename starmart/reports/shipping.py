@@ -71,9 +71,7 @@ def freight_per_shipper_and_month(star: Star) -> DataFrame:
     """Freight taken once per order, beside ``FactFreight``, which takes it once per line."""
     month = F.trunc(day_of_key("ShippedDateKey"), "month").alias("ShippedMonth")
     return (
-        star.lines(SHIPMENT_TRANSACTION, "ShipVia")
-        .groupBy("OrderKey", "ShipVia", "ShippedDateKey", "Freight")
-        .agg(F.count("*").alias("Lines"), *sums("TotalAmt"))
+        star.orders(SHIPMENT_TRANSACTION, "ShipVia", "Freight")
         .withColumn("FactFreight", F.expr("Freight * Lines"))
         .groupBy("ShipVia", month)
         .agg(F.count("*").alias("Orders"), *sums("Freight", "FactFreight", "TotalAmt"))

@@ -2,9 +2,11 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from starmart.functions.measures import sums
 from starmart.functions.names import DIMENSION_PREFIX, ID, key_column, quoted
 from starmart.operators.cleaning import fill_gaps
 from starmart.operators.duplicates import without_duplicates
@@ -17,9 +19,16 @@ from starmart.sources.store import TableStore
 
 SOURCE_MODEL = Snowflake({name: spec.columns for name, spec in SOURCE_TABLES.items()})
 
+_MEASURES = ("Lines", "Quantity", "ExtendedAmt", "TotalAmt")
+
+
+def _order_keys(fact: Fact) -> tuple[str, ...]:
+    """The keys of a fact's grain that all lines of an order share."""
+    return tuple(key for key in fact.grain if key in SOURCE_MODEL.columns("Order"))
+
 
 class Star(ABC):
-    """Dimensions and facts by name."""
+    """Dimensions and facts, each at the coarsest grain that answers a question."""
 
     @abstractmethod
     def dimension(self, table: str, *columns: str) -> DataFrame:
@@ -29,18 +38,23 @@ class Star(ABC):
     def fact(self, fact: Fact) -> DataFrame:
         """The rows of a fact."""
 
-    @abstractmethod
     def measures(self, fact: Fact) -> DataFrame:
-        """The cheapest rows that have a fact's keys and add up to its quantities and amounts."""
-
-    @abstractmethod
-    def line_counts(self, *order_columns: str) -> DataFrame:
-        """All order lines as numbers of ``Lines``, beside these columns of their orders."""
+        """Rows with the keys of an order that add up to a fact's quantities and amounts."""
+        return self.fact(fact)
 
     def lines(self, fact: Fact, *attributes: str) -> DataFrame:
         """The order lines behind a fact, with further ``attributes`` of ``D_OrderDetail``."""
         return fact.lines(self.dimension("OrderDetail", *fact.inputs, *attributes))
 
+    def orders(self, fact: Fact, *attributes: str) -> DataFrame:
+        """The lines behind a fact summed per order, with further ``attributes`` of the order."""
+        lines = self.lines(fact, *attributes)
+        return lines.groupBy(*_order_keys(fact), *attributes).agg(*sums(*_MEASURES))
+
+    def line_counts(self, *attributes: str) -> DataFrame:
+        """All order lines as numbers of ``Lines``, beside these ``attributes`` of their orders."""
+        return self.dimension("OrderDetail", *attributes).selectExpr("*", "1L AS Lines")
+
 
 class PublishedStar(Star):
     """The tables of a warehouse. Asking for one that was not published fails."""
@@ -49,23 +63,19 @@ class PublishedStar(Star):
         self._warehouse = warehouse
 
     def dimension(self, table: str, *columns: str) -> DataFrame:
-        return self._warehouse.read(DIMENSION_PREFIX + table).selectExpr(*map(quoted, columns))
+        rows = self._warehouse.read(DIMENSION_PREFIX + table)
+        return rows.selectExpr(*map(quoted, dict.fromkeys(columns)))
 
     def fact(self, fact: Fact) -> DataFrame:
         return self._warehouse.read(fact.name)
 
-    def measures(self, fact: Fact) -> DataFrame:
-        return self.fact(fact)
-
-    def line_counts(self, *order_columns: str) -> DataFrame:
-        return self.dimension("OrderDetail", *order_columns).selectExpr("*", "1L AS Lines")
-
 
 class SourceStar(Star):
     """What a first load of the source would publish, computing only what is asked for.
 
     Only the tables in ``ranked`` get their real surrogate keys. For the others the ``Id`` stands
-    in, which joins and groups alike and saves a sort.
+    in, which joins and groups alike and saves a sort. Where a question is about whole orders, lines
+    are summed before they meet their order, so a huge order joins as one row.
     """
 
     def __init__(self, source: SourceFolder, ranked: Collection[str] = ()) -> None:
@@ -84,15 +94,25 @@ class SourceStar(Star):
         return SOURCE_MODEL.flatten(table, rows, parents, columns)
 
     def fact(self, fact: Fact) -> DataFrame:
-        return fact.build(self.dimension("OrderDetail", *fact.inputs))
+        if _order_keys(fact) == fact.grain:
+            return fact.summed(self.orders(fact, "Freight"))
+        return fact.summed(self.lines(fact))
 
     def measures(self, fact: Fact) -> DataFrame:
-        return self.lines(fact)
+        return self.orders(fact)
+
+    def orders(self, fact: Fact, *attributes: str) -> DataFrame:
+        order_keys = _order_keys(fact)
+        line_keys = tuple(key for key in fact.grain if key not in order_keys)
+        lines = self.lines(replace(fact, grain=line_keys, freight=None), "OrderId")
+        totals = lines.groupBy("OrderId").agg(*sums(*_MEASURES))
+        orders = self.dimension("Order", "OrderId", *order_keys, *attributes)
+        return orders.dropna(subset=order_keys).join(totals, "OrderId").drop("OrderId")
 
-    def line_counts(self, *order_columns: str) -> DataFrame:
+    def line_counts(self, *attributes: str) -> DataFrame:
         counts = self.dimension("OrderDetail", "OrderId").groupBy("OrderId").count()
-        orders = self.dimension("Order", "OrderId", *order_columns)
-        return counts.join(orders, "OrderId", "left").selectExpr(*order_columns, "count AS Lines")
+        orders = self.dimension("Order", "OrderId", *attributes)
+        return counts.join(orders, "OrderId", "left").selectExpr(*attributes, "count AS Lines")
 
     def _keyed(self, table: str, columns: list[str]) -> DataFrame:
         clean = fill_gaps(without_duplicates(self._source[table]).selectExpr(*columns))

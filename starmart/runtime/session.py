@@ -12,6 +12,11 @@ WIDE_ROW_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A dimension repeats its parents' text, so its files understate what a broadcast would hold.
     "spark.sql.sources.fileCompressionFactor": "4",
+    # A lookup makes a row ten times wider, so the partition of a hot key holds up the write long
+    # before it reaches the size at which Spark would split it.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
 }
 
 RECOMMENDED_SETTINGS = {

@@ -1,6 +1,7 @@
 """A whole warehouse against figures that were worked out by hand."""
 
 from dataclasses import replace
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -129,6 +130,18 @@ def test_an_idle_shipper_has_no_row(star):
     assert_same_rows(shipping.per_shipper(star), [(0, 3, 38), (1, 13, 60)])
 
 
+def test_freight_per_shipper_and_month(star):
+    october, january = date(1999, 10, 1), date(2000, 1, 1)
+    expected = [(1, october, 1, 10, 20, 38), (2, october, 1, 7, 21, 55), (2, january, 1, 5, 5, 5)]
+    assert_same_rows(shipping.freight_per_shipper_and_month(star), expected)
+
+
+def test_cube_counts_a_returning_customer_once(star):
+    years = sales.cube(star).where("ShipRegion IS NULL AND ShipVia IS NULL")
+    expected = [(1999, 3, 2, 17, 153), (2000, 1, 1, 2, 5), (None, 4, 3, 19, 158)]
+    assert_same_rows(years.drop("ShipRegion", "ShipVia"), expected)
+
+
 def test_sales_per_day(star):
     days = sales.per_day(star).select("OrderDateKey", "TotalAmt", "Quantity")
     assert_same_rows(days, [(36431, 38, 3), (36432, 55, 11), (36446, 60, 3), (36525, 5, 2)])
