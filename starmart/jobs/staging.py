@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.functions.names import LOAD_NO
+from starmart.operators.duplicates import copy_groups
 from starmart.operators.joins import layered, stack
 from starmart.operators.profiling import table_totals, with_boundary_rows
 from starmart.plans.staging import StagedTable
@@ -84,6 +85,20 @@ def resume_interrupted_load(
     return ledger.select(LOAD_NO, "SnapshotRows", "RejectedRows", "AppendedRows", "MasterRows")
 
 
+def release_first_copies(
+    spark: SparkSession, data_dir: str, staging: str | None = None
+) -> DataFrame:
+    """Load the orders, then release the lowest Id of each group of duplicates into the master.
+
+    This is the usual outcome of a review: the order was real, and was entered again by mistake.
+    Returns the released orders as the master now holds them.
+    """
+    orders = StagedTable(TableStore(spark, staging), "Order")
+    orders.load(SourceFolder(spark, data_dir)["Order"])
+    orders.release(copy_groups(orders.rejects().drop(LOAD_NO)))
+    return orders.master().where(F.col(LOAD_NO) == orders.loads()[-1]).drop(LOAD_NO)
+
+
 def snapshot_sqlite_table(
     spark: SparkSession, files: str, table: str, staging: str | None = None
 ) -> DataFrame:
