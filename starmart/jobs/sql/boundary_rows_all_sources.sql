@@ -9,8 +9,8 @@ WITH tables(TableName, Size, TopId) AS (
     UNION ALL SELECT 'Shipper', count(*), max(Id) FROM src_shipper
     UNION ALL SELECT 'CustomerSegment', count(*), max(Id) FROM src_customer_segment
 )
-SELECT TableName, Size + 2 AS RowCount, coalesce(TopId + 2, 1111)::VARCHAR AS NullRowId,
-       coalesce(TopId + 1, 1111)::VARCHAR AS ValueRowId
+SELECT TableName, Size + 2 AS RowCount, if(Size = 0, 1111, try(TopId + 2))::VARCHAR AS NullRowId,
+       if(Size = 0, 1111, try(TopId + 1))::VARCHAR AS ValueRowId
 FROM tables
 UNION ALL
 SELECT 'CustomerDemographic', count(*) + 2, 'NULL', 'a' FROM src_customer_demographic

@@ -11,9 +11,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.measures import sums
 from starmart.operators.ordering import with_position
 from starmart.operators.orders import by_order_id, with_order_day
-from starmart.runtime.parallel import together
 from starmart.runtime.workspace import materialize
 
 # A product that more than this share of all customers buys is a staple and shows no taste.
@@ -32,6 +32,33 @@ def purchases_before(orders: DataFrame, lines: DataFrame, day: date) -> DataFram
     )
 
 
+def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
+    """For each customer the ``count`` best products that they have not bought, best first.
+
+    Products rank by their buyers within the customer's taste; once those run out, by their buyers
+    overall. All these rankings lie end to end on one scale of places, the overall one last.
+    """
+    purchases = materialize(purchases, "purchases")
+    buyers = purchases.groupBy("ProductId").agg(F.count("*").alias("Buyers"))
+    popularity = materialize(buyers, "popularity")
+    tastes = find_tastes(purchases, popularity)
+
+    overall = popularity.selectExpr("NULL AS Taste", "ProductId", "Buyers AS Fans")
+    order = [F.asc_nulls_last("Taste"), F.desc("Fans"), "ProductId"]
+    ranked = with_position(_fans(purchases, tastes).union(overall), order, "Place")
+
+    best_first = Window.partitionBy("CustomerId").orderBy("Place")
+    return (
+        _places_to_read(tastes, ranked, count)
+        .join(ranked, "Place", "left")
+        .join(purchases, ["CustomerId", "ProductId"], "left_anti")
+        .groupBy("CustomerId", "ProductId")
+        .agg(F.min("Place").alias("Place"))
+        .select("CustomerId", F.row_number().over(best_first).alias("Position"), "ProductId")
+        .where(F.col("Position") <= count)
+    )
+
+
 def find_tastes(purchases: DataFrame, popularity: DataFrame, passes: int = 1) -> DataFrame:
     """Each customer's ``Taste``, and the number of products that they have ``Bought``.
 
@@ -50,11 +77,12 @@ def find_tastes(purchases: DataFrame, popularity: DataFrame, passes: int = 1) ->
         shares = tastes.groupBy("Taste").agg(F.expr(f"sum(Bought) / {links} AS Share"))
         flavours = (
             _fans(purchases, tastes)
-            .join(shares, "Taste")
+            .join(materialize(shares, "taste-shares"), "Taste")
             .join(popularity, "ProductId")
-            .groupBy("ProductId")
             # Whole-number strengths add up to the same votes in any order.
-            .agg(F.expr("max(struct(bigint(1e6 * (Fans / Buyers - Share)) Strength, Taste)) Best"))
+            .withColumn("Strength", F.expr("bigint(1e6 * (Fans / Buyers - Share))"))
+            .groupBy("ProductId")
+            .agg(F.max(F.struct("Strength", "Taste")).alias("Best"))
             .select("ProductId", "Best.*")
         )
         tastes = _elect(
@@ -67,8 +95,7 @@ def find_tastes(purchases: DataFrame, popularity: DataFrame, passes: int = 1) ->
 
 def _elect(votes: DataFrame) -> DataFrame:
     winner = F.expr("max(struct(Votes, Taste)).Taste AS Taste")
-    tastes = votes.groupBy("CustomerId").agg(winner, F.sum("Bought").alias("Bought"))
-    return materialize(tastes, "tastes")
+    return materialize(votes.groupBy("CustomerId").agg(winner, *sums("Bought")), "tastes")
 
 
 def _fans(purchases: DataFrame, tastes: DataFrame) -> DataFrame:
@@ -76,48 +103,27 @@ def _fans(purchases: DataFrame, tastes: DataFrame) -> DataFrame:
     return labelled.groupBy("Taste", "ProductId").agg(F.count("*").alias("Fans"))
 
 
-def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
-    """For each customer the ``count`` best products that they have not bought, best first.
+def _places_to_read(tastes: DataFrame, ranked: DataFrame, count: int) -> DataFrame:
+    """Each customer with every place that can hold one of their suggestions.
 
-    Products rank by their buyers within the customer's taste; once those run out, by their buyers
-    overall. A customer who has bought ``n`` products finds their suggestions among the first
-    ``n + count`` of a ranking, so reading just that far is exact.
+    Whoever has bought ``n`` products finds ``count`` others among the first ``n + count`` of a
+    ranking, so reading that far misses nothing. The overall ranking is needed only by those whose
+    taste has fewer products than that.
     """
-    purchases = materialize(purchases, "purchases")
-    popularity = materialize(
-        purchases.groupBy("ProductId").agg(F.count("*").alias("Buyers")), "popularity"
-    )
-    tastes = find_tastes(purchases, popularity)
-
-    # All rankings lie end to end on one scale, with the overall one, whose taste is null, last.
-    overall = popularity.selectExpr("NULL AS Taste", "ProductId", "Buyers AS Fans")
-    ranked = with_position(
-        _fans(purchases, tastes).union(overall),
-        [F.asc_nulls_last("Taste"), F.desc("Fans"), "ProductId"],
-        "Place",
-    )
     spans = ranked.groupBy("Taste").agg(F.min("Place").alias("First"), F.max("Place").alias("Last"))
-    spans, products, end = together(
-        purchases.sparkSession, lambda: materialize(spans, "spans"), popularity.count, ranked.count
-    )
-    runs_out = f"Last - First + 1 < Bought + {count}"
-    reach = f"stack(2, First, Last, if({runs_out}, {end - products + 1}L, NULL), {end}L)"
-    places = (
-        tastes.join(spans, "Taste")
-        .selectExpr("CustomerId", "Bought", f"{reach} AS (First, Last)")
-        .selectExpr("CustomerId", "First", f"least(Last, First + Bought + {count - 1}) AS Last")
-        .selectExpr("*", f"explode(sequence(First, Last, {_PLACES_PER_ARRAY})) AS Start")
-        .selectExpr(
-            "CustomerId",
-            f"explode(sequence(Start, least(Last, Start + {_PLACES_PER_ARRAY - 1}))) AS Place",
-        )
-    )
-    best_first = Window.partitionBy("CustomerId").orderBy("Place")
+    spans = materialize(spans, "rankings")
+    overall = spans.where("Taste IS NULL").select(F.struct("First", "Last")).scalar()
+    rankings = """stack(2,
+        First, Last,
+        if(Last - First + 1 < Depth, Overall.First, NULL), Overall.Last
+    ) AS (First, Last)"""
+    step = _PLACES_PER_ARRAY
     return (
-        places.join(ranked, "Place", "left")
-        .join(purchases, ["CustomerId", "ProductId"], "left_anti")
-        .groupBy("CustomerId", "ProductId")
-        .agg(F.min("Place").alias("Place"))
-        .select("CustomerId", F.row_number().over(best_first).alias("Position"), "ProductId")
-        .where(F.col("Position") <= count)
+        tastes.join(spans, "Taste")
+        .withColumns({"Depth": F.col("Bought") + count, "Overall": overall})
+        .selectExpr("CustomerId", "Depth", rankings)
+        .selectExpr("CustomerId", "First", "least(Last, First + Depth - 1) AS Last")
+        .selectExpr("CustomerId", "Last", f"explode(sequence(First, Last, {step})) AS Start")
+        .selectExpr("CustomerId", f"explode(sequence(Start, least(Last, Start + {step - 1})))")
+        .toDF("CustomerId", "Place")
     )

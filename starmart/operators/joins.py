@@ -47,7 +47,7 @@ def join_on_shared_columns(left: DataFrame, right: DataFrame) -> DataFrame:
     alike = [quoted(name) for name, kind in left.dtypes if right_types.get(name.lower()) == kind]
     if not alike:
         return null_safe_join(left, right, shared)
-    hot = HotKeys(left, ", ".join(alike))
+    hot = HotKeys.find(left, ", ".join(alike))
     on = [*shared, *hot.salt_columns]
     return null_safe_join(hot.spread(left), hot.replicate(right), on).drop(SALT)
 

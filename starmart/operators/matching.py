@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import plain_name, plain_phone
 from starmart.operators.graphs import connected_components
+from starmart.runtime.session import shuffle_partitions
 from starmart.runtime.workspace import materialize
 
 BEARERS_PER_BLOCK = 1_000
@@ -43,10 +44,12 @@ def similar_names(customers: DataFrame, block_size: int = BEARERS_PER_BLOCK) ->
     The search runs on distinct names. Only its hits are expanded to the customers who bear them, in
     blocks, so that the pairs of a very common name are written by many tasks.
     """
-    bearers = customers.select("Id", plain_name("CompanyName").alias("Name")).dropna()
+    plain = customers.select("Id", plain_name("CompanyName").alias("Name"))
+    bearers = materialize(plain, "plain-names").dropna()
     names = materialize(
         bearers.groupBy("Name").agg(
-            F.min("Id").alias("NameId"), F.ceil(F.count("*") / block_size).alias("Blocks"),
+            F.min("Id").alias("NameId"),
+            F.ceil(F.count("*") / block_size).alias("Blocks"),
             (F.count("*") > 1).alias("IsShared"),
         ),
         "names",
@@ -61,8 +64,12 @@ def similar_names(customers: DataFrame, block_size: int = BEARERS_PER_BLOCK) ->
     right = bearers.join(names, "Name").selectExpr(
         "Id AS OtherId", "Name AS Other", "pmod(xxhash64(Id), Blocks) AS Block"
     )
+    # A fixed number of tasks, or Spark would merge the blocks because their input is so small.
+    block = ["Other", "Block"]
+    tasks = shuffle_partitions(customers.sparkSession)
     return (
-        left.join(right.hint("merge"), ["Other", "Block"])
+        left.repartition(tasks, *block)
+        .join(right.repartition(tasks, *block).hint("merge"), block)
         .where("Distance = 1 OR Id < OtherId")
         .selectExpr("least(Id, OtherId) AS IdA", "greatest(Id, OtherId) AS IdB", "Distance")
     )
