@@ -7,9 +7,8 @@ from pyspark.sql import SparkSession
 
 # For the jobs that join and compare whole dimensions.
 WIDE_ROW_SETTINGS = {
-    # The JVM never compiles a method of more than 8,000 bytes, which the code generated for a wide
-    # row can exceed. With this limit Spark runs such a stage in smaller, compiled pieces.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Fused into one method, the code for a wide row runs slower than operator by operator.
+    "spark.sql.codegen.maxFields": "30",
     # A dimension repeats its parents' text, so its files understate what a broadcast would hold.
     "spark.sql.sources.fileCompressionFactor": "4",
     # A lookup makes a row ten times wider, so the partition of a hot key holds up the write long
