@@ -11,7 +11,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +27,10 @@ WORD = r"(?U)\s*(?:\p{L}+(?:(?=\p{P})|\S*)|\S+|\z)"
 
 # Longer words are never broadcast, which bounds the broadcast's bytes as well as its rows.
 _LONGEST_FREQUENT = 24
-_PARTS_AT_ONCE = 100_000
+# A row costs far more than a lookup does, so each row of a join by position holds this many keys.
+_LANES = 16
+_PARTS_AT_ONCE = 10_000
+_RARE_ID = -1
 _KEY = ["id_hash", "text_hash"]
 
 
@@ -62,29 +64,28 @@ def encode(docs: DataFrame, tokenizer_path: str, broadcast_words: int = 250_000)
     table = word_table(docs, tokenizer_path)
     is_short = F.octet_length("word") <= _LONGEST_FREQUENT
     in_broadcast = is_short & is_frequent(table.where(is_short), "count", broadcast_words)
-    frequent = F.broadcast(table.where(in_broadcast).select("word", "ids"))
+    frequent = table.where(in_broadcast).select("word", "ids")
 
     keyed = docs.selectExpr(
         "doc_id", "text", "xxhash64(doc_id) AS id_hash", "xxhash64(text) AS text_hash"
     )
-    placed_words = F.posexplode(split_words(F.col("text"))).alias("position", "word")
+    words = split_words(F.col("text"))
     rare = stored(
-        keyed.select(*_KEY, placed_words)
-        .join(frequent, "word", "left_anti")
+        keyed.select(*_KEY, F.posexplode(words).alias("position", "word"))
+        .join(F.broadcast(frequent), "word", "left_anti")
         .join(table.where(~in_broadcast), "word")
         .groupBy(_KEY)
         .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare")),
         "rare-words",
     )
 
-    parts = (
+    patched = (
         keyed.withColumn("text", text_function(_compress, "text binary")("text")["text"])
         .join(rare, _KEY, "left")
         .withColumn("text", text_function(_decompress, "text string")("text")["text"])
-        .select(F.struct("doc_id", "rare").alias("row"), placed_words)
-        .join(frequent, "word", "left")
-        .selectExpr("if(position = 0, row, NULL) AS row", "position", "ids")
+        .select(F.struct("doc_id", "rare").alias("row"), words.alias("keys"))
     )
+    parts = _join_by_position(patched, frequent, _RARE_ID.to_bytes(4, "little", signed=True))
     return parts.mapInArrow(_gather_ids, f"doc_id {dict(docs.dtypes)['doc_id']}, ids array<int>")
 
 
@@ -116,16 +117,30 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     nothing is shuffled.
     """
     rows = encoded.drop("text")
-    parts = (
-        rows.select(F.struct("*").alias("row"), F.posexplode_outer("ids").alias("position", "id"))
-        .join(F.broadcast(piece_table(encoded.sparkSession, tokenizer_path)), "id", "left")
-        .fillna({"position": 0})
-        .selectExpr("if(position = 0, row, NULL) AS row", "position", "piece")
-    )
+    pieces = piece_table(encoded.sparkSession, tokenizer_path)
+    parts = _join_by_position(rows.selectExpr("struct(*) AS row", "ids AS keys"), pieces, b"")
     schema = StructType([*rows.schema, StructField("text", StringType())]).toNullable()
     return parts.mapInArrow(_gather_text, schema)
 
 
+def _join_by_position(rows: DataFrame, table: DataFrame, unmatched: bytes) -> DataFrame:
+    """Join the ``keys`` of each ``row`` with a bounded table of keys and binary values.
+
+    Returns consecutive parts of the concatenated values with their ``position``, and the row itself
+    at position 0.
+    """
+    run = f"struct(if(n = 0, row, NULL), n, slice(keys, n * {_LANES} + 1, {_LANES}))"
+    positions = f"sequence(0, int(greatest(size(keys) - 1, 0) / {_LANES}))"
+    runs = rows.selectExpr(f"inline(transform({positions}, n -> {run})) AS (row, position, keys)")
+    values = []
+    for lane in range(_LANES):
+        lookup = F.broadcast(table.toDF(f"key{lane}", f"value{lane}"))
+        runs = runs.join(lookup, F.get("keys", lane) == F.col(f"key{lane}"), "left")
+        absent = F.when(F.size("keys") > lane, F.lit(unmatched)).otherwise(F.lit(b""))
+        values.append(F.coalesce(f"value{lane}", absent))
+    return runs.select("row", "position", F.concat(*values).alias("part"))
+
+
 def _compress(texts: Texts) -> dict:
     codec, places = zstandard.ZstdCompressor(1), pairwise(texts.offsets.tolist())
     return {"text": [codec.compress(texts.raw[start:end]) for start, end in places]}
@@ -140,10 +155,9 @@ def _decompress(frames: Texts) -> dict:
 def _whole_rows(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[tuple[pa.StructArray, np.ndarray, pa.Array]]:
-    """Undo an explode: some rows, the offsets of each one's parts, and the parts by position.
+    """Regroup ``_join_by_position``: some rows, the offsets of each one's parts, and the parts.
 
-    A batch has the columns row, position and part, with the row only at position 0. Exploding and
-    joining by broadcast leave the parts of a row together and in order, so no sort is needed.
+    Joins by broadcast leave the parts of a row together and in order, so no sort is needed.
     """
 
     def assembled(batch: pa.RecordBatch) -> tuple[pa.StructArray, np.ndarray, pa.Array]:
@@ -167,9 +181,14 @@ def _whole_rows(
 
 def _gather_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, offsets, parts in _whole_rows(batches):
-        parts = Texts.of(pc.replace_with_mask(parts, parts.is_null(), rows.field("rare").flatten()))
-        ids = lists(parts.offsets[offsets] // 4, parts.bytes.view("<i4"))
-        yield pa.record_batch([rows.field("doc_id"), ids], ["doc_id", "ids"])
+        joined, rare = Texts.of(parts), Texts.of(rows.field("rare").flatten())
+        ids = joined.bytes.view("<i4")
+        widths = np.ones(len(ids), np.int64)
+        widths[ids == _RARE_ID] = np.diff(rare.offsets) // 4
+        ids = np.repeat(ids, widths)
+        ids[ids == _RARE_ID] = rare.bytes.view("<i4")
+        per_row = lists(offsets_of(widths)[joined.offsets[offsets] // 4], ids)
+        yield pa.record_batch([rows.field("doc_id"), per_row], ["doc_id", "ids"])
 
 
 def _gather_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
