@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import sums
-from starmart.runtime.workspace import materialize
+from starmart.runtime.workspace import discard, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "merges",
         )
         merges.append(names)
-        edges = materialize(
+        contracted = materialize(
             edges.join(names.toDF("A", "NewA"), "A")
             .join(names.toDF("B", "NewB"), "B")
             .where("NewA != NewB")
@@ -34,6 +34,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .distinct(),
             "edges",
         )
+        discard(edges)
+        edges = contracted
 
     components = merges.pop()
     for names in reversed(merges):
@@ -66,7 +68,9 @@ def roll_up(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
     # settles once it has been all the way around its loop, and then names the loop.
     pointed_at = None
     while True:
-        state = materialize(_double_reach(state, weights), "pointers")
+        previous, state = state, materialize(_double_reach(state, weights), "pointers")
+        if pointed_at is not None:
+            discard(previous)
         progress = state.where("Jump IS NOT NULL").agg(F.count_distinct("Jump"), F.count_if("Fell"))
         before, (pointed_at, unsettled) = pointed_at, progress.first()
         if pointed_at in (0, before) and not unsettled:

@@ -1,6 +1,7 @@
 """Folders on whatever file system a path names: local, HDFS or an object store."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -50,9 +51,28 @@ def make_folder(spark: SparkSession, location: str) -> None:
     filesystem.mkdirs(path)
 
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create or replace a small file."""
+    filesystem, path = _resolve(spark, location)
+    with closing(filesystem.create(path)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file; empty if there is none."""
+    filesystem, path = _resolve(spark, location)
+    if not filesystem.exists(path):
+        return ""
+    with closing(filesystem.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def mark_finished(spark: SparkSession, folder: str) -> None:
-    filesystem, marker = _resolve(spark, f"{folder}/{SUCCESS_MARKER}")
-    filesystem.create(marker).close()
+    write_text(spark, f"{folder}/{SUCCESS_MARKER}", "")
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
 def make_temporary_folder(spark: SparkSession, location: str) -> None:
@@ -62,3 +82,9 @@ def make_temporary_folder(spark: SparkSession, location: str) -> None:
         raise FileExistsError(location)
     filesystem.mkdirs(path)
     filesystem.deleteOnExit(path)
+
+
+def remove_own_folder(spark: SparkSession, location: str) -> None:
+    """Remove a working folder that the caller has itself named and written in this run."""
+    filesystem, path = _resolve(spark, location)
+    filesystem.delete(path, True)

@@ -1,5 +1,7 @@
 """The Spark settings that the jobs are tuned for. Results do not depend on any of them."""
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -39,6 +41,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# For each session and setting that `preferring` has applied, how many blocks rely on it.
+_users: Counter[tuple[str, str]] = Counter()
+_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -56,12 +62,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply tuning settings for the duration of a block, except those that the session has set."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """Apply tuning settings for the duration of a block, except those that the session has set.
+
+    Blocks may overlap in several threads; a setting lasts until the last of them ends.
+    """
+    session = spark._jsparkSession.sessionUUID()
+    with _lock:
+        held = [n for n in settings if _users[session, n] or spark.conf.get(n, None) is None]
+        for name in held:
+            if not _users[session, name]:
+                spark.conf.set(name, settings[name])
+            _users[session, name] += 1
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _lock:
+            for name in held:
+                _users[session, name] -= 1
+                if not _users[session, name]:
+                    del _users[session, name]
+                    spark.conf.unset(name)

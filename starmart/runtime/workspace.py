@@ -3,14 +3,16 @@
 import tempfile
 import threading
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.runtime.filesystem import make_temporary_folder
+from starmart.runtime.filesystem import make_temporary_folder, remove_own_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _workspaces: dict[str, str] = {}
+_locations: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _lock = threading.Lock()
 
 
@@ -21,7 +23,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
+    local = f"file:{tempfile.gettempdir()}/starmart-{uuid.uuid4().hex}"
+    make_temporary_folder(spark, local)
+    context.setCheckpointDir(local)
     return context.getCheckpointDir()
 
 
@@ -49,4 +53,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     location = new_location(spark, label)
     rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    stored = spark.read.schema(rows.schema).parquet(location)
+    _locations[stored] = location
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free tables that ``materialize`` has returned, once nothing will read them any more."""
+    for table in tables:
+        remove_own_folder(table.sparkSession, _locations.pop(table))
