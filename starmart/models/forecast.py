@@ -1,11 +1,11 @@
 """Daily orders per region, some months ahead."""
 
 import math
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import sums
@@ -14,38 +14,56 @@ from starmart.operators.orders import with_order_day
 from starmart.runtime.workspace import materialize
 
 YEAR = 365.25
-# Older orders say little about today, and a placeholder date must not stretch the timeline.
-HISTORY = timedelta(days=4 * 365)
+# A day that is this many years old counts e times less in the regression than yesterday does.
+MEMORY_YEARS = 3
 
 
 def _days(first: date, last: date) -> Column:
     return F.expr(f"explode(sequence(DATE '{first}', DATE '{last}')) AS Day")
 
 
-def _terms(first: date, history_days: int) -> list[str]:
-    """The regressors that a history of this length can support."""
-    years = f"(datediff(Day, DATE '{first}') / {YEAR}D)"
-    terms = [f"double(dayofweek(Day) = {weekday})" for weekday in range(1, 8)]
-    if history_days >= YEAR:
-        terms += [f"{wave}({math.tau * k}D * {years})" for k in (1, 2) for wave in ("sin", "cos")]
-    if history_days >= 1.5 * YEAR:
-        terms.append(years)
-    return terms
+def _years_since(first: date) -> Column:
+    return F.expr(f"datediff(Day, DATE '{first}')") / YEAR
 
 
-def _expected_totals(recent: DataFrame, start: date, first: date, last: date) -> DataFrame:
-    """A Poisson regression of all regions' daily orders on weekday, season and trend."""
-    terms = {f"Term{n}": F.expr(sql) for n, sql in enumerate(_terms(first, (first - start).days))}
-    totals = recent.groupBy("Day").agg(*sums("Orders"))
-    timeline = recent.sparkSession.range(1, numPartitions=1).select(_days(start, last))
-    timeline = materialize(timeline.join(totals, "Day", "left").fillna(0), "daily-totals")
+def _terms(first: date) -> list[Column]:
+    """Weekdays, two yearly waves and a trend that levels off over decades.
+
+    Weekdays show within weeks, so they are scaled up, which makes the penalty on them lighter.
+    """
+    years = _years_since(first)
+    weekdays = [F.expr(f"5 * double(dayofweek(Day) = {weekday})") for weekday in range(1, 8)]
+    waves = [wave(math.tau * k * years) for k in (1, 2) for wave in (F.sin, F.cos)]
+    return [*weekdays, *waves, 10 * F.tanh(years / 10)]
+
+
+def _expected_totals(past: DataFrame, start: date, first: date, last: date) -> DataFrame:
+    """A Poisson regression of all regions' daily orders on weekday, season and trend.
+
+    Every day since the first order takes part. Old days weigh less, and so do those before which
+    hardly any order was placed, so a placeholder date does not pass for a century without sales.
+    The shorter the history, the more the penalty holds season and trend back.
+    """
+    totals = past.groupBy("Day").agg(*sums("Orders"))
+    # The calendar has 73,414 days, so one task can hold the timeline.
+    timeline = past.sparkSession.range(1, numPartitions=1).select(_days(start, last))
+    so_far, overall = (F.sum("Orders").over(w) for w in (Window.orderBy("Day"), Window.orderBy()))
+    weight = F.exp(_years_since(first) / MEMORY_YEARS) * F.tanh(20 * so_far / overall) ** 2
+    timeline = materialize(
+        timeline.join(totals, "Day", "left").fillna(0).withColumn("Weight", weight), "daily-totals"
+    )
+    terms = {f"Term{number}": term for number, term in enumerate(_terms(first))}
     assembler = VectorAssembler(inputCols=list(terms), outputCol="features")
     design = assembler.transform(timeline.withColumns(terms))
+    training = design.where(f"Day < DATE '{first}'")
+    days, peak = training.agg(F.sum("Weight"), F.max("Orders")).first()
+    # The solver starts near 0.1 on quiet days, and would overshoot labels that are far above that.
+    training = training.withColumn("label", F.col("Orders") / peak)
     learner = GeneralizedLinearRegression(
-        family="poisson", labelCol="Orders", predictionCol="Total", regParam=1e-4, tol=1e-3
+        family="poisson", weightCol="Weight", regParam=(10 / days) ** 2, tol=1e-3
     )
-    model = learner.fit(design.where(f"Day < DATE '{first}'"))
-    return model.transform(design.where(f"Day >= DATE '{first}'")).select("Day", "Total")
+    expected = learner.fit(training).transform(design.where(f"Day >= DATE '{first}'"))
+    return expected.select("Day", (peak * F.col("prediction")).alias("Total"))
 
 
 def forecast_orders(orders: DataFrame, first: date, last: date) -> DataFrame:
@@ -61,19 +79,16 @@ def forecast_orders(orders: DataFrame, first: date, last: date) -> DataFrame:
         .agg(F.count("*").alias("Orders")),
         "daily-orders",
     )
-    past = daily.where(f"Day < DATE '{first}'").withColumn(
-        "Weight", F.expr(f"Orders * exp(datediff(Day, DATE '{first}') / {YEAR}D)")
-    )
-    is_recent = F.expr(f"Day >= DATE '{first - HISTORY}'")
-    start, weight = past.agg(F.min(F.when(is_recent, F.col("Day"))), F.sum("Weight")).first()
+    past = daily.where(f"Day < DATE '{first}'")
+    past = past.withColumn("Weight", F.col("Orders") * F.exp(_years_since(first)))
+    start, weight = past.agg(F.min("Day"), F.sum("Weight")).first()
 
     cells = past.groupBy("ShipRegion").agg(*sums("Weight")).select("*", _days(first, last))
     if start is None:
-        cells = cells.withColumn("Forecast", F.lit(0.0))
-    else:
-        # One row per forecast day.
-        totals = F.broadcast(_expected_totals(past.where(is_recent), start, first, last))
-        cells = cells.join(totals, "Day").withColumn("Forecast", F.expr("Total * Weight") / weight)
+        return cells.selectExpr("ShipRegion", "Day", "0L AS Orders", "0D AS Forecast")
+    # One row per forecast day.
+    totals = F.broadcast(_expected_totals(past, start, first, last))
+    cells = cells.join(totals, "Day").withColumn("Forecast", F.expr("Total * Weight") / weight)
     return (
         cells.join(daily, ["ShipRegion", "Day"], "left")
         .fillna(0, ["Orders"])

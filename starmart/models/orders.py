@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -15,9 +15,9 @@ from starmart.functions.dates import valid_day
 from starmart.operators.orders import with_order_totals
 from starmart.runtime.workspace import materialize
 
-# The most frequent category values get a coefficient each. That bounds the model however many
-# spellings a free-text column has; rarer and unseen values share the intercept.
-MAX_CATEGORY_VALUES = 500
+# Every category value is hashed to one of so many coefficients. That bounds the model however many
+# spellings a free-text column has, and no value can push out another.
+CATEGORY_SLOTS = 1 << 16
 
 # No estimate exceeds what the Freight column can hold.
 MAX_FREIGHT = 1e10
@@ -36,7 +36,7 @@ def _fit_and_store(
     training: DataFrame, numbers: Sequence[str], learner: Estimator, model_path: str
 ) -> None:
     stages = [
-        CountVectorizer(inputCol="Categories", outputCol="Dummies", vocabSize=MAX_CATEGORY_VALUES),
+        HashingTF(inputCol="Categories", outputCol="Dummies", numFeatures=CATEGORY_SLOTS),
         VectorAssembler(inputCols=["Dummies", *numbers], outputCol="features"),
         learner,
     ]
@@ -104,7 +104,7 @@ def freight_features(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def train_freight(features: DataFrame, model_path: str) -> None:
     """Fit and store a ridge regression on log freight, since tariffs multiply rather than add."""
     labelled = features.select("*", _log_size("Freight", "label"))
-    learner = LinearRegression(solver="normal", regParam=1e-3)
+    learner = LinearRegression(solver="l-bfgs", regParam=1e-3, tol=1e-5, maxIter=60)
     _fit_and_store(labelled, ["Units", "Size", "HasNoUnits"], learner, model_path)
 
 

@@ -16,8 +16,7 @@ from starmart.operators.ordering import with_position
 from starmart.operators.orders import by_order_id, with_order_day
 from starmart.runtime.workspace import materialize
 
-# A product that more than this share of all customers buys is a staple and shows no taste.
-STAPLE_SHARE = 0.25
+PASSES = 1
 _PLACES_PER_ARRAY = 10_000
 
 
@@ -32,7 +31,7 @@ def purchases_before(orders: DataFrame, lines: DataFrame, day: date) -> DataFram
     )
 
 
-def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
+def recommend(purchases: DataFrame, count: int = 10, passes: int = PASSES) -> DataFrame:
     """For each customer the ``count`` best products that they have not bought, best first.
 
     Products rank by their buyers within the customer's taste; once those run out, by their buyers
@@ -41,7 +40,7 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     purchases = materialize(purchases, "purchases")
     buyers = purchases.groupBy("ProductId").agg(F.count("*").alias("Buyers"))
     popularity = materialize(buyers, "popularity")
-    tastes = find_tastes(purchases, popularity)
+    tastes = find_tastes(purchases, popularity, passes)
 
     overall = popularity.selectExpr("NULL AS Taste", "ProductId", "Buyers AS Fans")
     order = [F.asc_nulls_last("Taste"), F.desc("Fans"), "ProductId"]
@@ -59,15 +58,16 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
-def find_tastes(purchases: DataFrame, popularity: DataFrame, passes: int = 1) -> DataFrame:
+def find_tastes(purchases: DataFrame, popularity: DataFrame, passes: int) -> DataFrame:
     """Each customer's ``Taste``, and the number of products that they have ``Bought``.
 
-    A customer starts out labelled with their favourite among the popular products. In each pass a
-    product takes the label that buys it most beyond chance, and a customer the label that their
-    products vote for.
+    A customer starts out labelled with their favourite among the popular products. A staple that
+    nearly everyone buys shows no taste, so inverse frequency scales it down. In each pass a product
+    takes the label that buys it most beyond chance, and a customer the label that their products
+    vote for.
     """
     customers, links = purchases.agg(F.count_distinct("CustomerId"), F.count("*")).first()
-    appeal = f"if(Buyers < {STAPLE_SHARE * customers}, double(Lines) * Buyers, 0)"
+    appeal = f"double(Lines) * Buyers * pow(ln({customers} / Buyers), 3)"
     tastes = _elect(
         purchases.join(popularity, "ProductId").selectExpr(
             "CustomerId", "ProductId AS Taste", f"{appeal} AS Votes", "1 AS Bought"

@@ -15,11 +15,13 @@ from starmart.models.forecast import forecast_orders
 from starmart.models.orders import (
     freight_features,
     lateness_features,
+    predict_freight,
     score_freight,
     score_lateness,
 )
 from starmart.reports.products import best_sellers
 from starmart.sources.catalog import read_tables
+from starmart.sources.store import TableStore
 from tests.support import assert_same_rows, frame, query
 
 FILLED_REGION = "if(ShipRegion = '', 'Missing Value', coalesce(ShipRegion, 'Unknown Value'))"
@@ -172,6 +174,36 @@ def test_forecast_from_almost_nothing_stays_modest(spark, days):
     assert len(rows) == 92 and all(0 <= row.Forecast <= 1.01 for row in rows)
 
 
+def test_forecast_learns_the_week_from_orders_over_four_years_old(spark):
+    mondays = "string(date_add(DATE '2017-01-02', int(id % 190 * 7))) AS OrderDate"
+    orders = spark.range(20_000).selectExpr(mondays, "'North' AS ShipRegion")
+    rows = forecast_orders(orders, date(2024, 10, 1), date(2024, 10, 7)).collect()
+    *others, busiest = sorted(rows, key=lambda row: row.Forecast)
+    assert busiest.Day.weekday() == 0 and busiest.Forecast > 5 * others[-1].Forecast > 0
+
+
+def test_a_placeholder_date_hardly_moves_the_forecast(spark):
+    steady = "string(date_sub(DATE '2024-09-30', int(id % 400))) AS OrderDate"
+    orders = spark.range(4000).selectExpr(steady, "'North' AS ShipRegion")
+    placeholder = frame(spark, "OrderDate string, ShipRegion string", [("1900-01-01", "North")])
+    rows = forecast_orders(orders.union(placeholder), date(2024, 10, 1), date(2024, 12, 31))
+    assert [row.Forecast for row in rows.collect()] == pytest.approx([10] * 92, rel=0.02)
+
+
+def test_a_rare_shipper_is_learnt_beside_two_thousand_country_spellings(spark):
+    orders = spark.range(40_002).selectExpr(
+        "id AS Id",
+        "if(id < 2, '2024-06-01', '2023-06-01') AS OrderDate",
+        "if(id BETWEEN 1 AND 15, 2, 1) AS ShipVia",
+        "'North' AS ShipRegion",
+        "'Country ' || id % 2000 AS ShipCountry",
+        "if(ShipVia = 2, 500, 10) AS Freight",
+    )
+    lines, path = frame(spark, "OrderDetail", []), TableStore(spark).path("Model")
+    usual, rare = predict_freight(orders, lines, date(2024, 1, 1), path).orderBy("Id").collect()
+    assert (usual.EstimatedFreight, rare.EstimatedFreight) == pytest.approx((10, 500), rel=0.1)
+
+
 def test_customer_clusters_are_tight(spark, data_dir, has_signal):
     rows = models.customer_clusters(spark, data_dir).collect()
     exact = truth(
@@ -243,3 +275,11 @@ def test_slipped_decimal_points_are_caught(spark, larger_sample_dir):
     for n, (reason, column) in enumerate(slips.items()):
         planted = scored[(scored.Id % 300 == n) & (scored[column].astype(float) > 0)]
         assert (planted.Reason == reason).mean() > 0.95
+
+
+def test_a_short_history_counts_even_without_a_list_price(spark):
+    prices = [(1, 3)] * 20 + [(2, 10), (2, 10), (2, 10), (2, 1000), (3, 40)]
+    lines = [(n, None, product, price, 1, 0) for n, (product, price) in enumerate(prices)]
+    parents = frame(spark, "Order", []), frame(spark, "Product", [])
+    flagged = score_lines(frame(spark, "OrderDetail", lines), *parents).where("IsAnomaly")
+    assert_same_rows(flagged.select("UnitPrice", "Reason"), [(1000, "price")])
