@@ -1,6 +1,6 @@
 """Products that are ordered together. All counts are exact, for baskets of any size.
 
-Baskets are never turned into rows of pairs. A basket gives one *stem* per product: that product and
+The pairs of a basket are never shuffled. A basket gives one *stem* per product: that product and
 the ``Rest`` of the basket after it. Each product's stems meet in a task, which counts its partners
 and hands on only those that are frequent. Products are ordered from the rarest to the most common,
 so a best seller comes last in its baskets and has the least to count.
@@ -9,14 +9,13 @@ An oversized basket is never gathered in one row. As a rule it gives no stems ei
 asked whether it holds a pair that other baskets have named.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import sums
 from starmart.operators.joins import broadcast_if_few, stack
-from starmart.operators.stems import keep_partners, tally_partners
 from starmart.runtime.parallel import together
-from starmart.runtime.workspace import materialize
+from starmart.runtime.workspace import discard, materialize
 
 MAX_BASKET_SIZE = 300
 MAX_STEMS_PER_TASK = 20_000
@@ -81,14 +80,18 @@ class Baskets:
         which a row is a frequent ``Set``, the ``Rest`` of a basket that holds it and the number of
         such baskets. So each pass reads only what survived the one before.
         """
-        stems = _stems(materialize(self._ordinary, "baskets"))
+        baskets = materialize(self._ordinary, "baskets")
+        stems = _stems(baskets)
         pairs = materialize(self._frequent_pairs(stems), "pairs")
         promising = self._with_frequent_partners(stems, pairs)
         growing = _extended(promising.selectExpr("array(A) AS Set", "Rest", "1L AS Orders"))
         found: list[DataFrame] = []
+        spent = [baskets, pairs]
         while not found or not found[-1].isEmpty():
             merged = growing.where("size(Rest) > 0").groupBy("Set", "Rest").agg(*sums("Orders"))
-            candidates = _extended(materialize(merged, "growing-sets"))
+            merged = materialize(merged, "growing-sets")
+            discard(*spent)
+            candidates, spent = _extended(merged), [merged]
             counts = candidates.groupBy("Set").agg(*sums("Orders"))
             found.append(materialize(counts.where(F.col("Orders") >= self._min_orders), "sets"))
             growing = candidates.join(found[-1], "Set", "left_semi")
@@ -99,34 +102,46 @@ class Baskets:
     def _frequent_pairs(self, stems: DataFrame) -> DataFrame:
         """``A``, the more common ``B``, and the ``Orders`` that hold both."""
         if self._oversized is None:
-            counts = self._count_partners(stems, at_least=self._min_orders)
+            counts = self._count_partners(stems, at_least=F.lit(self._min_orders))
         else:
             counts = self._count_with_oversized(stems)
         return counts.where(F.col("Orders") >= self._min_orders)
 
     def _sliced(self, stems: DataFrame) -> DataFrame:
         return stems.where("size(Rest) > 0").selectExpr(
+            "*",
             "Item.ProductId AS A",
-            "Rest",
             f"ceil(Item.Support / {self._max_stems}) AS Slices",
             "pmod(xxhash64(OrderId), Slices) AS Slice",
         )
 
-    def _count_partners(self, stems: DataFrame, at_least: int) -> DataFrame:
+    def _count_partners(self, stems: DataFrame, at_least: Column) -> DataFrame:
         """Exact counts for all pairs that occur ``at_least`` so often, and maybe for some more.
 
-        A product that is split over several tasks cannot drop a partner before their counts are
-        added up.
+        Stems are shuffled before they are expanded, and the first count needs no further shuffle. A
+        product that is split over several tasks cannot drop a partner before the second.
         """
-        sliced = self._sliced(stems).withColumn("Needed", F.expr(f"if(Slices > 1, 1, {at_least})"))
-        return tally_partners(sliced).groupBy("A", "B").agg(*sums("Orders"))
+        needed = F.when(F.col("Slices") > 1, 1).otherwise(at_least).alias("Needed")
+        return (
+            self._sliced(stems)
+            .select("A", "Slice", needed, "Rest")
+            .repartition("A", "Slice")
+            .select("A", "Slice", "Needed", F.explode("Rest").alias("B"))
+            .groupBy("A", "Slice", "Needed", "B")
+            .agg(F.count("*").alias("Orders"))
+            .where("Orders >= Needed")
+            .groupBy("A", "B")
+            .agg(*sums("Orders"))
+        )
 
     def _count_with_oversized(self, stems: DataFrame) -> DataFrame:
         """Count the oversized baskets together with the ``stems`` of the ordinary ones.
 
         Each product sets aside its ``min_orders - 1`` largest oversized baskets. A frequent pair
         cannot hide there: the smallest of its baskets is set aside by neither product. So the other
-        baskets name all candidates, and those set aside only add to the counts.
+        baskets name all candidates, and those set aside only add to the counts. They can add no
+        more than the oversized baskets of either product, its ``Slack``, which is 0 for most
+        products.
         """
         entry = ["OrderId", "ProductId"]
         largest_first = Window.partitionBy("ProductId").orderBy(F.desc("Size"), "OrderId")
@@ -136,12 +151,17 @@ class Baskets:
             .select(*entry, "Place"),
             "set-aside",
         )
-        (most_set_aside,) = aside.agg(F.max("Place")).first()
+        slack = materialize(self._oversized.groupBy("ProductId").count(), "slack")
+        slack = broadcast_if_few(slack, slack.count())
         remaining = self._oversized.join(aside, entry, "left_anti")
+        stems = stems.union(self._stems_in_blocks(remaining)).select("*", "Item.ProductId")
+        at_least = self._min_orders - F.zeroifnull("Slack")
         named = self._count_partners(
-            stems.union(self._stems_in_blocks(remaining)),
-            at_least=self._min_orders - (most_set_aside or 0),
+            stems.join(slack.toDF("ProductId", "Slack"), "ProductId", "left"), at_least
         )
+        for product in "AB":
+            named = named.join(slack.toDF(product, "Slack"), product, "left")
+            named = named.where(F.col("Orders") >= at_least).drop("Slack")
         candidates = materialize(named, "candidate-pairs")
 
         def sightings(setter: str, partner: str, holders: DataFrame) -> DataFrame:
@@ -166,10 +186,18 @@ class Baskets:
 
     def _with_frequent_partners(self, stems: DataFrame, pairs: DataFrame) -> DataFrame:
         """For each product ``A`` of every basket, as ``Rest`` its frequent partners in there."""
-        partners = pairs.join(self._support.toDF("A", "Support"), "A").selectExpr(
-            "A", "B", f"explode(sequence(0, ceil(Support / {self._max_stems}) - 1)) AS Slice"
+        partners = (
+            pairs.groupBy("A")
+            .agg(F.collect_list("B").alias("Partners"))
+            .where("size(Partners) > 1")
+            .join(self._support.toDF("A", "Support"), "A")
+            .selectExpr("*", f"explode(sequence(0, ceil(Support / {self._max_stems}) - 1)) Slice")
+        )
+        ordinary = (
+            self._sliced(stems)
+            .join(partners, ["A", "Slice"])
+            .selectExpr("A", "array_intersect(Rest, Partners) AS Rest")
         )
-        ordinary = keep_partners(self._sliced(stems).where("size(Rest) > 1"), partners)
         if self._oversized is None:
             return ordinary
         return ordinary.unionByName(

@@ -1,6 +1,6 @@
 """Customer records that belong together although they are not exact duplicates."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.text import plain_name, plain_phone
@@ -18,18 +18,37 @@ def one_edit_apart(names: DataFrame) -> DataFrame:
     Names are never compared all against all. Each gives one hash per code point, of the name with
     that code point left out, and one of the whole name. A replacement shows as the same hash at the
     same place, and an insertion as a shortened name that equals a whole one.
+
+    A name's hash is the XOR of the hashes of its placed code points, so all of its variants take
+    linear time. Of a run of equal code points, only the first is deleted.
     """
-    variants = names.selectExpr("*", "explode(sequence(0, length(Name))) AS Place").selectExpr(
-        "xxhash64(if(Place = 0, Name, overlay(Name, '', Place, 1))) AS Variant", "Place", "NameId"
+    along = Window.partitionBy("NameId").orderBy("Place")
+    everywhere = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    here, shifted = F.xxhash64("Place", "Letter"), F.xxhash64(F.col("Place") - 1, "Letter")
+    up_to_here = F.bit_xor(here.bitwiseXOR(shifted)).over(along).bitwiseXOR(here)
+    variants = materialize(
+        names.repartition("NameId")
+        .selectExpr("NameId", "posexplode(split(Name, '')) AS (Place, Letter)")
+        .select(
+            "NameId",
+            "Place",
+            F.bit_xor(here).over(everywhere).alias("Whole"),
+            F.bit_xor(here).over(everywhere).bitwiseXOR(here).alias("Blanked"),
+            F.bit_xor(shifted).over(everywhere).bitwiseXOR(up_to_here).alias("Shortened"),
+            F.lag("Letter").over(along).eqNullSafe(F.col("Letter")).alias("Repeats"),
+        ),
+        "name-variants",
     )
-    # Spark takes the variants to be no larger than the names, so a broadcast has to be ruled out.
-    candidates = (
-        variants.toDF("Variant", "PlaceA", "IdA")
-        .join(variants.toDF("Variant", "PlaceB", "IdB").hint("merge"), "Variant")
-        .where("IdA < IdB AND (PlaceA = PlaceB OR PlaceA = 0 OR PlaceB = 0)")
-        .select("IdA", "IdB")
-        .distinct()
+    blanked = variants.select("Blanked", "Place", "NameId")
+    replaced = (
+        blanked.toDF("Blanked", "Place", "IdA")
+        .join(blanked.toDF("Blanked", "Place", "IdB"), ["Blanked", "Place"])
+        .where("IdA < IdB")
     )
+    shortened = variants.where("NOT Repeats").selectExpr("Shortened AS Whole", "NameId AS IdA")
+    whole = variants.where("Place = 0").selectExpr("Whole", "NameId AS IdB")
+    inserted = shortened.join(whole, "Whole")
+    candidates = replaced.select("IdA", "IdB").union(inserted.select("IdA", "IdB")).distinct()
     return (
         candidates.join(names.selectExpr("NameId AS IdA", "struct(*) AS A"), "IdA")
         .join(names.selectExpr("NameId AS IdB", "struct(*) AS B"), "IdB")

@@ -7,9 +7,12 @@ from itertools import combinations
 
 import pytest
 
+from starmart.operators import baskets as baskets_module
+from starmart.operators import matching
 from starmart.operators.baskets import Baskets
 from starmart.operators.graphs import connected_components, roll_up
 from starmart.operators.matching import identity_clusters, similar_names
+from starmart.runtime.workspace import materialize
 from tests.support import assert_same_rows, frame
 
 
@@ -38,6 +41,33 @@ def test_similar_names(spread_out):
     assert_same_rows(similar_names(customers, block_size=2), [p for p in pairs if p[2] <= 1])
 
 
+@pytest.fixture
+def stored_by(monkeypatch):
+    """The intermediate tables that a module stores from now on, by label."""
+
+    def watch(module):
+        tables = {}
+
+        def store(rows, label):
+            tables[label] = materialize(rows, label)
+            return tables[label]
+
+        monkeypatch.setattr(module, "materialize", store)
+        return tables
+
+    return watch
+
+
+def test_a_run_of_equal_characters_is_no_hot_key(spread_out, stored_by):
+    tables, run = stored_by(matching), "a" * 100_000
+    names = list(enumerate([run, run + "a", run + "b"]))
+    customers = frame(spread_out, "Id bigint, CompanyName string", names)
+    assert_same_rows(similar_names(customers), [(0, 1, 1), (0, 2, 1), (1, 2, 1)])
+    variants = tables["name-variants"]
+    assert variants.groupBy("Blanked", "Place").count().where("count > 2").isEmpty()
+    assert variants.where("NOT Repeats").count() == 4
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = [(n, n + 1) for n in range(200)]
     star = [(1000, n) for n in range(1001, 1100)]
@@ -101,9 +131,7 @@ def test_baskets_count_exactly_whatever_their_size(spark, orders, max_size):
     )
     frequent = {subset: count for subset, count in support.items() if count >= 4}
     lines = [(order, product) for order, basket in enumerate(orders) for product in basket]
-    session = spark.newSession()
-    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
-    lines = frame(session, "OrderId bigint, ProductId bigint", [*lines, (None, 1), (777, None)])
+    lines = frame(spark, "OrderId bigint, ProductId bigint", [*lines, (None, 1), (777, None)])
     baskets = Baskets(lines, min_orders=4, max_size=max_size, max_stems=12)
 
     pairs = [(*s, n, support[s[:1]], support[s[1:]]) for s, n in frequent.items() if len(s) == 2]
@@ -120,3 +148,16 @@ def test_a_basket_of_the_whole_catalogue_is_not_expanded(spark):
     lines = products.selectExpr("explode(array(-1, ProductId div 2)) AS OrderId", "ProductId")
     pairs = Baskets(lines, min_orders=2).pairs_with_lift().select("ProductA", "ProductB", "Orders")
     assert_same_rows(pairs, [(n, n + 1, 2) for n in range(0, 20_000, 2)])
+
+
+def test_oversized_baskets_do_not_lower_the_bar_for_other_products(spark, stored_by):
+    tables, rng = stored_by(baskets_module), random.Random(1)
+    ordinary = [[*rng.sample(range(2, 400), 8), *([0, 1] if n < 9 else [])] for n in range(900)]
+    baskets = [*ordinary, *[range(100, 112)] * 4]
+    lines = [(order, product) for order, basket in enumerate(baskets) for product in basket]
+    counts = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
+    frequent = [(*pair, count) for pair, count in counts.items() if count >= 5]
+
+    found = Baskets(frame(spark, "OrderId bigint, ProductId bigint", lines), 5, max_size=10)
+    assert_same_rows(found.pairs_with_lift().select("ProductA", "ProductB", "Orders"), frequent)
+    assert tables["candidate-pairs"].count() == len(frequent) < len(counts) / 100
