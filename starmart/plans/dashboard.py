@@ -14,7 +14,8 @@ from starmart.sources.countries import iso_countries
 from starmart.sources.store import MissingTableError, TableStore
 
 REQUIRED_FACTS = (ORDER_LINE_ITEM, SHIPMENT_TRANSACTION)
-REQUIRED_TABLES = ("D_OrderDetail", "D_Product", "D_Shipper", *(f.name for f in REQUIRED_FACTS))
+REQUIRED_DIMENSIONS = ("D_OrderDetail", "D_Order", "D_Product", "D_Shipper")
+REQUIRED_TABLES = (*REQUIRED_DIMENSIONS, *(fact.name for fact in REQUIRED_FACTS))
 
 
 class Panel(NamedTuple):

@@ -48,28 +48,27 @@ def charted_sales(star: Star) -> DataFrame:
     and quantity. Where an order repeats a product, the summed quantity mostly agrees with no line,
     and the sale drops out. ``complete_sales`` is the same table without that loss.
     """
-    agree_on = ["OrderKey", "ProductKey", "Quantity"]
-    lines = star.lines(ORDER_LINE_ITEM, *MONTH, *DESTINATION)
-    by_quantity = lines.groupBy(*agree_on, *MONTH, *DESTINATION).agg(
-        F.count("*").alias("Lines"), *sums("TotalAmt")
+    by_quantity = (
+        star.bare_lines(ORDER_LINE_ITEM)
+        .groupBy("OrderId", "ProductKey", "Quantity")
+        .agg(F.count("*").alias("Lines"), *sums("TotalAmt"))
     )
     # However often an order repeats a product, this window sees one row per distinct quantity.
-    item = Window.partitionBy("OrderKey", "ProductKey")
-    return (
+    item = Window.partitionBy("OrderId", "ProductKey")
+    totals = (
         by_quantity.select(
-            *MONTH,
-            *DESTINATION,
+            "*",
             (F.sum(F.expr("Quantity * Lines")).over(item) == F.col("Quantity")).alias("Agrees"),
             F.sum("TotalAmt").over(item).alias("ItemAmt"),
-            "Quantity",
-            "Lines",
         )
         .where("Agrees")
-        .groupBy(*MONTH, *DESTINATION)
+        .groupBy("OrderId")
         .agg(
             F.expr("sum(ItemAmt * Lines) AS TotalAmt"), F.expr("sum(Quantity * Lines) AS Quantity")
         )
     )
+    orders = star.with_orders(totals, ORDER_LINE_ITEM, *MONTH, *DESTINATION)
+    return orders.groupBy(*MONTH, *DESTINATION).agg(*sums("TotalAmt", "Quantity"))
 
 
 def complete_sales(star: Star) -> DataFrame:

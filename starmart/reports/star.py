@@ -51,6 +51,16 @@ class Star(ABC):
         lines = self.lines(fact, *attributes)
         return lines.groupBy(*_order_keys(fact), *attributes).agg(*sums(*_MEASURES))
 
+    def bare_lines(self, fact: Fact) -> DataFrame:
+        """The lines that have a fact's own keys, and of their order only the ``OrderId``."""
+        line_keys = tuple(key for key in fact.grain if key not in _order_keys(fact))
+        return self.lines(replace(fact, grain=line_keys, freight=None), "OrderId")
+
+    def with_orders(self, totals: DataFrame, fact: Fact, *attributes: str) -> DataFrame:
+        """Join one row per ``OrderId`` with the orders that a fact counts, and their attributes."""
+        orders = self.dimension("Order", "OrderId", *_order_keys(fact), *attributes)
+        return orders.dropna(subset=_order_keys(fact)).join(totals, "OrderId").drop("OrderId")
+
     def line_counts(self, *attributes: str) -> DataFrame:
         """All order lines as numbers of ``Lines``, beside these ``attributes`` of their orders."""
         return self.dimension("OrderDetail", *attributes).selectExpr("*", "1L AS Lines")
@@ -102,12 +112,8 @@ class SourceStar(Star):
         return self.orders(fact)
 
     def orders(self, fact: Fact, *attributes: str) -> DataFrame:
-        order_keys = _order_keys(fact)
-        line_keys = tuple(key for key in fact.grain if key not in order_keys)
-        lines = self.lines(replace(fact, grain=line_keys, freight=None), "OrderId")
-        totals = lines.groupBy("OrderId").agg(*sums(*_MEASURES))
-        orders = self.dimension("Order", "OrderId", *order_keys, *attributes)
-        return orders.dropna(subset=order_keys).join(totals, "OrderId").drop("OrderId")
+        totals = self.bare_lines(fact).groupBy("OrderId").agg(*sums(*_MEASURES))
+        return self.with_orders(totals, fact, *attributes)
 
     def line_counts(self, *attributes: str) -> DataFrame:
         counts = self.dimension("OrderDetail", "OrderId").groupBy("OrderId").count()
