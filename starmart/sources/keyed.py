@@ -13,9 +13,10 @@ from starmart.sources.store import BatchTable, TableStore, empty_table
 class KeyedTable:
     """A table with one row per non-null key, to which each batch writes only what it changes.
 
-    Reading lays the changes over the last snapshot. A new snapshot is written every
-    ``snapshot_every`` batches, which bounds that work. Superseded folders are never touched, so
-    a failed batch leaves the previous state readable and a replayed one sees the same past.
+    Reading lays the changes over the last snapshot. A new snapshot is written after
+    ``snapshot_every`` batches and then whenever the batches have doubled, so snapshots cost no more
+    than the changes do. Superseded folders are never touched, so a failed batch leaves the previous
+    state readable and a replayed one sees the same past.
     """
 
     def __init__(
@@ -35,9 +36,10 @@ class KeyedTable:
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         self._changes.append(batch, changes)
-        base, pending = self._layers(snapshots_before=batch, changes_before=batch + 1)
-        if len(pending) >= self.snapshot_every:
-            self._snapshots.append(batch, self._overlay(base, pending))
+        batches = self._changes.batches(before=batch + 1)
+        base = [batches[0], *self._snapshots.batches(before=batch)][-1]
+        if sum(number > base for number in batches) >= max(self.snapshot_every, len(batches) / 2):
+            self._snapshots.append(batch, self._overlay(*self._layers(batch, batch + 1)))
 
     def read(self) -> DataFrame:
         """The current rows."""

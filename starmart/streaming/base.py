@@ -6,12 +6,25 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.sources.store import TableStore
+from starmart.runtime.filesystem import escape_glob, matching_paths
+from starmart.runtime.session import preferring
+from starmart.sources.store import TableStore, empty_table
+
+# State grows with the keys, so it goes to RocksDB, of which a batch saves only what it changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
     """Keeps tables of a store current from a stream.
 
+    What a job must remember about each key is kept by ``track`` in Spark's state store, so a batch
+    costs what it holds, however long the stream has run.
+
     After a stop, Spark offers the unfinished batch again under the same number. ``apply`` therefore
     reads only what earlier batches wrote, and writes only under its own number. Applying a batch
     twice then stores the same rows twice in the same place, and nothing is lost or repeated.
@@ -22,22 +35,32 @@ class StreamJob(ABC):
 
     def __init__(self, store: TableStore) -> None:
         self.store = store
+        self._checkpoint = f"{store.root}/_checkpoints/{self.name}"
+
+    def track(self, stream: DataFrame) -> DataFrame:
+        """The stream of what the arriving rows change; by default the rows themselves."""
+        return stream
 
     @abstractmethod
     def apply(self, batch: DataFrame, number: int) -> None:
-        """Bring the tables up to date with one batch."""
+        """Bring the tables up to date with one batch of ``track``, which is read only once."""
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Resume the stream, to poll every ``interval`` or else to stop once it has caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            stream.writeStream.foreachBatch(self.apply)
-            .outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.store.root}/_checkpoints/{self.name}")
-            .trigger(**trigger)
-            .start()
-        )
+        with preferring(stream.sparkSession, _STATE_SETTINGS):
+            return (
+                self.track(stream)
+                .writeStream.foreachBatch(self.apply)
+                .outputMode(self.output_mode)
+                .option("checkpointLocation", self._checkpoint)
+                .trigger(**trigger)
+                .start()
+            )
 
     def catch_up(self, stream: DataFrame) -> None:
-        """Process everything that has arrived since the last run."""
+        """Process what has arrived since the last run. If nothing ever has, tables are empty."""
+        spark = stream.sparkSession
         self.start(stream).awaitTermination()
+        if not matching_paths(spark, f"{escape_glob(self._checkpoint)}/commits/[0-9]*"):
+            self.apply(empty_table(spark, self.track(stream).schema), -1)

@@ -1,18 +1,24 @@
 """Live views of deliveries and stock, from dumps whose rows may arrive in any order."""
 
-from pyspark.sql import DataFrame, Window
+from collections import Counter
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starmart.functions.measures import sums, unit_gap
 from starmart.functions.names import ID, LOAD_NO
-from starmart.operators.changes import keyed_changes
 from starmart.operators.cleaning import fill_gaps
 from starmart.reports.shipping import delivery_status
-from starmart.runtime.parallel import together
 from starmart.sources.keyed import KeyedTable
 from starmart.sources.store import BatchTable, TableStore
 from starmart.streaming.base import StreamJob
 
+# Up to this many neighbouring Ids share a state row, which spreads the cost of a call to Python.
+ORDERS_PER_STATE = 256
+
 
 class DeliveryStatus(StreamJob):
     """Counts undelivered, on-time and late orders per shipper, each by its newest version.
@@ -25,73 +31,77 @@ class DeliveryStatus(StreamJob):
 
     def __init__(self, store: TableStore) -> None:
         super().__init__(store)
-        self._orders = KeyedTable(store, "OrderStatus", [ID])
         self._counts = BatchTable(store, "DeliveryStatus")
 
-    def apply(self, batch: DataFrame, number: int) -> None:
-        cell = ("ShipVia", "Status")
-        newest = (
-            fill_gaps(batch)
-            .withColumn("Status", delivery_status())
-            .groupBy(ID)
-            .agg(F.max(LOAD_NO).alias(LOAD_NO), *(F.max_by(c, LOAD_NO).alias(c) for c in cell))
-        )
-        known = self._orders.read_before(number, newest.schema).selectExpr(ID, "struct(*) AS Old")
-        moves = self.store.replace(
-            "X_OrderStatus",
-            newest.join(known, ID, "left").where(f"Old IS NULL OR {LOAD_NO} > Old.{LOAD_NO}"),
-        )
-        steps = moves.selectExpr(
-            "stack(2, ShipVia, Status, 1L, Old.ShipVia, Old.Status, -1L) (ShipVia, Status, Orders)"
-        ).where("Status IS NOT NULL")
-        so_far = self._counts.latest_before(number, steps.schema)
-        counts = steps.unionByName(so_far).groupBy(*cell).agg(*sums("Orders")).where("Orders > 0")
-        together(
-            batch.sparkSession,
-            lambda: self._orders.commit(number, moves.drop("Old")),
-            lambda: self._counts.append(number, counts),
+    def track(self, stream: DataFrame) -> DataFrame:
+        """How each count moves. A built-in aggregate would not tell what an order was before."""
+
+        def moves(_: tuple, rows: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
+            known = state.get[0] if state.exists else []
+            newest = {order[0]: tuple(order[1:]) for order in known}
+            before = Counter(version[1:] for version in newest.values())
+            for order, *version in (row for part in rows for row in part.to_numpy().tolist()):
+                if order not in newest or version[0] > newest[order][0]:
+                    newest[order] = tuple(version[:3])
+            state.update(([(order, *version) for order, version in newest.items()],))
+            steps = Counter(version[1:] for version in newest.values())
+            steps.subtract(before)
+            changes = [(*cell, step) for cell, step in steps.items() if step]
+            yield pd.DataFrame(changes, columns=["ShipVia", "Status", "Orders"])
+
+        cell = "ShipVia bigint, Status string"
+        return (
+            fill_gaps(stream)
+            .select(ID, LOAD_NO, "ShipVia", delivery_status().alias("Status"))
+            .withColumn("Block", F.expr(f"{ID} DIV {ORDERS_PER_STATE}"))
+            .groupBy("Block")
+            .applyInPandasWithState(
+                moves,
+                outputStructType=f"{cell}, Orders bigint",
+                stateStructType=f"Orders array<struct<{ID} bigint, {LOAD_NO} int, {cell}>>",
+                outputMode=self.output_mode,
+                timeoutConf=GroupStateTimeout.NoTimeout,
+            )
         )
 
+    def apply(self, batch: DataFrame, number: int) -> None:
+        steps = batch.unionByName(self._counts.latest_before(number, batch.schema))
+        counts = steps.groupBy("ShipVia", "Status").agg(*sums("Orders"))
+        self._counts.append(number, counts.where("Orders > 0"))
+
     def counts(self) -> DataFrame:
         return self._counts.latest()
 
 
-def reorder_alerts(readings: DataFrame) -> DataFrame:
-    """The low readings of a product that do not follow another low one."""
-    is_low = F.expr("UnitsInStock < ReorderLevel")
-    was_low = F.lag(is_low, default=False).over(Window.partitionBy("ProductId").orderBy(LOAD_NO))
-    return (
-        readings.withColumn("Falls", is_low & ~was_low)
-        .where("Falls")
-        .select(*readings.columns, unit_gap("ReorderLevel", "UnitsInStock").alias("Delta"))
-    )
-
-
 class ReorderAlerts(StreamJob):
     """Raises one alert each time that a product's stock falls below its reorder level.
 
-    A late reading can raise an alert in the past or withdraw one. So all readings are kept, and a
-    batch works out the alerts of the products in it afresh and stores the difference.
+    A late reading can raise an alert in the past or withdraw one. So a product's state is all its
+    readings, one per dump, and a batch replaces the list of alerts of each product in it.
     """
 
     name = "reorder_alerts"
+    output_mode = "update"
 
     def __init__(self, store: TableStore) -> None:
         super().__init__(store)
-        self._readings = BatchTable(store, "StockReadings")
-        self._alerts = KeyedTable(store, "ReorderAlerts", ["ProductId", LOAD_NO])
+        self._alerts = KeyedTable(store, "ReorderAlerts", ["ProductId"])
+
+    def track(self, stream: DataFrame) -> DataFrame:
+        """Each product's low readings that do not follow another low one."""
+        reading = [LOAD_NO, "UnitsInStock", "ReorderLevel"]
+        falls = "(_, n) -> IsLow[n] AND get(IsLow, n - 1) IS NOT TRUE"
+        return (
+            stream.dropna(subset=reading)
+            .groupBy(F.col(ID).alias("ProductId"))
+            .agg(F.sort_array(F.collect_set(F.struct(reading))).alias("Readings"))
+            .selectExpr("*", "transform(Readings, r -> r.UnitsInStock < r.ReorderLevel) AS IsLow")
+            .selectExpr("ProductId", f"filter(Readings, {falls}) AS Alerts")
+        )
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        levels = batch.selectExpr(f"{ID} AS ProductId", LOAD_NO, "UnitsInStock", "ReorderLevel")
-        arrived = self._readings.append(number, levels.dropna().distinct())
-        earlier = self._readings.all_before(number, arrived.schema)
-
-        def of_these_products(rows: DataFrame) -> DataFrame:
-            return rows.join(arrived, "ProductId", "left_semi")
-
-        wanted = reorder_alerts(arrived.unionByName(of_these_products(earlier)))
-        stored = of_these_products(self._alerts.read_before(number, wanted.schema))
-        self._alerts.commit(number, keyed_changes(wanted, stored, self._alerts.key))
+        self._alerts.commit(number, batch)
 
     def alerts(self) -> DataFrame:
-        return self._alerts.read()
+        alerts = self._alerts.read().select("ProductId", F.inline("Alerts"))
+        return alerts.withColumn("Delta", unit_gap("ReorderLevel", "UnitsInStock"))

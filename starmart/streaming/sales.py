@@ -2,22 +2,17 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.dates import valid_month
 from starmart.functions.measures import net_amount, sums
 from starmart.operators.cleaning import fill_gaps
-from starmart.operators.joins import stack
+from starmart.operators.joins import broadcast_if_few, stack
 from starmart.operators.orders import TOTALS, by_order_id, order_totals
 from starmart.runtime.parallel import together
-from starmart.runtime.session import preferring
 from starmart.sources.keyed import KeyedTable
 from starmart.sources.store import BatchTable, TableStore
 from starmart.streaming.base import StreamJob
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 class MonthlySales(StreamJob):
     """Adds arriving lines to the totals of their order's month and region.
@@ -40,15 +35,15 @@ class MonthlySales(StreamJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         cell = ("OrderMonth", "ShipRegion")
-        added = (
-            order_totals(batch)
-            .join(self._orders.where("OrderMonth IS NOT NULL"), "OrderId")
-            .select(*cell, *TOTALS)
+        placed = self.store.replace(
+            "X_MonthlySales", order_totals(batch).join(self._orders, "OrderId")
         )
+        added = placed.where("OrderMonth IS NOT NULL").select(*cell, *TOTALS)
         so_far = self._totals.latest_before(number, added.schema)
         totals = added.unionByName(so_far).groupBy(*cell).agg(*sums(*TOTALS))
+        months = placed.select("OrderId", "OrderMonth", "HasOrder")
         unplaced = (
-            batch.join(self._orders, "OrderId", "left")
+            batch.join(broadcast_if_few(months, months.count()), "OrderId", "left")
             .where("OrderMonth IS NULL")
             .selectExpr(*batch.columns, "if(HasOrder, 'bad_order_date', 'no_order') AS Reason")
         )
@@ -97,11 +92,6 @@ class OrderTotals(StreamJob):
         super().__init__(store)
         self._totals = KeyedTable(store, "OrderTotals", ["OrderId"])
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """State grows with the orders, so it goes to RocksDB unless the session says otherwise."""
-        with preferring(stream.sparkSession, {_STATE_STORE: _ROCKSDB}):
-            return super().start(stream, interval)
-
     def apply(self, batch: DataFrame, number: int) -> None:
         self._totals.commit(number, batch)
 

@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.measures import sums
 from starmart.functions.names import DELETED, ID
 from starmart.operators.cleaning import fill_gaps
-from starmart.operators.duplicates import content_columns, copy_groups
-from starmart.operators.joins import null_safe_join
+from starmart.operators.duplicates import content_columns
 from starmart.runtime.parallel import together
 from starmart.sources.keyed import KeyedTable
 from starmart.sources.store import BatchTable, TableStore
@@ -15,10 +13,7 @@ from starmart.streaming.base import StreamJob
 
 
 class VersionMaster(StreamJob):
-    """Appends each distinct filled row to ``M_<table>`` the first time that it arrives.
-
-    The master itself is the memory of what was seen, so executors hold no copy of it as state.
-    """
+    """Appends each distinct filled row to ``M_<table>`` the first time that it arrives."""
 
     name = "version_master"
 
@@ -26,10 +21,11 @@ class VersionMaster(StreamJob):
         super().__init__(store)
         self._master = BatchTable(store, f"M_{table}")
 
+    def track(self, stream: DataFrame) -> DataFrame:
+        return fill_gaps(stream).dropDuplicates()
+
     def apply(self, batch: DataFrame, number: int) -> None:
-        arrived = fill_gaps(batch).distinct()
-        known = self._master.all_before(number, arrived.schema)
-        self._master.append(number, null_safe_join(arrived, known, arrived.columns, "left_anti"))
+        self._master.append(number, batch)
 
     def master(self) -> DataFrame:
         return self._master.read().drop(self._master.column)
@@ -39,45 +35,45 @@ class DuplicateQuarantine(StreamJob):
     """Sorts arriving rows into ``C_<table>`` and ``E_<table>`` as one big first load would.
 
     A row is accepted at once if it has no copy yet, and moved to the rejects when one arrives.
-    Clean rows have lost their nulls, so ``G_<table>`` keeps each batch's raw contents with their
-    counts. A batch scans that record once for its own contents and writes only what it changes.
+    The state of a content is its number of copies and the XOR of their Ids. Taking a batch's own
+    rows out of both again tells whether exactly one copy came before, and which.
     """
 
     name = "duplicate_quarantine"
+    output_mode = "update"
 
     def __init__(self, store: TableStore, table: str) -> None:
         super().__init__(store)
         self._table = table
-        self._groups = BatchTable(store, f"G_{table}")
         self._clean = KeyedTable(store, f"C_{table}", [ID])
         self._rejects = BatchTable(store, f"E_{table}")
 
-    def apply(self, batch: DataFrame, number: int) -> None:
-        groups = self._groups.append(number, copy_groups(batch))
-        earlier = self._earlier_copies(groups, content_columns(batch), number)
-        alone = groups.where("Copies = 1").select(batch.columns)
-        accepted = null_safe_join(alone, earlier, content_columns(batch), "left_anti")
-        recalled = earlier.where("Copies = 1").select(batch.columns)
+    def track(self, stream: DataFrame) -> DataFrame:
+        """The arriving rows, with -1 ``Copies``, and the new state of each of their contents."""
+        groups = stream.groupBy(content_columns(stream)).agg(
+            F.bit_xor(ID).alias(ID), F.count("*").alias("Copies")
+        )
+        return stream.selectExpr("*", "-1L AS Copies").unionByName(groups)
 
+    def apply(self, batch: DataFrame, number: int) -> None:
+        batch = self.store.replace(f"X_{self._table}", batch)
+        arrived, accepted = (batch.where(f"Copies = {n}").drop("Copies") for n in (-1, 1))
+        recalled = (
+            batch.groupBy(content_columns(arrived))
+            .agg(F.bit_xor(ID).alias(ID), F.sum("Copies").alias("Earlier"))
+            .where("Earlier = 1")
+            .select(arrived.columns)
+        )
         changes = accepted.withColumn(DELETED, F.lit(False)).union(
             recalled.withColumn(DELETED, F.lit(True))
         )
-        rejected = batch.join(accepted, ID, "left_anti").unionByName(recalled)
+        rejected = arrived.join(accepted, ID, "left_anti").unionByName(recalled)
         together(
             batch.sparkSession,
             lambda: self._clean.commit(number, fill_gaps(changes)),
             lambda: self._rejects.append(number, rejected),
         )
 
-    def _earlier_copies(self, groups: DataFrame, content: list[str], number: int) -> DataFrame:
-        """For the contents in ``groups`` that came before: how often, and with which first Id."""
-        before = self._groups.batches(before=number)
-        if not before:
-            return groups.limit(0)
-        matches = null_safe_join(self._groups.read(before), groups, content, "left_semi")
-        totals = matches.groupBy(content).agg(F.min(ID).alias(ID), *sums("Copies"))
-        return self.store.replace(f"X_{self._table}", totals)
-
     def clean(self) -> DataFrame:
         return self._clean.read()
 

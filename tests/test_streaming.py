@@ -14,7 +14,7 @@ from starmart.sources.store import BatchTable
 from starmart.streaming.monitors import DeliveryStatus, ReorderAlerts
 from starmart.streaming.sales import MonthlySales, OrderTotals
 from starmart.streaming.staging import DuplicateQuarantine, VersionMaster
-from tests.support import assert_matches_sql, assert_same_rows, frame
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, frame
 
 DELIVERIES = 3
 STREAMS = [
@@ -40,10 +40,16 @@ def deliver(data_dir: str, inbox: Path, table: str, part: int, parts: int) -> No
 def test_stream_resumes_and_ends_like_the_batch(
     spark, awkward_dir, tmp_path, monkeypatch, job, kind, streamed
 ):
-    inbox, output, apply = tmp_path / "inbox", str(tmp_path / "output"), kind.apply
+    """The batch that crashes is also watched: it may not read the rows of earlier batches."""
+    inbox, output = tmp_path / "inbox", str(tmp_path / "output")
+    apply, read = kind.apply, BatchTable.read
     if "Order" not in streamed:
         deliver(awkward_dir, inbox, "Order", 0, 1)
 
+    def read_running_totals_only(table, batches=None):
+        assert table.name in ("DeliveryStatus", "MonthlySales") and len(batches) == 1
+        return read(table, batches)
+
     def apply_then_crash(self, batch, number):
         apply(self, batch, number)
         raise RuntimeError("stopped before the batch was acknowledged")
@@ -55,6 +61,7 @@ def test_stream_resumes_and_ends_like_the_batch(
             crash = pytest.raises(StreamingQueryException, match="stopped")
             with monkeypatch.context() as patch, crash:
                 patch.setattr(kind, "apply", apply_then_crash)
+                patch.setattr(BatchTable, "read", read_running_totals_only)
                 job(spark, str(inbox), output)
         else:
             result = job(spark, str(inbox), output)
@@ -76,25 +83,42 @@ def test_polling_stream_picks_up_files_one_batch_at_a_time(spark, awkward_dir, s
     assert_matches_sql(job.master(), awkward_dir, spec_sql("stream_order_master"))
 
 
-def test_accepted_line_is_recalled_once_with_its_nulls(spark, store):
-    job = DuplicateQuarantine(store, "OrderDetail")
+@pytest.fixture
+def feed(spark, tmp_path):
+    """Deliver some rows as one file, and let a job catch up."""
+
+    def deliver_and_run(job, table, rows):
+        folder = tmp_path / f"{TABLES[table].file}.parquet"
+        folder.mkdir(exist_ok=True)
+        file = folder / f"{len(list(folder.iterdir()))}.parquet"
+        pq.write_table(arrow_table(TABLES[table].schema, rows), file)
+        return job(spark, str(tmp_path), str(tmp_path / "output"))
+
+    return deliver_and_run
+
+
+def test_accepted_line_is_recalled_once_with_its_nulls(feed):
+    job = streams.stream_duplicate_quarantine
     first, second, third = ((n, 1, None, 2, 3, 0) for n in (5, 4, 3))
     lookalike = (9, 1, -1, 2, 3, 0)
-    job.apply(frame(spark, "OrderDetail", [first]), 0)
-    assert_same_rows(job.clean(), [(5, 1, -1, 2, 3, 0)])
-    job.apply(frame(spark, "OrderDetail", [second, lookalike]), 1)
-    job.apply(frame(spark, "OrderDetail", [third]), 2)
-    assert_same_rows(job.clean(), [lookalike])
-    assert_same_rows(job.rejects(), [first, second, third])
-
-
-def test_late_reading_withdraws_and_restores_an_alert(spark, store):
-    job = ReorderAlerts(store)
-    schema = "Id bigint, LoadNo int, UnitsInStock int, ReorderLevel int"
-    arrivals = [((7, 3, 0, 5), [3]), ((7, 1, 1, 5), [1]), ((7, 2, 5, 5), [1, 3])]
-    for number, (reading, alerted_loads) in enumerate(arrivals):
-        job.apply(frame(spark, schema, [reading]), number)
-        assert_same_rows(job.alerts().select("LoadNo"), [(load,) for load in alerted_loads])
+    assert_same_rows(feed(job, "OrderDetail", [first]), [(5, 1, -1, 2, 3, 0, "clean")])
+    feed(job, "OrderDetail", [second, lookalike])
+    rejects = [(*line, "reject") for line in (first, second, third)]
+    assert_same_rows(feed(job, "OrderDetail", [third]), [(*lookalike, "clean"), *rejects])
+
+
+def test_late_reading_withdraws_and_restores_an_alert(feed):
+    for load, stock, alerted_loads in [(3, 0, [3]), (1, 1, [1]), (2, 5, [1, 3])]:
+        reading = (7, "Tea", 1, 1, stock, 0, 5, load, None)
+        alerts = feed(streams.stream_reorder_alerts, "ProductSnapshots", [reading])
+        assert_same_rows(alerts.select("LoadNo"), [(load,) for load in alerted_loads])
+
+
+@pytest.mark.parametrize(("job", "kind", "streamed"), STREAMS, ids=[s[1].name for s in STREAMS])
+def test_an_empty_inbox_gives_no_rows(spark, empty_dir, tmp_path, job, kind, streamed):
+    for table in {"Order", *streamed}:
+        (tmp_path / f"{TABLES[table].file}.parquet").mkdir()
+    assert_matches_sql(job(spark, str(tmp_path)), empty_dir, spec_sql(job.__name__))
 
 
 def test_lines_that_cannot_be_placed_are_set_aside(spark, store):
