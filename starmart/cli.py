@@ -1,15 +1,18 @@
-"""Load or verify the warehouse, refresh the dashboard, or run a single job."""
+"""Load, verify or erase from the warehouse, refresh the dashboard, or run a single job."""
 
 import argparse
 import inspect
 import json
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from starmart.jobs.registry import all_jobs
 from starmart.plans.dashboard import refresh_dashboard
+from starmart.plans.erasure import erase_customers
+from starmart.plans.manifest import Manifest
 from starmart.plans.warehouse import load_warehouse
 from starmart.reports.integrity import check_warehouse
 from starmart.runtime.session import build_session
@@ -18,9 +21,18 @@ from starmart.sources.store import TableStore
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    source = SqliteSource(spark, args.sqlite).tables() if args.sqlite else args.source
-    warehouse = load_warehouse(spark, source, args.staging, args.warehouse, rebuild=args.rebuild)
-    print(*warehouse.names(), sep="\n")
+    source, keys = args.source, dict(pair.split("=", 1) for pair in args.key)
+    if args.sqlite:
+        database = SqliteSource(spark, args.sqlite, loose=True)
+        source, keys = database.tables(), database.primary_keys() | keys
+    warehouse = load_warehouse(
+        spark, source, args.staging, args.warehouse, rebuild=args.rebuild, primary_keys=keys
+    )
+    print(*Manifest.of(warehouse).published, sep="\n")
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    erase_customers(spark, args.staging, args.warehouse, args.since)
 
 
 def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -65,8 +77,19 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--staging", required=True)
     load.add_argument("--warehouse", required=True)
     load.add_argument("--rebuild", action="store_true", help="forget all earlier loads first")
+    load.add_argument(
+        "--key", action="append", default=[], metavar="TABLE=COLUMN", help="a table's primary key"
+    )
     load.set_defaults(action=_load)
 
+    erase = commands.add_parser("erase", help="erase the personal data of inactive customers")
+    erase.add_argument("--staging", required=True)
+    erase.add_argument("--warehouse", required=True)
+    erase.add_argument(
+        "--since", required=True, type=date.fromisoformat, help="spare who ordered from this day on"
+    )
+    erase.set_defaults(action=_erase)
+
     verify = commands.add_parser("verify", help="check a warehouse's keys; fail if any is broken")
     verify.add_argument("--warehouse", required=True)
     verify.set_defaults(action=_verify)

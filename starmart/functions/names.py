@@ -4,6 +4,8 @@ ID = "Id"
 LOAD_NO = "LoadNo"
 DELETED = "Deleted"
 DIMENSION_PREFIX = "D_"
+# The column in which a loosely typed source lists a row's cells that do not fit their types.
+UNFIT_CELLS = "UnfitCells"
 
 
 def quoted(column: str) -> str:

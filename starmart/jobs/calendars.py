@@ -30,7 +30,7 @@ def calendar_compact(spark: SparkSession, data_dir: str, output: str | None = No
 
 def role_calendars(spark: SparkSession, data_dir: str, staging: str | None = None) -> DataFrame:
     """Create the missing calendar copies for the orders' date columns; return all side by side."""
-    roles = date_roles(SourceFolder(spark, data_dir)["Order"].columns)
+    roles = date_roles(SourceFolder(spark, data_dir).as_stored("Order").columns)
     copies = stored_role_calendars(TableStore(spark, staging), roles)
     first, *others = roles
     days = copies[first]

@@ -12,7 +12,6 @@ from starmart.operators.profiling import table_totals
 from starmart.plans.dimensions import (
     dimensions_from_sources,
     dimensions_with_calendars,
-    keyed_master,
     publish,
     update_dimension,
 )
@@ -76,12 +75,11 @@ def refresh_dimension(spark: SparkSession, data_dir: str, staging: str | None =
     products = StagedTable(store, "Product")
     with ActionPool(spark) as pool:
         parents = pool.submit(dimensions_from_sources, store, source.tables("Supplier"))
-        *earlier, newest = dumps(source["ProductSnapshots"])
+        *earlier, newest = dumps(source.verified("ProductSnapshots"))
         for loads in filter(None, [earlier, [newest]]):
             for load_no, dump in loads:
                 products.load(dump, load_no)
-            flattened = SOURCE_MODEL.flatten("Product", keyed_master(products), parents.result())
-            update_dimension(store, "Product", flattened)
+            update_dimension(products, SOURCE_MODEL, parents.result())
 
     changes = store.read("I_Product")
     kept = store.read("D_Product").join(changes, "ProductKey", "left_anti")

@@ -1,14 +1,18 @@
 """Getting source rows into staging, once or dump after dump."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.functions.names import LOAD_NO
+from starmart.functions.names import ID, LOAD_NO, UNFIT_CELLS, key_column, quoted
+from starmart.operators.cleaning import fill_gaps
 from starmart.operators.duplicates import copy_groups
-from starmart.operators.joins import layered, stack
+from starmart.operators.joins import layered, stack, widened
+from starmart.operators.ordering import with_surrogate_key
 from starmart.operators.profiling import table_totals, with_boundary_rows
-from starmart.plans.staging import StagedTable
+from starmart.plans.staging import FIRST_LOAD_NO, StagedTable
 from starmart.runtime.parallel import for_each
 from starmart.sources.catalog import SOURCE_TABLES, SourceFolder
 from starmart.sources.dumps import dumps
@@ -29,7 +33,7 @@ def extract_all_sources(
 
     def extract(table: str) -> DataFrame:
         staged = StagedTable(store, table)
-        staged.load(source[table])
+        staged.load(source.verified(table))
         name = F.lit(SOURCE_TABLES[table].file).alias("SourceTable")
         return staged.ledger().where(F.col(LOAD_NO) == staged.loads()[-1]).select(name, "*")
 
@@ -40,11 +44,14 @@ def extract_clean_orders(
     spark: SparkSession, data_dir: str, staging: str | None = None
 ) -> DataFrame:
     """Load the orders and return each as stored: a raw ``reject`` or a filled ``clean`` row."""
-    store = TableStore(spark, staging)
-    orders = StagedTable(store, "Order")
-    orders.load(SourceFolder(spark, data_dir)["Order"])
-    rejects = orders.rejects().where(F.col(LOAD_NO) == orders.loads()[-1]).drop(LOAD_NO)
-    return layered(clean=store.read("C_Order"), reject=rejects)
+    orders = StagedTable(TableStore(spark, staging), "Order")
+    orders.load(SourceFolder(spark, data_dir).verified("Order"))
+    return _last_load(orders)
+
+
+def _last_load(staged: StagedTable) -> DataFrame:
+    rejects = staged.rejects().where(F.col(LOAD_NO) == staged.loads()[-1]).drop(LOAD_NO)
+    return layered(clean=staged.staging.read(f"C_{staged.table}"), reject=rejects)
 
 
 def extract_incremental(
@@ -55,7 +62,7 @@ def extract_incremental(
     Each load appends only rows that no earlier one has seen; ``LoadNo`` tells which load that was.
     """
     orders = StagedTable(TableStore(spark, staging), "Order")
-    for load_no, dump in dumps(SourceFolder(spark, data_dir)["OrderSnapshots"]):
+    for load_no, dump in dumps(SourceFolder(spark, data_dir).verified("OrderSnapshots")):
         orders.load(dump, load_no)
     stored = layered(master=orders.master(), reject=orders.rejects())
     return stored.select(*SOURCE_TABLES["Order"].columns, "Layer", LOAD_NO)
@@ -72,7 +79,8 @@ def resume_interrupted_load(
     """
     store = TableStore(spark, staging)
     products = StagedTable(store, "Product")
-    *earlier, (last_no, last_dump) = dumps(SourceFolder(spark, data_dir)["ProductSnapshots"])
+    archive = SourceFolder(spark, data_dir).verified("ProductSnapshots")
+    *earlier, (last_no, last_dump) = dumps(archive)
     for load_no, dump in earlier:
         products.load(dump, load_no)
     if abandoned := products.begin(last_dump, last_no):
@@ -94,9 +102,53 @@ def release_first_copies(
     Returns the released orders as the master now holds them.
     """
     orders = StagedTable(TableStore(spark, staging), "Order")
-    orders.load(SourceFolder(spark, data_dir)["Order"])
-    orders.release(copy_groups(orders.rejects().drop(LOAD_NO)))
-    return orders.master().where(F.col(LOAD_NO) == orders.loads()[-1]).drop(LOAD_NO)
+    orders.load(SourceFolder(spark, data_dir).verified("Order"))
+    return orders.release(copy_groups(orders.rejects().drop(LOAD_NO)))
+
+
+def load_dumps(
+    spark: SparkSession,
+    table: str,
+    arriving: Iterable[tuple[int, DataFrame]],
+    schema: StructType,
+    staging: str | None = None,
+) -> DataFrame:
+    """Load numbered dumps of a table that may gain columns, and return its keyed current rows.
+
+    They have the columns of ``schema``, filled where no dump has brought one yet, and then the
+    first and last load that appended their Id and its number of ``Versions``.
+    """
+    staged = StagedTable(TableStore(spark, staging), table)
+    for load_no, dump in arriving:
+        staged.load(dump, load_no)
+    history = (
+        fill_gaps(widened(staged.master(), schema))
+        .groupBy(ID)
+        .agg(
+            F.max_by(F.struct(*map(quoted, schema.names)), LOAD_NO).alias("Last"),
+            F.min(LOAD_NO).alias(FIRST_LOAD_NO),
+            F.max(LOAD_NO).alias("LastLoadNo"),
+            F.count("*").alias("Versions"),
+        )
+        .select("Last.*", FIRST_LOAD_NO, "LastLoadNo", "Versions")
+    )
+    return with_surrogate_key(history, [FIRST_LOAD_NO, ID], key_column(table))
+
+
+def extract_sqlite_table(
+    spark: SparkSession, files: str, table: str, staging: str | None = None
+) -> DataFrame:
+    """Load a table from the SQLite ``files``, a glob, even if some cells do not fit their types.
+
+    Such a cell is kept raw in ``U_<table>`` and counts when duplicates are judged. It is null in a
+    ``reject``; in a ``clean`` row it is -2 if it was empty text and else -1. Returns the rows as
+    stored, with the names of their ``BadColumns``.
+    """
+    source, store = SqliteSource(spark, files, loose=True), TableStore(spark, staging)
+    staged = StagedTable(store, table, source.primary_keys()[table])
+    staged.load(source[table])
+    bad_columns = F.array_join(f"{UNFIT_CELLS}.ColumnName", ",")
+    return _last_load(staged).withColumn("BadColumns", bad_columns).drop(UNFIT_CELLS)
 
 
 def snapshot_sqlite_table(

@@ -6,11 +6,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.names import DELETED, ID, LOAD_NO, quoted
-from starmart.operators.cleaning import filled_sql
-from starmart.operators.joins import null_safe_join, stack
+from starmart.operators.cleaning import fill_gaps, filled_sql
+from starmart.operators.joins import broadcast_if_few, null_safe_join, stack, widened
 from starmart.operators.skew import SALT, HotKeys
+from starmart.runtime.workspace import materialize
 from starmart.sources.dumps import DUMP_COLUMNS, following_load, load_numbers
 
+# By default, JSON would drop the microseconds of a timestamp.
+_EXACT_JSON = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 def occurring_once(new: DataFrame, old: DataFrame | None) -> DataFrame:
     """The rows that occur exactly once in both tables together, with their ``Side``.
@@ -31,37 +38,39 @@ def occurring_once(new: DataFrame, old: DataFrame | None) -> DataFrame:
     )
 
 
-def _side_by_side(new: DataFrame, old: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per key, the whole row of each side as a struct, or null, and whether the two are equal."""
-    row = f"struct({', '.join(map(quoted, new.columns))})"
-    keys = [quoted(name) for name in key]
-    return (
-        new.selectExpr(*keys, f"{row} AS _new")
-        .join(old.selectExpr(*keys, f"{row} AS _old"), list(key), "full")
-        .selectExpr("_new", "_old", "_new <=> _old AS _same")
-    )
+def changed_keys(new: DataFrame, old: DataFrame, key: str) -> DataFrame:
+    """The keys whose row differs between two versions of a table, or is in only one of them.
+
+    Only keys and SHA-256 digests are shuffled. The key must be unique and non-null on each side.
+    """
+    row = F.to_json(F.struct(*map(quoted, new.columns)), _EXACT_JSON)
+    digests = [rows.select(quoted(key), F.unhex(F.sha2(row, 256))) for rows in (new, old)]
+    both = digests[0].toDF(key, "_new").join(digests[1].toDF(key, "_old"), key, "full")
+    return both.where("_new IS DISTINCT FROM _old").select(quoted(key))
 
 
-def compare_versions(new: DataFrame, old: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Every distinct row of two versions of a keyed table, with its ``Change``.
+def changed_rows(new: DataFrame, old: DataFrame, key: str) -> DataFrame:
+    """The rows of the ``changed_keys``, with the ``Change`` ``added`` or ``removed``.
 
-    A row is ``kept``, ``added`` or ``removed``; an update is one removed and one added row. The
-    key must be unique and non-null on each side, so that only the key has to be hashed and sorted.
+    An update is one removed and one added row. A column that the old version lacks is null there.
     """
-    both = "stack(2, _new, if(_same, 'kept', 'added'), if(_same, NULL, _old), 'removed')"
-    return (
-        _side_by_side(new, old, key)
-        .selectExpr(f"{both} AS (_row, Change)")
-        .where("_row IS NOT NULL")
-        .select("_row.*", "Change")
+    old = widened(old, new.schema)
+    keys = materialize(changed_keys(new, old, key), "changed-keys")
+    keys = broadcast_if_few(keys, keys.count())
+    return stack(
+        rows.join(keys, key, "left_semi").select(*map(quoted, new.columns), change.alias("Change"))
+        for rows, change in ((new, F.lit("added")), (old, F.lit("removed")))
     )
 
 
 def keyed_changes(wanted: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The fewest upserts and deletes that turn the ``stored`` rows into the ``wanted`` ones."""
+    row = f"struct({', '.join(map(quoted, wanted.columns))})"
+    keys = [quoted(name) for name in key]
     return (
-        _side_by_side(wanted, stored, key)
-        .where("NOT _same")
+        wanted.selectExpr(*keys, f"{row} AS _new")
+        .join(stored.selectExpr(*keys, f"{row} AS _old"), list(key), "full")
+        .where("_new IS DISTINCT FROM _old")
         .selectExpr("coalesce(_new, _old) AS _row", f"_new IS NULL AS {DELETED}")
         .select("_row.*", DELETED)
     )
@@ -71,13 +80,15 @@ def unseen_rows(dump: DataFrame, master: DataFrame, rejects: DataFrame, hot: Hot
     """The rows of a dump that no earlier load has dealt with, unchanged.
 
     The master holds rows with their gaps filled and the rejects hold them raw, so each is compared
-    with the matching form. Otherwise a row with a null would look new on every load.
+    with the matching form. Otherwise a row with a null would look new on every load. Rows that were
+    stored before a column was added count as having had null there.
     """
+    master, rejects = fill_gaps(widened(master, dump.schema)), widened(rejects, dump.schema)
     dump = hot.spread(dump)
     master, rejects = hot.replicate(master), hot.replicate(rejects.distinct())
-    filled = {f"_filled_{position}": field for position, field in enumerate(dump.schema)}
-    probe = dump.selectExpr("*", *(f"{filled_sql(f)} AS {name}" for name, f in filled.items()))
-    known = master.selectExpr(*(f"{quoted(f.name)} AS {name}" for name, f in filled.items()))
+    filled = {f"_filled_{position}": name for position, name in enumerate(dump.columns)}
+    probe = dump.selectExpr("*", *(f"{filled_sql(dump, c)} AS {to}" for to, c in filled.items()))
+    known = master.selectExpr(*(f"{quoted(name)} AS {to}" for to, name in filled.items()))
     not_in_master = null_safe_join(probe, known, list(filled), "left_anti").drop(*filled)
     return null_safe_join(not_in_master, rejects, dump.columns, "left_anti").drop(SALT)
 

@@ -2,23 +2,28 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, NumericType, StringType, StructType
 
-from starmart.functions.names import quoted
+from starmart.functions.names import UNFIT_CELLS, quoted
 
-# The stand-ins for null text, empty text and a null number.
+# The stand-ins for null text, empty text, a null number and empty text in a number column.
 UNKNOWN_TEXT = "Unknown Value"
 MISSING_TEXT = "Missing Value"
 UNKNOWN_NUMBER = -1
+MISSING_NUMBER = -2
 
 
-def filled_sql(field: StructField) -> str:
+def filled_sql(rows: DataFrame, name: str) -> str:
     """SQL for a column with its gaps filled. Types other than text and numbers stay as they are."""
-    column = quoted(field.name)
-    if isinstance(field.dataType, StringType):
+    column, kind = quoted(name), rows.schema[name].dataType
+    if isinstance(kind, StringType):
         return f"if({column} = '', '{MISSING_TEXT}', coalesce({column}, '{UNKNOWN_TEXT}'))"
-    if isinstance(field.dataType, NumericType):
-        return f"coalesce({column}, try_cast({UNKNOWN_NUMBER} AS {field.dataType.simpleString()}))"
+    if isinstance(kind, NumericType):
+        stand_in = str(UNKNOWN_NUMBER)
+        if UNFIT_CELLS in rows.columns:
+            empty = f"struct(string(X'{name.encode().hex()}') AS ColumnName, '' AS RawValue)"
+            stand_in = f"if(array_contains({UNFIT_CELLS}, {empty}), {MISSING_NUMBER}, {stand_in})"
+        return f"coalesce({column}, try_cast({stand_in} AS {kind.simpleString()}))"
     return column
 
 
@@ -29,7 +34,7 @@ def fill_gaps(rows: DataFrame, *columns: str) -> DataFrame:
     """
     return rows.selectExpr(
         *(
-            f"{filled_sql(field)} AS {quoted(field.name)}"
+            f"{filled_sql(rows, field.name)} AS {quoted(field.name)}"
             if not columns or field.name in columns
             else quoted(field.name)
             for field in rows.schema

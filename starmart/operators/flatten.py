@@ -1,7 +1,7 @@
 """Flattening: a table joined with all its ancestors and date roles into one wide dimension.
 
-Relationships are read from column names. ``<Table>Id`` points at that table's ``Id``, a name that
-ends in ``Date`` is a date role, and keys that break the rule are declared.
+Relationships are read from column names. ``<Table>Id`` points at that table's primary key, a name
+that ends in ``Date`` is a date role, and keys that break the rule are declared.
 
 A dimension is assembled from the dimensions of its direct parents, not from every ancestor in turn.
 So the largest table is joined once per foreign key that it holds itself, and a parent has the same
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import CALENDAR_PARTS, date_roles, valid_day_sql
-from starmart.functions.names import ID, id_column, key_column, quoted
+from starmart.functions.names import ID, UNFIT_CELLS, id_column, key_column, quoted
 
 # Foreign keys whose name does not give their parent away.
 DECLARED_KEYS = {"ShipVia": "Shipper", "CustomerTypeId": "CustomerDemographic"}
@@ -50,11 +50,19 @@ class Layout(NamedTuple):
 
 
 class Snowflake:
-    """The dimensions that a set of tables gives, worked out from their column names alone."""
+    """The dimensions that a set of tables gives, worked out from their column names alone.
+
+    A table's primary key is ``Id`` unless ``keys`` names another. In its dimension, ``Id`` becomes
+    ``<Table>Id`` and any other name stays.
+    """
 
     def __init__(
-        self, columns: Mapping[str, Sequence[str]], declared: Mapping[str, str] = DECLARED_KEYS
+        self,
+        columns: Mapping[str, Sequence[str]],
+        declared: Mapping[str, str] = DECLARED_KEYS,
+        keys: Mapping[str, str] | None = None,
     ) -> None:
+        self.keys = dict.fromkeys(columns, ID) | dict(keys or {})
         self._columns = columns
         self._declared = declared
         self._layouts = {table: self._lay_out(table) for table in columns}
@@ -64,9 +72,37 @@ class Snowflake:
 
     @classmethod
     def of(
-        cls, tables: Mapping[str, DataFrame], declared: Mapping[str, str] = DECLARED_KEYS
+        cls,
+        tables: Mapping[str, DataFrame],
+        declared: Mapping[str, str] = DECLARED_KEYS,
+        keys: Mapping[str, str] | None = None,
     ) -> "Snowflake":
-        return cls({name: rows.columns for name, rows in tables.items()}, declared)
+        columns = {name: [c for c in t.columns if c != UNFIT_CELLS] for name, t in tables.items()}
+        return cls(columns, declared, keys)
+
+    def definition(self) -> dict:
+        """The arguments that make this model again, as plain data."""
+        return {"columns": dict(self._columns), "declared": dict(self._declared), "keys": self.keys}
+
+    def natural_key(self, table: str) -> str:
+        """The name of a table's primary key in its own dimension."""
+        return id_column(table) if self.keys[table] == ID else self.keys[table]
+
+    def copies(self, table: str, owner: str) -> dict[str, str]:
+        """What the dimension of ``table`` calls each column that it has from ``owner``."""
+        return {
+            origin.column: name
+            for origin, name in self._layouts[table].names.items()
+            if (table, *origin.path)[-1] == owner and not origin.calendar_part
+        }
+
+    def reference(self, table: str, owner: str) -> str:
+        """The column of the dimension of ``table`` that holds the primary key of ``owner``."""
+        names = self._layouts[table].names
+        path = (table, *next(o.path for o in names if (table, *o.path)[-1] == owner))
+        if owner == table:
+            return self.natural_key(table)
+        return names[Origin(path[1:-1], self.foreign_keys(path[-2])[owner])]
 
     def columns(self, table: str) -> list[str]:
         """The columns of a table's dimension, in order."""
@@ -100,11 +136,11 @@ class Snowflake:
         """What some columns of a dimension are made of: source columns, and columns per parent."""
         wanted = self._select(table, columns)
         from_parents = {
-            parent: list(dict.fromkeys([id_column(parent), *names]))
+            parent: list(dict.fromkeys([self.natural_key(parent), *names]))
             for parent in self.parents(table)
             if (names := self._names_in_parent(parent, wanted))
         }
-        own = {ID, *(origin.column for origin in wanted if not origin.path)}
+        own = {self.keys[table], *(origin.column for origin in wanted if not origin.path)}
         own.update(self.foreign_keys(table)[parent] for parent in from_parents)
         return [name for name in self._columns[table] if name in own], from_parents
 
@@ -140,7 +176,7 @@ class Snowflake:
         for parent in sorted(links, key=lambda name: len(self._names_in_parent(name, wanted))):
             renames = self._names_in_parent(parent, wanted)
             lookup = parents[parent].selectExpr(
-                f"{quoted(id_column(parent))} AS _parent_id",
+                f"{quoted(self.natural_key(parent))} AS _parent_id",
                 *(f"{quoted(theirs)} AS {quoted(ours)}" for theirs, ours in renames.items()),
             )
             flat = flat.join(lookup, F.expr(f"{links[parent]} = _parent_id"), "left")
@@ -183,8 +219,8 @@ class Snowflake:
         dimension's table and the new one with its parent. That frees the name for a third; if a
         fourth displaces that one too, it takes the name of its own table instead.
         """
-        if ID not in self._columns[table]:
-            raise ValueError(f"Table {table} has no {ID} column")
+        if (key := self.keys[table]) not in self._columns[table]:
+            raise ValueError(f"Table {table} lacks its primary key column {key}")
         names = {Origin((), column): column for column in self._columns[table]}
         foreign_keys = {}
         while lookup := next(self._open_lookups(table, names), None):
@@ -198,9 +234,9 @@ class Snowflake:
             if lookup.parent and not lookup.through.path:
                 foreign_keys[lookup.parent] = lookup.through.column
         for origin, name in names.items():
-            if origin.path and name == id_column(table):
+            if origin.path and name == self.natural_key(table):
                 names[origin] = origin.path[-1] + name
-        names[Origin((), ID)] = id_column(table)
+        names[Origin((), key)] = self.natural_key(table)
         counts = Counter(name.lower() for name in [key_column(table), *names.values()])
         if repeated := [name for name, count in counts.items() if count > 1]:
             raise ValueError(f"The dimension of {table} would have {repeated} twice")
@@ -225,7 +261,8 @@ class Snowflake:
                 yield self._parent_lookup(stored[name], parent)
 
     def _parent_lookup(self, through: Origin, parent: str) -> Lookup:
-        columns = [key_column(parent), *(name for name in self._columns[parent] if name != ID)]
+        attributes = [name for name in self._columns[parent] if name != self.keys[parent]]
+        columns = [key_column(parent), *attributes]
         path = (*through.path, parent)
         return Lookup(through, parent, {Origin(path, name): name for name in columns})
 

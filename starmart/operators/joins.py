@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmart.functions.names import quoted
 from starmart.operators.skew import SALT, HotKeys
@@ -57,6 +58,12 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
+def widened(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Add the columns of ``schema`` that the rows lack, as nulls."""
+    absent = [field for field in schema if field.name not in rows.columns]
+    return rows.select("*", *(F.lit(None).cast(f.dataType).alias(f.name) for f in absent))
+
+
 def layered(**layers: DataFrame) -> DataFrame:
     """The rows of several tables, each with its table's keyword as ``Layer``."""
     return stack(rows.withColumn("Layer", F.lit(layer)) for layer, rows in layers.items())

@@ -1,7 +1,6 @@
 """The operational tables: their files and their declared schemas."""
 
 from dataclasses import dataclass
-from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,24 +85,30 @@ class SourceFolder:
         """Several tables by name; by default the whole operational database."""
         return {name: self[name] for name in names or SOURCE_TABLES}
 
-    def verified_tables(self) -> dict[str, DataFrame]:
-        """The operational tables, after checking that their files have all declared columns.
+    def as_stored(self, table: str) -> DataFrame:
+        """Read a table with the columns and types that its files really have."""
+        return self.spark.read.parquet(self.path(table))
+
+    def verified(self, table: str) -> DataFrame:
+        """A table, after checking that its files have all declared columns.
 
         Parquet reads an absent column as nulls, which a load would fill in without complaint.
         """
-
-        def absent_columns(table: str) -> list[str]:
-            stored = {name.lower() for name in self.spark.read.parquet(self.path(table)).columns}
-            return [f"{table}.{c}" for c in TABLES[table].columns if c.lower() not in stored]
-
-        if absent := list(chain(*for_each(self.spark, absent_columns, SOURCE_TABLES))):
+        stored = {name.lower() for name in self.as_stored(table).columns}
+        if absent := [f"{table}.{c}" for c in TABLES[table].columns if c.lower() not in stored]:
             raise ValueError(f"The source in {self.folder} lacks {', '.join(absent)}")
-        return self.tables()
+        return self[table]
+
+    def verified_tables(self) -> dict[str, DataFrame]:
+        """The whole operational database, each table ``verified``."""
+        return dict(zip(SOURCE_TABLES, for_each(self.spark, self.verified, SOURCE_TABLES)))
 
     def stream(self, table: str, files_per_batch: int = 1000) -> DataFrame:
-        """Read a table as a stream of arriving files, with its declared schema."""
+        """Read a table as a stream of arriving files, ``verified`` if any has arrived yet."""
         reader = self.spark.readStream.schema(TABLES[table].schema)
         path = self.path(table)
+        if self[table].inputFiles():
+            self.verified(table)
         if not filesystem.is_folder(self.spark, path):
             # A stream takes a folder or a pattern, so a lone file is named by a pattern.
             path = f"{filesystem.escape_glob(path.removesuffix('.parquet'))}.{{parquet}}"

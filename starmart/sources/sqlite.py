@@ -1,10 +1,13 @@
 """Tables in SQLite files, read in parallel and without ever writing to the files."""
 
+import pickle
 import re
 import sqlite3
 import sys
 from collections.abc import Iterator
 from contextlib import closing
+from itertools import pairwise
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -12,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.names import quoted
+from starmart.functions.names import ID, UNFIT_CELLS, quoted
 from starmart.runtime.filesystem import matching_paths
 
 # The task functions below travel with the job, so executors need not have this package installed.
@@ -20,10 +23,25 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ROWS_PER_SPLIT = 20_000
 ROWS_PER_FETCH = 10_000
-_LOWEST_ROWID, _HIGHEST_ROWID = -(2**63), 2**63 - 1
 
 # The Spark types whose values leave SQLite as they are. All others leave it as text.
-_NATIVE_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "binary": pa.binary()}
+_NATIVE_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "binary": pa.binary(),
+}
+
+# SQLite lets any column hold any value. By Spark type, the test of whether a cell fits.
+_IS_NUMBER = "typeof({0}) IN ('integer', 'real')"
+_FITS = {
+    "bigint": "typeof({0}) = 'integer'",
+    "int": "typeof({0}) = 'integer' AND {0} BETWEEN -2147483648 AND 2147483647",
+    "double": _IS_NUMBER,
+    "boolean": "{0} IN (0, 1)",
+    "string": "typeof({0}) != 'blob'",
+    "binary": "typeof({0}) IN ('blob', 'text')",
+}
 
 
 def spark_type(declared: str) -> str:
@@ -35,6 +53,7 @@ def spark_type(declared: str) -> str:
     if sized := re.fullmatch(r"(?:DECIMAL|NUMERIC)\s*\(\s*(\d+)\s*(?:,\s*(\d+)\s*)?\)", declared):
         return f"decimal({sized[1]},{sized[2] or 0})"
     for pattern, kind in (
+        (r"(TINY|SMALL|MEDIUM)INT|INT[24]\b", "int"),
         ("INT", "bigint"),
         ("CHAR|CLOB|TEXT", "string"),
         ("BLOB", "binary"),
@@ -50,40 +69,78 @@ def _identifier(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
-def _open(file: str | bytes) -> closing[sqlite3.Connection]:
-    """Open a database read-only, from its mounted path or from its content."""
-    if isinstance(file, str):
-        return closing(sqlite3.connect(f"file:{quote(file)}?mode=ro", uri=True))
-    connection = sqlite3.connect(":memory:")
-    connection.deserialize(file)
-    return closing(connection)
-
-
-def _fetch(parts: DataFrame, query: str, columns: dict[str, str]) -> DataFrame:
-    """Run a query once per row of ``parts``, on its ``file`` and with its columns as parameters."""
-    wire = {name: kind if kind in _NATIVE_TYPES else "string" for name, kind in columns.items()}
-    types = [_NATIVE_TYPES.get(kind, pa.string()) for kind in wire.values()]
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in batch.to_pylist()):
-            with _open(part["file"]) as connection:
-                cursor = connection.execute(query, part)
-                while rows := cursor.fetchmany(ROWS_PER_FETCH):
-                    arrays = [pa.array(cells).cast(to) for cells, to in zip(zip(*rows), types)]
-                    yield pa.record_batch(arrays, names=list(wire))
-
-    fetched = parts.mapInArrow(fetch, ", ".join(f"{quoted(n)} {kind}" for n, kind in wire.items()))
-    return fetched.selectExpr(
-        *(f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in columns.items())
-    )
+def _fits(cell: str, kind: str) -> str:
+    if sized := re.fullmatch(r"decimal\((\d+),(\d+)\)", kind):
+        digits, scale = map(int, sized.groups())
+        is_round = f"abs({cell} - round({cell}, {scale})) <= abs({cell} * 1e-14)"
+        is_in_range = f"abs({cell} * 1.0) < 1e{digits - scale}"
+        return f"{_IS_NUMBER.format(cell)} AND {is_round} AND {is_in_range}"
+    return _FITS[kind].format(cell)
+
+
+def _open(path: str) -> closing[sqlite3.Connection]:
+    return closing(sqlite3.connect(f"file:{quote(path)}?mode=ro", uri=True))
+
+
+class _Table(NamedTuple):
+    name: str
+    types: dict[str, str]
+    primary_key: list[str]
+    has_rowid: bool
+
+    def _in_order(self, values: str, start: tuple | None, end: tuple | None) -> tuple[str, list]:
+        """A query for the rows from key ``start`` up to ``end``, and its parameters."""
+        bounds = [(test, key) for test, key in ((">=", start), ("<", end)) if key]
+        tests = [f"({self._order()}) {test} ({','.join('?' * len(key))})" for test, key in bounds]
+        in_range = " AND ".join(tests) or "true"
+        query = f"SELECT {values} FROM {_identifier(self.name)} AS t WHERE {in_range}"
+        return f"{query} ORDER BY {self._order()}", [cell for _, key in bounds for cell in key]
+
+    def _order(self) -> str:
+        names = ["_rowid_"] if self.has_rowid else map(_identifier, self.primary_key)
+        return ", ".join(f"t.{name}" for name in names)
+
+    def splits(self, path: str, rows: int) -> list[tuple]:
+        """Ranges of equally many rows, found by skipping along the key, whatever its gaps."""
+        starts = [None]
+        with _open(path) as connection:
+            while len(starts) == 1 or starts[-1]:
+                query, parameters = self._in_order(self._order(), starts[-1], None)
+                skipping = connection.execute(f"{query} LIMIT 1 OFFSET {rows}", parameters)
+                starts.append(skipping.fetchone())
+        return [(path, start, end) for start, end in pairwise(starts)]
+
+    def wire_types(self) -> dict[str, str]:
+        wire = {n: kind if kind in _NATIVE_TYPES else "string" for n, kind in self.types.items()}
+        return wire | {UNFIT_CELLS: "string"}
+
+    def fetch(self, path: str, start: tuple | None, end: tuple | None) -> Iterator[pa.RecordBatch]:
+        """A range's cells where they fit, and as JSON the raw text of those that do not."""
+        values, raw, tests = [], [], []
+        for name, kind in self.types.items():
+            cell = f"t.{_identifier(name)}"
+            tests.append(f"({cell} IS NULL OR {_fits(cell, kind)})")
+            as_text = f"iif(typeof({cell}) = 'blob', quote({cell}), CAST({cell} AS TEXT))"
+            values.append(f"iif({tests[-1]}, {cell if kind in _NATIVE_TYPES else as_text}, NULL)")
+            raw.append(f"iif({tests[-1]}, NULL, {as_text})")
+        values.append(f"iif({' AND '.join(tests)}, NULL, json_array({', '.join(raw)}))")
+
+        wire = self.wire_types()
+        types = [_NATIVE_TYPES.get(kind, pa.string()) for kind in wire.values()]
+        with _open(path) as connection:
+            cursor = connection.execute(*self._in_order(", ".join(values), start, end))
+            while rows := cursor.fetchmany(ROWS_PER_FETCH):
+                yield pa.record_batch(list(map(pa.array, zip(*rows), types)), names=list(wire))
 
 
 class SqliteSource:
     """One database, in one file or in several with the same tables. ``pattern`` is a glob.
 
-    Files on a mounted file system are read in ranges of rows, so even a single file keeps many
-    tasks busy. SQLite cannot seek in HDFS or an object store; from there, or with ``whole_files``,
-    each task fetches a file of at most 2 GB into memory.
+    Tables are read in ranges of their key, so even a single file keeps many tasks busy. SQLite has
+    to seek for that: the files must be on a file system that every machine has mounted.
+
+    A cell that does not fit its column's type fails the read. With ``loose`` it becomes null
+    instead, and is listed with its raw text in a further column, ``UnfitCells``.
     """
 
     def __init__(
@@ -91,70 +148,64 @@ class SqliteSource:
         spark: SparkSession,
         pattern: str,
         rows_per_split: int = ROWS_PER_SPLIT,
-        whole_files: bool = False,
+        loose: bool = False,
     ) -> None:
         self._spark = spark
         self._rows_per_split = rows_per_split
-        self._paths = matching_paths(spark, pattern)
-        if not self._paths:
+        self._loose = loose
+        paths = matching_paths(spark, pattern)
+        if not paths:
             raise FileNotFoundError(f"No SQLite file matches {pattern}")
-        self._mounted = not whole_files and self._paths[0].startswith("file:")
-        self._columns: dict[str, dict[str, str]] = {}
-        self._has_rowid: dict[str, bool] = {}
-        self._read_catalog()
+        if not paths[0].startswith("file:"):
+            raise ValueError(f"SQLite cannot read {pattern} in ranges; mount it on every machine")
+        self._paths = [path.removeprefix("file:") for path in paths]
+        self._tables = self._read_catalog()
 
     def tables(self) -> dict[str, DataFrame]:
         """All tables by name."""
-        return {table: self[table] for table in self._columns}
+        return {table: self[table] for table in self._tables}
+
+    def primary_keys(self) -> dict[str, str]:
+        """The first column of each table's declared primary key, or else ``Id``."""
+        return {name: [*table.primary_key, ID][0] for name, table in self._tables.items()}
 
-    def __getitem__(self, table: str) -> DataFrame:
+    def __getitem__(self, name: str) -> DataFrame:
         """A table's rows from all files, with the names and types that the first file declares."""
-        columns = self._columns[table]
-        values = ", ".join(
-            ("t.{}" if kind in _NATIVE_TYPES else "CAST(t.{} AS TEXT)").format(_identifier(name))
-            for name, kind in columns.items()
+        table, paths, rows_per_split = self._tables[name], self._paths, self._rows_per_split
+
+        def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number in (number for batch in batches for number in batch["id"].to_pylist()):
+                splits = table.splits(paths[number], rows_per_split)
+                yield pa.record_batch({"split": list(map(pickle.dumps, splits))})
+
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for packed in (packed for batch in batches for packed in batch["split"].to_pylist()):
+                yield from table.fetch(*pickle.loads(packed))
+
+        fetched = (
+            self._spark.range(len(paths), numPartitions=len(paths))
+            .mapInArrow(split, "split binary")
+            .repartition(max(self._spark.sparkContext.defaultParallelism, len(paths)))
+            .mapInArrow(fetch, ", ".join(f"{quoted(n)} {t}" for n, t in table.wire_types().items()))
         )
-        query = f"SELECT {values} FROM {_identifier(table)} AS t"
-        if self._mounted and self._has_rowid[table]:
-            ranged = f"{query} WHERE _rowid_ BETWEEN :first AND :last"
-            return _fetch(self._row_ranges(table), ranged, columns)
-        return _fetch(self._files(self._paths), query, columns)
-
-    def _files(self, paths: list[str]) -> DataFrame:
-        if not self._mounted:
-            return self._spark.read.format("binaryFile").load(paths).selectExpr("content AS file")
-        local = F.lit([path.removeprefix("file:") for path in paths])
-        files = self._spark.range(len(paths), numPartitions=len(paths))
-        return files.select(F.get(local, F.col("id").cast("int")).alias("file"))
-
-    def _read_catalog(self) -> None:
-        query = """
-            SELECT t.name, NOT t.wr, c.name, c.type
-            FROM pragma_table_list AS t JOIN pragma_table_info(t.name) AS c
-            WHERE t.schema = 'main' AND t.type = 'table' AND t.name NOT GLOB 'sqlite_*'
-            ORDER BY t.name, c.cid"""
-        layout = {"table": "string", "has_rowid": "boolean", "column": "string", "type": "string"}
-        catalog = _fetch(self._files(self._paths[:1]), query, layout)
-        for table, has_rowid, column, declared in catalog.collect():
-            self._has_rowid[table] = has_rowid
-            self._columns.setdefault(table, {})[column] = spark_type(declared)
-
-    def _row_ranges(self, table: str) -> DataFrame:
-        """Rowid ranges of equally many rows, found by skipping along the key, whatever its gaps."""
-
-        def next_start(start: str) -> str:
-            return (
-                f"(SELECT _rowid_ FROM {_identifier(table)} WHERE _rowid_ >= {start} "
-                f"ORDER BY _rowid_ LIMIT 1 OFFSET {self._rows_per_split})"
-            )
-
-        query = f"""
-            WITH RECURSIVE _splits(_start, _next) AS (
-                SELECT {_LOWEST_ROWID}, {next_start(str(_LOWEST_ROWID))}
-                UNION ALL
-                SELECT _next, {next_start("_next")} FROM _splits WHERE _next IS NOT NULL
-            )
-            SELECT :file, _start, coalesce(_next - 1, {_HIGHEST_ROWID}) FROM _splits"""
-        layout = {"file": "string", "first": "bigint", "last": "bigint"}
-        tasks = max(self._spark.sparkContext.defaultParallelism, len(self._paths))
-        return _fetch(self._files(self._paths), query, layout).repartition(tasks)
+        columns = [F.col(quoted(n)).cast(kind).alias(n) for n, kind in table.types.items()]
+        cells = F.arrays_zip(F.lit(list(table.types)), F.from_json(UNFIT_CELLS, "array<string>"))
+        cells = cells.cast("array<struct<ColumnName: string, RawValue: string>>")
+        unfit = F.filter(cells, lambda cell: cell.RawValue.isNotNull())
+        if self._loose:
+            return fetched.select(*columns, unfit.alias(UNFIT_CELLS))
+        problem = F.concat(F.lit(f"Unfit cells in {name}: "), F.to_json(unfit))
+        return fetched.where(F.assert_true(F.isnull(UNFIT_CELLS), problem).isNull()).select(columns)
+
+    def _read_catalog(self) -> dict[str, _Table]:
+        listing = """SELECT name, NOT wr FROM pragma_table_list
+            WHERE schema = 'main' AND type = 'table' AND name NOT GLOB 'sqlite_*' ORDER BY name"""
+        tables = {}
+        with _open(self._paths[0]) as connection:
+            for name, has_rowid in connection.execute(listing).fetchall():
+                layout = "SELECT pk, name, type FROM pragma_table_info(?) ORDER BY cid"
+                columns = connection.execute(layout, [name]).fetchall()
+                types = {column: spark_type(declared) for _, column, declared in columns}
+                key = [column for place, column, _ in sorted(columns) if place]
+                tables[name] = _Table(name, types, key, has_rowid)
+        return tables

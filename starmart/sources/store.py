@@ -1,7 +1,7 @@
 """Named Parquet tables under one root: the staging area, the warehouse or a job's output."""
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from starmart.runtime.workspace import new_location
 
 # Table names can come from a source database, so they must not be able to leave the root.
 _TABLE_NAME = re.compile(r"[^\W_][\w \-]*")
+_VERSION_FILE = "_VERSION"
 
 
 class MissingTableError(LookupError):
@@ -34,16 +35,16 @@ def _overwriter(rows: DataFrame, finished: bool = True) -> DataFrameWriter:
 
 
 def _overwrite_with_copy(
-    folder: str, origin: "TableStore", name: str, constants: Mapping[str, str]
+    folder: str, origin: str, rows: DataFrame, constants: Mapping[str, str]
 ) -> StructType:
-    """Make ``folder`` a copy of a table, with ``constants`` as further columns; return its schema.
+    """Copy the ``rows`` in ``origin`` over ``folder``, adding ``constants``; return the schema.
 
     Where the tasks can reach both places, Spark's writer only starts the new version of the table,
     and the files then follow as they are. Elsewhere the rows are written in the usual way.
     """
-    spark = origin.spark
-    rows = origin.read(name).withColumns({key: F.lit(text) for key, text in constants.items()})
-    source, target = (filesystem.qualified(spark, path) for path in (origin.path(name), folder))
+    spark = rows.sparkSession
+    rows = rows.withColumns({key: F.lit(text) for key, text in constants.items()})
+    source, target = (filesystem.qualified(spark, path) for path in (origin, folder))
     if source == target:
         raise ValueError(f"Cannot copy {source} over itself")
     parent = target.rsplit("/", 1)[0]
@@ -80,11 +81,18 @@ class TableStore:
         return filesystem.finished_folders(self.spark, self.root)
 
     def exists(self, name: str) -> bool:
-        return filesystem.exists(self.spark, f"{self.path(name)}/{filesystem.SUCCESS_MARKER}")
+        return filesystem.is_finished(self.spark, self.path(name))
 
-    def reader(self, name: str) -> DataFrameReader:
-        """A reader that skips schema inference for a table that this store wrote."""
-        schema = self._schemas.get(name)
+    def version(self, name: str) -> str:
+        """The note on what a table was made from; empty if it has none. Any write removes it."""
+        return filesystem.read_text(self.spark, f"{self.path(name)}/{_VERSION_FILE}")
+
+    def set_version(self, name: str, version: str) -> None:
+        filesystem.write_text(self.spark, f"{self.path(name)}/{_VERSION_FILE}", version)
+
+    def reader(self, name: str, like: Callable[[], StructType] | None = None) -> DataFrameReader:
+        """A reader with the schema that this store wrote, or else that of ``like``, if given."""
+        schema = self._schemas.get(name) or (like and like())
         return self.spark.read.schema(schema) if schema else self.spark.read
 
     def remember_schema(self, name: str, schema: StructType) -> None:
@@ -108,10 +116,29 @@ class TableStore:
         self, name: str, origin: "TableStore", origin_name: str, **constants: str
     ) -> DataFrame:
         """Store a copy of another table in place of this one, adding any constant text columns."""
-        schema = _overwrite_with_copy(self.path(name), origin, origin_name, constants)
-        self.remember_schema(name, schema)
+        source, rows = origin.path(origin_name), origin.read(origin_name)
+        self.remember_schema(name, _overwrite_with_copy(self.path(name), source, rows, constants))
+        if version := origin.version(origin_name):
+            self.set_version(name, version)
         return self.read(name)
 
+    def rewrite(self, name: str, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace a table, or each batch of it, with a function of itself, if it exists.
+
+        The new rows first wait in a working folder. If the rewrite stops while they replace the old
+        ones, the next rewrite takes them from there.
+        """
+        spark, table, working = self.spark, self.path(name), f"{self.root}/_rewriting/{name}"
+        batches = {n for at in (table, working) for n in filesystem.finished_folders(spark, at)}
+        for part in ["", *(f"/{batch}" for batch in sorted(batches))]:
+            folder, waiting = table + part, working + part
+            if filesystem.is_finished(spark, waiting) and not filesystem.is_finished(spark, folder):
+                _overwrite_with_copy(folder, waiting, spark.read.parquet(waiting), {})
+            if filesystem.is_finished(spark, folder):
+                _overwriter(change(spark.read.parquet(folder))).parquet(waiting)
+                _overwrite_with_copy(folder, waiting, spark.read.parquet(waiting), {})
+                filesystem.remove_own_folder(spark, waiting)
+
     def create_once(self, name: str, rows: DataFrame) -> DataFrame:
         """Return the table, storing ``rows`` as its content only if it is absent.
 
@@ -157,7 +184,8 @@ class BatchTable:
 
     def append_copy(self, batch: int, name: str) -> None:
         """Store a copy of another table of the store as one batch."""
-        self._remember_schema(_overwrite_with_copy(self._folder(batch), self.store, name, {}))
+        source, rows = self.store.path(name), self.store.read(name)
+        self._remember_schema(_overwrite_with_copy(self._folder(batch), source, rows, {}))
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Store ``rows`` as the table's only batch."""
@@ -176,25 +204,26 @@ class BatchTable:
         self.store.remember_schema(self.name, numbered)
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
-        """The given batches, by default all, with the batch number as the last column."""
+        """The given batches, by default all, with the batch number as the last column.
+
+        They have the columns of the newest, which are null in batches from before they were added.
+        """
         folders = [self._folder(n) for n in (self.batches() if batches is None else batches)]
         if not folders:
             raise MissingTableError(f"No batch of {self.name} in {self.store.root}")
-        return self.store.reader(self.name).option("basePath", self._path).parquet(*folders)
+
+        def newest_schema() -> StructType:
+            return self.store.spark.read.option("basePath", self._path).parquet(folders[-1]).schema
+
+        reader = self.store.reader(self.name, like=newest_schema)
+        return reader.option("basePath", self._path).parquet(*folders)
 
     def latest(self) -> DataFrame:
         """The rows of the last batch, for a table whose every batch is a complete version."""
         return self.read(self.batches()[-1:]).drop(self.column)
 
-    def all_before(self, batch: int, schema: StructType) -> DataFrame:
-        """The rows of all earlier batches. If there is none, an empty table with ``schema``."""
-        return self._rows_or_empty(self.batches(before=batch), schema)
-
     def latest_before(self, batch: int, schema: StructType) -> DataFrame:
         """The rows of the last earlier batch. If there is none, an empty table with ``schema``."""
-        return self._rows_or_empty(self.batches(before=batch)[-1:], schema)
-
-    def _rows_or_empty(self, batches: list[int], schema: StructType) -> DataFrame:
-        if not batches:
-            return empty_table(self.store.spark, schema)
-        return self.read(batches).drop(self.column)
+        if earlier := self.batches(before=batch):
+            return self.read(earlier[-1:]).drop(self.column)
+        return empty_table(self.store.spark, schema)

@@ -11,7 +11,7 @@ from starmart.functions.dates import valid_day
 from starmart.functions.labels import sales_label, share_label
 from starmart.jobs.specs import spec_sql
 from starmart.operators.allocation import allocate_freight
-from starmart.operators.changes import compare_versions, keyed_changes, occurring_once
+from starmart.operators.changes import changed_rows, keyed_changes, occurring_once
 from starmart.operators.cleaning import fill_gaps
 from starmart.operators.countries import with_country_code
 from starmart.operators.duplicates import without_duplicates
@@ -79,8 +79,8 @@ def test_versions_compare_null_as_a_value(spark):
     schema = "Key int, a string, b string"
     new = frame(spark, schema, [(1, None, "x"), (2, None, "x"), (3, "", None)])
     old = frame(spark, schema, [(1, None, "x"), (2, "x", None), (4, None, None)])
-    changes = compare_versions(new, old, ["Key"]).select("Key", "Change")
-    expected = [(1, "kept"), (2, "added"), (2, "removed"), (3, "added"), (4, "removed")]
+    changes = changed_rows(new, old, "Key").select("Key", "Change")
+    expected = [(2, "added"), (2, "removed"), (3, "added"), (4, "removed")]
     assert_same_rows(changes, expected)
     upserts = [(2, None, "x", False), (3, "", None, False), (4, None, None, True)]
     assert_same_rows(keyed_changes(new, old, ["Key"]), upserts)

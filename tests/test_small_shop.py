@@ -8,13 +8,15 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from starmart.cli import main
+from starmart.jobs.registry import all_jobs
 from starmart.operators.facts import FACTS, SHIPMENT_TRANSACTION
 from starmart.plans.dashboard import PANELS, refresh_dashboard
 from starmart.plans.dimensions import publish
 from starmart.plans.warehouse import load_warehouse
 from starmart.reports import inventory, sales, shipping
+from starmart.reports.integrity import check_warehouse
 from starmart.reports.star import PublishedStar, SourceStar
-from starmart.sources.catalog import SOURCE_TABLES, SourceFolder
+from starmart.sources.catalog import SOURCE_TABLES, TABLES, SourceFolder
 from starmart.sources.store import MissingTableError
 from tests.support import arrow_table, assert_same_rows, write_source
 
@@ -179,6 +181,42 @@ def test_load_fails_on_a_missing_source_column(spark, tmp_path):
         load_warehouse(spark, source, str(tmp_path / "staging"), str(tmp_path / "warehouse"))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        "extract_all_sources",
+        "extract_clean_orders",
+        "extract_incremental",
+        "resume_interrupted_load",
+        "release_first_copies",
+        "refresh_dimension",
+        "refresh_warehouse",
+        "stream_order_master",
+    ],
+)
+def test_no_job_writes_a_master_from_files_that_lack_a_column(spark, tmp_path, job):
+    for spec in TABLES.values():
+        lacking = arrow_table(spec.schema, []).remove_column(1)
+        pq.write_table(lacking, tmp_path / f"{spec.file}.parquet")
+    with pytest.raises(ValueError, match="lacks"):
+        all_jobs()[job](spark, str(tmp_path))
+
+
+def test_rebuild_reports_only_its_own_tables(spark, shop_dir, store):
+    store.replace("F_Foreign", spark.range(3))
+    assert all_jobs()["build_warehouse"](spark, shop_dir, warehouse=store.root).count() == 17
+    assert store.read("F_Foreign").count() == 3
+
+
+def test_audit_reports_facts_that_lag_behind_their_lines(warehouse, store):
+    publish(warehouse, store)
+    for fact in FACTS:
+        store.copy(fact.name, warehouse, fact.name)
+    store.replace("D_OrderDetail", warehouse.read("D_OrderDetail").where("OrderDetailId != 8"))
+    broken = check_warehouse(store).where("Violations > 0").drop("RowCount")
+    assert_same_rows(broken, [(fact.name, "matches_lines", 1) for fact in FACTS])
+
+
 def test_verify_names_every_broken_rule(warehouse, store):
     publish(warehouse, store)
     for fact in FACTS:
@@ -193,6 +231,7 @@ def test_verify_names_every_broken_rule(warehouse, store):
     assert sorted(str(failure.value).splitlines()) == [
         "D_Supplier dense_key: 1 rows",
         "F_OrderTransaction amounts_add_up: 1 rows",
+        "F_OrderTransaction matches_lines: 1 rows",
         "F_OrderTransaction unique_grain: 1 rows",
         "F_Purchase_Order SupplierKey_found: 4 rows",
     ]

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from starmart.cli import main
 from starmart.jobs.specs import spec_sql
-from starmart.jobs.staging import snapshot_sqlite_table
+from starmart.jobs.staging import extract_sqlite_table, snapshot_sqlite_table
+from starmart.sources import sqlite
 from starmart.sources.catalog import SOURCE_TABLES
 from starmart.sources.sqlite import SqliteSource
 from starmart.sources.store import TableStore
@@ -37,7 +38,7 @@ def add_table(path, table, columns, rows, options=""):
             database.execute(f'INSERT INTO "{table}" VALUES ({",".join("?" * len(row))})', cells)
 
 
-@pytest.mark.parametrize("options", [{"rows_per_split": 2}, {"whole_files": True}], ids=str)
+@pytest.mark.parametrize("options", [{"rows_per_split": 2}, {}], ids=str)
 def test_values_and_declared_types_survive(spark, tmp_path, options):
     for name, rows in (("a b", ROWS[:4]), ("c", ROWS[4:]), ("empty", [])):
         add_table(tmp_path / f"{name}.db", "Order", COLUMNS, rows)
@@ -69,16 +70,53 @@ def test_tables_with_text_keys_and_without_rowids(spark, tmp_path):
         assert_same_rows(table, rows)
 
 
+def test_table_without_rowids_is_split_by_its_key(spark, tmp_path):
+    rows = [(f"{'aB'[n % 2]}{n // 7}", n) for n in range(400)]
+    columns = "Code TEXT COLLATE NOCASE, Line INTEGER, PRIMARY KEY (Code, Line)"
+    add_table(tmp_path / "one.db", "Lines", columns, rows, "WITHOUT ROWID")
+    source = SqliteSource(spark, str(tmp_path / "one.db"), rows_per_split=10)
+    assert source.primary_keys() == {"Lines": "Code"}
+    assert_same_rows(source["Lines"], rows)
+    shares = source["Lines"].groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert max(shares) <= 400 / spark.sparkContext.defaultParallelism + 10
+
+
+def test_files_that_cannot_be_read_in_ranges_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(sqlite, "matching_paths", lambda spark, pattern: [pattern])
+    with pytest.raises(ValueError, match="mount it"):
+        SqliteSource(spark, "hdfs:///shop.db")
+
+
+def test_unfit_cells_are_set_aside(spark, store, tmp_path):
+    # Made-up spoilt cells. Only 3 and 4 are equal as they stand in the file.
+    rows = [(1, "", 1.005), (2, 1.5, "n/a"), (3, "x", 1), (4, "x", 1), (5, None, 1), (6, b"1", 1e3)]
+    columns = "No INTEGER PRIMARY KEY, Units SMALLINT, Price DECIMAL(4,2)"
+    add_table(tmp_path / "loose.db", "Loose", columns, rows)
+    expected = [
+        (1, -2, -1, "clean", "Units,Price"),
+        (2, -1, -1, "clean", "Units,Price"),
+        (3, None, 1, "reject", "Units"),
+        (4, None, 1, "reject", "Units"),
+        (5, -1, 1, "clean", None),
+        (6, -1, -1, "clean", "Units,Price"),
+    ]
+    arguments = spark, str(tmp_path / "loose.db"), "Loose", store.root
+    assert_same_rows(extract_sqlite_table(*arguments), expected)
+    raw = [(1, "Units", ""), (1, "Price", "1.005"), (6, "Units", "X'31'"), (6, "Price", "1000")]
+    assert_same_rows(store.read("U_Loose").where("No IN (1, 6)"), raw)
+    assert extract_sqlite_table(*arguments).isEmpty()
+
+
 def test_value_that_breaks_its_declared_type_fails_the_read(spark, tmp_path):
     add_table(tmp_path / "loose.db", "Loose", "Id INTEGER PRIMARY KEY, Units INTEGER", [(1, 1.5)])
-    with pytest.raises(Exception, match="truncated"):
+    with pytest.raises(Exception, match="Unfit cells in Loose.*Units.*1.5"):
         snapshot_sqlite_table(spark, str(tmp_path / "loose.db"), "Loose")
     with pytest.raises(FileNotFoundError):
         SqliteSource(spark, str(tmp_path / "absent.db"))
 
 
 def test_command_line_takes_a_richer_sqlite_source_to_the_dashboard(spark, shop_dir, tmp_path):
-    """It has text Ids, floating-point money, another table, a picture and a fourth date."""
+    """It has text Ids, floating-point money, and a loosely typed table with a key of its own."""
     path = tmp_path / "shop.db"
     for table, spec in SOURCE_TABLES.items():
         columns = re.sub(r"decimal\(.*?\)", "real", re.sub("string|bigint", "text", spec.schema))
@@ -86,7 +124,8 @@ def test_command_line_takes_a_richer_sqlite_source_to_the_dashboard(spark, shop_
         if table == "Product":
             columns, rows = f"{columns}, RangeId integer", [(*row, 1) for row in rows]
         add_table(path, table, columns, rows)
-    add_table(path, "Range", "Id integer, LaunchDate date, Logo blob", [(1, "1990-05-06", b"x")])
+    columns = "Code integer PRIMARY KEY, LaunchDate date, Logo blob, Shelves integer"
+    add_table(path, "Range", columns, [(1, "1990-05-06", b"x", "")])
 
     warehouse = f"--warehouse={tmp_path}/warehouse"
     main(["load", f"--sqlite={path}", f"--staging={tmp_path}/staging", warehouse])
@@ -97,8 +136,8 @@ def test_command_line_takes_a_richer_sqlite_source_to_the_dashboard(spark, shop_
     expected = query(shop_dir, spec_sql("fact_order_line_item"))
     assert_same_rows(published.read("F_OrderLineItem"), expected)
     assert published.exists("D_LaunchDate")
-    inherited = published.read("D_OrderDetail").select("LaunchYear", "Logo")
-    assert_same_rows(inherited, [(1990, b"x")] * 8)
+    inherited = published.read("D_OrderDetail").select("LaunchYear", "Logo", "Shelves")
+    assert_same_rows(inherited, [(1990, b"x", -2)] * 8)
     panels = TableStore(spark, f"{tmp_path}/panels")
     assert_same_rows(panels.read("sales_by_country"), query(shop_dir, spec_sql("sales_by_country")))
 

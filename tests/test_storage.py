@@ -1,5 +1,6 @@
 """Stored tables: replacing, appending, copying, upserting and typing."""
 
+from contextlib import ExitStack
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,7 +10,8 @@ from pyspark.sql.types import StructType
 
 from starmart.plans.merges import CurrentRows, KeyMap, ShippedOrders
 from starmart.runtime import transfer
-from starmart.runtime.workspace import CHECKPOINT_SETTING, materialize, new_location
+from starmart.runtime.session import preferring
+from starmart.runtime.workspace import CHECKPOINT_SETTING, discard, materialize, new_location
 from starmart.sources.keyed import KeyedTable
 from starmart.sources.store import BatchTable, MissingTableError, TableStore
 from starmart.sources.typed import write_typed
@@ -30,6 +32,43 @@ def test_intermediate_tables_go_to_the_shared_folder(spark, tmp_path):
     assert files and all(file.startswith(tmp_path.as_uri()) for file in files)
 
 
+def test_only_an_intermediate_table_can_be_discarded(spark, store):
+    numbers = materialize(spark.range(3), "numbers")
+    folder = Path(numbers.inputFiles()[0].removeprefix("file://")).parent
+    discard(numbers)
+    assert folder.parent.exists() and not folder.exists()
+    with pytest.raises(KeyError):
+        discard(store.replace("Kept", spark.range(3)))
+
+
+def test_a_preferred_setting_lasts_until_its_last_user_ends(spark):
+    session, name = spark.newSession(), "spark.sql.codegen.maxFields"
+    first, second = ExitStack(), ExitStack()
+    for user in (first, second):
+        user.enter_context(preferring(session, {name: "7"}))
+    first.close()
+    assert session.conf.get(name) == "7"
+    second.close()
+    assert session.conf.get(name, None) is None
+
+
+def test_an_interrupted_rewrite_loses_no_batch(spark, store, monkeypatch):
+    table = BatchTable(store, "Log")
+    for batch in (1, 2):
+        table.append(batch, frame(spark, PAIR, [(batch, "secret")]))
+
+    def blank(rows):
+        return rows.selectExpr("Id", "'' AS Value")
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(transfer, "copy_files", lambda *_: 1 / 0)
+        store.rewrite("Log", blank)
+    assert table.batches() == [2]
+    store.rewrite("Log", blank)
+    assert_same_rows(table.read(), [(1, "", 1), (2, "", 2)])
+    assert not file_times(f"{store.root}/_rewriting")
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
@@ -53,7 +92,7 @@ def test_unfinished_table_does_not_exist(spark, store):
 
 def test_appending_a_batch_again_replaces_only_that_batch(spark, store):
     table = BatchTable(store, "Log")
-    assert table.all_before(2, spark.range(0).schema).isEmpty()
+    assert table.latest_before(2, spark.range(0).schema).isEmpty()
     for batch, size in ((2, 1), (10, 5), (10, 2)):
         table.append(batch, spark.range(size))
     assert_same_rows(table.read(), [(0, 2), (0, 10), (1, 10)])
