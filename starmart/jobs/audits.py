@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.functions.measures import amounts_as_doubles
 from starmart.operators.duplicates import with_copy_counts
 from starmart.operators.profiling import profile_columns
+from starmart.operators.references import propose_foreign_keys
 from starmart.reports import audits
+from starmart.runtime.parallel import for_each
 from starmart.sources.catalog import SOURCE_TABLES, SourceFolder, read_tables
 from starmart.sources.store import TableStore
 
@@ -18,6 +20,15 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns({_FILE_NAMES[table]: rows for table, rows in tables.items()})
 
 
+def discover_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which table each column refers to, going by its values, so that odd keys can be declared.
+
+    The candidates are the columns that the files really have, whatever they are called.
+    """
+    tables = for_each(spark, SourceFolder(spark, data_dir).as_stored, _FILE_NAMES)
+    return propose_foreign_keys(dict(zip(_FILE_NAMES.values(), tables)))
+
+
 def flag_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line with its number of copies and their lowest Id, to review the copies together."""
     flagged = with_copy_counts(SourceFolder(spark, data_dir)["OrderDetail"])

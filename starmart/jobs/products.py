@@ -25,6 +25,12 @@ def stock_cover_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.stock_cover(*read_tables(spark, data_dir, "Product", "Order", "OrderDetail"))
 
 
+def allocate_stock_to_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which unshipped orders can ship now, if stock goes to the earliest due lines first."""
+    tables = read_tables(spark, data_dir, "Product", "Order", "OrderDetail")
+    return inventory.stock_allocation(*tables)
+
+
 def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unique supplier's products, stock problems and sales; 0 where it has none."""
     tables = read_tables(spark, data_dir, "Supplier", "Product", "OrderDetail")

@@ -9,7 +9,7 @@ from starmart.functions.measures import net_amount, sums, unit_gap
 from starmart.functions.names import LOAD_NO
 from starmart.operators.cleaning import fill_gaps
 from starmart.operators.duplicates import without_duplicates
-from starmart.operators.ordering import with_position
+from starmart.operators.ordering import with_position, with_running_total
 from starmart.operators.orders import by_order_id, latest_order_day, narrowed_to
 from starmart.reports.star import Star
 from starmart.runtime.workspace import materialize
@@ -80,6 +80,51 @@ def stock_cover(
     )
 
 
+def stock_allocation(products: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Share each product's stock, then its units on order, among the lines of unshipped orders.
+
+    Lines are served by due day, unknown ones last, then by order and Id. An order is ``short`` if
+    any line is left wanting, else ``waiting`` if any needs units on order, else ``ready``. Takes
+    raw tables and drops their duplicates itself.
+
+    All products' queues lie end to end in one running total, so a best seller's is not one task's.
+    """
+    unshipped = by_order_id(without_duplicates(orders.where("ShippedDate IS NULL")))
+    due = materialize(unshipped.select("OrderId", valid_day("RequiredDate").alias("Due")), "open")
+    wanted = without_duplicates(narrowed_to(lines.where("Quantity > 0"), due)).join(due, "OrderId")
+    line = ["Id", "OrderId", "ProductId", "Quantity"]
+    turn = ["ProductId", F.asc_nulls_last("Due"), "OrderId", "Id"]
+    queue = with_running_total(wanted.select(*line, "Due"), turn, "Quantity")
+    queue = materialize(queue.selectExpr(*line, "RunningTotal - Quantity AS Before"), "queue")
+
+    supply = (
+        queue.groupBy("ProductId")
+        .agg(F.min("Before").alias("Start"))
+        .join(without_duplicates(products).withColumnRenamed("Id", "ProductId"), "ProductId")
+        .selectExpr(
+            "ProductId",
+            "Start + greatest(UnitsInStock, 0) AS StockEnd",
+            "StockEnd + greatest(UnitsOnOrder, 0) AS SupplyEnd",
+        )
+    )
+    served = queue.join(materialize(supply, "supply"), "ProductId", "left").selectExpr(
+        *line,
+        "int(least(Quantity, greatest(StockEnd - Before, 0))) AS FromStock",
+        "int(least(Quantity, greatest(SupplyEnd - Before, 0))) - FromStock AS FromOnOrder",
+        "Quantity - FromStock - FromOnOrder AS Shortfall",
+    )
+    held_up = (
+        served.where("FromStock < Quantity")
+        .groupBy("OrderId")
+        .agg(F.expr("if(max(Shortfall) > 0, 'short', 'waiting') AS OrderStatus"))
+    )
+    return (
+        served.join(materialize(held_up, "held-up"), "OrderId", "left")
+        .fillna({"OrderStatus": "ready"})
+        .select(*served.columns, "OrderStatus")
+    )
+
+
 def per_supplier(suppliers: DataFrame, products: DataFrame, lines: DataFrame) -> DataFrame:
     """Each supplier's stock problems beside its sales.
 

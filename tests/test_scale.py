@@ -7,12 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.jobs import history, products, sales, shipping
+from starmart.models.anomalies import score_lines
 from starmart.operators.allocation import allocate_freight
+from starmart.operators.changes import changed_keys
 from starmart.operators.duplicates import with_copy_counts, without_duplicates
 from starmart.operators.flatten import Snowflake
 from starmart.operators.joins import join_on_shared_columns
 from starmart.operators.ordering import with_running_total
 from starmart.plans.staging import StagedTable
+from starmart.reports.audits import orphans
+from starmart.reports.inventory import per_supplier, stock_allocation
+from starmart.reports.products import price_gaps
 from starmart.sources.store import TableStore
 from tests.support import assert_same_rows
 
@@ -66,6 +71,47 @@ def test_hot_foreign_key_is_split(numbers):
     assert_spread(model.flatten("Line", lines, {"Item": items}))
 
 
+@pytest.fixture
+def shop(numbers):
+    """Lines, orders and products. One product has a third of the lines, and so has one customer."""
+    hot, price = f"if({IS_HOT}, 0, id)", "decimal(1 + id % 97) AS UnitPrice"
+    lines = numbers.selectExpr(
+        "id AS Id", "id AS OrderId", f"{hot} AS ProductId", price, "1 AS Quantity", "0 AS Discount"
+    )
+    dates = "'2024-01-01' AS OrderDate", "string(id) AS RequiredDate", "string(NULL) AS ShippedDate"
+    orders = numbers.selectExpr("id AS Id", f"{hot} AS CustomerId", *dates)
+    units = (f"5 AS {name}" for name in ("UnitsInStock", "UnitsOnOrder", "ReorderLevel"))
+    return lines, orders, numbers.selectExpr("id AS Id", "id AS SupplierId", price, *units)
+
+
+def test_hot_product_meets_its_prices_in_many_tasks(shop):
+    lines, orders, catalogue = shop
+    archive = catalogue.selectExpr("*", "1 AS LoadNo", "TIMESTAMP_NTZ '2020-01-01' AS LoadedAt")
+    assert_spread(price_gaps(lines, orders, archive))
+
+
+def test_hot_product_and_customer_meet_their_norms_in_many_tasks(shop, plan_of):
+    scored = score_lines(*shop)
+    scored.collect()
+    assert plan_of(scored).count("(skew=true)") == 2
+
+
+def test_hot_product_meets_its_supplier_in_many_tasks(shop, plan_of):
+    lines, _, catalogue = shop
+    totals = per_supplier(catalogue.selectExpr("Id", "'' AS CompanyName"), catalogue, lines)
+    totals.collect()
+    assert "(skew=true)" in plan_of(totals)
+
+
+def test_hot_product_is_allocated_in_many_tasks(shop):
+    assert_spread(stock_allocation(*reversed(shop)))
+
+
+def test_null_keys_are_audited_in_many_tasks(numbers):
+    children = numbers.selectExpr("xxhash64(id) AS Id", f"if({IS_HOT}, NULL, -id) AS ItemId")
+    assert_spread(orphans({"Line": children, "Item": numbers.toDF("Id")}))
+
+
 def test_huge_group_of_copies_is_collapsed_before_the_shuffle(numbers, plan_of):
     rows = numbers.selectExpr("id AS Id", f"if({IS_HOT}, NULL, id) AS Value")
     plan = plan_of(without_duplicates(rows))
@@ -118,8 +164,7 @@ def test_running_total_spreads_even_a_run_of_equal_values(numbers):
 )
 def test_no_cross_join_no_row_udf_and_no_window_over_everything(spark, sample_dir, plan_of, job):
     plan = plan_of(job(spark, sample_dir))
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
-    assert ("InArrow" in plan) == (job is products.products_bought_together)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
     assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
 
 
@@ -135,3 +180,24 @@ def test_top_products_are_cut_down_before_their_shuffle(spark, sample_dir, plan_
 
 def test_choice_of_dump_reaches_the_scan(spark, sample_dir, plan_of):
     assert "EqualTo(LoadNo," in plan_of(history.snapshot_diff(spark, sample_dir))
+
+
+def exchanged_columns(rows):
+    """The names of the columns in each shuffle of a plan, from the last shuffle to the first."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(
+        rows._jdf.queryExecution(), "formatted"
+    )
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in reversed(inputs)]
+
+
+def test_versions_are_compared_by_keys_and_digests(numbers):
+    wide = numbers.selectExpr("-id AS Key", "repeat('text', 100) || id AS Notes")
+    shuffles = exchanged_columns(changed_keys(wide, wide.where("Key < 0"), "Key"))
+    assert shuffles == [{"Key", "_old"}, {"Key", "_new"}]
+
+
+def test_charts_meet_their_orders_only_at_order_grain(cluster, sample_dir):
+    shuffles = exchanged_columns(sales.sales_by_region_month(cluster, sample_dir))
+    with_text = [columns for columns in shuffles if "ShipRegion" in columns]
+    assert with_text and not any({"ProductId", "ProductKey"} & columns for columns in with_text)
