@@ -19,7 +19,7 @@ def _labelled(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that are likelier toxic than not. Null and empty texts have no toxic passage."""
+    """Drop the rows that are likelier toxic than not. Null and empty texts count as clean."""
     return drop_toxic(docs, fit_toxicity(*_labelled(spark, sf_dir)))
 
 
