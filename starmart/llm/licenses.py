@@ -73,8 +73,8 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataF
     """Each ``doc_id`` with its ``n_words`` and all ``matches`` of the notices in its ``text``.
 
     Texts are compared with A to Z in lower case and one space between words; a match covers whole
-    words. It has the notice's ``label`` and ``phrase``, its ``first_word`` and ``last_word`` from 0,
-    its ``start`` and ``end`` in characters of the original, its ``edits`` in bytes, and a
+    words. It has the notice's ``label`` and ``phrase``, its ``first_word`` and ``last_word`` from
+    0, its ``start`` and ``end`` in characters of the original, its ``edits`` in bytes, and a
     ``similarity`` from 0 to 1. Matches come in text order. Where several of one notice overlap, the
     one with the fewest edits stays, and of those the first.
 

@@ -121,7 +121,7 @@ def _bucket(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _shared(rows: DataFrame, key: list[str], column: str, name: str) -> DataFrame:
-    """The keys that have several values of ``column``, with the smallest as ``name``, for a join."""
+    """The keys that have several values of ``column``, with the smallest as ``name``."""
     groups = rows.groupBy(key).agg(F.min(column).alias(name), F.max(column).alias("largest"))
     shared = groups.where(F.col(name) != F.col("largest")).drop("largest")
     return broadcast_if_small(stored(shared, f"{name}s"))

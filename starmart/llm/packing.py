@@ -1,8 +1,8 @@
 """Packing documents into training sequences without cutting any that would fit in one.
 
 Pieces of equal length are interchangeable, so the plan is made from the histogram of lengths alone.
-It numbers the slots of all sequences in order of length. Each piece then finds its slot from its own
-position in that order, by arithmetic.
+It numbers the slots of all sequences in order of length. Each piece then finds its slot from its
+own position in that order, by arithmetic.
 """
 
 from collections import Counter

@@ -30,7 +30,7 @@ SYMBOLS = b"#*$%&|<>"
 
 REPORTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-# Each feature is one count over another. Quality may only rise (1) or fall (-1) with it, or is free.
+# A feature is one count over another. Quality may only rise (1) or fall (-1) with it, or is free.
 FEATURES = {
     "symbol_share": ("n_symbols", "word_chars", -1),
     "capital_share": ("n_capitals", "word_chars", -1),

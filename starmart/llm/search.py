@@ -42,8 +42,8 @@ def top_inner_products(
     """For each query, the ``k`` candidates with the highest inner product, or all if fewer.
 
     Both tables have a ``vec_id`` and a ``vector`` of whole numbers; other columns are ignored.
-    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the smaller id, and a
-    query never finds its own id. Scores are exact, but stop at the limits of a long.
+    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the smaller id, and
+    a query never finds its own id. Scores are exact, but stop at the limits of a long.
 
     Rows without id, and vectors that are null or hold a null or non-finite component, take no
     part. Shorter vectors, also empty ones, count as filled with zeros. Rows that share an id are
@@ -78,7 +78,7 @@ def top_inner_products(
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<double>) AS vector")
+    typed = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<double>"))
     return typed.where("vec_id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf'))")
 
 
@@ -107,9 +107,10 @@ class _Block:
 
 
 def _search_tile(query_rows: pa.Table, candidate_rows: pa.Table, k: int) -> pa.Table:
-    sizes = [pc.max(pc.list_value_length(t["vector"])).as_py() for t in (query_rows, candidate_rows)]
-    width = SEGMENT_LENGTHS[0] * math.ceil(max(size or 1 for size in sizes) / SEGMENT_LENGTHS[0])
-    queries, candidates = _Block(query_rows, width), _Block(candidate_rows, width)
+    sides = query_rows, candidate_rows
+    sizes = pc.list_value_length(pa.concat_tables([t.select(["vector"]) for t in sides])["vector"])
+    width = SEGMENT_LENGTHS[0] * math.ceil((pc.max(sizes).as_py() or 1) / SEGMENT_LENGTHS[0])
+    queries, candidates = (_Block(side, width) for side in sides)
 
     found = [np.empty((3, 0), np.int64)]
     for first in range(0, len(queries.ids), _QUERIES_AT_ONCE):
@@ -141,7 +142,7 @@ def _search(queries: _Block, asking: np.ndarray, candidates: _Block, k: int) ->
 def _survivors(
     queries: _Block, rows: np.ndarray, candidates: _Block, columns: np.ndarray, needed: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs whose bounds all reach ``needed``; a finer level skips hopeless rows and columns."""
+    """The pairs whose bounds all reach ``needed``; finer levels skip hopeless vectors."""
     for query_level, candidate_level in zip(queries.levels, candidates.levels):
         alive = query_level[rows] @ candidate_level[columns].T >= needed[:, None]
         live_rows, live_columns = alive.any(axis=1), alive.any(axis=0)
@@ -168,7 +169,7 @@ def _exact_scores(
 
 
 def _best(hits: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Of columns (query id, candidate id, score), each query's best ``k`` and their ranks from 0."""
+    """Of columns (query id, candidate id, score), each query's best ``k``, and ranks from 0."""
     hits = hits[:, np.lexsort((~hits[2], hits[1], hits[0]))]
     is_first = np.ones(hits.shape[1], bool)
     is_first[1:] = (hits[:2, 1:] != hits[:2, :-1]).any(axis=0)

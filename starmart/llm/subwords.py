@@ -32,7 +32,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def pre_tokens(texts: Texts) -> Spans:
     """Cut texts where white space begins, and between a letter and sentence punctuation.
 
-    The pieces cover every byte. Nearly all are one pre-token, and the others are several whole ones.
+    The pieces cover every byte. Nearly all are one pre-token, and the others are several whole
+    ones.
     """
     space = texts.among(WHITE_SPACE)
     cut = np.zeros(len(texts.raw) + 1, bool)

@@ -3,7 +3,8 @@
 Each word scores its log-odds of coming from a toxic document rather than a clean one. One scan
 finds all maximal-scoring segments of a text (Ruzzo and Tompa, 1999). Extreme-value statistics
 (Karlin and Altschul, 1990) say how many segments as good a clean text of that length would have, so
-a long clean text is not condemned by chance, and a short insult in a long text is not averaged away.
+a long clean text is not condemned by chance, and a short insult in a long text is not averaged
+away.
 """
 
 import math
@@ -39,6 +40,7 @@ SIGNIFICANCE = 0.05
 # A word that is not in the lexicon scores at most this, so that every segment comes to an end.
 _LEAST_PENALTY = -1e-3
 _FAMILY_KEYS = 4
+_CLASSES = ("clean", "toxic")
 
 
 def toxicity_words(texts: Texts) -> Spans:
@@ -175,7 +177,7 @@ def fit_toxicity(
     examples = sample.join(F.broadcast(_family_weights(sample)), "doc_id").withColumn(
         "fold", F.pmod(F.hash("doc_id"), FOLDS)
     )
-    cells = [f"{label}_{fold}" for label in ("clean", "toxic") for fold in range(FOLDS)]
+    cells = [f"{label}_{fold}" for label in _CLASSES for fold in range(FOLDS)]
     counts = stored(
         examples.select("text", "weight", F.expr(f"int(label) * {FOLDS} + fold"))
         .mapInArrow(_count_words, "word string, counts array<float>")
@@ -244,7 +246,7 @@ def _lexicon(
 ) -> Lexicon:
     """Score the words whose lean to toxic passes a likelihood-ratio test among so many words."""
     all_clean, all_toxic = (
-        sum(totals[f"{label}_{fold}"] or 0 for fold in folds) for label in ("clean", "toxic")
+        sum(totals[f"{label}_{fold}"] or 0 for fold in folds) for label in _CLASSES
     )
     if not all_clean or not all_toxic:
         return Lexicon({}, _LEAST_PENALTY)
@@ -254,7 +256,7 @@ def _lexicon(
         in_toxic = (toxic + prior * share) / all_toxic
         return math.log(in_toxic * all_clean / (clean + prior * (1 - share)))
 
-    clean, toxic = (sum(counts[f"{label}_{fold}"] for fold in folds) for label in ("clean", "toxic"))
+    clean, toxic = (sum(counts[f"{label}_{fold}"] for fold in folds) for label in _CLASSES)
     log_ratio = sum(
         F.when(seen > 0, seen * F.log(seen / (expected * (clean + toxic)))).otherwise(0.0)
         for seen, expected in ((toxic, share), (clean, 1 - share))

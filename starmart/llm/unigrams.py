@@ -1,4 +1,4 @@
-"""A word-unigram model of a whole corpus: the baseline that a language model's score is read against.
+"""A word-unigram model of a whole corpus: the baseline for a language model's score.
 
 The vocabulary grows with the corpus, so it stays a table. Its frequent words, which would be hot
 join keys, are looked up in a bounded broadcast; only the rare ones are joined. Words are told apart
@@ -38,7 +38,7 @@ class UnigramModel:
             .agg(F.sum("seen").alias("seen"), F.sum("trained").alias("trained")),
             "unigrams",
         )
-        words, distinct = self._counts.agg(F.sum("trained"), F.expr("count_if(trained > 0)")).first()
+        words, distinct = self._counts.selectExpr("sum(trained)", "count_if(trained > 0)").first()
         self._ends = docs.where("NOT held_out").count()
         self._tokens = (words or 0) + self._ends
         self._mass = self._tokens + PSEUDO_COUNT * (distinct + bool(self._ends) + 1)
@@ -86,7 +86,9 @@ class UnigramModel:
         )
         known = F.col("words.known") + F.coalesce("rare_known", F.lit(0)) + int(self._ends > 0)
         narrow = rows.select(
-            "row", F.size("words.rare").alias("n_rare"), rows.words.dropFields("rare").alias("words")
+            "row",
+            F.size("words.rare").alias("n_rare"),
+            F.col("words").dropFields("rare").alias("words"),
         )
         return narrow.join(rare, "row", "left").select(
             "row",

@@ -44,7 +44,7 @@ def test_table_finds_its_keys_however_they_cluster(keys):
 
 def test_frequent_rows_never_exceed_the_limit(spark):
     counts = frame(spark, "n bigint", [(900,), (40,), (40,), (3,), (1,), (1,)])
-    found = [counts.where(cluster.is_frequent(counts, "n", limit)).count() for limit in (0, 2, 5, 6)]
+    found = [counts.where(cluster.is_frequent(counts, "n", top)).count() for top in (0, 2, 5, 6)]
     assert found == [0, 1, 4, 6]
 
 

@@ -44,7 +44,8 @@ def test_blocks_and_ties_do_not_change_the_result(spread_out, spread):
     vectors = np.random.default_rng(spread).integers(-spread, spread, (900, 7)).tolist()
     vectors[::3] = [vectors[0]] * 300
     rows = list(enumerate(vectors))
-    candidates = with_clashing_columns(spread_out.createDataFrame(table(rows, "vector", pa.int64())))
+    plain = spread_out.createDataFrame(table(rows, "vector", pa.int64()))
+    candidates = with_clashing_columns(plain)
     found = top_inner_products(candidates.where("vec_id < 400"), candidates, 4, 300 * 16)
     assert_same_rows(found, brute_force(rows[:400], rows, 4))
 

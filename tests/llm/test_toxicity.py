@@ -1,6 +1,7 @@
 """Toxic passages. The insults are made-up words."""
 
-from itertools import accumulate
+import zlib
+from itertools import accumulate, combinations
 
 import pytest
 from hypothesis import given
@@ -33,7 +34,7 @@ def model(spark):
 
 def best_segments(scores, start, end):
     """By definition: the best segment, shortest on ties, then the same on both of its sides."""
-    spans = [(sum(scores[a:b]), a - b, a, b) for a in range(start, end) for b in range(a + 1, end + 1)]
+    spans = [(sum(scores[a:b]), a - b, a, b) for a, b in combinations(range(start, end + 1), 2)]
     total, _, a, b = max(spans, default=(0, 0, 0, 0))
     if total <= 0:
         return []
@@ -74,7 +75,7 @@ def test_job_scores_every_odd_row(spark, odd_corpus, empty_corpus):
 
 
 def test_held_out_labels_are_not_learnt_from(spark, tmp_path):
-    held_out = {row.doc_id for row in spark.range(400).toDF("doc_id").where(jobs.held_out(5)).collect()}
+    held_out = {n for n in range(400) if zlib.crc32(str(n).encode()) % 5 == 0}
     docs = [(n, insulting(n, 50) if n in held_out else prose(n, 50)) for n in range(400)]
     folder = write_corpus(tmp_path, docs, [(n, 1, int(n in held_out)) for n in range(400)])
     assert jobs.toxicity_scores(spark, folder).where("predicted = 1").count() == 0
