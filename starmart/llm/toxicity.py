@@ -10,7 +10,7 @@ away.
 import math
 import string
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import NamedTuple
 
@@ -37,6 +37,8 @@ from starmart.llm.texts import (
 FOLDS = 3
 # A passage is significant if a clean text is expected to have fewer segments as good than this.
 SIGNIFICANCE = 0.05
+# Words too rare to be judged on their own are judged with all that begin with the same bytes.
+STEM_BYTES = 6
 # A word that is not in the lexicon scores at most this, so that every segment comes to an end.
 _LEAST_PENALTY = -1e-3
 _FAMILY_KEYS = 4
@@ -49,14 +51,25 @@ def toxicity_words(texts: Texts) -> Spans:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The log-odds of the words that lean toxic, and of all ``other`` words taken as one."""
+    """The log-odds of the words and stems that lean toxic, and of all ``other`` words as one."""
 
-    scores: dict[str, float]
+    words: dict[bytes, float]
+    stems: dict[bytes, float]
     other: float
 
-    def table(self) -> FingerprintTable:
-        keys = Texts.of(list(self.scores)).whole().fingerprints()
-        return FingerprintTable(keys, np.array(list(self.scores.values()), float), self.other)
+    def scorer(self) -> Callable[[Spans], np.ndarray]:
+        def table(scores: dict[bytes, float], default: float) -> FingerprintTable:
+            keys = Texts.of(list(scores)).whole().fingerprints()
+            return FingerprintTable(keys, np.array(list(scores.values()), float), default)
+
+        by_word, by_stem = table(self.words, np.nan), table(self.stems, self.other)
+
+        def score(words: Spans) -> np.ndarray:
+            stems = replace(words, ends=np.minimum(words.ends, words.starts + STEM_BYTES))
+            own = by_word.get(words.fingerprints())
+            return np.where(np.isnan(own), by_stem.get(stems.fingerprints()), own)
+
+        return score
 
 
 class Calibration(NamedTuple):
@@ -138,11 +151,11 @@ def maximal_segments(lows: Sequence[float], highs: Sequence[float]) -> list[tupl
 
 
 def _scanner(spark: SparkSession, lexicon: Lexicon) -> Callable[..., Column]:
-    table = PerWorker(spark, lexicon.table)
+    scorer = PerWorker(spark, lexicon.scorer)
 
     def scan(texts: Texts) -> dict:
         words = toxicity_words(texts)
-        scores = table.get().get(words.fingerprints())
+        scores = scorer.get()(words)
         segments = [[] for _ in range(len(texts))]
         for text in np.unique(words.owners[scores > 0]):
             own = slice(*words.offsets[text : text + 2])
@@ -170,8 +183,8 @@ def fit_toxicity(
     """Learn from the documents that ``labels`` marks as ``toxic`` or not.
 
     At most ``max_labels`` labelled ids are used, and the lexicon keeps at most the ``max_words``
-    most significant words. ``prior`` is the Dirichlet pseudo-count of each word, shared between the
-    two classes by their sizes. Without toxic examples, the model calls nothing toxic.
+    most significant words and stems. ``prior`` is the Dirichlet pseudo-count of each word, shared
+    between the two classes by their sizes. Without toxic examples, the model calls nothing toxic.
     """
     sample = labelled_sample(docs, labels, "toxic", max_labels)
     examples = sample.join(F.broadcast(_family_weights(sample)), "doc_id").withColumn(
@@ -180,7 +193,7 @@ def fit_toxicity(
     cells = [f"{label}_{fold}" for label in _CLASSES for fold in range(FOLDS)]
     counts = stored(
         examples.select("text", "weight", F.expr(f"int(label) * {FOLDS} + fold"))
-        .mapInArrow(_count_words, "word string, counts array<float>")
+        .mapInArrow(_count_words, "word binary, counts array<float>")
         .groupBy("word")
         .agg(*(F.sum(F.col("counts")[number]).alias(cell) for number, cell in enumerate(cells))),
         "toxicity-counts",
@@ -237,60 +250,66 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots = encoded.indices.to_numpy() * (2 * FOLDS) + cells[owners]
         offsets = np.arange(len(encoded.dictionary) + 1) * (2 * FOLDS)
         counts = np.bincount(slots, weights[owners], offsets[-1]).astype(np.float32)
-        columns = [encoded.dictionary.view(pa.string()), lists(offsets, counts)]
-        yield pa.record_batch(columns, ["word", "counts"])
+        yield pa.record_batch({"word": encoded.dictionary, "counts": lists(offsets, counts)})
 
 
 def _lexicon(
     counts: DataFrame, totals: dict, folds: list[int], max_words: int, prior: float
 ) -> Lexicon:
-    """Score the words whose lean to toxic passes a likelihood-ratio test among so many words."""
+    """Score the words whose lean to toxic passes a likelihood-ratio test among so many words.
+
+    The words that fail are pooled by stem and tested again.
+    """
     all_clean, all_toxic = (
         sum(totals[f"{label}_{fold}"] or 0 for fold in folds) for label in _CLASSES
     )
     if not all_clean or not all_toxic:
-        return Lexicon({}, _LEAST_PENALTY)
+        return Lexicon({}, {}, _LEAST_PENALTY)
     share = all_toxic / (all_clean + all_toxic)
 
     def log_odds(toxic: float, clean: float) -> float:
         in_toxic = (toxic + prior * share) / all_toxic
         return math.log(in_toxic * all_clean / (clean + prior * (1 - share)))
 
-    clean, toxic = (sum(counts[f"{label}_{fold}"] for fold in folds) for label in _CLASSES)
+    clean, toxic = F.col("clean"), F.col("toxic")
     log_ratio = sum(
         F.when(seen > 0, seen * F.log(seen / (expected * (clean + toxic)))).otherwise(0.0)
         for seen, expected in ((toxic, share), (clean, 1 - share))
     )
-    leaning = (
-        counts.where((toxic > share * (clean + toxic)) & (log_ratio > math.log(totals["words"])))
-        .orderBy(log_ratio.desc(), "word")
-        .limit(max_words)
-        .select("word", toxic.alias("toxic"), clean.alias("clean"))
-        .collect()
+    leans = (toxic > share * (clean + toxic)) & (log_ratio > math.log(totals["words"]))
+    by_word = counts.select(
+        "word", *(sum(counts[f"{name}_{fold}"] for fold in folds).alias(name) for name in _CLASSES)
+    )
+    by_stem = (
+        by_word.where(~leans)
+        .groupBy(F.substring("word", 1, STEM_BYTES).alias("word"))
+        .agg(*(F.sum(name).alias(name) for name in _CLASSES))
+    )
+    words, stems = (
+        rows.where(leans).orderBy(log_ratio.desc(), "word").limit(max_words).collect()
+        for rows in (by_word, by_stem)
+    )
+    other_toxic = max(all_toxic - sum(row.toxic for row in words + stems), 0)
+    other_clean = max(all_clean - sum(row.clean for row in words + stems), 0)
+    return Lexicon(
+        *({bytes(r.word): log_odds(r.toxic, r.clean) for r in rows} for rows in (words, stems)),
+        other=min(log_odds(other_toxic, other_clean), _LEAST_PENALTY),
     )
-    other_toxic = all_toxic - sum(row.toxic for row in leaning)
-    other_clean = all_clean - sum(row.clean for row in leaning)
-    scores = {row.word: log_odds(row.toxic, row.clean) for row in leaning}
-    return Lexicon(scores, min(log_odds(other_toxic, other_clean), _LEAST_PENALTY))
 
 
 def _calibrate(scans: DataFrame) -> Calibration:
     """Fit the tail of the clean documents' segment scores, then a logistic curve on the evidence.
 
-    One imagined segment of score 1 keeps the tail defined where clean documents have none.
+    The tail is a shifted exponential, fitted by its moments. In theory it decays at rate 1 for
+    log-odds scores; words that come in bursts can only slow that down. One imagined segment of
+    score 1 keeps it defined where clean documents have none.
     """
-    words, segments, total_score = (
-        scans.where("NOT label")
-        .selectExpr(
-            "sum(weight * scan.n_words)",
-            "sum(weight * size(scan.segments))",
-            "sum(weight * aggregate(scan.segments, 0D, (total, segment) -> total + segment.score))",
-        )
-        .toDF("words", "segments", "total_score")
-        .fillna(0.0)
-        .first()
-    )
-    tail = Calibration((segments + 1) / (words + 1), (segments + 1) / (total_score + 1))
+    powers = [f"aggregate(scan.segments.score, 0D, (t, s) -> t + pow(s, {n}))" for n in range(3)]
+    sums = (f"1 + coalesce(sum(weight * {value}), 0)" for value in ("scan.n_words", *powers))
+    words, segments, total, squares = scans.where("NOT label").selectExpr(*sums).first()
+    mean = total / segments
+    scale = math.sqrt(max(squares / segments - mean**2, 1))
+    tail = Calibration(rate=segments / words * math.exp(mean / scale - 1), decay=1 / scale)
 
     level = F.round(tail.log_evidence(F.col("scan")), 2)
     histogram = scans.groupBy(level, "label").agg(F.sum("weight")).collect()

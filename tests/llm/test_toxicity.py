@@ -50,7 +50,15 @@ def test_scan_finds_all_maximal_segments(scores):
 
 
 def test_a_much_copied_document_does_not_taint_its_other_words(model):
-    assert set(model.lexicon.scores) == set(INSULTS)
+    assert {*model.lexicon.words, *model.lexicon.stems} == set(map(str.encode, INSULTS))
+
+
+def test_an_unseen_form_is_caught_by_the_stem_of_its_rare_relatives(spark):
+    forms = [f"blorfing{n} " * 2 * (n % 5 == 0) + prose(n, 60) for n in range(150)]
+    labels = frame(spark, LABELS, [(n, 1, int(n % 5 == 0)) for n in range(150)])
+    model = fit_toxicity(documents(spark, list(enumerate(forms))), labels)
+    docs = documents(spark, [(1, "Blorfings! Such blorfingers."), (2, "Blorbs! Such blorbers.")])
+    assert_same_rows(drop_toxic(docs, model).select("doc_id"), [(2,)])
 
 
 def test_every_passage_of_a_long_text_is_found(spark, model):
