@@ -31,7 +31,7 @@ _LONGEST_FREQUENT = 24
 _LANES = 16
 _PARTS_AT_ONCE = 10_000
 _RARE_ID = -1
-_KEY = ["id_hash", "text_hash"]
+_KEY = ["id_key", "text_key"]
 
 
 def split_words(text: Column) -> Column:
@@ -66,9 +66,9 @@ def encode(docs: DataFrame, tokenizer_path: str, broadcast_words: int = 250_000)
     in_broadcast = is_short & is_frequent(table.where(is_short), "count", broadcast_words)
     frequent = table.where(in_broadcast).select("word", "ids")
 
-    keyed = docs.selectExpr(
-        "doc_id", "text", "xxhash64(doc_id) AS id_hash", "xxhash64(text) AS text_hash"
-    )
+    # Every rare word carries this key, and ids compress far better than hashes do.
+    id_key = "coalesce(try_cast(doc_id AS bigint), xxhash64(doc_id, text)) AS id_key"
+    keyed = docs.selectExpr("doc_id", "text", id_key, "hash(text) AS text_key")
     words = split_words(F.col("text"))
     rare = stored(
         keyed.select(*_KEY, F.posexplode(words).alias("position", "word"))
