@@ -2,24 +2,43 @@
 
 import json
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.runtime.session import preferring
-from starmart.runtime.workspace import materialize
+from starmart.runtime.workspace import discard, materialize
 
 # A table of a few numbers per row is broadcast up to this many rows.
 BROADCAST_ROWS = 1_000_000
 
+_steps: ContextVar[list[DataFrame]] = ContextVar("steps")
+
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write a step to the shared folder, and free the shuffle files that it took to compute."""
     cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
     with preferring(rows.sparkSession, cleanup):
-        return materialize(rows, label)
+        step = materialize(rows, label)
+    _steps.get([]).append(step)
+    return step
+
+
+@contextmanager
+def scratch() -> Iterator[list[DataFrame]]:
+    """Free the steps that a block or function stores, except those that it adds to the list."""
+    steps, kept = [], []
+    outer = _steps.set(steps)
+    try:
+        yield kept
+    finally:
+        _steps.reset(outer)
+        _steps.get([]).extend(kept)
+        discard(*(step for step in steps if step not in kept))
 
 
 def constant(value: list | dict, kind: str) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starmart.functions.names import quoted
-from starmart.llm.cluster import PerWorker, broadcast_if_small, stored
+from starmart.llm.cluster import PerWorker, broadcast_if_small, scratch, stored
 from starmart.llm.components import local_components, smallest_reachable
 from starmart.llm.minhash import CirculantMinHash
 from starmart.llm.shingles import Similarity
@@ -45,20 +45,9 @@ def find_near_duplicates(
     """
     docs = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
     sketches = _sketch(docs, similarity, minhash)
-    copies, members = _bucket(sketches.where("doc_id IS NOT NULL AND n_shingles > 0"))
-
-    candidates = stored(
-        members.groupBy("doc_id").agg(F.mode(F.nullif("leader", "doc_id"), True).alias("leader")),
-        "candidates",
-    )
-    texts = stored(docs.join(broadcast_if_small(candidates), "doc_id").distinct(), "texts")
-    components = smallest_reachable(copies.union(_links_to_leaders(texts, similarity)))
-
-    undecided = _in_open_buckets(_with_component(members.drop("leader"), components))
-    if not undecided.isEmpty():
-        further = _remaining_links(undecided, texts.drop("leader"), similarity, block_bytes)
-        components = smallest_reachable(components.union(further))
-
+    with scratch() as kept:
+        components = _components(docs, sketches, similarity, block_bytes)
+        kept.append(components)
     rows = _with_component(sketches.select("doc_id", "n_shingles"), components)
     return rows.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
@@ -104,6 +93,23 @@ def _sketch(docs: DataFrame, similarity: Similarity, minhash: CirculantMinHash)
     return stored(sketches.select("doc_id", "sketch.*"), "sketches")
 
 
+def _components(
+    docs: DataFrame, sketches: DataFrame, similarity: Similarity, block_bytes: int
+) -> DataFrame:
+    """The ``component_id`` of every document that has a link."""
+    copies, members = _bucket(sketches.where("doc_id IS NOT NULL AND n_shingles > 0"))
+    main_leader = F.mode(F.nullif("leader", "doc_id"), deterministic=True).alias("leader")
+    candidates = stored(members.groupBy("doc_id").agg(main_leader), "candidates")
+    texts = stored(docs.join(broadcast_if_small(candidates), "doc_id").distinct(), "texts")
+    components = smallest_reachable(copies.union(_links_to_leaders(texts, similarity)))
+
+    undecided = _in_open_buckets(_with_component(members.drop("leader"), components))
+    if undecided.isEmpty():
+        return components
+    further = _remaining_links(undecided, texts.drop("leader"), similarity, block_bytes)
+    return smallest_reachable(components.union(further))
+
+
 def _bucket(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The links of exact copies, and the other documents' shared buckets with their leaders."""
     digest = ["digest_high", "digest_low"]

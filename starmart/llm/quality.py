@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.cluster import labelled_sample
+from starmart.llm.cluster import labelled_sample, scratch
 from starmart.llm.texts import (
     WHITE_SPACE,
     Spans,
@@ -92,6 +92,7 @@ def _features(statistics: dict[str, np.ndarray]) -> np.ndarray:
     return np.stack(ratios, axis=1)
 
 
+@scratch()
 def fit_quality(docs: DataFrame, labels: DataFrame, max_labels: int = 100_000) -> Forest:
     """Learn from the documents whose ``quality`` in ``labels`` is 1 (good) or 0.
 

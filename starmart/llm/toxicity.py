@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.cluster import PerWorker, labelled_sample, stored
+from starmart.llm.cluster import PerWorker, labelled_sample, scratch, stored
 from starmart.llm.lookup import FingerprintTable
 from starmart.llm.texts import (
     WHITE_SPACE,
@@ -173,6 +173,7 @@ def _scanner(spark: SparkSession, lexicon: Lexicon) -> Callable[..., Column]:
     return text_function(scan, f"n_words long, segments array<{segment}>")
 
 
+@scratch()
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,

@@ -14,7 +14,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.cluster import constant, stored
+from starmart.llm.cluster import constant, scratch, stored
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -69,6 +69,7 @@ def seed_labels(pages: DataFrame, words: Iterable[str] = SEED_WORDS) -> DataFram
     return pages.select("url", F.arrays_overlap(tokens, seeds).alias("blocked"))
 
 
+@scratch()
 def mine_rules(
     labelled: DataFrame,
     min_support: float = 0.002,
