@@ -7,11 +7,12 @@ filters learn from the labelled documents of the source folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.llm.cluster import stored
+from starmart.llm.cluster import scratch
 from starmart.llm.jobs import packing_manifest, read_table
 from starmart.llm.near_duplicates import drop_near_duplicates
 from starmart.llm.quality import drop_low_quality, fit_quality
 from starmart.llm.toxicity import drop_toxic, fit_toxicity
+from starmart.runtime.workspace import discard, materialize
 
 
 def _labelled(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -47,8 +48,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is stored as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to ``documents``.
+
+    Each result is stored as Parquet in the shared folder until the next stage has stored its own.
+    """
+    docs, spent = read_table(spark, sf_dir, "documents"), []
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        with scratch():
+            docs = materialize(stage(spark, docs, sf_dir), name)
+        discard(*spent)
+        spent = [docs]
     return docs
