@@ -1,8 +1,8 @@
 """Byte-level BPE as joins: texts with a table of distinct words, and ids with a table of pieces.
 
-The tokenizer runs once per distinct word of the whole corpus. Word frequencies are as skewed as keys
-get, so the frequent words are joined by broadcast and only the rare ones are shuffled; a text is
-shuffled once, whole and compressed, to meet the ids of its rare words.
+The tokenizer runs once per distinct word of the whole corpus. Word frequencies are as skewed as
+keys get, so the frequent part of the word table is broadcast and joined on the map side, and only
+the rare words are shuffled. A text is shuffled once, compressed, to get their ids back by position.
 """
 
 from collections.abc import Iterator
@@ -11,46 +11,59 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer, decoders
 
-from starmart.llm.cluster import PerWorker, is_frequent, stored
-from starmart.llm.subwords import encode_words, load_tokenizer
-from starmart.llm.texts import Texts, binaries, lists, offsets_of, ranges, text_function
-
-# A word is white space and what follows it up to the next, except that leading letters part from
-# punctuation. The pre-tokenizer cuts at all these places too. Every text ends with an empty word.
-WORD = r"(?U)\s*(?:\p{L}+(?:(?=\p{P})|\S*)|\S+|\z)"
+from starmart.llm.cluster import PerWorker, is_frequent, scratch, stored
+from starmart.llm.lookup import FingerprintTable
+from starmart.llm.subwords import count_pre_tokens, encode_words, load_tokenizer, pre_tokens
+from starmart.llm.texts import (
+    Texts,
+    binaries,
+    chunks,
+    first_occurrences,
+    lists,
+    offsets_of,
+    ranges,
+    text_function,
+)
 
 # Longer words are never broadcast, which bounds the broadcast's bytes as well as its rows.
 _LONGEST_FREQUENT = 24
-# A row costs far more than a lookup does, so each row of a join by position holds this many keys.
+# A row costs far more than a lookup does, so each row of the join with the pieces has many ids.
 _LANES = 16
 _PARTS_AT_ONCE = 10_000
-_RARE_ID = -1
 _KEY = ["id_key", "text_key"]
 
 
-def split_words(text: Column) -> Column:
-    """The words of a text, which put together give the text again."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
-
-
 def word_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Each distinct ``word`` with its ``count`` and its ``ids``, as little-endian 32-bit numbers."""
+    """Each distinct ``word`` of the texts, with its ``count`` and its ``ids``.
+
+    Words are the UTF-8 bytes that ``pre_tokens`` cuts, and ids are little-endian 32-bit numbers.
+    """
     tokenizer = load_tokenizer(tokenizer_path)
     shared = PerWorker(docs.sparkSession, lambda: tokenizer)
 
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from count_pre_tokens(batch["text"]).to_batches()
+
     def encode_each(words: Texts) -> dict:
         ids, lengths = encode_words(shared.get(), words.whole().to_strings())
         return {"ids": binaries(offsets_of(lengths), ids.astype("<i4"))}
 
-    words = docs.select(F.explode(split_words(F.col("text"))).alias("word")).groupBy("word").count()
-    ids = text_function(encode_each, "ids binary")("word")["ids"]
-    return stored(words.withColumn("ids", ids), "words")
+    return stored(
+        docs.select("text")
+        .mapInArrow(split, "word binary, count long")
+        .groupBy("word")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("ids", text_function(encode_each, "ids binary")("word")["ids"]),
+        "words",
+    )
 
 
 def encode(docs: DataFrame, tokenizer_path: str, broadcast_words: int = 250_000) -> DataFrame:
@@ -61,32 +74,86 @@ def encode(docs: DataFrame, tokenizer_path: str, broadcast_words: int = 250_000)
     no ids. Every row gets one result, also a repeated one or one without id, and other columns are
     ignored.
     """
-    table = word_table(docs, tokenizer_path)
-    is_short = F.octet_length("word") <= _LONGEST_FREQUENT
-    in_broadcast = is_short & is_frequent(table.where(is_short), "count", broadcast_words)
-    frequent = table.where(in_broadcast).select("word", "ids")
-
     # Every rare word carries this key, and ids compress far better than hashes do.
     id_key = "coalesce(try_cast(doc_id AS bigint), xxhash64(doc_id, text)) AS id_key"
     keyed = docs.selectExpr("doc_id", "text", id_key, "hash(text) AS text_key")
-    words = split_words(F.col("text"))
-    rare = stored(
-        keyed.select(*_KEY, F.posexplode(words).alias("position", "word"))
-        .join(F.broadcast(frequent), "word", "left_anti")
-        .join(table.where(~in_broadcast), "word")
-        .groupBy(_KEY)
-        .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare")),
-        "rare-words",
-    )
 
-    patched = (
+    with scratch() as kept:
+        table = word_table(docs, tokenizer_path)
+        is_short = F.length("word") <= _LONGEST_FREQUENT
+        in_broadcast = is_short & is_frequent(table.where(is_short), "count", broadcast_words)
+        words, ids = table.where(in_broadcast).select("word", "ids").toArrow()
+        frequent = PerWorker(docs.sparkSession, lambda: _FrequentWords(words, ids))
+        rare = stored(
+            keyed.select(*_KEY, "text")
+            .mapInArrow(
+                lambda batches: frequent.get().missing_from(batches),
+                "id_key long, text_key int, position int, word binary",
+            )
+            .join(table.where(~in_broadcast), "word")
+            .repartition(*_KEY)
+            .groupBy(_KEY)
+            .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare")),
+            "rare-words",
+        )
+        kept.append(rare)
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
+            found = frequent.get().join(_decompress(Texts.of(chunk["text"])), chunk["rare"])
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": found})
+
+    return (
         keyed.withColumn("text", text_function(_compress, "text binary")("text")["text"])
         .join(rare, _KEY, "left")
-        .withColumn("text", text_function(_decompress, "text string")("text")["text"])
-        .select(F.struct("doc_id", "rare").alias("row"), words.alias("keys"))
+        .select("doc_id", "text", "rare")
+        .mapInArrow(assemble, f"doc_id {dict(docs.dtypes)['doc_id']}, ids array<int>")
     )
-    parts = _join_by_position(patched, frequent, _RARE_ID.to_bytes(4, "little", signed=True))
-    return parts.mapInArrow(_gather_ids, f"doc_id {dict(docs.dtypes)['doc_id']}, ids array<int>")
+
+
+class _FrequentWords:
+    """The broadcast part of the word table."""
+
+    def __init__(self, words: pa.ChunkedArray, ids: pa.ChunkedArray) -> None:
+        keys = Texts.of(words).whole().fingerprints()
+        self._rows = FingerprintTable(keys, np.arange(len(keys), dtype=np.int32), -1)
+        self._ids = Texts.of(ids)
+
+    def missing_from(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The other words with their text's key and position, once for a batch's repeated rows."""
+        for batch in batches:
+            keys = (batch[name].cast(pa.string()) for name in _KEY)
+            is_new = first_occurrences(pc.binary_join_element_wise(*keys, " "))
+            for rows in chunks(batch["text"]):
+                words = pre_tokens(Texts.of(batch["text"][rows]))
+                is_rare = self._rows.get(words.fingerprints()) < 0
+                rare = np.flatnonzero(is_rare & is_new[rows][words.owners])
+                owners = words.owners[rare]
+                placed = batch[rows].select(_KEY).take(owners)
+                positions = pa.array(rare - words.offsets[owners], pa.int32())
+                placed = placed.append_column("position", positions)
+                yield placed.append_column("word", words[rare].to_arrow())
+
+    def join(self, texts: Texts, rare_ids: pa.ListArray) -> pa.ListArray:
+        """The ids of each text, given those of its rare words in order of position."""
+        words = pre_tokens(texts)
+        rows = self._rows.get(words.fingerprints())
+        rare = Texts.of(rare_ids.flatten())
+        rows[rows < 0] = len(self._ids) + np.arange(len(rare))
+        known = self._ids + rare
+        starts, lengths = known.offsets[rows] // 4, np.diff(known.offsets)[rows] // 4
+        ids = known.bytes.view("<i4")[ranges(starts, lengths)]
+        return lists(offsets_of(lengths)[words.offsets], ids)
+
+
+def _compress(texts: Texts) -> dict:
+    codec, places = zstandard.ZstdCompressor(1), pairwise(texts.offsets.tolist())
+    return {"text": [codec.compress(texts.raw[start:end]) for start, end in places]}
+
+
+def _decompress(frames: Texts) -> Texts:
+    codec, places = zstandard.ZstdDecompressor(), pairwise(frames.offsets.tolist())
+    return Texts.of([codec.decompress(frames.raw[start:end]) for start, end in places])
 
 
 def piece_table(spark: SparkSession, tokenizer_path: str) -> DataFrame:
@@ -117,45 +184,30 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     nothing is shuffled.
     """
     rows = encoded.drop("text")
-    pieces = piece_table(encoded.sparkSession, tokenizer_path)
-    parts = _join_by_position(rows.selectExpr("struct(*) AS row", "ids AS keys"), pieces, b"")
+    parts = _join_pieces(rows, piece_table(encoded.sparkSession, tokenizer_path))
     schema = StructType([*rows.schema, StructField("text", StringType())]).toNullable()
     return parts.mapInArrow(_gather_text, schema)
 
 
-def _join_by_position(rows: DataFrame, table: DataFrame, unmatched: bytes) -> DataFrame:
-    """Join the ``keys`` of each ``row`` with a bounded table of keys and binary values.
-
-    Returns consecutive parts of the concatenated values with their ``position``, and the row itself
-    at position 0.
-    """
-    run = f"struct(if(n = 0, row, NULL), n, slice(keys, n * {_LANES} + 1, {_LANES}))"
-    positions = f"sequence(0, int(greatest(size(keys) - 1, 0) / {_LANES}))"
-    runs = rows.selectExpr(f"inline(transform({positions}, n -> {run})) AS (row, position, keys)")
-    values = []
+def _join_pieces(rows: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Consecutive parts of each row's bytes with their ``position``, and at position 0 the row."""
+    run = f"struct(if(n = 0, row, NULL), n, slice(ids, n * {_LANES} + 1, {_LANES}))"
+    positions = f"sequence(0, int(greatest(size(ids) - 1, 0) / {_LANES}))"
+    runs = rows.selectExpr("struct(*) AS row", "ids").selectExpr(
+        f"inline(transform({positions}, n -> {run})) AS (row, position, ids)"
+    )
     for lane in range(_LANES):
-        lookup = F.broadcast(table.toDF(f"key{lane}", f"value{lane}"))
-        runs = runs.join(lookup, F.get("keys", lane) == F.col(f"key{lane}"), "left")
-        absent = F.when(F.size("keys") > lane, F.lit(unmatched)).otherwise(F.lit(b""))
-        values.append(F.coalesce(f"value{lane}", absent))
-    return runs.select("row", "position", F.concat(*values).alias("part"))
-
-
-def _compress(texts: Texts) -> dict:
-    codec, places = zstandard.ZstdCompressor(1), pairwise(texts.offsets.tolist())
-    return {"text": [codec.compress(texts.raw[start:end]) for start, end in places]}
-
-
-def _decompress(frames: Texts) -> dict:
-    codec, places = zstandard.ZstdDecompressor(), pairwise(frames.offsets.tolist())
-    texts = [codec.decompress(frames.raw[start:end]) for start, end in places]
-    return {"text": pa.array(texts, pa.binary()).view(pa.string())}
+        # A vocabulary is bounded by its file.
+        lookup = F.broadcast(pieces.toDF(f"id{lane}", f"piece{lane}"))
+        runs = runs.join(lookup, F.get("ids", lane) == F.col(f"id{lane}"), "left")
+    part = F.concat(*(F.coalesce(f"piece{lane}", F.lit(b"")) for lane in range(_LANES)))
+    return runs.select("row", "position", part.alias("part"))
 
 
 def _whole_rows(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[tuple[pa.StructArray, np.ndarray, pa.Array]]:
-    """Regroup ``_join_by_position``: some rows, the offsets of each one's parts, and the parts.
+    """Regroup ``_join_pieces``: some rows, the offsets of each one's parts, and the parts.
 
     Joins by broadcast leave the parts of a row together and in order, so no sort is needed.
     """
@@ -179,18 +231,6 @@ def _whole_rows(
         yield assembled(pa.concat_batches(pending))
 
 
-def _gather_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, offsets, parts in _whole_rows(batches):
-        joined, rare = Texts.of(parts), Texts.of(rows.field("rare").flatten())
-        ids = joined.bytes.view("<i4")
-        widths = np.ones(len(ids), np.int64)
-        widths[ids == _RARE_ID] = np.diff(rare.offsets) // 4
-        ids = np.repeat(ids, widths)
-        ids[ids == _RARE_ID] = rare.bytes.view("<i4")
-        per_row = lists(offsets_of(widths)[joined.offsets[offsets] // 4], ids)
-        yield pa.record_batch([rows.field("doc_id"), per_row], ["doc_id", "ids"])
-
-
 def _gather_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, offsets, parts in _whole_rows(batches):
         pieces = Texts.of(parts)

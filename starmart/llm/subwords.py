@@ -10,14 +10,17 @@ from itertools import chain
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from starmart.llm.texts import WHITE_SPACE, Spans, Texts, offsets_of, ranges
+from starmart.llm.texts import WHITE_SPACE, Spans, Texts, binaries, chunks, offsets_of, ranges
 
 # The characters beyond ASCII that have Unicode's White_Space property.
 _WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 _WIDE_SPACE_ENDINGS = [int.from_bytes(chr(space).encode()[-2:]) for space in _WIDE_SPACES]
 
+WORD_COUNTS = pa.schema({"word": pa.binary(), "count": pa.int64()})
+
 # No word holds this string, since it has a cut in the middle.
 _SEPARATOR = "\0 "
 
@@ -49,6 +52,23 @@ def pre_tokens(texts: Texts) -> Spans:
     return Spans(texts, cuts[:-1], cuts[1:])
 
 
+def count_pre_tokens(column: pa.Array) -> pa.Table:
+    """Each distinct ``word`` that ``pre_tokens`` finds in a batch of texts, with its ``count``."""
+
+    def tally(texts: Texts) -> pa.Table:
+        words = binaries(np.append(pre_tokens(texts).starts, len(texts.raw)), texts.bytes)
+        return pa.table(words.value_counts().flatten(), schema=WORD_COUNTS)
+
+    return add_counts(*(tally(Texts.of(column[rows])) for rows in chunks(column)))
+
+
+def add_counts(*tables: pa.Table) -> pa.Table:
+    words, counts = (column.combine_chunks() for column in pa.concat_tables(tables))
+    words = words.dictionary_encode()
+    totals = np.bincount(words.indices, counts).astype(np.int64)
+    return pa.table([words.dictionary, totals], schema=WORD_COUNTS)
+
+
 def load_tokenizer(path: str) -> Tokenizer:
     """Read a ``tokenizers`` file, without truncation or padding.
 

@@ -198,7 +198,7 @@ def per_text_keys(fingerprints: np.ndarray, owners: np.ndarray) -> np.ndarray:
     return fingerprints + owners.view(np.uint64) * _GOLDEN
 
 
-def first_occurrences(keys: np.ndarray) -> np.ndarray:
+def first_occurrences(keys: np.ndarray | pa.Array) -> np.ndarray:
     """For each key, whether no equal one comes before it."""
     numbers = pc.dictionary_encode(pa.array(keys)).indices.to_numpy()
     return np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0

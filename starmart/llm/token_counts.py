@@ -17,13 +17,20 @@ from tokenizers import Tokenizer
 
 from starmart.llm.cluster import PerWorker
 from starmart.llm.lookup import FingerprintTable
-from starmart.llm.subwords import WordCache, encode_words, load_tokenizer, pre_tokens
-from starmart.llm.texts import Texts, binaries, chunks, run_sums, text_function
+from starmart.llm.subwords import (
+    WORD_COUNTS,
+    WordCache,
+    add_counts,
+    count_pre_tokens,
+    encode_words,
+    load_tokenizer,
+    pre_tokens,
+)
+from starmart.llm.texts import Texts, run_sums, text_function
 
 # Longer pre-tokens stay out of the table, which bounds its bytes as well as its entries.
 _LONGEST_FREQUENT = 32
 _SUMMARIES_PER_MERGE = 8
-_SUMMARY = pa.schema({"word": pa.binary(), "count": pa.int64()})
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, table_size: int = 250_000) -> DataFrame:
@@ -57,33 +64,23 @@ def frequent_lengths(docs: DataFrame, tokenizer: Tokenizer, size: int) -> Finger
     Every task reads all of its texts into one summary of at most ``size`` entries, and the
     summaries are merged in a tree.
     """
+    is_short = pc.binary_length(pc.field("word")) <= _LONGEST_FREQUENT
 
     def merge(*summaries: pa.Table) -> pa.Table:
-        words, counts = (column.combine_chunks() for column in pa.concat_tables(summaries))
-        words = words.dictionary_encode()
-        totals = np.bincount(words.indices, counts).astype(np.int64)
-        top = np.argsort(-totals, kind="stable")[:size]
-        return pa.table([words.dictionary.take(top), totals[top]], schema=_SUMMARY)
+        merged = add_counts(*summaries)
+        return merged.take(pc.array_sort_indices(merged["count"], "descending")[:size])
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary = _SUMMARY.empty_table()
+        summary = WORD_COUNTS.empty_table()
         for batch in batches:
-            text = batch["text"]
-            summary = merge(summary, *(_tally(Texts.of(text[rows])) for rows in chunks(text)))
+            summary = merge(summary, count_pre_tokens(batch["text"]).filter(is_short))
         yield pa.record_batch({"summary": [pickle.dumps(summary.filter(pc.field("count") > 1))]})
 
     summaries = docs.select("text").mapInArrow(summarise, "summary binary").rdd
     depth = math.ceil(math.log(summaries.getNumPartitions() + 2, _SUMMARIES_PER_MERGE))
     tables = summaries.map(lambda row: pickle.loads(row.summary))
-    top = tables.treeAggregate(_SUMMARY.empty_table(), merge, merge, depth)
+    top = tables.treeAggregate(WORD_COUNTS.empty_table(), merge, merge, depth)
 
     words = Texts.of(top["word"]).whole()
     _, lengths = encode_words(tokenizer, words.to_strings())
     return FingerprintTable(words.fingerprints(), lengths.astype(np.int16), -1)
-
-
-def _tally(texts: Texts) -> pa.Table:
-    words = pre_tokens(texts)
-    counts = pc.value_counts(binaries(np.append(words.starts, len(texts.raw)), texts.bytes))
-    tally = pa.table(counts.flatten(), schema=_SUMMARY)
-    return tally.filter(pc.less_equal(pc.binary_length(tally["word"]), _LONGEST_FREQUENT))

@@ -65,7 +65,7 @@ def test_encoding_does_not_depend_on_what_is_broadcast(spread_out, library, path
 
 def test_word_table_has_each_word_once(spark, path):
     table = bpe.word_table(documents(spark, [(1, "a b, a b"), (2, "a b")]), path)
-    expected = [("a", 2), (" b", 3), (",", 1), (" a", 1), ("", 2)]
+    expected = [(b"a", 2), (b" b", 3), (b",", 1), (b" a", 1)]
     assert_same_rows(table.select("word", "count"), expected)
 
 
