@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer, decoders
 
+from starmart.functions.names import quoted
 from starmart.llm.cluster import PerWorker, is_frequent, scratch, stored
 from starmart.llm.lookup import FingerprintTable
 from starmart.llm.subwords import count_pre_tokens, encode_words, load_tokenizer, pre_tokens
@@ -36,7 +37,7 @@ from starmart.llm.texts import (
 _LONGEST_FREQUENT = 24
 # A row costs far more than a lookup does, so each row of the join with the pieces has many ids.
 _LANES = 16
-_PARTS_AT_ONCE = 10_000
+_PARTS_AT_ONCE = 200_000
 _KEY = ["id_key", "text_key"]
 
 
@@ -177,15 +178,16 @@ def piece_table(spark: SparkSession, tokenizer_path: str) -> DataFrame:
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Add the ``text`` that each row's ``ids`` stand for, replacing any column of that name.
+    """Replace each row's ``ids``, and any column ``text``, with the ``text`` that they stand for.
 
     Special tokens are spelt out, null and unknown ids are skipped, and bytes that are not UTF-8
     become U+FFFD. Null or no ids give an empty text. All rows and other columns are kept, and
     nothing is shuffled.
     """
-    rows = encoded.drop("text")
+    others = encoded.drop("ids", "text").schema
+    rows = encoded.select(F.struct(*map(quoted, others.names)).alias("row"), "ids")
     parts = _join_pieces(rows, piece_table(encoded.sparkSession, tokenizer_path))
-    schema = StructType([*rows.schema, StructField("text", StringType())]).toNullable()
+    schema = StructType([*others, StructField("text", StringType())]).toNullable()
     return parts.mapInArrow(_gather_text, schema)
 
 
@@ -193,9 +195,7 @@ def _join_pieces(rows: DataFrame, pieces: DataFrame) -> DataFrame:
     """Consecutive parts of each row's bytes with their ``position``, and at position 0 the row."""
     run = f"struct(if(n = 0, row, NULL), n, slice(ids, n * {_LANES} + 1, {_LANES}))"
     positions = f"sequence(0, int(greatest(size(ids) - 1, 0) / {_LANES}))"
-    runs = rows.selectExpr("struct(*) AS row", "ids").selectExpr(
-        f"inline(transform({positions}, n -> {run})) AS (row, position, ids)"
-    )
+    runs = rows.selectExpr(f"inline(transform({positions}, n -> {run})) AS (row, position, ids)")
     for lane in range(_LANES):
         # A vocabulary is bounded by its file.
         lookup = F.broadcast(pieces.toDF(f"id{lane}", f"piece{lane}"))
@@ -235,4 +235,4 @@ def _gather_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, offsets, parts in _whole_rows(batches):
         pieces = Texts.of(parts)
         texts = Texts(pieces.raw, pieces.offsets[offsets]).whole().to_strings()
-        yield pa.RecordBatch.from_struct_array(rows).append_column("text", pa.array(texts))
+        yield pa.record_batch([*rows.flatten(), pa.array(texts)], [*rows.type.names, "text"])

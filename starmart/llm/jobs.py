@@ -152,13 +152,15 @@ FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n_shingles
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests by which both steps can be audited."""
     docs, tokenizer = read_table(spark, data_dir, "documents"), tokenizer_file(BYTE_TOKENIZER)
-    decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
-    return decoded.withColumn("json", F.to_json("ids").cast("binary")).selectExpr(
+    encoded = bpe.encode(docs, tokenizer).withColumn("json", F.to_json("ids").cast("binary"))
+    digested = encoded.selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(substring(json, 2, length(json) - 2), 256) AS ids_sha256",
-        "sha2(text, 256) AS decoded_sha256",
+        "ids",
     )
+    decoded = bpe.decode(digested, tokenizer)
+    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
