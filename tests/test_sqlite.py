@@ -4,6 +4,7 @@ import json
 import re
 import sqlite3
 from contextlib import closing
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from starmart.cli import main
 from starmart.jobs.specs import spec_sql
 from starmart.jobs.staging import extract_sqlite_table, snapshot_sqlite_table
+from starmart.plans.erasure import erase_customers
+from starmart.plans.warehouse import load_warehouse
 from starmart.sources import sqlite
 from starmart.sources.catalog import SOURCE_TABLES
 from starmart.sources.sqlite import SqliteSource
@@ -142,6 +145,18 @@ def test_command_line_takes_a_richer_sqlite_source_to_the_dashboard(spark, shop_
     assert_same_rows(panels.read("sales_by_country"), query(shop_dir, spec_sql("sales_by_country")))
 
 
+def test_erasure_reaches_the_raw_text_of_unfit_cells(spark, store, tmp_path):
+    # A made-up customer whose phone number was stored as a blob.
+    path, columns = tmp_path / "shop.db", "Id INTEGER, CompanyName TEXT, Address TEXT, Phone TEXT"
+    add_table(path, "Customer", columns, [(1, "Alpha", "1 Quay", b"555")])
+    add_table(path, "Order", "Id INTEGER, CustomerId INTEGER, OrderDate TEXT", [])
+    places = store.root, str(tmp_path / "warehouse")
+    load_warehouse(spark, SqliteSource(spark, str(path), loose=True).tables(), *places, facts=())
+    erase_customers(spark, *places, since=date(2023, 1, 1))
+    assert_same_rows(store.read("U_Customer"), [(1, "Phone", "Erased Value")])
+    assert store.read("C_Customer").first().UnfitCells == [("Phone", "Erased Value")]
+
+
 def test_command_line_prints_the_schema(spark, tmp_path, capsys):
     add_table(tmp_path / "one.db", "Order", "Id INTEGER PRIMARY KEY, Freight NUMERIC(12, 2)", [])
     main(["schema", f"--sqlite={tmp_path}/one.db"])
