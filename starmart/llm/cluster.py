@@ -16,13 +16,17 @@ from starmart.runtime.workspace import discard, materialize
 # A table of a few numbers per row is broadcast up to this many rows.
 BROADCAST_ROWS = 1_000_000
 
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch and its result are each held several times over, in the JVM and in the worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 _steps: ContextVar[list[DataFrame]] = ContextVar("steps")
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write a step to the shared folder, and free the shuffle files that it took to compute."""
-    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with preferring(rows.sparkSession, cleanup):
+    with preferring(rows.sparkSession, _STEP_SETTINGS):
         step = materialize(rows, label)
     _steps.get([]).append(step)
     return step

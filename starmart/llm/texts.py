@@ -223,6 +223,7 @@ def text_function(
     arrow_fields = list(to_arrow_schema(schema))
 
     def apply(*columns: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()
         results = []
         for rows in chunks(*columns):
             found = compute(*(Texts.of(column[rows]) for column in columns))
