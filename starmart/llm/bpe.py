@@ -80,29 +80,15 @@ def encode(docs: DataFrame, tokenizer_path: str, broadcast_words: int = 250_000)
     keyed = docs.selectExpr("doc_id", "text", id_key, "hash(text) AS text_key")
 
     with scratch() as kept:
-        table = word_table(docs, tokenizer_path)
-        is_short = F.length("word") <= _LONGEST_FREQUENT
-        in_broadcast = is_short & is_frequent(table.where(is_short), "count", broadcast_words)
-        words, ids = table.where(in_broadcast).select("word", "ids").toArrow()
-        frequent = PerWorker(docs.sparkSession, lambda: _FrequentWords(words, ids))
-        rare = stored(
-            keyed.select(*_KEY, "text")
-            .mapInArrow(
-                lambda batches: frequent.get().missing_from(batches),
-                "id_key long, text_key int, position int, word binary",
-            )
-            .join(table.where(~in_broadcast), "word")
-            .repartition(*_KEY)
-            .groupBy(_KEY)
-            .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare")),
-            "rare-words",
-        )
+        frequent, placed = _look_up_words(keyed, tokenizer_path, broadcast_words)
+        in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare")
+        rare = stored(placed.repartition(*_KEY).groupBy(_KEY).agg(in_order), "rare-ids")
         kept.append(rare)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
-            found = frequent.get().join(_decompress(Texts.of(chunk["text"])), chunk["rare"])
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": found})
+            joined = frequent.get().join(_decompress(Texts.of(chunk["text"])), chunk["rare"])
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": joined})
 
     return (
         keyed.withColumn("text", text_function(_compress, "text binary")("text")["text"])
@@ -147,6 +133,29 @@ class _FrequentWords:
         return lists(offsets_of(lengths)[words.offsets], ids)
 
 
+def _look_up_words(
+    keyed: DataFrame, tokenizer_path: str, broadcast_words: int
+) -> tuple[PerWorker[_FrequentWords], DataFrame]:
+    """The frequent words, and the ``ids`` of every other word by its text's key and ``position``.
+
+    Those are stored, so that the shuffle by word is gone before the shuffle by text begins.
+    """
+    with scratch() as kept:
+        table = word_table(keyed, tokenizer_path)
+        is_short = F.length("word") <= _LONGEST_FREQUENT
+        in_broadcast = is_short & is_frequent(table.where(is_short), "count", broadcast_words)
+        words, ids = table.where(in_broadcast).select("word", "ids").toArrow()
+        frequent = PerWorker(keyed.sparkSession, lambda: _FrequentWords(words, ids))
+        missing = keyed.select(*_KEY, "text").mapInArrow(
+            lambda batches: frequent.get().missing_from(batches),
+            "id_key long, text_key int, position int, word binary",
+        )
+        found = missing.join(table.where(~in_broadcast), "word").select(*_KEY, "position", "ids")
+        placed = stored(found, "rare-words")
+        kept.append(placed)
+    return frequent, placed
+
+
 def _compress(texts: Texts) -> dict:
     codec, places = zstandard.ZstdCompressor(1), pairwise(texts.offsets.tolist())
     return {"text": [codec.compress(texts.raw[start:end]) for start, end in places]}
