@@ -41,7 +41,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def held_out(one_in: int) -> Column:
-    """A split by ``doc_id`` that any other tool can reproduce."""
+    """A split by ``doc_id`` that any other tool can reproduce; null for a row without id."""
     return F.crc32(F.col("doc_id").cast("string")) % one_in == 0
 
 

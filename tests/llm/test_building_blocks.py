@@ -1,5 +1,7 @@
 """Batch text handling, the hash table and the bounded broadcasts."""
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given
@@ -56,6 +58,18 @@ def test_large_tables_are_not_broadcast(spread_out, monkeypatch):
         assert ("BroadcastHashJoin" in plan_of(joined)) == expected
 
 
+def test_a_scratch_block_frees_all_steps_but_those_that_it_keeps(spark):
+    def is_stored(step):
+        return all(Path(file.removeprefix("file://")).exists() for file in step.inputFiles())
+
+    with cluster.scratch():
+        with cluster.scratch() as kept:
+            spent, result = (cluster.stored(spark.range(3), "numbers") for _ in range(2))
+            kept.append(result)
+        assert is_stored(result) and not is_stored(spent)
+    assert not is_stored(result)
+
+
 def test_labelled_sample_is_bounded_and_settles_odd_labels(spark):
     docs = documents(spark, [(number, "text") for number in range(500)] + [(None, "text")])
     many = frame(spark, LABELS, [(number, 1, 0) for number in range(500)])

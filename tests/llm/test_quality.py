@@ -7,14 +7,7 @@ import numpy as np
 from starmart.llm import jobs
 from starmart.llm.quality import assess_quality, fit_quality
 from starmart.llm.trees import fit_forest
-from tests.llm.corpus import (
-    LABELS,
-    ODD_DOCUMENTS,
-    VOCABULARY,
-    documents,
-    read_rows,
-    words_of,
-)
+from tests.llm.corpus import LABELS, VOCABULARY, documents, read_rows, words_of
 from tests.support import assert_same_rows, frame
 
 
