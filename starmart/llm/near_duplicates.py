@@ -13,6 +13,8 @@ A bucket may hold a third of the corpus, so its pairs are never listed. Instead:
 Steps 2 to 4 lose no link between documents that share a bucket.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
@@ -24,10 +26,13 @@ from starmart.llm.components import local_components, smallest_reachable
 from starmart.llm.minhash import CirculantMinHash
 from starmart.llm.shingles import Similarity
 from starmart.llm.texts import Texts, lists, mix, run_sums, text_function
+from starmart.runtime.session import shuffle_partitions
 
 BLOCK_BYTES = 1 << 21
 # Counts towards a block for each document, so that a block of short texts is bounded too.
 _ROW_BYTES = 256
+# Pairs of blocks are dealt out by hash, which comes out even only if each task gets several.
+_TILES_PER_TASK = 4
 
 
 def find_near_duplicates(
@@ -189,19 +194,27 @@ def _hopeful(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _compare_in_blocks(texts: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
-    """Within each ``area``, link the documents outside its largest component with all others."""
-    weight = F.sum(F.octet_length("text") + _ROW_BYTES) / block_bytes
-    layout = (
+    """Within each ``area``, link the documents outside its largest component with all others.
+
+    Blocks are made smaller than ``block_bytes`` if there would otherwise be tasks without work.
+    """
+    areas = stored(
         texts.groupBy("area", "component_id")
-        .agg(weight.alias("blocks"))
+        .agg(F.sum(F.octet_length("text") + _ROW_BYTES).alias("bytes"))
         .groupBy("area")
         .agg(
-            F.expr("max_by(component_id, struct(blocks, component_id)) AS largest"),
-            F.expr("ceil(sum(blocks) - max(blocks)) AS rows"),
-            F.expr("ceil(sum(blocks)) AS columns"),
-        )
+            F.expr("max_by(component_id, struct(bytes, component_id)) AS largest"),
+            F.expr("double(sum(bytes) - max(bytes)) AS outside"),
+            F.sum("bytes").alias("bytes"),
+        ),
+        "area-sizes",
+    )
+    (work,) = areas.selectExpr("coalesce(sum(outside * bytes), 0)").first()
+    tiles = _TILES_PER_TASK * shuffle_partitions(texts.sparkSession)
+    block = min(block_bytes, math.sqrt(work / tiles) + _ROW_BYTES)
+    texts = texts.join(broadcast_if_small(areas), "area").withColumns(
+        {"rows": F.ceil(F.col("outside") / block), "columns": F.ceil(F.col("bytes") / block)}
     )
-    texts = texts.join(broadcast_if_small(stored(layout, "layout")), "area")
 
     def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
         """Both sides come from one table; aliases let Spark tell their columns apart."""
