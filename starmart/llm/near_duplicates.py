@@ -180,8 +180,9 @@ def _hopeful(texts: DataFrame, similarity: Similarity) -> DataFrame:
         shingles, offsets = similarity.fingerprinted_sets(chunk)
         return {"size": np.diff(offsets), "shingles": lists(offsets, shingles.view(np.int64))}
 
-    sets = text_function(shingles_of, "size long, shingles array<long>")("text").alias("set")
-    shingles = texts.select("doc_id", "component_id", sets).selectExpr(
+    # Unless told not to, Spark would compute the sets again for each null check that it infers.
+    sets = text_function(shingles_of, "size long, shingles array<long>").asNondeterministic()
+    shingles = texts.select("doc_id", "component_id", sets("text").alias("set")).selectExpr(
         "doc_id", "component_id", "set.size", "explode(set.shingles) AS shingle"
     )
     hopeful = (
