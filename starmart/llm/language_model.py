@@ -22,6 +22,7 @@ from starmart.llm.cluster import PerWorker, stored
 from starmart.llm.subwords import WordCache, load_tokenizer
 from starmart.llm.texts import Texts, binaries, chunks, run_sums, text_function
 from starmart.llm.unigrams import UnigramModel
+from starmart.runtime.session import shuffle_partitions
 
 # The shares of the documents after which the shards are averaged. The first averages come early,
 # while shards that drift apart would still cancel each other out.
@@ -197,7 +198,7 @@ def _train_and_average(
     columns = [f"weight_{number}" for number in range(model.shape.width)]
     averaged = (
         corpus.select(F.pmod("lot", shards).cast("int").alias("shard"), "lot", "ids", "n_subwords")
-        .repartitionById(shards, "shard")
+        .repartitionById(min(shards, shuffle_partitions(corpus.sparkSession)), "shard")
         .groupBy("shard")
         .applyInArrow(learn, "row long, tokens long, " + ", ".join(f"{c} float" for c in columns))
         .groupBy("row")
