@@ -15,13 +15,15 @@ from starmart.llm.texts import offsets_of, ranges
 # Windows per matrix product: enough to hide the cost of a call, few enough to stay in the cache.
 BATCH_WINDOWS = 128
 
-# Attention scores are cut off here, so that their exponentials fit single precision.
-_HIGHEST_SCORE = 50
+# Exponentials are taken to base 2, which is faster. Attention scores stay within so many bits of 0,
+# clear of overflow and of subnormal numbers, on which processors are very slow.
+_BITS_PER_NAT = math.log2(math.e)
+_SCORE_BITS = 30
 
 
 @dataclass(frozen=True)
 class Shape:
-    """The sizes of the network. The defaults let one core train on two million tokens a second."""
+    """The network's sizes; ``width`` is even. By default a core trains on 2M tokens a second."""
 
     embeddings: int = 4096
     width: int = 16
@@ -72,6 +74,24 @@ class Windows:
         return cls(spans[:, :-1], spans[:, lead:], is_token, offsets_of(counts))
 
 
+def _slabs(rows: np.ndarray) -> np.ndarray:
+    """BLAS multiplies small matrices in place, but first copies large ones."""
+    return rows.reshape(math.gcd(len(rows), 8), -1, rows.shape[1])
+
+
+def _project(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    return (_slabs(rows) @ np.ascontiguousarray(matrix)).reshape(len(rows), -1)
+
+
+def _correlate(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (_slabs(left).mT @ _slabs(right)).sum(axis=0)
+
+
+def _cells(matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The flat index of one column in each row."""
+    return np.arange(0, matrix.size, matrix.shape[1]) + columns
+
+
 class Network:
     """Single-head attention with a residual connection, a tanh and a softmax over classes.
 
@@ -85,8 +105,8 @@ class Network:
         self._prior = prior.astype(weights.dtype)
         layers = np.split(self.weights, np.cumsum(shape.layer_rows)[:-1])
         self._embedding, self._position, self._query, self._value, self._output = layers
-        visible = np.tri(shape.stride, shape.window, shape.overlap, dtype=bool)
-        self._ceiling = np.where(visible, _HIGHEST_SCORE, -np.inf).astype(weights.dtype)
+        self._visible = np.tri(shape.stride, shape.window, shape.overlap, weights.dtype)
+        self._embedding_pairs = np.arange(self._embedding.size // 2).reshape(shape.embeddings, -1)
         self._ones = np.ones(shape.window, weights.dtype)
 
     def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -94,71 +114,79 @@ class Network:
         states = self._embedding.take(inputs, axis=0)
         states += self._position
         own = states[:, self.shape.overlap :].reshape(-1, width)
-        queries = (own @ self._query).reshape(by_window)
+        queries = _project(own, self._query).reshape(by_window)
 
-        attention = queries @ states.mT
-        np.exp(np.minimum(attention, self._ceiling, out=attention), out=attention)
-        scale = 1 / (attention.reshape(len(own), -1) @ self._ones + 1e-20)[:, None]
+        keys = np.ascontiguousarray(states.mT)
+        attention = (queries * _BITS_PER_NAT) @ keys
+        np.exp2(attention.clip(-_SCORE_BITS, _SCORE_BITS, out=attention), out=attention)
+        attention *= self._visible
+        scale = 1 / (attention.reshape(len(own), -1) @ self._ones)[:, None]
         mixed = (attention @ states).reshape(-1, width)
         mixed *= scale
 
-        hidden = np.tanh(mixed @ self._value + own)
-        odds = hidden @ np.ascontiguousarray(self._output.T)
-        return states, own, queries, attention, scale, mixed, hidden, np.exp(odds, out=odds)
+        hidden = _project(mixed, self._value)
+        np.tanh(np.add(hidden, own, out=hidden), out=hidden)
+        odds = _project(hidden, self._output.T * _BITS_PER_NAT)
+        np.exp2(odds, out=odds)
+        return states, keys, own, queries, attention, scale, mixed, hidden, odds
 
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural logarithm of the probability of each target class."""
         odds, classes = self._forward(inputs)[-1], targets.ravel()
-        chosen = odds[np.arange(len(odds)), classes] * self._prior[classes]
+        chosen = odds.take(_cells(odds, classes)) * self._prior[classes]
         return np.log(chosen / (odds @ self._prior)).reshape(targets.shape)
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The gradient of the ``counted`` targets' summed negative log probability."""
-        states, own, queries, attention, scale, mixed, hidden, odds = self._forward(inputs)
+        states, keys, own, queries, attention, scale, mixed, hidden, odds = self._forward(inputs)
         classes, prior = targets.ravel(), self._prior[:, None]
 
         # The error of the logits is share * odds * prior; its factors go to the narrow matrices.
         totals = odds @ self._prior
-        odds[np.arange(len(odds)), classes] -= totals / self._prior[classes]
+        odds.ravel()[_cells(odds, classes)] -= totals / self._prior[classes]
         share = (counted.ravel() / totals)[:, None]
         shared_hidden = hidden * share
-        d_output = prior * (odds.T @ shared_hidden)
-        d_sum = odds @ (prior * self._output)
+        d_output = prior * _correlate(shared_hidden, odds).T
+        d_sum = _project(odds, prior * self._output)
         d_sum *= share - shared_hidden * hidden
 
-        d_mixed = d_sum @ np.ascontiguousarray(self._value.T)
+        d_mixed = _project(d_sum, self._value.T)
         d_mixed *= scale
         pull = np.einsum("ij,ij->i", d_mixed, mixed).reshape(*targets.shape, 1)
         d_mixed = d_mixed.reshape(queries.shape)
-        d_scores = d_mixed @ states.mT
+        d_scores = d_mixed @ keys
         d_scores -= pull
         d_scores *= attention
 
         d_queries = (d_scores @ states).reshape(own.shape)
-        d_own = d_queries @ np.ascontiguousarray(self._query.T) + d_sum
+        d_own = _project(d_queries, self._query.T)
+        d_own += d_sum
         d_states = attention.mT @ d_mixed
         d_states += d_scores.mT @ queries
         d_states[:, self.shape.overlap :] += d_own.reshape(queries.shape)
 
-        rows, columns = inputs.ravel(), d_states.reshape(-1, self.shape.width).T
-        d_embedding = [np.bincount(rows, column, self.shape.embeddings) for column in columns]
-        layers = np.transpose(d_embedding), d_states.sum(0), own.T @ d_queries, mixed.T @ d_sum
-        return np.concatenate([*layers, d_output], dtype=self.weights.dtype)
+        d_query, d_value = _correlate(own, d_queries), _correlate(mixed, d_sum)
+        layers = [np.zeros_like(self._embedding), d_states.sum(0), d_query, d_value, d_output]
+        gradient, pair = np.concatenate(layers), np.result_type(d_states, 1j)
+        # np.add.at is fast only on flat arrays, and as complex numbers these are half as long.
+        places = self._embedding_pairs.take(inputs, axis=0).ravel()
+        np.add.at(gradient.view(pair).ravel(), places, d_states.view(pair).ravel())
+        return gradient
 
 
 class RMSProp:
-    """Steps against the gradient, each weight scaled by the recent size of its own gradient."""
+    """Steps against the gradient, each row scaled by the recent size of its own gradient."""
 
     DECAY = 0.98
 
     def __init__(self, weights: np.ndarray) -> None:
         self._weights = weights
-        self._squares = np.zeros_like(weights)
+        self._squares = np.zeros_like(weights[:, 0])
         self._steps = 0
 
     def step(self, gradient: np.ndarray, rate: float) -> None:
         self._steps += 1
         self._squares *= self.DECAY
-        self._squares += np.square(gradient) + 1e-4
+        self._squares += np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1] + 1e-4
         horizon = (1 - self.DECAY**self._steps) / (1 - self.DECAY)
-        self._weights -= rate * math.sqrt(horizon) * gradient / np.sqrt(self._squares)
+        self._weights -= gradient * (rate * np.sqrt(horizon / self._squares))[:, None]
