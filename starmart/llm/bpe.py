@@ -54,7 +54,7 @@ def word_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             yield from count_pre_tokens(batch["text"]).to_batches()
 
     def encode_each(words: Texts) -> dict:
-        ids, lengths = encode_words(shared.get(), words.whole().to_strings())
+        ids, lengths = encode_words(shared.get(), words.whole())
         return {"ids": binaries(offsets_of(lengths), ids.astype("<i4"))}
 
     return stored(

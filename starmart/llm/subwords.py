@@ -11,9 +11,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from starmart.llm.texts import WHITE_SPACE, Spans, Texts, binaries, chunks, offsets_of, ranges
+from starmart.llm.texts import (
+    WHITE_SPACE,
+    Spans,
+    Texts,
+    binaries,
+    chunks,
+    lists,
+    offsets_of,
+    ranges,
+)
 
 # The characters beyond ASCII that have Unicode's White_Space property.
 _WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
@@ -81,21 +91,20 @@ def load_tokenizer(path: str) -> Tokenizer:
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     tokenizer.add_special_tokens([_SEPARATOR])
     trial = _TRIAL_TEXT + "".join(f"a{token}b  {token} c" for token in added)
-    in_pieces, _ = encode_words(tokenizer, pre_tokens(Texts.of([trial])).to_strings())
+    in_pieces, _ = encode_words(tokenizer, pre_tokens(Texts.of([trial])))
     if in_pieces.tolist() != tokenizer.encode(trial, add_special_tokens=False).ids:
         raise ValueError(f"{path} does not encode a text word by word")
     return tokenizer
 
 
-def encode_words(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def encode_words(tokenizer: Tokenizer, words: Spans) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all words, one word after the other, and how many each word has.
 
     A call costs more than a word does, so the words are sent in long lines, with separators.
     """
-    lines = (
-        _SEPARATOR.join(words[start : start + 256]) + _SEPARATOR
-        for start in range(0, len(words), 256)
-    )
+    groups = lists(np.append(np.arange(0, len(words), 256), len(words)), words.to_arrow())
+    joined = pc.binary_join(groups, _SEPARATOR.encode()).to_pylist()
+    lines = (line.decode(errors="replace") + _SEPARATOR for line in joined)
     encoded = (tokenizer.encode_batch_fast([line], add_special_tokens=False)[0] for line in lines)
     ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encoded), np.int32)
     is_separator = ids == tokenizer.token_to_id(_SEPARATOR)
@@ -105,8 +114,8 @@ def encode_words(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np
 class WordCache:
     """The ids of the words that one worker has encoded, in about 64 MB.
 
-    Each word has one slot, which it loses to the next word that hashes there. When the pool of ids
-    is full, the cache starts afresh.
+    A new word takes its own slot if that is free, and otherwise displaces the word in the slot
+    beside it. When the pool of ids is full, the cache starts afresh.
     """
 
     def __init__(self, tokenizer: Tokenizer, slots: int = 1 << 21, pool: int = 1 << 23) -> None:
@@ -132,15 +141,17 @@ class WordCache:
         slots = (keys % len(self._entries)).view(np.int64)
         found = self._entries.take(slots)
         missed = np.flatnonzero(found["key"] != keys)
+        found[missed] = self._entries.take(slots[missed] ^ 1)
+        missed = missed[found["key"][missed] != keys[missed]]
         _, first, inverse = np.unique(keys[missed], return_index=True, return_inverse=True)
         new = missed[first]
         entries = self._add(words[new], keys[new])
-        self._entries[slots[new]] = entries
+        self._entries[slots[new] ^ (self._entries["key"][slots[new]] != 0)] = entries
         found[missed] = entries[inverse]
         return found
 
     def _add(self, words: Spans, keys: np.ndarray) -> np.ndarray:
-        ids, lengths = encode_words(self._tokenizer, words.to_strings())
+        ids, lengths = encode_words(self._tokenizer, words)
         offsets = self._used + offsets_of(lengths)
         if offsets[-1] > len(self._pool):
             self._pool = np.pad(self._pool, (0, offsets[-1] - len(self._pool)))

@@ -82,5 +82,5 @@ def frequent_lengths(docs: DataFrame, tokenizer: Tokenizer, size: int) -> Finger
     top = tables.treeAggregate(WORD_COUNTS.empty_table(), merge, merge, depth)
 
     words = Texts.of(top["word"]).whole()
-    _, lengths = encode_words(tokenizer, words.to_strings())
+    _, lengths = encode_words(tokenizer, words)
     return FingerprintTable(words.fingerprints(), lengths.astype(np.int16), -1)
