@@ -7,6 +7,7 @@ by their 64-bit fingerprints.
 
 import math
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from starmart.llm.lookup import FingerprintTable
 from starmart.llm.texts import Texts, chunks, lists, offsets_of, run_sums, text_function
 
 PSEUDO_COUNT = 0.1
+_CHUNKS_PER_TALLY = 32
 
 
 class UnigramModel:
@@ -100,15 +102,16 @@ class UnigramModel:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        text, held_out = batch["text"], batch["held_out"].to_numpy(zero_copy_only=False)
-        seen, unused = [], []
-        for rows in chunks(text):
-            words = Texts.of(text[rows]).lowered().split()
-            seen.append(words.fingerprints().view(np.int64))
-            unused.append(seen[-1][np.repeat(held_out[rows], words.counts)])
-        keys, counts = np.unique(np.concatenate(seen), return_counts=True)
-        unused_keys, unused_counts = np.unique(np.concatenate(unused), return_counts=True)
+    def split(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        words = Texts.of(batch["text"]).lowered().split()
+        keys = words.fingerprints().view(np.int64)
+        return keys, keys[np.repeat(np.asarray(batch["held_out"]), words.counts)]
+
+    found = (split(batch[rows]) for batch in batches for rows in chunks(batch["text"]))
+    for group in batched(found, _CHUNKS_PER_TALLY):
+        (keys, counts), (unused_keys, unused_counts) = (
+            np.unique(np.concatenate(side), return_counts=True) for side in zip(*group)
+        )
         trained = counts.copy()
         trained[np.searchsorted(keys, unused_keys)] -= unused_counts
         yield pa.record_batch({"word": keys, "seen": counts, "trained": trained})
