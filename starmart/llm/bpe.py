@@ -19,7 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer, decoders
 
 from starmart.functions.names import quoted
-from starmart.llm.cluster import PerWorker, is_frequent, scratch, stored
+from starmart.llm.cluster import PerWorker, is_frequent, release_memory, scratch, stored
 from starmart.llm.lookup import FingerprintTable
 from starmart.llm.subwords import count_pre_tokens, encode_words, load_tokenizer, pre_tokens
 from starmart.llm.texts import (
@@ -241,6 +241,7 @@ def _whole_rows(
 
 
 def _gather_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    release_memory()
     for rows, offsets, parts in _whole_rows(batches):
         pieces = Texts.of(parts)
         texts = Texts(pieces.raw, pieces.offsets[offsets]).whole().to_strings()

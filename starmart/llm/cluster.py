@@ -1,11 +1,13 @@
 """How the operators hand data around: stored steps, bounded broadcasts and per-worker objects."""
 
+import ctypes
 import json
 import pickle
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,6 +88,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int)
     return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
 
+def release_memory() -> None:
+    """Hand back what the allocators of a reused worker have kept from its earlier stages."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 class PerWorker[Value]:
     """An object that each Python worker builds once, and keeps for all its tasks of a stage.
 
@@ -98,5 +107,6 @@ class PerWorker[Value]:
     def get(self) -> Value:
         slot = self._slot.value
         if "value" not in slot:
+            release_memory()
             slot["value"] = pickle.loads(slot["build"])()
         return slot["value"]
