@@ -1,16 +1,22 @@
 """The disk that jobs take and the size of their tasks. All rows here are made up."""
 
+import time
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from starmart.operators.flatten import KeyBlocks, Snowflake
+from starmart.plans.erasure import erase_customers
+from starmart.plans.manifest import Manifest
 from starmart.plans.warehouse import load_warehouse
+from starmart.reports.star import SOURCE_MODEL
 from starmart.runtime import sizing
 from starmart.runtime.session import shuffle_partitions
 from starmart.runtime.workspace import new_location
-from tests.support import assert_same_rows
+from starmart.sources.store import TableStore
+from tests.support import assert_same_rows, frame
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 
@@ -59,3 +65,19 @@ def test_tasks_multiply_with_the_input_and_settings_come_back(spark, tmp_path, m
         assert session.conf.get(SPLIT_SIZE) == str(8 << 20)
     assert shuffle_partitions(session) == 8
     assert session.conf.get(SPLIT_SIZE, None) is None
+
+
+def test_erasure_rewrites_one_version_of_a_dimension_at_a_time(spark, store, tmp_path, monkeypatch):
+    store.replace("S_Order", frame(spark, "Order", []))
+    Manifest({}, SOURCE_MODEL.definition(), []).write(store)
+    events = []
+
+    def rewrite(self, name, change):
+        if name.endswith("_OrderDetail"):
+            events.append("begun")
+            time.sleep(0.2)
+            events.append("ended")
+
+    monkeypatch.setattr(TableStore, "rewrite", rewrite)
+    erase_customers(spark, store.root, f"{tmp_path}/w", date(2023, 1, 1))
+    assert events == ["begun", "ended"] * 4
