@@ -81,3 +81,22 @@ def test_erasure_rewrites_one_version_of_a_dimension_at_a_time(spark, store, tmp
     monkeypatch.setattr(TableStore, "rewrite", rewrite)
     erase_customers(spark, store.root, f"{tmp_path}/w", date(2023, 1, 1))
     assert events == ["begun", "ended"] * 4
+
+
+def test_later_load_frees_the_last_difference_before_the_new_version(spark, store, monkeypatch):
+    def load(count):
+        items = spark.range(count).selectExpr("id AS Id", "string(id) AS Name")
+        load_warehouse(spark, {"Item": items}, store.root, f"{store.root}-published", facts=())
+
+    replace, held = TableStore.replace, []
+
+    def watched(self, name, rows):
+        if name == "T_Item":
+            held.append(self.read("I_Item").count())
+        return replace(self, name, rows)
+
+    monkeypatch.setattr(TableStore, "replace", watched)
+    load(50)
+    load(51)
+    assert held == [0]
+    assert_same_rows(store.read("I_Item"), [(50, 50, "50", "added")])
