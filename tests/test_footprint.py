@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starmart.operators.flatten import KeyBlocks, Snowflake
+from starmart.plans import dimensions
 from starmart.plans.erasure import erase_customers
 from starmart.plans.manifest import Manifest
 from starmart.plans.warehouse import load_warehouse
@@ -100,3 +101,18 @@ def test_later_load_frees_the_last_difference_before_the_new_version(spark, stor
     load(51)
     assert held == [0]
     assert_same_rows(store.read("I_Item"), [(50, 50, "50", "added")])
+
+
+def test_tables_with_own_keys_load_in_blocks_and_leave_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dimensions, "BLOCK_ROWS", 4)
+    before = working_tables(spark)
+    lines = [(10 * n, "abc"[n % 3], n) for n in range(40)]
+    tables = {
+        "Line": frame(spark, "LineNo bigint, ItemId string, Quantity int", lines),
+        "Item": frame(spark, "Code string, Name string", [("b", "Tea"), ("a", "Rice")]),
+    }
+    keys, places = {"Line": "LineNo", "Item": "Code"}, (f"{tmp_path}/s", f"{tmp_path}/w")
+    published = load_warehouse(spark, tables, *places, primary_keys=keys, facts=())
+    expected = [(10 * n, n, [0, 1, None][n % 3]) for n in range(40)]
+    assert_same_rows(published.read("D_Line").select("LineNo", "LineKey", "ItemKey"), expected)
+    assert working_tables(spark) == before
