@@ -6,7 +6,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from starmart.jobs import models
+from starmart.models.anomalies import score_lines
 from starmart.operators.flatten import KeyBlocks, Snowflake
 from starmart.plans import dimensions
 from starmart.plans.erasure import erase_customers
@@ -16,6 +19,7 @@ from starmart.reports.star import SOURCE_MODEL
 from starmart.runtime import sizing
 from starmart.runtime.session import shuffle_partitions
 from starmart.runtime.workspace import new_location
+from starmart.sources.catalog import read_tables
 from starmart.sources.store import TableStore
 from tests.support import assert_same_rows, frame
 
@@ -116,3 +120,30 @@ def test_tables_with_own_keys_load_in_blocks_and_leave_nothing(spark, tmp_path,
     expected = [(10 * n, n, [0, 1, None][n % 3]) for n in range(40)]
     assert_same_rows(published.read("D_Line").select("LineNo", "LineKey", "ItemKey"), expected)
     assert working_tables(spark) == before
+
+
+@pytest.fixture
+def run_sized(spark, shop_dir, monkeypatch, capsys):
+    """Run a job on lines that call for 10 partitions, and check that all its steps get them."""
+    size = Path(shop_dir, "src_order_detail.parquet").stat().st_size
+    monkeypatch.setattr(sizing, "PARTITION_BYTES", size // 10)
+    write, partitions = DataFrameWriter.parquet, []
+
+    def watched(self, path):
+        partitions.append(shuffle_partitions(spark))
+        write(self, path)
+
+    def run(job):
+        result = job(spark, shop_dir)
+        result.explain()
+        assert "Exchange" not in capsys.readouterr().out
+        assert min(partitions) >= 10 > shuffle_partitions(spark)
+        return result
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return run
+
+
+def test_lines_are_scored_in_tasks_sized_by_the_input(spark, shop_dir, run_sized):
+    tables = read_tables(spark, shop_dir, "OrderDetail", "Order", "Product")
+    assert_same_rows(run_sized(models.order_line_anomalies), score_lines(*tables))
