@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.measures import amounts_as_doubles
 from starmart.operators.joins import layered
+from starmart.runtime.sizing import bounded_tasks
 from starmart.sources.catalog import SourceFolder
 from starmart.sources.dumps import DUMP_COLUMNS
 from starmart.sources.store import TableStore
@@ -27,8 +28,10 @@ def stream_duplicate_quarantine(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Sort arriving lines into ``clean`` and ``reject``, recalling one whose copy comes later."""
+    source = SourceFolder(spark, data_dir)
     job = DuplicateQuarantine(TableStore(spark, output), "OrderDetail")
-    job.catch_up(SourceFolder(spark, data_dir).stream("OrderDetail"))
+    with bounded_tasks(spark, source["OrderDetail"]):
+        job.catch_up(source.stream("OrderDetail"))
     return layered(clean=job.clean(), reject=job.rejects())
 
 

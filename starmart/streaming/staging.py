@@ -58,12 +58,15 @@ class DuplicateQuarantine(StreamJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         batch = self.store.replace(f"X_{self._table}", batch)
         arrived, accepted = (batch.where(f"Copies = {n}").drop("Copies") for n in (-1, 1))
+        # A content that has only one copy by now has no earlier one to recall.
         recalled = (
-            batch.groupBy(content_columns(arrived))
+            batch.where("Copies != 1")
+            .groupBy(content_columns(arrived))
             .agg(F.bit_xor(ID).alias(ID), F.sum("Copies").alias("Earlier"))
             .where("Earlier = 1")
             .select(arrived.columns)
         )
+        recalled = self.store.replace(f"X_{self._table}_recalled", recalled)
         changes = accepted.withColumn(DELETED, F.lit(False)).union(
             recalled.withColumn(DELETED, F.lit(True))
         )

@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from starmart.jobs import models
+from starmart.jobs import models, streams
+from starmart.jobs.specs import spec_sql
 from starmart.models.anomalies import score_lines
 from starmart.operators.flatten import KeyBlocks, Snowflake
 from starmart.plans import dimensions
@@ -21,7 +22,7 @@ from starmart.runtime.session import shuffle_partitions
 from starmart.runtime.workspace import new_location
 from starmart.sources.catalog import read_tables
 from starmart.sources.store import TableStore
-from tests.support import assert_same_rows, frame
+from tests.support import assert_matches_sql, assert_same_rows, frame
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 
@@ -147,3 +148,8 @@ def run_sized(spark, shop_dir, monkeypatch, capsys):
 def test_lines_are_scored_in_tasks_sized_by_the_input(spark, shop_dir, run_sized):
     tables = read_tables(spark, shop_dir, "OrderDetail", "Order", "Product")
     assert_same_rows(run_sized(models.order_line_anomalies), score_lines(*tables))
+
+
+def test_arriving_copies_are_found_in_tasks_sized_by_the_input(shop_dir, run_sized):
+    layers = run_sized(streams.stream_duplicate_quarantine)
+    assert_matches_sql(layers, shop_dir, spec_sql("stream_duplicate_quarantine"))
