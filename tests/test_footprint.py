@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 from starmart.jobs import models, streams
 from starmart.jobs.specs import spec_sql
 from starmart.models.anomalies import score_lines
+from starmart.models.recommendations import purchases_before, recommend
 from starmart.operators.flatten import KeyBlocks, Snowflake
 from starmart.plans import dimensions
 from starmart.plans.erasure import erase_customers
@@ -153,3 +154,9 @@ def test_lines_are_scored_in_tasks_sized_by_the_input(spark, shop_dir, run_sized
 def test_arriving_copies_are_found_in_tasks_sized_by_the_input(shop_dir, run_sized):
     layers = run_sized(streams.stream_duplicate_quarantine)
     assert_matches_sql(layers, shop_dir, spec_sql("stream_duplicate_quarantine"))
+
+
+def test_products_are_suggested_in_tasks_sized_by_the_input(spark, shop_dir, run_sized):
+    orders, lines = read_tables(spark, shop_dir, "Order", "OrderDetail")
+    purchases = purchases_before(orders, lines, date(2024, 7, 1))
+    assert_same_rows(run_sized(models.product_recommendations), recommend(purchases))
