@@ -7,6 +7,7 @@ from starmart.operators.baskets import Baskets
 from starmart.operators.duplicates import without_duplicates
 from starmart.reports import inventory, products
 from starmart.reports.star import SourceStar
+from starmart.runtime.sizing import in_bounded_tasks
 from starmart.sources.catalog import SourceFolder, read_tables
 
 
@@ -68,4 +69,7 @@ def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int
 
 def frequent_product_sets(spark: SparkSession, data_dir: str, min_orders: int = 20) -> DataFrame:
     """Candidates for bundles: all sets of three or more products in ``min_orders`` orders."""
-    return Baskets(SourceFolder(spark, data_dir)["OrderDetail"], min_orders).bundles()
+    return in_bounded_tasks(
+        lambda lines: Baskets(lines, min_orders).bundles(),
+        SourceFolder(spark, data_dir)["OrderDetail"],
+    )

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from starmart.jobs import models, streams
+from starmart.jobs import models, products, streams
 from starmart.jobs.specs import spec_sql
 from starmart.models.anomalies import score_lines
 from starmart.models.recommendations import purchases_before, recommend
@@ -160,3 +160,8 @@ def test_products_are_suggested_in_tasks_sized_by_the_input(spark, shop_dir, run
     orders, lines = read_tables(spark, shop_dir, "Order", "OrderDetail")
     purchases = purchases_before(orders, lines, date(2024, 7, 1))
     assert_same_rows(run_sized(models.product_recommendations), recommend(purchases))
+
+
+def test_bundles_are_counted_in_tasks_sized_by_the_input(shop_dir, run_sized):
+    bundles = run_sized(products.frequent_product_sets)
+    assert_matches_sql(bundles, shop_dir, spec_sql("frequent_product_sets"))
