@@ -64,7 +64,10 @@ def list_price_at_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 5) -> DataFrame:
     """The pairs of products that share at least ``min_orders`` orders, with their lift."""
-    return Baskets(SourceFolder(spark, data_dir)["OrderDetail"], min_orders).pairs_with_lift()
+    return in_bounded_tasks(
+        lambda lines: Baskets(lines, min_orders).pairs_with_lift(),
+        SourceFolder(spark, data_dir)["OrderDetail"],
+    )
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str, min_orders: int = 20) -> DataFrame:

@@ -1,5 +1,6 @@
 """The disk that jobs take and the size of their tasks. All rows here are made up."""
 
+import re
 import time
 from datetime import date
 from pathlib import Path
@@ -12,6 +13,7 @@ from starmart.jobs import models, products, streams
 from starmart.jobs.specs import spec_sql
 from starmart.models.anomalies import score_lines
 from starmart.models.recommendations import purchases_before, recommend
+from starmart.operators.baskets import Baskets
 from starmart.operators.flatten import KeyBlocks, Snowflake
 from starmart.plans import dimensions
 from starmart.plans.erasure import erase_customers
@@ -165,3 +167,15 @@ def test_products_are_suggested_in_tasks_sized_by_the_input(spark, shop_dir, run
 def test_bundles_are_counted_in_tasks_sized_by_the_input(shop_dir, run_sized):
     bundles = run_sized(products.frequent_product_sets)
     assert_matches_sql(bundles, shop_dir, spec_sql("frequent_product_sets"))
+
+
+def test_pairs_are_counted_in_tasks_sized_by_the_input(shop_dir, run_sized):
+    pairs = run_sized(products.products_bought_together)
+    assert_matches_sql(pairs, shop_dir, spec_sql("products_bought_together"))
+
+
+def test_pairs_need_no_cross_join_no_row_udf_and_no_single_task(spark, sample_dir, capsys):
+    Baskets(*read_tables(spark, sample_dir, "OrderDetail"), 5).pairs_with_lift().explain()
+    plan = capsys.readouterr().out
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
+    assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
