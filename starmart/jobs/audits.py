@@ -8,6 +8,7 @@ from starmart.operators.profiling import profile_columns
 from starmart.operators.references import propose_foreign_keys
 from starmart.reports import audits
 from starmart.runtime.parallel import for_each
+from starmart.runtime.sizing import in_bounded_tasks
 from starmart.sources.catalog import SOURCE_TABLES, SourceFolder, read_tables
 from starmart.sources.store import TableStore
 
@@ -31,8 +32,10 @@ def discover_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line with its number of copies and their lowest Id, to review the copies together."""
-    flagged = with_copy_counts(SourceFolder(spark, data_dir)["OrderDetail"])
-    return flagged.select("Id", "IsDuplicate", "Copies", "FirstId")
+    return in_bounded_tasks(
+        lambda lines: with_copy_counts(lines).select("Id", "IsDuplicate", "Copies", "FirstId"),
+        SourceFolder(spark, data_dir)["OrderDetail"],
+    )
 
 
 def orphan_key_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
