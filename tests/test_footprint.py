@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from starmart.jobs import audits, models, products, streams
+from starmart.jobs import audits, models, products, streams, warehouse
 from starmart.jobs.specs import spec_sql
 from starmart.models.anomalies import score_lines
 from starmart.models.recommendations import purchases_before, recommend
@@ -183,3 +183,8 @@ def test_pairs_need_no_cross_join_no_row_udf_and_no_single_task(spark, sample_di
 
 def test_copies_are_flagged_in_tasks_sized_by_the_input(shop_dir, run_sized):
     assert_matches_sql(run_sized(audits.flag_duplicates), shop_dir, spec_sql("flag_duplicates"))
+
+
+def test_warehouse_is_audited_in_tasks_sized_by_the_input(shop_dir, run_sized):
+    audit = run_sized(warehouse.warehouse_integrity_audit)
+    assert_matches_sql(audit, shop_dir, spec_sql("warehouse_integrity_audit"))
