@@ -188,3 +188,11 @@ def test_copies_are_flagged_in_tasks_sized_by_the_input(shop_dir, run_sized):
 def test_warehouse_is_audited_in_tasks_sized_by_the_input(shop_dir, run_sized):
     audit = run_sized(warehouse.warehouse_integrity_audit)
     assert_matches_sql(audit, shop_dir, spec_sql("warehouse_integrity_audit"))
+
+
+def test_panels_are_stored_in_tasks_sized_by_the_input(store, run_sized):
+    def monthly_panel(spark, data_dir):
+        warehouse.dashboard_refresh(spark, data_dir, output=store.root)
+        return store.read("sales_by_month")
+
+    assert not run_sized(monthly_panel).isEmpty()
