@@ -14,13 +14,14 @@ from starmart.jobs.specs import spec_sql
 from starmart.models.anomalies import score_lines
 from starmart.models.recommendations import purchases_before, recommend
 from starmart.operators.baskets import Baskets
+from starmart.operators.facts import FACTS
 from starmart.operators.flatten import KeyBlocks, Snowflake
 from starmart.plans import dimensions
 from starmart.plans.erasure import erase_customers
 from starmart.plans.manifest import Manifest
-from starmart.plans.warehouse import load_warehouse
+from starmart.plans.warehouse import load_warehouse, store_facts
 from starmart.reports.star import SOURCE_MODEL
-from starmart.runtime import sizing
+from starmart.runtime import sizing, transfer
 from starmart.runtime.session import shuffle_partitions
 from starmart.runtime.workspace import new_location
 from starmart.sources.catalog import read_tables
@@ -43,6 +44,44 @@ def test_load_keeps_only_its_tables_and_compresses_them(spark, tmp_path):
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
 
 
+def test_unchanged_copies_of_a_load_take_no_disk(spark, tmp_path):
+    items = spark.range(50).selectExpr("id AS Code", "string(id) AS Name")
+    places, keys = (f"{tmp_path}/s", f"{tmp_path}/w"), {"Item": "Code"}
+    published = load_warehouse(spark, {"Item": items}, *places, primary_keys=keys, facts=())
+
+    def files(table):
+        return {file.stat().st_ino for file in (tmp_path / table).rglob("*.parquet")}
+
+    assert files("s/D_Item") == files("s/I_Item") == files("w/D_Item") != set()
+    assert files("s/S_Item") == files("s/X_Item") and files("s/C_Item") == files("s/M_Item")
+    TableStore(spark, places[0]).replace("D_Item", spark.range(1))
+    assert_same_rows(published.read("D_Item"), [(n, n, str(n)) for n in range(50)])
+
+
+def test_repeated_copy_finds_its_links_taken_and_moves_the_bytes(spark, store):
+    original = store.replace("Original", spark.range(9))
+    store.copy("Copy", store, "Original")
+    transfer.copy_files(spark, *(f"file:{store.path(name)}" for name in ("Original", "Copy")))
+    assert {file.stat().st_nlink for file in Path(store.root).glob("*/*.parquet")} == {1}
+    assert_same_rows(original, spark.range(9))
+    assert_same_rows(store.read("Copy"), original)
+
+
+def test_facts_take_turns_on_the_disk(spark, store, monkeypatch):
+    columns = {name for fact in FACTS for name in fact.inputs}
+    store.replace("D_OrderDetail", spark.range(3).selectExpr(*(f"id AS {c}" for c in columns)))
+    replace, events = TableStore.replace, []
+
+    def watched(self, name, rows):
+        events.append("begun")
+        replace(self, name, rows)
+        events.append("ended")
+
+    monkeypatch.setattr(TableStore, "replace", watched)
+    store_facts(store)
+    assert events == ["begun", "ended"] * 4
+
+
 def test_blocks_give_the_same_dimension_in_even_tasks(spread_out):
     model = Snowflake(
         {"Line": ["Id", "SaleId", "ItemId"], "Sale": ["Id", "SaleDate"], "Item": ["Id", "Name"]}
