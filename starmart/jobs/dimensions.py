@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import CALENDAR_PARTS
-from starmart.operators.profiling import table_totals
+from starmart.operators.profiling import key_totals
 from starmart.plans.dimensions import (
     dimensions_from_sources,
     dimensions_with_calendars,
@@ -104,11 +104,6 @@ def publish_dimensions(
     widths = F.map_from_arrays(
         F.lit(list(tables)), F.lit([len(rows.columns) for rows in tables.values()])
     )
-    totals = table_totals(
-        keys,
-        "TableName",
-        F.count_distinct("Key").alias("DistinctKeys"),
-        F.max("Key").alias("MaxKey"),
-    )
+    totals = key_totals(keys, "TableName")
     width = widths[F.col("TableName")].alias("ColumnCount")
     return totals.select("TableName", "RowCount", width, "DistinctKeys", "MaxKey")
